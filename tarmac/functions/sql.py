@@ -1,0 +1,49 @@
+"""Small helpers for writing and naming SQL expressions."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Turn ``name="expression"`` pairs into columns for ``select`` or ``agg``."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+
+
+def quoted(text: str) -> str:
+    """A string literal holding exactly ``text``."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
+
+
+def one_of(value: str, choices: Iterable[str]) -> str:
+    """Whether ``value`` is one of the given texts."""
+    return f"{value} IN ({', '.join(map(quoted, choices))})"
+
+
+def struct_of(fields: Iterable[str]) -> str:
+    """A struct of the fields; structs compare field by field, nulls first."""
+    return f"struct({', '.join(fields)})"
+
+
+def matches(text: str, pattern: str) -> str:
+    """Whether the whole of ``text`` matches; unlike ``$``, this refuses a trailing newline."""
+    return rf"{text} RLIKE r'\A(?:{pattern})\z'"
+
+
+def translated(value: str, words: Mapping[str, str], otherwise: str = "NULL") -> str:
+    """The entry of ``words`` for ``value``, or the expression ``otherwise``."""
+    cases = " ".join(f"WHEN {quoted(old)} THEN {quoted(new)}" for old, new in words.items())
+    return f"CASE {value} {cases} ELSE {otherwise} END"
+
+
+def names_where(conditions: Mapping[str, str]) -> str:
+    """The names whose condition is true, in order and joined by ``;``; empty if there is none."""
+    names = (f"IF({condition}, {quoted(name)}, NULL)" for name, condition in conditions.items())
+    return f"concat_ws(';', {', '.join(names)})"
+
+
+def digest(value: str) -> str:
+    """The SHA-256 of text or bytes as lower-case hex."""
+    return f"sha2({value}, 256)"

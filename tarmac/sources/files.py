@@ -1,0 +1,85 @@
+"""File operations on any file system that the Spark cluster can reach."""
+
+from uuid import uuid4
+
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, handled through Spark's Hadoop client."""
+
+    def __init__(self, path_class, file_system, path):
+        self._path_class = path_class
+        self._file_system = file_system
+        self._path = path
+
+    @classmethod
+    def of(cls, spark: SparkSession, uri: str) -> "Location":
+        """Resolve a path or URI as Spark's readers would."""
+        path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = path_class(str(uri))
+        file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        return cls(path_class, file_system, file_system.makeQualified(path))
+
+    def __truediv__(self, name: str) -> "Location":
+        return self._at(self._path_class(self._path, name))
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def _at(self, path) -> "Location":
+        return Location(self._path_class, self._file_system, path)
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
+    def size(self) -> int:
+        """Bytes in the file, or in all files below the folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
+    def children(self) -> dict[str, int]:
+        """The names in the folder, each with its modification time in milliseconds."""
+        return {
+            status.getPath().getName(): status.getModificationTime()
+            for status in self._file_system.listStatus(self._path)
+        }
+
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        stream = self._file_system.create(self._path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
+    def delete(self) -> None:
+        self._file_system.delete(self._path, True)
+
+    def delete_on_exit(self) -> None:
+        self._file_system.deleteOnExit(self._path)
+
+    def create_atomically(self, spark: SparkSession, text: str) -> bool:
+        """Make the file appear with all its text at once; false if it exists already."""
+        draft = self._at(self._path.getParent()) / f"_draft-{uuid4().hex}"
+        draft.write_text(text)
+        gateway, hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop.fs
+        context = hadoop.FileContext.getFileContext(self._path.toUri(), self._file_system.getConf())
+        try:
+            context.rename(draft._path, self._path, gateway.new_array(hadoop.Options.Rename, 0))
+        except Py4JJavaError as error:
+            draft.delete()
+            if is_instance_of(gateway, error.java_exception, hadoop.FileAlreadyExistsException):
+                return False
+            raise
+        return True

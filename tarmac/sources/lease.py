@@ -1,0 +1,44 @@
+"""Keeping two jobs from doing the same work at the same time."""
+
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from tarmac.sources.files import Location
+
+LAPSE_SECONDS = 60.0
+
+
+class AlreadyRunning(RuntimeError):
+    """Another live job holds the lease."""
+
+
+@contextmanager
+def lease(root: Location, name: str, lapse_seconds: float = LAPSE_SECONDS) -> Iterator[None]:
+    """Hold the lease ``name`` of a store during the block, or raise ``AlreadyRunning``.
+
+    A holder keeps refreshing a marker file of its own. The marker of a killed job is ignored
+    after ``lapse_seconds``, so nobody has to clean up before trying again.
+    """
+    folder, token = root / "_leases" / name, uuid4().hex
+    marker = folder / token
+    released = threading.Event()
+
+    def keep_fresh() -> None:
+        while not released.wait(lapse_seconds / 4):
+            marker.write_text("")
+
+    marker.write_text("")
+    heartbeat = threading.Thread(target=keep_fresh, daemon=True)
+    heartbeat.start()
+    try:
+        refreshed_ms = folder.children()
+        oldest_live_ms = refreshed_ms.pop(token) - 1000 * lapse_seconds
+        if any(at > oldest_live_ms for at in refreshed_ms.values()):
+            raise AlreadyRunning(f"Another {name} job is active on {root}")
+        yield
+    finally:
+        released.set()
+        heartbeat.join()
+        marker.delete()

@@ -1,0 +1,82 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+They are written as Parquet rather than cached: they outlive lost executors, every reader scans
+only its own columns, and Spark plans the next joins from their real size.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tarmac.concurrency import side_by_side
+from tarmac.sources.files import Location
+
+_open_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not runs_locally(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tarmac-"))
+    return context.getCheckpointDir()
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def new_folder(spark: SparkSession, purpose: str) -> Location:
+    """An unused folder that lasts as long as the enclosing ``scope``, else the application."""
+    parent = _open_scope.get()
+    if parent is None:
+        parent = _make_folder(spark)
+        parent.delete_on_exit()
+    return parent / f"{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data made inside the block when the block ends."""
+    folder = _make_folder(spark)
+    token = _open_scope.set(folder)
+    try:
+        yield
+    finally:
+        _open_scope.reset(token)
+        folder.delete()
+
+
+def materialise(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them with their lineage cut.
+
+    A result that must outlive a ``scope`` is given a ``folder`` taken before the scope began.
+    """
+    spark = rows.sparkSession
+    path = str(folder or new_folder(spark, "rows"))
+    # Without dictionaries the files are quicker to write, and their size is a truer guide to
+    # whether the rows fit a broadcast.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialise_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialise independent frames side by side."""
+    actions = {place: partial(materialise, rows) for place, rows in enumerate(frames)}
+    return list(side_by_side(frames[0].sparkSession, actions).values())
+
+
+def _make_folder(spark: SparkSession) -> Location:
+    folder = Location.of(spark, shared_folder(spark)) / f"tarmac-{uuid4().hex}"
+    folder.make_folder()
+    return folder
