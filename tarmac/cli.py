@@ -1,0 +1,243 @@
+"""Land, load, check and report on flight-operations events."""
+
+import argparse
+import inspect
+import sys
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from tarmac.catalog import reports
+from tarmac.jobs import end_to_end, export, lake, load, manifests, publish, quality, relational
+from tarmac.operators.ledger import UnknownRun
+from tarmac.session import build_session
+from tarmac.sources.broker import Broker, CapturedBroker, KafkaBroker
+from tarmac.sources.database import Database
+from tarmac.sources.lake import stream_envelopes
+from tarmac.sources.lease import AlreadyRunning
+from tarmac.sources.store import ConcurrentChange, Store
+from tarmac.streaming import live
+from tarmac.streaming.landing import LANDING
+from tarmac.streaming.runs import READY_RUNS
+from tarmac.tables import LOAD_RUNS, RAW_ENVELOPES, RUN_MANIFESTS, STAGED_ROWS, WAREHOUSE_TABLES
+
+SUCCEEDED, FOUND_FAILURES, REFUSED = range(3)
+
+LIVE_VIEWS = {
+    "quarantine": live.QUARANTINE,
+    "events": live.UNIQUE_EVENTS,
+    "flights": live.FLIGHT_STATE,
+    "checkins": live.CHECKIN_COUNTS,
+    "rates": live.EVENT_RATES,
+    "departures": live.DEPARTURE_MATCHES,
+}
+
+Options = argparse.Namespace
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. The status is 1 if runs, batches or checks failed, 2 if it was refused."""
+    options = _parser().parse_args(arguments)
+    spark = build_session(options.master)
+    store = Store.fork(spark, options.store) if options.dry_run else Store(spark, options.store)
+    try:
+        return options.command(store, options) or SUCCEEDED
+    except (AlreadyRunning, ConcurrentChange, FileNotFoundError, UnknownRun) as refusal:
+        print(refusal, file=sys.stderr)
+        return REFUSED
+
+
+def _init(store: Store, _options: Options) -> None:
+    """Create the tables that the store lacks."""
+    store.create_missing([RAW_ENVELOPES, RUN_MANIFESTS, *WAREHOUSE_TABLES])
+
+
+def _land(store: Store, options: Options) -> None:
+    """Land broker messages in the raw lake."""
+    _await(LANDING.start(_broker(options).stream(store.spark), store, options.drain))
+
+
+def _recover(store: Store, options: Options) -> None:
+    """Fill gaps in the lake and repair it from the messages that the broker retains."""
+    _print_counts(lake.recover_lake(store, _broker(options)), "change_kind")
+
+
+def _compact(store: Store, options: Options) -> None:
+    """Add a folder of JSON envelopes to the columnar lake."""
+    lake.compact_json(store, options.folder).orderBy("raw_date", ascending=False).show()
+
+
+def _close_runs(store: Store, options: Options) -> None:
+    """Write a manifest for each run on the broker that has none."""
+    print(f"Closed {manifests.close_runs(store, _broker(options)).count()} runs")
+
+
+def _load(store: Store, options: Options) -> int:
+    """Load pending runs into the warehouse."""
+    results = load.load_runs(store, options.run_id, options.replay, options.timeout)
+    return _report(results, "failure", "No pending runs")
+
+
+def _load_database(store: Store, options: Options) -> int:
+    """Load pending runs into a relational database."""
+    database = Database(store.spark, options.url, connections=options.connections)
+    relational.load_database(store.snapshot(), database, options.replay)
+    return _report(database.read(LOAD_RUNS), "substring_index(error_text, ':', 1)", "No runs")
+
+
+def _publish(store: Store, _options: Options) -> int:
+    """Merge the waiting batches of staged_rows into the warehouse."""
+    before = store.create_missing([publish.STAGE_VERDICTS])
+    after = publish.publish_staged(store, before.read(STAGED_ROWS))
+    earlier = before.read(publish.STAGE_VERDICTS)
+    new = after.read(publish.STAGE_VERDICTS).join(earlier, "stage_id", "left_anti")
+    return _report(new, "failure", "No waiting batches")
+
+
+def _check(store: Store, options: Options) -> int:
+    """Run the integrity checks and store their results."""
+    state = store.snapshot()
+    runs = quality.completed_runs(state, options.run_id, options.latest)
+    names = (*quality.CHECKS, "replay_unchanged") if options.replay else quality.CHECKS
+    results = quality.validate_runs(store, quality.Checks(state, _broker(options), runs), names)
+    return _report(results, "IF(passed, NULL, test_name)", "No completed runs")
+
+
+def _record_outcomes(store: Store, _options: Options) -> None:
+    """Store the results that an external check runner left in check_outcomes."""
+    quality.record_outcomes(store)
+
+
+def _export(store: Store, options: Options) -> None:
+    """Write the dashboard bundle as JSON."""
+    export.export_dashboard(store, options.folder).orderBy("recency").show(truncate=False)
+
+
+def _run_all(store: Store, options: Options) -> int:
+    """Land, load and verify in one go."""
+    results = end_to_end.land_load_verify(store, _broker(options))
+    problem = "coalesce(failure, IF(row_counts_ok AND accounting_ok, NULL, 'differs_from_manifest'))"
+    return _report(results, problem, "No pending runs")
+
+
+def _watch(store: Store, options: Options) -> None:
+    """Keep a live view of the broker up to date."""
+    _await(LIVE_VIEWS[options.view].start(_broker(options).stream(store.spark), store, options.drain))
+
+
+def _watch_runs(store: Store, options: Options) -> None:
+    """Stage each run as soon as all its records have landed."""
+    _await(READY_RUNS.start(stream_envelopes(store.snapshot()), store, options.drain))
+
+
+def _show_report(store: Store, options: Options) -> int:
+    """Print the start of a report, or write all of it as Parquet."""
+    report = reports()[options.name]
+    given = {name: value for name in ("terms", "cutoff") if (value := getattr(options, name))}
+    if unknown := given.keys() - inspect.signature(report).parameters.keys():
+        print(f"{options.name} takes no {' or '.join(sorted(unknown))}", file=sys.stderr)
+        return REFUSED
+    rows = report(store.spark, str(store.root), **given).where(options.where)
+    if options.order_by:
+        rows = rows.orderBy(*options.order_by)
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(options.rows, truncate=False)
+    return SUCCEEDED
+
+
+def _broker(options: Options) -> Broker:
+    if options.kafka:
+        return KafkaBroker(options.kafka, options.topics)
+    return CapturedBroker(options.capture) if options.capture else CapturedBroker.within(options.store)
+
+
+def _await(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    except KeyboardInterrupt:
+        query.stop()
+
+
+def _print_counts(rows: DataFrame, kind: str) -> dict[str, int]:
+    """Print how many rows there are of each of a handful of kinds."""
+    counts = dict(rows.selectExpr(f"{kind} AS kind").groupBy("kind").count().collect())
+    for name, count in sorted(counts.items()):
+        print(f"{name}: {count}")
+    return counts
+
+
+def _report(rows: DataFrame, problem: str, if_none: str) -> int:
+    counts = _print_counts(rows, f"coalesce({problem}, 'ok')")
+    if not counts:
+        print(if_none)
+    return FOUND_FAILURES if counts.keys() - {"ok"} else SUCCEEDED
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tarmac", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command: Callable, broker: bool = False, stream: bool = False, writes: bool = True):
+        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        sub.set_defaults(command=command, dry_run=False)
+        sub.add_argument("store", help="folder of the tables")
+        sub.add_argument("--master", help="Spark master, if not started by spark-submit")
+        if writes:
+            sub.add_argument("--dry-run", action="store_true", help="change only a scratch fork")
+        if broker:
+            source = sub.add_mutually_exclusive_group()
+            source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+            source.add_argument("--capture", help="broker records as Parquet (default: in the store)")
+            sub.add_argument("--topics", default="flight-events", help="Kafka topics, by commas")
+        if stream:
+            sub.add_argument("--drain", action="store_true", help="stop once caught up")
+        return sub
+
+    add("init", _init)
+    add("land", _land, broker=True, stream=True)
+    add("recover", _recover, broker=True)
+    add("compact", _compact).add_argument("folder", help="tree of JSON envelope files")
+    add("close-runs", _close_runs, broker=True)
+
+    sub = add("load", _load)
+    which = sub.add_mutually_exclusive_group()
+    which.add_argument("--run-id", help="load this run, whatever its status")
+    which.add_argument("--replay", action="store_true", help="load completed runs too")
+    sub.add_argument(
+        "--timeout",
+        type=float,
+        default=load.LANDING_TIMEOUT_SECONDS,
+        help="seconds to wait for records that have not landed (default: %(default)s)",
+    )
+
+    sub = add("load-database", _load_database, writes=False)
+    sub.add_argument("url", help="JDBC URL")
+    sub.add_argument("--connections", type=int, default=8, help="connections per table")
+    sub.add_argument("--replay", action="store_true", help="load completed runs too")
+
+    add("publish", _publish)
+
+    sub = add("check", _check, broker=True)
+    which = sub.add_mutually_exclusive_group()
+    which.add_argument("--run-id", help="check this run (default: all completed runs)")
+    which.add_argument("--latest", action="store_true", help="check the run that completed last")
+    sub.add_argument("--replay", action="store_true", help="also check that a replay changes nothing")
+
+    add("record-outcomes", _record_outcomes)
+    add("export", _export, writes=False).add_argument("folder", help="new folder for the bundle")
+    add("run-all", _run_all, broker=True)
+    add("watch", _watch, broker=True, stream=True).add_argument("view", choices=LIVE_VIEWS)
+    add("watch-runs", _watch_runs, stream=True)
+
+    sub = add("report", _show_report, writes=False)
+    sub.add_argument("name", choices=sorted(reports()), metavar="name", help="one of: %(choices)s")
+    sub.add_argument("--where", default="true", help="SQL condition on the report's columns")
+    sub.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort by these columns")
+    sub.add_argument("--terms", nargs="+", help="search terms, for flight_search")
+    sub.add_argument("--cutoff", help="end of the training period, for the departure models")
+    sub.add_argument("--rows", type=int, default=20, help="rows to print")
+    sub.add_argument("--output", help="new folder for the whole report")
+    return parser

@@ -66,7 +66,7 @@ def load_runs(
         record_bound = listed_total(manifests)
         if record_bound is None:
             if run_id is not None:
-                raise LookupError(f"Run {run_id} has no manifest")
+                raise ledger.UnknownRun(f"Run {run_id} has no manifest")
             return empty_table(spark, LOAD_RESULTS)
         try:
             results = _load(store, start, manifests, record_bound, timeout)

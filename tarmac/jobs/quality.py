@@ -15,8 +15,9 @@ from tarmac.jobs.probes import PROBES, probe_publishing
 from tarmac.operators import quality
 from tarmac.operators.constraints import RULES, orphans, repeated_keys
 from tarmac.operators.keyed import stacked
-from tarmac.operators.ledger import latest_completed, reconciled
+from tarmac.operators.ledger import UnknownRun, latest_completed, reconciled
 from tarmac.operators.manifests import with_manifest_members
+from tarmac.plans.states import replay_effects
 from tarmac.sources import scratch
 from tarmac.sources.broker import Broker, CapturedBroker
 from tarmac.sources.store import Snapshot, Store
@@ -81,6 +82,12 @@ class Checks:
         runs = with_manifest_members(self.runs, "expected_flights").join(per_run, "run_id", "left")
         return runs.selectExpr("run_id", f"coalesce(odd, 0) + {miscounted} AS findings")
 
+    def replay_unchanged(self) -> DataFrame:
+        """Rows that loading the run again would change, or one if it would fail."""
+        effects = replay_effects(self.state, self.runs)
+        findings = "inserted_rows + updated_rows + int(failure IS NOT NULL)"
+        return effects.selectExpr("run_id", f"{findings} AS findings")
+
     def _counted(self, findings: DataFrame) -> DataFrame:
         counts = findings.groupBy("run_id").agg(*named(findings="count(*)"))
         return self.runs.select("run_id").join(counts, "run_id", "left").fillna(0)
@@ -93,7 +100,7 @@ def completed_runs(state: Snapshot, run_id: str | None = None, latest: bool = Fa
         return latest_completed(entries) if latest else entries.where("status = 'completed'")
     entry = entries.where(F.col("run_id") == run_id)
     if entry.isEmpty():
-        raise LookupError(f"Run {run_id} is not in the ledger")
+        raise UnknownRun(f"Run {run_id} is not in the ledger")
     return entry
 
 

@@ -11,7 +11,7 @@ from tarmac.operators.ordered import latest, over_earlier_rows, total
 from tarmac.operators.screening import FLIGHT, kept_events
 from tarmac.sources.lake import read_manifests, read_runs
 from tarmac.sources.scratch import materialise
-from tarmac.sources.store import Store
+from tarmac.sources.store import Snapshot, Store
 from tarmac.tables import FLIGHTS, LOAD_RUNS, LOADED_TABLES, RAW_ENVELOPES
 
 
@@ -93,8 +93,12 @@ def replay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is published. A run is ``replay_safe`` if it would load again and change nothing.
     """
     snapshot = Store(spark, data_dir).snapshot()
-    completed = snapshot.read(LOAD_RUNS).where("status = 'completed'")
-    manifests = read_manifests(snapshot).join(completed, "run_id", "left_semi")
+    return replay_effects(snapshot, snapshot.read(LOAD_RUNS).where("status = 'completed'"))
+
+
+def replay_effects(snapshot: Snapshot, runs: DataFrame) -> DataFrame:
+    """What a replay would do for those of the ``runs`` that still have a manifest."""
+    manifests = read_manifests(snapshot).join(runs, "run_id", "left_semi")
     stored = {table: snapshot.read(table) for table in LOADED_TABLES}
     plan = plan_load(manifests, snapshot.read(RAW_ENVELOPES), stored, listed_total(manifests) or 0)
     changes = stacked(
