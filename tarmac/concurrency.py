@@ -1,4 +1,4 @@
-"""Submitting independent Spark actions side by side."""
+"""Submitting independent Spark actions at the same time."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -12,7 +12,7 @@ Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 
-def side_by_side(
+def run_concurrently(
     spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:
     """Run the actions at once, so that one's last tasks do not leave the cluster idle.
@@ -20,9 +20,9 @@ def side_by_side(
     All of them have ended when this returns or raises. They inherit the caller's job group and
     scratch scope.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         running = {
-            key: pool.submit(copy_context().run, inherit(action)) for key, action in actions.items()
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for key, action in actions.items()
         }
     return {key: future.result() for key, future in running.items()}

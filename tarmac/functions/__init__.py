@@ -1,6 +1,5 @@
-"""Row-level building blocks.
+"""Column expressions that several operators share.
 
-Functions here take and return Spark SQL expression text, so they compose with each other and fit
-``selectExpr``, ``where`` and ``spark.sql`` alike. None depends on the session's time zone, and
-none raises on bad data.
+All are built from Spark's own functions. None depends on the session's time zone, and none raises
+on bad data: a value that cannot be read becomes null.
 """

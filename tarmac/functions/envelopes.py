@@ -1,56 +1,75 @@
 """How a broker message is named and kept in the raw lake."""
 
-from tarmac.functions.sql import digest
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tarmac.functions.text import sha256
 
 MILLIS_PER_DAY = 86_400_000
 LAST_MILLI_OF_YEAR_9999 = 253_402_300_799_999
+UNKNOWN_DATE = date(1970, 1, 1)
+
+KEY_PREFIX = "raw/date="
 OFFSET_DIGITS = 20
 
 
-def send_date(timestamp_ms: str) -> str:
+def send_date(timestamp_ms: Column | str) -> Column:
     """The UTC day of a broker timestamp; an unknown (negative) one falls on 1970-01-01."""
-    bounded = f"least(greatest({timestamp_ms}, 0), {LAST_MILLI_OF_YEAR_9999})"
-    return f"date_from_unix_date(int({bounded} div {MILLIS_PER_DAY}))"
-
-
-def raw_key(topic: str, partition: str, offset: str, timestamp_ms: str) -> str:
-    """The lake key of a message. It is dated by send time, so a redelivery gets the same key."""
-    return (
-        f"concat('raw/date=', string({send_date(timestamp_ms)}), '/topic=', {topic}, "
-        f"'/partition=', string({partition}), "
-        f"'/offset=', lpad(string({offset}), {OFFSET_DIGITS}, '0'), '.json')"
+    bounded = F.least(F.greatest(timestamp_ms, F.lit(0)), F.lit(LAST_MILLI_OF_YEAR_9999))
+    return F.date_from_unix_date(F.floor(bounded / MILLIS_PER_DAY).cast("int"))
+
+
+def lake_key(timestamp_ms: Column | str) -> Column:
+    """The key of the message at a row's ``topic``, ``partition_no`` and ``offset_no``.
+
+    It is dated by send time rather than landing time, so a redelivery gets the same key.
+    """
+    return F.concat(
+        F.lit(KEY_PREFIX),
+        send_date(timestamp_ms).cast("string"),
+        F.lit("/topic="),
+        F.col("topic"),
+        F.lit("/partition="),
+        F.col("partition_no").cast("string"),
+        F.lit("/offset="),
+        F.lpad(F.col("offset_no").cast("string"), OFFSET_DIGITS, "0"),
+        F.lit(".json"),
     )
 
 
-def key_date(key: str) -> str:
+def key_date(key: Column | str) -> Column:
     """The day that a lake key names; 1970-01-01 for a key of another shape."""
-    return f"coalesce(try_cast(substr({key}, 10, 10) AS date), DATE '1970-01-01')"
+    day = F.substring(key, len(KEY_PREFIX) + 1, len("yyyy-MM-dd"))
+    return F.coalesce(day.try_cast("date"), F.lit(str(UNKNOWN_DATE)).cast("date"))
 
 
-def standard_base64(value: str) -> str:
+def standard_base64(value: Column) -> Column:
     """Padded Base64 without the line breaks that Spark puts after every 76 characters."""
-    return rf"replace(base64({value}), '\r\n', '')"
+    return F.replace(F.base64(value), F.lit("\r\n"))
 
 
-def payload_text(value: str) -> str:
+def payload_text(value: Column) -> Column:
     """Message bytes as text; null if they are not UTF-8."""
-    return f"try_validate_utf8(string({value}))"
+    return F.try_validate_utf8(value.cast("string"))
 
 
-def payload_base64(value: str) -> str:
+def payload_base64(value: Column) -> Column:
     """Message bytes as Base64 if they are not UTF-8, else null."""
-    return f"IF(is_valid_utf8(string({value})), NULL, {standard_base64(value)})"
+    return F.when(~F.is_valid_utf8(value.cast("string")), standard_base64(value))
 
 
-def message_digest(value: str) -> str:
+def message_digest(value: Column) -> Column:
     """A short stand-in for message bytes, so that comparing them need not shuffle them."""
-    return f"coalesce({digest(value)}, 'tombstone')"
+    return F.coalesce(sha256(value), F.lit("tombstone"))
 
 
-def envelope_digest(payload: str, encoded: str) -> str:
-    """The ``message_digest`` of the bytes that an envelope preserves."""
-    decoded = f"try_to_binary({encoded}, 'base64')"
-    return f"""CASE
-        WHEN {payload} IS NOT NULL OR {encoded} IS NULL THEN {message_digest(payload)}
-        WHEN {standard_base64(decoded)} = {encoded} THEN {digest(decoded)}
-        ELSE 'undecodable' END"""
+def envelope_digest(payload: Column, encoded: Column) -> Column:
+    """The ``message_digest`` of the bytes that an envelope preserves as text or as Base64."""
+    decoded = F.try_to_binary(encoded, F.lit("base64"))
+    return (
+        F.when(payload.isNotNull() | encoded.isNull(), message_digest(payload))
+        .when(standard_base64(decoded) == encoded, sha256(decoded))
+        .otherwise("undecodable")
+    )

@@ -1,8 +1,9 @@
 """The event format: its members, their types and the rules that every event must meet."""
 
-from collections.abc import Iterable
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from tarmac.functions.sql import matches, names_where, one_of, translated
+from tarmac.functions.text import matches, translated
 from tarmac.functions.times import parse_instant
 
 # The top-level JSON members of an event, schema version 1.
@@ -54,77 +55,59 @@ INSTANT_FIELDS = {
 MEMBER_OF_FIELD = {INSTANT_FIELDS.get(member, member): member for member in MEMBERS}
 FIELDS = tuple(MEMBER_OF_FIELD)
 
-UNPARSED = "_unparsed"
 
+def typed(member: str, text: Column) -> Column:
+    """A member's text as a value of its type, without outer spaces; null if it is none."""
+    trimmed = F.trim(text)
+    if member in INSTANT_FIELDS:
+        return parse_instant(trimmed)
+    if member == "delay_min":
+        return F.when(matches(trimmed, "[0-9]+"), trimmed.try_cast("int"))
+    return F.when(trimmed != "", trimmed)
 
-def read_members(payload: str, members: Iterable[str]) -> str:
-    """A struct with the members as text.
 
-    Its field ``UNPARSED`` is set if the payload is not a JSON object. The struct itself is null
-    for a null or blank payload.
-    """
-    schema = ", ".join(f"{member} string" for member in (*members, UNPARSED))
-    options = f"map('columnNameOfCorruptRecord', '{UNPARSED}', 'allowNonNumericNumbers', 'false')"
-    return f"from_json({payload}, '{schema}', {options})"
+def is_type(*event_types: str) -> Column:
+    """Whether an event has one of the types."""
+    return F.col("event_type").isin(*event_types)
 
 
-def cleaned(text: str) -> str:
-    """Text without outer spaces; null if nothing is left."""
-    return f"nullif(trim({text}), '')"
+def sets_status() -> Column:
+    """Whether an event is a schedule, a delay or a departure."""
+    return is_type(*STATUS_AFTER)
 
 
-def typed(member: str) -> str:
-    """The typed value of the column ``member``, which holds cleaned text; null if it has none."""
-    if member in INSTANT_FIELDS:
-        return parse_instant(member)
-    if member == "delay_min":
-        return f"IF({matches(member, '[0-9]+')}, try_cast({member} AS int), NULL)"
-    return member
-
-
-def status_after(event_type: str) -> str:
+def status_after(event_type: Column | str) -> Column:
     """The status that an event gives its flight; null if it leaves the status alone."""
     return translated(event_type, STATUS_AFTER)
 
 
-def row_rules(expected_run_id: str) -> dict[str, str]:
+def has_airport_codes() -> Column:
+    """Whether a row's ``origin`` and ``dest`` are both well-formed airport codes."""
+    return matches("origin", AIRPORT_CODE) & matches("dest", AIRPORT_CODE)
+
+
+def row_rules(expected_run_id: str) -> dict[str, Column]:
     """Rejection reasons in reporting order, each with its demand on a parsed record."""
 
-    def sized(name: str, limit: int) -> str:
-        return f"length({name}) <= {limit}"
+    def only_for(event_type: str, demand: Column) -> Column:
+        return ~is_type(event_type) | demand
 
-    def only_for(event_type: str, demand: str) -> str:
-        return f"event_type != '{event_type}' OR {demand}"
+    def at_most(field: str, length: int) -> Column:
+        return F.length(field) <= length
 
-    coded = " AND ".join(matches(airport, AIRPORT_CODE) for airport in ("origin", "dest"))
     return {
-        "malformed_json": "NOT malformed",
-        "unsupported_schema": "schema_version = '1'",
-        "run_id_mismatch": f"run_id = {expected_run_id}",
-        "invalid_event_id": sized("event_id", MAX_ID_LENGTH),
-        "invalid_flight_id": sized("flight_id", MAX_ID_LENGTH),
-        "invalid_flight_number": sized("flight_number", MAX_ID_LENGTH),
-        "unknown_event_type": one_of("event_type", EVENT_TYPES),
-        "invalid_route": f"{coded} AND origin != dest",
-        "invalid_timestamp": "event_at IS NOT NULL",
-        "invalid_scheduled_dep": "scheduled_at IS NOT NULL",
-        "invalid_delay_min": only_for("flight_delay", f"delay_min <= {MAX_DELAY_MINUTES}"),
-        "invalid_actual_dep": only_for("flight_departed", "actual_at = event_at"),
-        "invalid_pax_id": only_for("passenger_checkin", sized("pax_id", MAX_BOOKING_ID_LENGTH)),
-        "missing_gate": only_for("gate_change", "gate IS NOT NULL"),
+        "malformed_json": ~F.col("malformed"),
+        "unsupported_schema": F.col("schema_version") == "1",
+        "run_id_mismatch": F.col("run_id") == F.col(expected_run_id),
+        "invalid_event_id": at_most("event_id", MAX_ID_LENGTH),
+        "invalid_flight_id": at_most("flight_id", MAX_ID_LENGTH),
+        "invalid_flight_number": at_most("flight_number", MAX_ID_LENGTH),
+        "unknown_event_type": is_type(*EVENT_TYPES),
+        "invalid_route": has_airport_codes() & (F.col("origin") != F.col("dest")),
+        "invalid_timestamp": F.isnotnull("event_at"),
+        "invalid_scheduled_dep": F.isnotnull("scheduled_at"),
+        "invalid_delay_min": only_for("flight_delay", F.col("delay_min") <= MAX_DELAY_MINUTES),
+        "invalid_actual_dep": only_for("flight_departed", F.col("actual_at") == F.col("event_at")),
+        "invalid_pax_id": only_for("passenger_checkin", at_most("pax_id", MAX_BOOKING_ID_LENGTH)),
+        "missing_gate": only_for("gate_change", F.isnotnull("gate")),
     }
-
-
-def broken_row_rules(expected_run_id: str) -> str:
-    """The reasons to reject a parsed record, joined by ``;``; empty if it is eligible.
-
-    A demand that cannot be evaluated is not met, so a record without a type is held to the
-    demands of every type.
-    """
-    rules = row_rules(expected_run_id)
-    return names_where({reason: f"({demand}) IS NOT TRUE" for reason, demand in rules.items()})
-
-
-def reason_list(reasons: str) -> str:
-    """Joined reasons as an array, without empty pieces."""
-    return f"array_remove(split({reasons}, ';'), '')"

@@ -1,7 +1,12 @@
 """Text as the dashboard shows it."""
 
-from tarmac.functions.sql import translated
-from tarmac.functions.times import utc_date, utc_minute_of_day
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tarmac.functions.text import translated
+from tarmac.functions.times import utc_date, utc_hour, utc_minute
+
+RUN_LABEL_LENGTH = 8
 
 # Timeline wording for each event type.
 EVENT_LABELS = {
@@ -30,47 +35,58 @@ CHECK_TITLES = {
 }
 
 
-def run_label(run_id: str) -> str:
+def run_label(run_id: Column | str) -> Column:
     """The short form of a run id."""
-    return f"left({run_id}, 8)"
+    return F.substring(run_id, 1, RUN_LABEL_LENGTH)
 
 
-def spaced(identifier: str) -> str:
+def spaced(identifier: Column | str) -> Column:
     """An identifier with spaces for its underscores."""
-    return f"replace({identifier}, '_', ' ')"
+    return F.translate(identifier, "_", " ")
+
 
+def or_placeholder(text: Column, placeholder: Column | str) -> Column:
+    """Text, or the placeholder if it is null or empty."""
+    return F.when(text != "", text).otherwise(placeholder)
 
-def date_label(instant: str) -> str:
+
+def date_label(instant: Column | str) -> Column:
     """The UTC day, like ``Mar 5, 2026``."""
-    return f"date_format({utc_date(instant)}, 'MMM d, yyyy')"
+    return F.date_format(utc_date(instant), "MMM d, yyyy")
 
 
-def clock_label(instant: str) -> str:
+def clock_label(instant: Column | str) -> Column:
     """The UTC time of day, like ``07:05``."""
-    minute = utc_minute_of_day(instant)
-    hours, minutes = (f"lpad(string({minute} {part} 60), 2, '0')" for part in ("div", "%"))
-    return f"concat({hours}, ':', {minutes})"
+    hour, minute = (F.lpad(part(instant).cast("string"), 2, "0") for part in (utc_hour, utc_minute))
+    return F.concat(hour, F.lit(":"), minute)
+
+
+def delay_label(minutes: Column, unit: str) -> Column:
+    """A delay, like ``+15 min``."""
+    return F.concat(F.lit("+"), minutes.cast("string"), F.lit(f" {unit}"))
 
 
-def event_label(event_type: str) -> str:
+def event_label(event_type: Column | str) -> Column:
     """An event type in words; unknown types stay as they are."""
-    return translated(event_type, EVENT_LABELS, otherwise=event_type)
+    return F.coalesce(translated(event_type, EVENT_LABELS), event_type)
 
 
-def detail_label(gate: str, delay_min: str, pax_id: str) -> str:
-    """The most telling detail of an event."""
-    return f"""CASE
-        WHEN {gate} IS NOT NULL THEN concat('Gate ', {gate})
-        WHEN {delay_min} > 0 THEN concat('+', string({delay_min}), ' minutes')
-        WHEN {pax_id} IS NOT NULL THEN concat('Booking ', substring_index({pax_id}, '-', -1))
-        ELSE 'Operational event' END"""
+def detail_label() -> Column:
+    """The most telling detail of an event: its gate, else its delay, else its booking."""
+    minutes = F.col("delay_min")
+    return F.coalesce(
+        F.concat(F.lit("Gate "), "gate"),
+        F.when(minutes > 0, delay_label(minutes, "minutes")),
+        F.concat(F.lit("Booking "), F.substring_index("pax_id", "-", -1)),
+        F.lit("Operational event"),
+    )
 
 
-def check_short_name(test_name: str) -> str:
+def check_short_name(test_name: Column) -> Column:
     """A check's name without the path before its last ``::``."""
-    return f"coalesce(nullif(substring_index({test_name}, '::', -1), ''), {test_name})"
+    return or_placeholder(F.substring_index(test_name, "::", -1), test_name)
 
 
-def check_title(short_name: str) -> str:
+def check_title(short_name: Column) -> Column:
     """A check's heading."""
-    return translated(short_name, CHECK_TITLES, otherwise=spaced(short_name))
+    return F.coalesce(translated(short_name, CHECK_TITLES), spaced(short_name))

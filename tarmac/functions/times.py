@@ -1,61 +1,60 @@
 """Instants and UTC dates, whatever the session's time zone."""
 
-from tarmac.functions.sql import matches
+from datetime import UTC, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tarmac.functions.text import matches
 
 # ISO 8601 date and time with an optional fraction and a mandatory zone.
 ZONED_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)"
 
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_MINUTE = 60_000_000
 
 
-def parse_instant(text: str) -> str:
+def now_text() -> str:
+    """The present moment, written like ``2026-03-02T07:05:00.000000+00:00``."""
+    return datetime.now(UTC).isoformat(timespec="microseconds")
+
+
+def parse_instant(text: Column) -> Column:
     """The instant that zoned ISO 8601 text names, else null.
 
     The pattern matters: a bare cast would read zoneless text in the session's zone, and a time
     without a date as today.
     """
-    return f"IF({matches(text, ZONED_TIME)}, try_cast({text} AS timestamp_ltz), NULL)"
+    return F.when(matches(text, ZONED_TIME), text.try_cast("timestamp_ltz"))
 
 
-def utc_date(instant: str) -> str:
+def utc_date(instant: Column | str) -> Column:
     """The UTC calendar day of an instant."""
-    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_minute_of_day(instant: str) -> str:
-    """Whole minutes since UTC midnight."""
-    return f"(pmod(unix_seconds({instant}), {SECONDS_PER_DAY}) div 60)"
+def utc_hour(instant: Column | str) -> Column:
+    """The hour of the UTC day, from 0 to 23."""
+    return F.floor(F.pmod(F.unix_seconds(instant), F.lit(SECONDS_PER_DAY)) / SECONDS_PER_HOUR)
 
 
-def utc_hour_start(instant: str) -> str:
-    """An instant cut to the UTC hour."""
-    return f"timestamp_seconds(unix_seconds({instant}) - pmod(unix_seconds({instant}), 3600))"
+def utc_minute(instant: Column | str) -> Column:
+    """The minute of the UTC hour, from 0 to 59."""
+    return F.floor(F.pmod(F.unix_seconds(instant), F.lit(SECONDS_PER_HOUR)) / 60)
 
 
-def micros_between(start: str, end: str) -> str:
-    """Microseconds from ``start`` to ``end``; negative if ``end`` is the earlier."""
-    return f"(unix_micros({end}) - unix_micros({start}))"
+def utc_hour_start(instant: Column | str) -> Column:
+    """An instant cut to the UTC hour."""
+    seconds = F.unix_seconds(instant)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(SECONDS_PER_HOUR)))
 
 
-def as_minutes(micros: str) -> str:
-    """Microseconds as fractional minutes."""
-    return f"(double({micros}) / {MICROS_PER_MINUTE})"
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end``; negative if ``end`` is the earlier."""
+    return F.unix_micros(end) - F.unix_micros(start)
 
 
-def minutes_between(start: str, end: str) -> str:
+def minutes_between(start: Column | str, end: Column | str) -> Column:
     """Fractional minutes from ``start`` to ``end``."""
-    return as_minutes(micros_between(start, end))
-
-
-def iso_text(instant: str) -> str:
-    """An instant written like ``2026-03-02T07:05:00.000000+00:00``."""
-    micros = f"pmod(unix_micros({instant}), {SECONDS_PER_DAY * 1_000_000})"
-    return (
-        f"format_string('%sT%02d:%02d:%02d.%06d+00:00', string({utc_date(instant)}), "
-        f"{micros} div 3600000000, {micros} div 60000000 % 60, {micros} div 1000000 % 60, "
-        f"{micros} % 1000000)"
-    )
-
-
-NOW_TEXT = iso_text("current_timestamp()")
+    return micros_between(start, end) / MICROS_PER_MINUTE

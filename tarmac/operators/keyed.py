@@ -1,47 +1,53 @@
 """Grouping and joining by keys of which one may hold a large share of all rows."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.sql import named, struct_of
+# At eight bytes a key, however long the keys are, this bounds the broadcast of ``prefilter``.
+BROADCAST_KEY_LIMIT = 1_000_000
 
-BROADCAST_KEY_LIMIT = 20_000
+KEY_HASH = "_key_hash"
 
-_FINGERPRINT = "_fingerprint"
 
-
-def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; absent columns are null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
-def grouped(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
+def aggregate_by(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
     """One row per key with the named aggregates, combined on the map side first.
 
     Spark sorts to aggregate text and structs. Our keys are long and share their first bytes, so
     a hash goes in front, which settles nearly every comparison.
     """
-    return rows.groupBy(_fingerprint(keys), *keys).agg(*named(**measures)).drop(_FINGERPRINT)
+    aggregates = (measure.alias(name) for name, measure in measures.items())
+    return rows.groupBy(_key_hash(keys), *keys).agg(*aggregates).drop(KEY_HASH)
 
 
 def first_by_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Column
 ) -> DataFrame:
     """The row of each key that is lowest in the ``order`` columns; null keys are equal.
 
     ``measures`` are aggregates over all the key's rows, and replace columns of the same name.
     """
-    return _extreme_by_key("min", rows, keys, order, measures)
+    return _extreme_by_key(F.min, rows, keys, order, measures)
 
 
 def last_by_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Column
 ) -> DataFrame:
     """Like ``first_by_key``, for the highest row."""
-    return _extreme_by_key("max", rows, keys, order, measures)
+    return _extreme_by_key(F.max, rows, keys, order, measures)
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys without nulls that several rows hold, with their ``row_count``."""
+    counts = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("row_count"))
+    return counts.where(F.col("row_count") > 1)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -52,43 +58,43 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     same keys afterwards, would prevent that. Joining on a hash of the keys as well gives the join
     shuffles of its own, so the split is always possible.
     """
-    fingerprint = _fingerprint(keys)
-    joined = rows.select("*", fingerprint).join(
-        table.select("*", fingerprint), [_FINGERPRINT, *keys], how
-    )
-    return joined.drop(_FINGERPRINT)
+    key_hash = _key_hash(keys)
+    joined = rows.select("*", key_hash).join(table.select("*", key_hash), [KEY_HASH, *keys], how)
+    return joined.drop(KEY_HASH)
 
 
-def flagged(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+def flag_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """``rows`` with a column that tells whether their key is among the unique keys of ``table``."""
-    marks = table.selectExpr(*keys, f"true AS {flag}")
+    marks = table.select(*keys, F.lit(True).alias(flag))
     return lookup(rows, marks, keys).fillna(False, [flag])
 
 
-def narrowed(
+def prefilter(
     table: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int
 ) -> DataFrame:
     """Spare a later join the shuffle of a big ``table`` when only a few of its keys are wanted.
 
-    ``wanted_count`` is an upper bound on the rows of ``wanted``. Within the broadcast limit the
-    table is filtered as it is scanned; beyond it the table is returned whole.
+    The result has every row with a wanted key, and may have others. ``wanted_count`` is an upper
+    bound on the rows of ``wanted``: within the broadcast limit the table is filtered by key hash
+    as it is scanned, and beyond it the table is returned whole.
     """
     if wanted_count > BROADCAST_KEY_LIMIT:
         return table
-    return table.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+    hashes = F.broadcast(wanted.select(_key_hash(keys)))
+    return table.join(hashes, F.xxhash64(*keys) == F.col(KEY_HASH), "left_semi")
 
 
-def _fingerprint(keys: Sequence[str]) -> Column:
-    return F.expr(f"xxhash64({', '.join(keys)}) AS {_FINGERPRINT}")
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys).alias(KEY_HASH)
 
 
 def _extreme_by_key(
-    extreme: str,
+    extreme: Callable[[Column], Column],
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    measures: dict[str, str],
+    measures: dict[str, Column],
 ) -> DataFrame:
     rest = [name for name in rows.columns if name not in (*keys, *order, *measures)]
-    picked = grouped(rows, keys, _row=f"{extreme}({struct_of([*order, *rest])})", **measures)
+    picked = aggregate_by(rows, keys, _row=extreme(F.struct(*order, *rest)), **measures)
     return picked.select(*keys, "_row.*", *measures)

@@ -1,31 +1,48 @@
 """Manifests: a producer's statement of which records make up a run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tarmac.functions.events import LOWER_CASE_UUID
-from tarmac.functions.sql import matches, named, names_where
+from tarmac.functions.events import LOWER_CASE_UUID, is_type
+from tarmac.functions.text import matches, names_where
 from tarmac.operators.keyed import lookup
 from tarmac.operators.parsing import with_fields
 from tarmac.tables import RUN_MANIFESTS
 
 LOAD_ORDER = ("created_at", "run_id")
 
-DISTINCT_KEYS = "array_distinct(array_compact(raw_keys))"
 
-MANIFEST_PROBLEMS = names_where(
-    {
-        "bad_run_id": f"NOT {matches('run_id', f'(?i){LOWER_CASE_UUID}')}",
-        "no_keys": "size(raw_keys) = 0",
-        "repeated_keys": f"size({DISTINCT_KEYS}) < size(raw_keys)",
-        "count_mismatch": "size(raw_keys) != producer_count",
-    }
-)
-IS_VALID_MANIFEST = f"({MANIFEST_PROBLEMS} = '')"
+def distinct_keys() -> Column:
+    """A manifest's ``raw_keys`` without nulls and repeats."""
+    return F.array_distinct(F.array_compact("raw_keys"))
+
+
+def manifest_problems() -> Column:
+    """What is wrong with a manifest, joined by ``;``; empty if it is valid."""
+    key_count = F.size("raw_keys")
+    return names_where(
+        {
+            "bad_run_id": ~matches("run_id", f"(?i){LOWER_CASE_UUID}"),
+            "no_keys": key_count == 0,
+            "repeated_keys": F.size(distinct_keys()) < key_count,
+            "count_mismatch": key_count != F.col("producer_count"),
+        }
+    )
+
+
+def valid_manifests(manifests: DataFrame) -> DataFrame:
+    """The manifests that have a UUID and name each of their records exactly once."""
+    return manifests.where(manifest_problems() == "")
+
+
+def listed_total(manifests: DataFrame) -> int | None:
+    """How many keys the manifests list in all; ``None`` if there is no manifest."""
+    return manifests.agg(F.sum(F.size("raw_keys"))).first()[0]
 
 
 def listed_keys(manifests: DataFrame) -> DataFrame:
     """One ``(run_id, raw_key)`` for each distinct key of each manifest."""
-    return manifests.selectExpr("run_id", f"explode({DISTINCT_KEYS}) AS raw_key")
+    return manifests.select("run_id", F.explode(distinct_keys()).alias("raw_key"))
 
 
 def listed_records(manifests: DataFrame, envelopes: DataFrame, how: str = "inner") -> DataFrame:
@@ -37,57 +54,54 @@ def listed_records(manifests: DataFrame, envelopes: DataFrame, how: str = "inner
     return lookup(listed_keys(manifests), envelopes.hint("merge"), ["raw_key"], how)
 
 
-def landing_progress(manifests: DataFrame, envelopes: DataFrame) -> DataFrame:
-    """Per run that lists any key: how many it lists, how many have landed, the first missing."""
-    landed = envelopes.selectExpr("raw_key", "true AS landed")
-    return (
-        listed_records(manifests, landed, "left")
-        .groupBy("run_id")
-        .agg(
-            *named(
-                listed_count="count(*)",
-                landed_count="count(landed)",
-                missing_count="count_if(landed IS NULL)",
-                first_missing_key="min(IF(landed, NULL, raw_key))",
-            )
-        )
-    )
-
-
 def not_completed(manifests: DataFrame, ledger: DataFrame) -> DataFrame:
     """The manifests whose runs still need loading, with their ``ledger_status``."""
-    statuses = ledger.selectExpr("run_id", "status AS ledger_status")
-    return manifests.join(statuses, "run_id", "left").where("NOT ledger_status <=> 'completed'")
+    statuses = ledger.select("run_id", F.col("status").alias("ledger_status"))
+    runs = manifests.join(statuses, "run_id", "left")
+    return runs.where(~F.col("ledger_status").eqNullSafe("completed"))
 
 
 def with_manifest_members(ledger: DataFrame, *members: str) -> DataFrame:
-    """Add members of the manifest JSON that the ledger keeps; null if absent or unreadable."""
+    """Replace the ledger's manifest JSON by some of its members; null if absent or unreadable."""
     schema = ", ".join(f"{member} {RUN_MANIFESTS.columns[member]}" for member in members)
-    whole = "IF(json_object_keys(manifest) IS NOT NULL, manifest, NULL)"
-    return ledger.selectExpr("* EXCEPT (manifest)", f"inline(array(from_json({whole}, '{schema}')))")
+    whole = F.when(F.json_object_keys("manifest").isNotNull(), F.col("manifest"))
+    return ledger.select("*", F.inline(F.array(F.from_json(whole, schema)))).drop("manifest")
 
 
 def draft_manifests(envelopes: DataFrame, existing: DataFrame) -> DataFrame:
     """A manifest, still without ``created_at``, for each run among the envelopes that has none.
 
-    A manifest holds all its run's keys in one row by definition. Everything else about the run
-    is counted without gathering its records.
+    Every figure counts or lists distinct values, so envelopes may repeat. The values are made
+    distinct across the cluster; only the two lists that a manifest holds by definition are
+    gathered per run.
     """
-    records = with_fields(
-        envelopes.select("raw_key", "payload"),
-        ["run_id", "event_id", "event_type", "flight_id", "pax_id"],
-    ).where(matches("run_id", LOWER_CASE_UUID))
+    fields = ["run_id", "event_id", "event_type", "flight_id", "pax_id"]
+    records = with_fields(envelopes, fields).where(matches("run_id", LOWER_CASE_UUID))
     unclosed = lookup(records, existing.select("run_id"), ["run_id"], "left_anti")
-    return unclosed.groupBy("run_id").agg(
-        *named(
-            producer_count="count(*)",
-            unique_event_count="count(DISTINCT event_id)",
-            expected_duplicates="count(*) - count(DISTINCT event_id)",
-            expected_rejected="0L",
-            expected_flights="bigint(size(collect_set(flight_id)))",
-            expected_delays="count(DISTINCT event_id) FILTER (WHERE event_type = 'flight_delay')",
-            expected_passengers="count(DISTINCT IF(event_type = 'passenger_checkin', pax_id, NULL))",
-            raw_keys="sort_array(collect_list(raw_key))",
-            flight_ids="sort_array(collect_set(flight_id))",
+    kinds = {
+        "key": F.col("raw_key"),
+        "event": F.col("event_id"),
+        "flight": F.col("flight_id"),
+        "delay": F.when(is_type("flight_delay"), F.col("event_id")),
+        "booking": F.when(is_type("passenger_checkin"), F.col("pax_id")),
+    }
+    values = unclosed.withColumns(kinds).unpivot("run_id", list(kinds), "kind", "value")
+    keys, events, flights, delays, bookings = (
+        F.when(F.col("kind") == kind, F.col("value")) for kind in kinds
+    )
+    return (
+        values.dropna()
+        .distinct()
+        .groupBy("run_id")
+        .agg(
+            F.count(keys).alias("producer_count"),
+            F.count(events).alias("unique_event_count"),
+            (F.count(keys) - F.count(events)).alias("expected_duplicates"),
+            F.lit(0).cast("bigint").alias("expected_rejected"),
+            F.count(flights).alias("expected_flights"),
+            F.count(delays).alias("expected_delays"),
+            F.count(bookings).alias("expected_passengers"),
+            F.sort_array(F.collect_list(keys)).alias("raw_keys"),
+            F.sort_array(F.collect_list(flights)).alias("flight_ids"),
         )
     )

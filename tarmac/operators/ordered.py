@@ -2,117 +2,129 @@
 
 A plain window hands each group to one task. Here a bounded sample of rows cuts the groups into
 consecutive slices, so a group gets slices in proportion to its size. The window runs per slice,
-and one summary row per slice carries the result of earlier slices forward. The sample is chosen
-by hash, so a recomputed task sees the same slices.
+and one summary row per slice carries the result of earlier slices forward. The sample only places
+the cuts: results are exact and cover every row. It is drawn by hash, so a task that is run again
+after an executor is lost sees the same slices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.sql import named, struct_of
-
 SLICES_PER_SHUFFLE_PARTITION = 4
-MAX_SEARCH_DEPTH = 16
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# There are fewer than 2^16 cuts, which bounds both broadcasts.
+MAX_SEARCH_DEPTH = 16
 
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate of ``value`` that can be put together from consecutive slices.
+    """An aggregate of ``value`` that can be put together from consecutive slices."""
 
-    The other fields are SQL templates: the aggregate over ordered rows, the same over unordered
-    rows that have an ``_order`` column, and how an earlier and a later result combine.
-    """
+    value: Column
+    of_sorted_rows: Callable[[Column], Column]
+    of_unsorted_rows: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
 
-    value: str
-    in_order: str
-    unordered: str
-    combined: str
 
-
-def total(value: str) -> Measure:
+def total(value: Column) -> Measure:
     """The sum over earlier rows; 0 if there are none."""
-    return Measure(value, "sum({0})", "sum({0})", "coalesce({0}, 0) + coalesce({1}, 0)")
+
+    def add(earlier: Column, later: Column) -> Column:
+        return F.zeroifnull(earlier) + F.zeroifnull(later)
+
+    return Measure(value, F.sum, F.sum, add)
 
 
-def highest(value: str) -> Measure:
+def highest(value: Column) -> Measure:
     """The greatest value in earlier rows."""
-    return Measure(value, "max({0})", "max({0})", "greatest({0}, {1})")
+    return Measure(value, F.max, F.max, F.greatest)
 
 
-def latest(value: str) -> Measure:
+def latest(value: Column) -> Measure:
     """The value in the nearest earlier row where it is not null."""
-    unordered = "max_by({0}, IF({0} IS NULL, NULL, _order))"
-    return Measure(value, "last({0}, true)", unordered, "coalesce({1}, {0})")
 
+    def of_unsorted_rows(values: Column) -> Column:
+        return F.max_by(values, F.when(values.isNotNull(), F.col("_order")))
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    def prefer_later(earlier: Column, later: Column) -> Column:
+        return F.coalesce(later, earlier)
+
+    return Measure(value, partial(F.last, ignorenulls=True), of_unsorted_rows, prefer_later)
+
+
+def with_row_number(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
     """Add the column ``name``, which numbers each key's rows from 1; no keys means all rows."""
-    counted = over_earlier_rows(rows, keys, order, **{name: total("1")})
-    return counted.withColumn(name, F.expr(f"{name} + 1"))
+    counted = over_earlier_rows(rows, keys, order, **{name: total(F.lit(1))})
+    return counted.withColumn(name, F.col(name) + 1)
 
 
 def over_earlier_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure
 ) -> DataFrame:
     """Add measures taken over the rows of the same key that come strictly before each row.
 
-    ``order`` lists ascending expressions and should tell the rows of a key apart. ``rows`` is
+    ``order`` is ascending with nulls first, and should tell the rows of a key apart. ``rows`` is
     read three times, so materialise it first if it is expensive.
     """
-    values = {f"_value_{name}": measure.value for name, measure in measures.items()}
     # A constant key would be optimised away and leave the joins below without a condition.
-    group = struct_of(keys) if keys else f"pmod(hash({order[0]}), 1)"
-    sliced = _sliced(rows.select("*", *named(_group=group, _order=struct_of(order), **values)))
-
-    within_slice = f"OVER (PARTITION BY _slice, _group ORDER BY _order {_EARLIER_ROWS})"
-    results = {
-        name: measure.combined.format(
-            f"_carry_{name}", f"{measure.in_order.format(f'_value_{name}')} {within_slice}"
-        )
-        for name, measure in measures.items()
-    }
+    group = F.struct(*keys) if keys else F.pmod(F.hash(order[0]), F.lit(1))
+    sliced = _sliced(rows.withColumns({"_group": group, "_order": F.struct(*order)}))
     carried = sliced.join(F.broadcast(_carries(sliced, measures)), ["_group", "_slice"], "left")
-    return carried.select(*rows.columns, *named(**results))
+
+    earlier_in_slice = (
+        Window.partitionBy(F.xxhash64("_group", "_slice"), "_group", "_slice")
+        .orderBy("_order")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    results = []
+    for name, measure in measures.items():
+        in_slice = measure.of_sorted_rows(measure.value).over(earlier_in_slice)
+        results.append(measure.combine(F.col(f"_carry_{name}"), in_slice).alias(name))
+    return carried.select(*rows.columns, *results)
 
 
 def _sliced(rows: DataFrame) -> DataFrame:
-    """Add ``_slice``, the number of the group's cuts at or before the row, and ``_is_cut``."""
+    """Add ``_slice``: how many cuts of its group a row has reached, or null in an uncut group."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     depth = min((SLICES_PER_SHUFFLE_PARTITION * partitions - 1).bit_length(), MAX_SEARCH_DEPTH)
     max_slices = 2**depth
+    draws = rows.select(F.xxhash64("_order", "_group").alias("_draw"), "_group", "_order")
     cuts = (
-        rows.selectExpr("xxhash64(_order, _group) AS _draw", "_group", "_order")
-        .where(f"_draw % {max_slices} = 0")
+        draws.where(F.col("_draw").between(0, 2**64 // max_slices))
         .orderBy("_draw", "_group", "_order")
         .limit(max_slices - 1)
         .groupBy("_group")
-        .agg(*named(_cuts="sort_array(collect_list(_order))"))
+        .agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
     )
     rows = rows.join(F.broadcast(cuts), "_group", "left")
-    rows = rows.selectExpr("*", "_cuts IS NOT NULL AS _is_cut", "0 AS _slice")
+    rows = rows.withColumn("_slice", F.when(F.isnotnull("_cuts"), 0))
     # A binary search, one projection per step, which stays inside generated code.
+    reached, position = F.col("_slice"), F.col("_order")
     for step in (2**bit for bit in reversed(range(depth))):
-        passed = f"get(_cuts, _slice + {step - 1}) <= _order"
-        rows = rows.withColumn("_slice", F.expr(f"_slice + IF({passed}, {step}, 0)"))
+        further = F.get("_cuts", reached + (step - 1)) <= position
+        rows = rows.withColumn("_slice", F.when(further, reached + step).otherwise(reached))
     return rows.drop("_cuts")
 
 
 def _carries(sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
     """What each slice of a cut group inherits from earlier ones: at most two rows per cut."""
-    summaries = {name: m.unordered.format(f"_value_{name}") for name, m in measures.items()}
-    earlier_slices = f"OVER (PARTITION BY _group ORDER BY _slice {_EARLIER_ROWS})"
-    carries = {
-        f"_carry_{name}": f"{measure.in_order.format(name)} {earlier_slices}"
-        for name, measure in measures.items()
-    }
+    earlier_slices = (
+        Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    summaries, carries = [], []
+    for name, measure in measures.items():
+        carry = f"_carry_{name}"
+        summaries.append(measure.of_unsorted_rows(measure.value).alias(carry))
+        carries.append(measure.of_sorted_rows(F.col(carry)).over(earlier_slices).alias(carry))
     return (
-        sliced.where("_is_cut")
+        sliced.where(F.isnotnull("_slice"))
         .groupBy("_slice", "_group")
-        .agg(*named(**summaries))
-        .select("_group", "_slice", *named(**carries))
+        .agg(*summaries)
+        .select("_group", "_slice", *carries)
     )

@@ -1,52 +1,76 @@
 """From JSON payloads to typed, checked event fields. Works on batches and on streams."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tarmac.functions.events import (
-    FIELDS,
-    MEMBER_OF_FIELD,
-    UNPARSED,
-    broken_row_rules,
-    cleaned,
-    read_members,
-    typed,
-)
+from tarmac.functions.events import FIELDS, MEMBER_OF_FIELD, row_rules, typed
+from tarmac.functions.text import holds, names_where
 
+UNPARSED = "_unparsed"
+JSON_OPTIONS = {"columnNameOfCorruptRecord": UNPARSED, "allowNonNumericNumbers": "false"}
 
-def with_members(records: DataFrame, members: Sequence[str]) -> DataFrame:
-    """Add members of ``payload`` as text, just as sent, and the flags ``is_object``, ``malformed``.
 
-    A blank payload is neither an object nor malformed.
-    """
-    # Through a generator each payload is parsed once; as a plain column, Catalyst would copy the
-    # parser into every filter on a member.
-    parsed = records.selectExpr("*", f"explode(array({read_members('payload', members)})) AS _json")
-    readable = f"_json.{UNPARSED} IS NULL"
-    return parsed.selectExpr(
-        "* EXCEPT (_json)",
-        f"_json IS NOT NULL AND {readable} AS is_object",
-        f"payload IS NULL OR NOT {readable} AS malformed",
-        *(f"IF({readable}, _json.{member}, NULL) AS {member}" for member in members),
-    )
+def with_members(records: DataFrame, members: Sequence[str]) -> DataFrame:
+    """Add ``is_object`` and members of ``payload`` as text, just as they were sent."""
+    return records.select("*", _members_as_sent(tuple(members))).drop("malformed")
 
 
 def with_fields(records: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """Add ``malformed`` and the typed fields of ``payload``; a value of the wrong form is null."""
-    members = [MEMBER_OF_FIELD[field] for field in fields]
-    others = f"* EXCEPT ({', '.join(members)})"
-    return (
-        with_members(records, members)
-        .drop("is_object")
-        .selectExpr(others, *(f"{cleaned(member)} AS {member}" for member in members))
-        .selectExpr(others, *(f"{typed(MEMBER_OF_FIELD[field])} AS {field}" for field in fields))
-    )
+    """Add ``malformed`` and the typed fields of ``payload``; a value of the wrong form is null.
+
+    A payload is malformed if it is null, or is neither blank nor a JSON object.
+    """
+    return records.select("*", _typed_fields(tuple(fields))).drop("is_object")
 
 
 def validated(records: DataFrame, expected_run_id: str = "run_id") -> DataFrame:
-    """Add all typed fields and ``reasons``, the row rules that the record breaks.
+    """Add all typed fields and ``reasons``: the broken row rules joined by ``;``, or empty text.
 
-    Without an ``expected_run_id`` column a record only has to name some run.
+    Without an ``expected_run_id`` column a record only has to name some run. A demand that cannot
+    be evaluated is not met, so a record without a type is held to the demands of every type.
     """
-    return with_fields(records).selectExpr("*", f"{broken_row_rules(expected_run_id)} AS reasons")
+    return with_fields(records).withColumn("reasons", _broken_rules(expected_run_id))
+
+
+@cache
+def _broken_rules(expected_run_id: str) -> Column:
+    rules = row_rules(expected_run_id)
+    return names_where({reason: ~holds(demand) for reason, demand in rules.items()})
+
+
+@cache
+def _members_as_sent(members: tuple[str, ...]) -> Column:
+    return _unpacked_payload({member: member for member in members}, lambda _member, text: text)
+
+
+@cache
+def _typed_fields(fields: tuple[str, ...]) -> Column:
+    return _unpacked_payload({field: MEMBER_OF_FIELD[field] for field in fields}, typed)
+
+
+def _unpacked_payload(
+    members: Mapping[str, str], convert: Callable[[str, Column], Column]
+) -> Column:
+    """A generator of one row: ``is_object``, ``malformed`` and a column for each member.
+
+    Plain columns would be slower in two ways. Catalyst would copy the parser into every filter on
+    a member, and all the conversions would end up in one method too long for the JVM to compile.
+    """
+
+    def unpack(document: Column) -> Column:
+        # Broken JSON can leave some members set, and blank text gives no document at all.
+        readable = document[UNPARSED].isNull()
+        return F.struct(
+            (document.isNotNull() & readable).alias("is_object"),
+            (F.isnull("payload") | ~readable).alias("malformed"),
+            *(
+                F.when(readable, convert(member, document[member])).alias(name)
+                for name, member in members.items()
+            ),
+        )
+
+    schema = ", ".join(f"{member} string" for member in (*members.values(), UNPARSED))
+    return F.inline(F.transform(F.array(F.from_json("payload", schema, JSON_OPTIONS)), unpack))

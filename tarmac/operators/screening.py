@@ -4,16 +4,23 @@ Any number of runs pass through together; ``run_id`` is part of every key, so ea
 if it were alone. The order of the steps is part of the meaning: schedules and bookings are
 compared while duplicates are still present.
 
-Every step is an aggregate or a ``lookup``, never a window, so a flight, booking or event id with
-a large share of the records is still spread over many tasks.
+Each of the four cross-record steps compares a record with the lowest or highest value of its
+group. A manifest states the size of its run beforehand, which allows two ways of finding these:
+
+* Ordinary runs are shuffled once, by run, and every step is a window within that partitioning.
+* A run too large for one task is never gathered. Every step is a pre-aggregation and a join that
+  Spark can split, so even a single flight, booking or event id may hold most of its records.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.sql import digest, named, names_where, struct_of
-from tarmac.operators.keyed import first_by_key, flagged, grouped, lookup
-from tarmac.operators.manifests import listed_records
+from tarmac.functions.events import is_type
+from tarmac.functions.text import names_where, sha256
+from tarmac.operators.keyed import aggregate_by, lookup, prefilter
+from tarmac.operators.manifests import listed_keys, listed_records, listed_total
 from tarmac.operators.parsing import validated
 from tarmac.sources.scratch import materialise
 
@@ -32,18 +39,26 @@ CONTENT_ORDER = ("payload_hash", "raw_key")
 SCHEDULE_CONFLICT = "missing_or_conflicting_schedule"
 BOOKING_CONFLICT = "booking_assigned_to_multiple_flights"
 
+# A run is large if it has more records than an average shuffle partition, within these limits.
+ALWAYS_ORDINARY_UP_TO = 5_000
+ALWAYS_LARGE_ABOVE = 250_000
+
+# Adds ``lowest`` and ``highest``: the extremes of a value, nulls aside, over each record's group.
+WithExtremes = Callable[[DataFrame, Sequence[str], Column], DataFrame]
+
 
 def checked_records(manifests: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Each listed record that has landed, typed, with the ``reasons`` that the row rules give.
 
-    ``run_id`` is the manifest's. The payload is left behind and only its hash travels on.
+    ``run_id`` is the manifest's, and only a check-in keeps its ``pax_id``.
     """
     listed = listed_records(manifests, envelopes.select("raw_key", "payload"))
-    return validated(listed.withColumnRenamed("run_id", "listed_in"), "listed_in").selectExpr(
-        "listed_in AS run_id",
+    return validated(listed.withColumnRenamed("run_id", "listed_in"), "listed_in").select(
+        F.col("listed_in").alias("run_id"),
         "raw_key",
         "reasons",
-        f"{digest('payload')} AS payload_hash",
+        "payload",
+        sha256("payload").alias("payload_hash"),
         "event_id",
         "event_type",
         "flight_id",
@@ -52,111 +67,162 @@ def checked_records(manifests: DataFrame, envelopes: DataFrame) -> DataFrame:
         "delay_min",
         "reason",
         "gate",
-        "IF(event_type = 'passenger_checkin', pax_id, NULL) AS pax_id",
+        F.when(is_type("passenger_checkin"), F.col("pax_id")).alias("pax_id"),
     )
 
 
-def compared_with_schedule(checked: DataFrame) -> DataFrame:
-    """Add ``parent_raw_key``, the flight's earliest eligible schedule, and ``differing``.
-
-    ``differing`` names the fields that contradict that schedule, or is ``no_schedule``.
+def screen_runs(
+    manifests: DataFrame, envelopes: DataFrame, keep_payloads: bool = False
+) -> DataFrame:
+    """One row per listed record that has landed, with its fields and its fate.
+
+    ``disposition``
+        ``kept``, ``duplicate_id``, ``duplicate_natural`` or ``rejected``.
+    ``rejection``
+        Why the record is refused; null if it is accepted, even as a duplicate.
+    ``parent_raw_key``, ``differing``
+        For a schedule conflict, the flight's schedule and the fields that contradict it.
+    ``beaten_by``
+        For a duplicate, the key of the record that won its group.
+    ``payload``
+        With ``keep_payloads``, the text of a rejected record; otherwise null.
     """
-    schedules = checked.where("reasons = '' AND event_type = 'flight_scheduled'")
-    parents = grouped(schedules, FLIGHT, parent=f"min({struct_of(EVENT_ORDER + SCHEDULE_FIELDS)})")
-    contradictions = names_where({name: f"{name} != parent.{name}" for name in SCHEDULE_FIELDS})
-    return lookup(checked, parents, FLIGHT).selectExpr(
-        "* EXCEPT (parent)",
-        "parent.raw_key AS parent_raw_key",
-        f"IF(parent IS NULL, 'no_schedule', {contradictions}) AS differing",
-    )
 
+    def checked(runs: DataFrame, lake: DataFrame) -> DataFrame:
+        records = checked_records(runs, lake)
+        return records.withColumn("payload", F.when(F.lit(keep_payloads), F.col("payload")))
 
-def scheduled_checkins(compared: DataFrame) -> DataFrame:
-    """The eligible check-ins that agree with their flight's schedule."""
-    return compared.where("reasons = '' AND differing = '' AND pax_id IS NOT NULL")
+    size_limit, has_large_runs = _size_limit(manifests)
+    is_large = F.size("raw_keys") > size_limit
+    ordinary = checked(manifests.where(~is_large), envelopes).repartition("run_id")
+    screened = _screen(ordinary, _extremes_by_window)
+    if has_large_runs:
+        large = manifests.where(is_large)
+        lake = prefilter(envelopes, listed_keys(large), ["raw_key"], listed_total(large))
+        screened = screened.unionByName(_screen(checked(large, lake), _extremes_by_join))
+    return screened
 
 
-def screened(checked: DataFrame) -> DataFrame:
-    """Add ``rejection``: why the record is refused, or null if it is accepted.
+def accepted(records: DataFrame) -> DataFrame:
+    """The screened records that are not rejected, duplicates included."""
+    return records.where(F.isnull("rejection"))
 
-    ``checked`` is read more than once, so pass it materialised.
-    """
-    compared = compared_with_schedule(checked)
-    shared_bookings = grouped(
-        scheduled_checkins(compared), BOOKING, is_shared="min(flight_id) != max(flight_id)"
-    ).where("is_shared")
-    return flagged(compared, shared_bookings, BOOKING, "is_shared").selectExpr(
-        "* EXCEPT (reasons, parent_raw_key, differing, is_shared)",
-        f"""CASE
-            WHEN reasons != '' THEN reasons
-            WHEN differing != '' THEN '{SCHEDULE_CONFLICT}'
-            WHEN is_shared THEN '{BOOKING_CONFLICT}' END AS rejection""",
-    )
 
+def kept(records: DataFrame) -> DataFrame:
+    """The screened records that stand for a unique event."""
+    return records.where(F.col("disposition") == "kept")
 
-def screen_runs(manifests: DataFrame, envelopes: DataFrame) -> DataFrame:
-    """Parse the listed records once, and screen them."""
-    return screened(materialise(checked_records(manifests, envelopes)))
 
+def kept_events(manifests: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """The unique, accepted events of the runs."""
+    return kept(screen_runs(manifests, envelopes))
 
-def accepted(records: DataFrame) -> DataFrame:
-    """The rows that are not rejected."""
-    return records.where("rejection IS NULL")
 
+def run_counts(records: DataFrame) -> DataFrame:
+    """How many screened records each run has, and how many of each disposition."""
+    disposition = F.col("disposition")
+    return records.groupBy("run_id").agg(
+        F.count("*").alias("raw_count"),
+        F.count_if(disposition == "kept").alias("valid_count"),
+        F.count_if(disposition.startswith("duplicate")).alias("duplicate_count"),
+        F.count_if(disposition == "rejected").alias("rejected_count"),
+    )
 
-def deduplicated(records: DataFrame) -> DataFrame:
-    """Reduce screened records to one per event id, and those to one per natural key.
 
-    ``copies`` counts the records that a row stands for. A rejected record is never a duplicate:
-    its own key joins both groupings, so it passes through alone.
-    """
-    apart = records.select("*", *named(rejected_key="IF(rejection IS NULL, NULL, raw_key)"))
-    per_id = first_by_key(apart, [*EVENT_ID, "rejected_key"], CONTENT_ORDER, copies="count(*)")
-    per_key = first_by_key(
-        per_id, [*NATURAL_KEY, "rejected_key"], ["event_id"], copies="sum(copies)"
+def _screen(checked: DataFrame, with_extremes: WithExtremes) -> DataFrame:
+    records = checked.withColumn("rejection", F.nullif("reasons", F.lit(""))).drop("reasons")
+    records = _reject_schedule_conflicts(records, with_extremes)
+    records = _reject_shared_bookings(records, with_extremes)
+    records = records.withColumns(
+        {
+            "payload": F.when(F.isnotnull("rejection"), F.col("payload")),
+            "disposition": F.when(F.isnull("rejection"), "kept").otherwise("rejected"),
+            "beaten_by": F.lit(None).cast("string"),
+        }
+    )
+    records = _mark_duplicates(records, with_extremes, EVENT_ID, "payload_hash", "duplicate_id")
+    return _mark_duplicates(records, with_extremes, NATURAL_KEY, "event_id", "duplicate_natural")
+
+
+def _reject_schedule_conflicts(records: DataFrame, with_extremes: WithExtremes) -> DataFrame:
+    """Reject records that have no schedule in their run, or contradict the earliest one."""
+    eligible, parent = F.isnull("rejection"), F.col("lowest")
+    schedule = F.struct(*EVENT_ORDER, *SCHEDULE_FIELDS)
+    contradictions = names_where({name: F.col(name) != parent[name] for name in SCHEDULE_FIELDS})
+    differing = F.when(parent.isNull(), "no_schedule").otherwise(contradictions)
+    conflicts = F.col("differing") != ""
+    return (
+        with_extremes(records, FLIGHT, F.when(eligible & is_type("flight_scheduled"), schedule))
+        .withColumn("differing", F.when(eligible, differing))
+        .withColumns(
+            {
+                "parent_raw_key": F.when(conflicts, parent["raw_key"]),
+                "rejection": F.when(conflicts, SCHEDULE_CONFLICT).otherwise(F.col("rejection")),
+            }
+        )
+        .drop("lowest", "highest")
     )
-    return per_key.drop("rejected_key")
 
 
-def kept_events(manifests: DataFrame, envelopes: DataFrame) -> DataFrame:
-    """The unique, accepted events of the runs."""
-    return deduplicated(accepted(screen_runs(manifests, envelopes)))
-
+def _reject_shared_bookings(records: DataFrame, with_extremes: WithExtremes) -> DataFrame:
+    """Reject every check-in of a booking that is on more than one flight; none is preferred."""
+    is_checkin = F.isnull("rejection") & F.isnotnull("pax_id")
+    is_shared = is_checkin & (F.col("lowest") != F.col("highest"))
+    return (
+        with_extremes(records, BOOKING, F.when(is_checkin, F.col("flight_id")))
+        .withColumn("rejection", F.when(is_shared, BOOKING_CONFLICT).otherwise(F.col("rejection")))
+        .drop("lowest", "highest")
+    )
 
-def with_disposition(records: DataFrame) -> DataFrame:
-    """Add the ``disposition`` of each screened record and, for a duplicate, ``beaten_by``.
 
-    ``records`` is read more than once, so pass it materialised.
-    """
-    contenders = accepted(records).select(*NATURAL_KEY, "event_id", *CONTENT_ORDER)
-    per_id = first_by_key(contenders, EVENT_ID, CONTENT_ORDER)
-    per_key = grouped(per_id, NATURAL_KEY, key_winner="min_by(raw_key, event_id)")
-    natural_key = F.expr(f"{struct_of(NATURAL_KEY)} AS natural_key")
-    winners = lookup(
-        per_id.select(*EVENT_ID, F.expr("raw_key AS id_winner"), natural_key),
-        per_key.select(natural_key, "key_winner"),
-        ["natural_key"],
+def _mark_duplicates(
+    records: DataFrame, with_extremes: WithExtremes, keys: Sequence[str], rank: str, mark: str
+) -> DataFrame:
+    """Of the records still kept, keep per key the lowest in ``rank``, then in ``raw_key``."""
+    disposition, winner = F.col("disposition"), F.col("lowest.raw_key")
+    contends = disposition == "kept"
+    loses = contends & (F.col("raw_key") != winner)
+    return (
+        with_extremes(records, keys, F.when(contends, F.struct(rank, "raw_key")))
+        .withColumns(
+            {
+                "disposition": F.when(loses, mark).otherwise(disposition),
+                "beaten_by": F.when(loses, winner).otherwise(F.col("beaten_by")),
+            }
+        )
+        .drop("lowest", "highest")
     )
-    return lookup(records, winners.drop("natural_key"), EVENT_ID).selectExpr(
-        "* EXCEPT (id_winner, key_winner)",
-        """CASE
-            WHEN rejection IS NOT NULL THEN 'rejected'
-            WHEN raw_key != id_winner THEN 'duplicate_id'
-            WHEN raw_key != key_winner THEN 'duplicate_natural'
-            ELSE 'kept' END AS disposition""",
-        """CASE disposition
-            WHEN 'duplicate_id' THEN id_winner
-            WHEN 'duplicate_natural' THEN key_winner END AS beaten_by""",
+
+
+def _size_limit(manifests: DataFrame) -> tuple[int, bool]:
+    """The most records that an ordinary run may have, and whether any run has more."""
+    size = F.size("raw_keys")
+    total, largest = manifests.agg(F.sum(size), F.max(size)).fillna(0).first()
+    partitions = int(manifests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = min(max(total // partitions, ALWAYS_ORDINARY_UP_TO), ALWAYS_LARGE_ABOVE)
+    return limit, largest > limit
+
+
+def _extremes_by_window(records: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Needs a sort but no shuffle, as the records are partitioned by run."""
+    # Sorting on one number first is far quicker than on ids, and this one keeps a run together.
+    sort_prefix = F.shiftleft(F.xxhash64("run_id"), 32) + F.shiftrightunsigned(F.xxhash64(*keys), 32)
+    group = Window.partitionBy("_sort_prefix", *keys)
+    return (
+        records.withColumn("_sort_prefix", sort_prefix)
+        .withColumns({"lowest": F.min(value).over(group), "highest": F.max(value).over(group)})
+        .drop("_sort_prefix")
     )
 
 
-def run_counts(outcomes: DataFrame) -> DataFrame:
-    """Account for each run's records, given all its rows from ``deduplicated``."""
-    return outcomes.groupBy("run_id").agg(
-        *named(
-            raw_count="sum(copies)",
-            valid_count="count_if(rejection IS NULL)",
-            duplicate_count="sum(copies - 1)",
-            rejected_count="count(rejection)",
-        )
+def _extremes_by_join(records: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Only groups of several records are looked up; a lone record is its own extreme."""
+    records = materialise(records).withColumn("_group", F.struct(*keys))
+    groups = aggregate_by(
+        records, ["_group"], lowest=F.min(value), highest=F.max(value), size=F.count("*")
+    )
+    return (
+        lookup(records, groups.where(F.col("size") > 1).drop("size"), ["_group"])
+        .withColumns({name: F.coalesce(name, value) for name in ("lowest", "highest")})
+        .drop("_group")
     )
