@@ -1,6 +1,8 @@
-"""Patterns, lookups and lists of rule names."""
+"""Conditions, patterns, lookups and lists of rule names."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +15,11 @@ def holds(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions is true; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether the whole of ``text`` matches; unlike ``$``, this refuses a trailing newline."""
     return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))

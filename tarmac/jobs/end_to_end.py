@@ -1,19 +1,21 @@
 """Landing, loading and verifying in one go."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.functions.sql import named
+from tarmac.functions.text import holds
+from tarmac.jobs.checks import EVENT_ACCOUNTING, ROW_COUNTS, Subject, runs_to_check
 from tarmac.jobs.lake import recover_lake
 from tarmac.jobs.load import load_runs
-from tarmac.jobs.quality import Checks, completed_runs, validate_runs
-from tarmac.operators.keyed import flagged
+from tarmac.jobs.quality import validate_runs
+from tarmac.operators.keyed import flag_matches
+from tarmac.runtime.scratch import materialise
 from tarmac.sources.broker import Broker, CapturedBroker
 from tarmac.sources.lake import read_manifests
-from tarmac.sources.scratch import materialise
 from tarmac.sources.store import Snapshot, Store
 from tarmac.tables import QUALITY_REPORTS
 
-VERIFIED_BY = {"row_counts_ok": "row_counts", "accounting_ok": "event_accounting"}
+VERIFIED_BY = {"row_counts_ok": ROW_COUNTS, "accounting_ok": EVENT_ACCOUNTING}
 
 
 def land_load_verify(store: Store, broker: Broker) -> DataFrame:
@@ -25,13 +27,13 @@ def land_load_verify(store: Store, broker: Broker) -> DataFrame:
     recover_lake(store, broker)
     taken = load_runs(store, timeout=0)
     state = store.snapshot()
-    checks = Checks(state, broker, materialise(_unverified_runs(state, taken)))
-    results = validate_runs(store, checks, VERIFIED_BY.values(), probe=False)
-    verdicts = {
-        column: f"every(passed) FILTER (WHERE test_name = '{name}')"
-        for column, name in VERIFIED_BY.items()
-    }
-    return taken.join(results.groupBy("run_id").agg(*named(**verdicts)), "run_id", "left")
+    subject = Subject(state, broker, materialise(_unverified_runs(state, taken)))
+    results = validate_runs(store, subject, VERIFIED_BY.values(), probe=False)
+    verdicts = (
+        F.every(F.when(F.col("test_name") == check.name, F.col("passed"))).alias(column)
+        for column, check in VERIFIED_BY.items()
+    )
+    return taken.join(results.groupBy("run_id").agg(*verdicts), "run_id", "left")
 
 
 def _unverified_runs(state: Snapshot, taken: DataFrame) -> DataFrame:
@@ -40,13 +42,13 @@ def _unverified_runs(state: Snapshot, taken: DataFrame) -> DataFrame:
     They are given the published manifest, since the ledger's copy may date from an earlier try.
     """
     reports = state.read(QUALITY_REPORTS)
-    last_checks = reports.groupBy("run_id").agg(*named(checked_at="max(checked_at)"))
+    last_checks = reports.groupBy("run_id").agg(F.max("checked_at").alias("checked_at"))
     claims = read_manifests(state).drop("raw_keys", "flight_ids")
     return (
-        flagged(completed_runs(state).drop("manifest"), taken, ["run_id"], "just_loaded")
+        flag_matches(runs_to_check(state).drop("manifest"), taken, ["run_id"], "just_loaded")
         .join(last_checks, "run_id", "left")
-        .where("just_loaded OR (checked_at >= transformed_at) IS NOT TRUE")
-        .join(claims.selectExpr("run_id", "to_json(struct(*)) AS manifest"), "run_id")
+        .where(F.col("just_loaded") | ~holds(F.col("checked_at") >= F.col("transformed_at")))
+        .join(claims.select("run_id", F.to_json(F.struct("*")).alias("manifest")), "run_id")
     )
 
 

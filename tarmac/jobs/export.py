@@ -3,18 +3,19 @@
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.sql import named, quoted
-from tarmac.functions.times import NOW_TEXT
+from tarmac.functions.times import now_text
 from tarmac.operators.browsing import PAGE_SIZE, first_page, first_page_keys
 from tarmac.operators.flights import board_rows
-from tarmac.operators.keyed import stacked
+from tarmac.operators.keyed import lookup, union_all
 from tarmac.operators.ledger import newest_runs
 from tarmac.operators.manifests import with_manifest_members
 from tarmac.operators.quality import latest_checks
-from tarmac.sources import scratch
+from tarmac.runtime import scratch
+from tarmac.runtime.concurrency import run_concurrently
+from tarmac.sources.documents import JsonArray, as_json, write_document
 from tarmac.sources.lake import rows_near
 from tarmac.sources.store import Snapshot, Store
 from tarmac.tables import DELAYS, FLIGHTS, LOAD_RUNS, PASSENGERS, QUALITY_REPORTS, RAW_ENVELOPES
@@ -27,8 +28,6 @@ WARNINGS = {
     "truncated": f"Only the first {PAGE_SIZE} raw events of a run are included.",
 }
 
-_JSON_OPTIONS = "map('timeZone', 'UTC', 'ignoreNullFields', 'false')"
-
 
 @dataclass(frozen=True)
 class Bundle:
@@ -44,86 +43,90 @@ class Bundle:
         """Read all parts from one published state."""
         newest = with_manifest_members(newest_runs(state.read(LOAD_RUNS), run_count), "raw_keys")
         runs = scratch.materialise(newest)
-        ids = F.broadcast(runs.select("run_id", "recency"))
-        flights = state.read(FLIGHTS).join(ids, F.expr("source_run_id = run_id"), "left_semi")
-        keys = first_page_keys(runs)
-        parts = scratch.materialise_all(
-            board_rows(flights, state.read(DELAYS), state.read(PASSENGERS)),
-            latest_checks(state.read(QUALITY_REPORTS)).join(ids, "run_id", "left_semi"),
-            first_page(keys, rows_near(state, RAW_ENVELOPES, keys), []).join(ids, "run_id"),
-        )
-        return cls(runs, *parts)
+        parts = {
+            "flights": lambda: scratch.materialise(_flights_of(state, runs)),
+            "checks": lambda: scratch.materialise(_checks_of(state, runs)),
+            "page": lambda: scratch.materialise(_page_of(state, runs)),
+        }
+        return cls(runs, **run_concurrently(state.spark, parts))
 
     def summary(self) -> DataFrame:
         """Each run's share of the bundle."""
-        shares = stacked(
+        flights = self.flights.withColumnRenamed("source_run_id", "run_id")
+        shares = union_all(
             [
-                self.flights.selectExpr("source_run_id AS run_id", "passenger_count", "delay_min"),
+                flights.select("run_id", "flight_id", "passenger_count", "delay_min"),
                 self.checks.select("run_id", "report_id"),
-                self.page.select("run_id", "shown", "landed", "truncated"),
+                self.page.select("run_id", "shown", *WARNINGS),
             ]
         )
         return (
             self.runs.join(shares, "run_id", "left")
             .groupBy("run_id", "recency", "status")
             .agg(
-                *named(
-                    flight_count="count(passenger_count)",
-                    passenger_count="coalesce(sum(passenger_count), 0)",
-                    delay_minutes="coalesce(sum(delay_min), 0)",
-                    check_count="count(report_id)",
-                    event_count="count_if(shown)",
-                    raw_unavailable="count_if(NOT landed) > 0",
-                    truncated="count_if(truncated) > 0",
-                )
+                F.count("flight_id").alias("flight_count"),
+                F.zeroifnull(F.sum("passenger_count")).alias("passenger_count"),
+                F.zeroifnull(F.sum("delay_min")).alias("delay_minutes"),
+                F.count("report_id").alias("check_count"),
+                F.count_if("shown").alias("event_count"),
+                *((F.count_if(flag) > 0).alias(flag) for flag in WARNINGS),
             )
         )
 
     def write(self, folder: str) -> None:
-        """Write the document as text files that give it when joined in name order.
-
-        Spark sorts and writes the lines, so a run of any size fits; an ordinary bundle is one file.
-        """
-        sections = self._sections()
-        items = stacked(
-            rows.selectExpr(f"{place} AS section", "*") for place, rows in enumerate(sections.values())
-        ).selectExpr("section", "struct(rank, subrank, name, subname) AS place", "json")
-        firsts = items.groupBy("section").agg(*named(first_place="min(place)"))
-        lines = items.join(F.broadcast(firsts), "section").selectExpr(
-            "section", "place", "concat(IF(place = first_place, '', ','), json) AS line"
-        )
-
-        head = f"""concat('{{"mode":"snapshot","generated_at":"', {NOW_TEXT}, '",')"""
-        openings = (
-            f"""concat({"'],'" if place else head}, '"{name}":[')""" for place, name in enumerate(sections)
-        )
-        frame = self.runs.sparkSession.sql(
-            f"SELECT posexplode(array({', '.join(openings)}, ']}}')) AS (section, line)"
-        )
-        stacked([lines, frame]).orderBy("section", "place").select("line").write.text(folder)
-
-    def _sections(self) -> dict[str, DataFrame]:
-        """The items of each array of the document as ``json``, with columns to sort them by."""
-        whole_row = f"to_json(struct(*), {_JSON_OPTIONS}) AS json"
-        entry = f"to_json(struct(* EXCEPT (recency, raw_keys)), {_JSON_OPTIONS}) AS json"
-        members = "regexp_replace(get_json_object(payload, '$'), r'\\}\\z', '')"
-        event = f"concat({members}, IF({members} = '{{', '', ','), substr(to_json(struct(raw_key)), 2))"
-        raised = self.page.selectExpr("recency", "NOT landed AS raw_unavailable", "truncated")
-        warnings = stacked(
-            raised.where(flag).selectExpr(
-                "min(recency) AS rank", f"{place} AS subrank", f"{quoted(json.dumps(text))} AS json"
+        """Write the bundle as a JSON document into a new folder."""
+        entry = as_json(*LOAD_RUNS.without("manifest").columns)
+        arrays = {
+            "runs": JsonArray(self.runs, entry, ["recency"]),
+            "flights": JsonArray(self.flights, as_json("*"), ["flight_number", "flight_id"]),
+            "checks": JsonArray(self.checks, as_json("*"), ["report_id"]),
+            "events": JsonArray(self.page.where("shown"), _event(), ["recency", "list_position"]),
+            "warnings": JsonArray(self._warnings(), F.col("text"), ["recency", "place"]),
+        }
+        write_document(folder, {"mode": "snapshot", "generated_at": now_text()}, arrays)
+
+    def _warnings(self) -> DataFrame:
+        """The warnings as JSON ``text``, each with the ``recency`` of the first run to raise it."""
+        warnings = union_all(
+            self.page.where(flag).agg(
+                F.min("recency").alias("recency"),
+                F.lit(place).alias("place"),
+                F.lit(json.dumps(text)).alias("text"),
             )
             for place, (flag, text) in enumerate(WARNINGS.items())
         )
-        return {
-            "runs": self.runs.selectExpr("recency AS rank", entry),
-            "flights": self.flights.selectExpr("flight_number AS name", "flight_id AS subname", whole_row),
-            "checks": self.checks.selectExpr("report_id AS rank", whole_row),
-            "events": self.page.where("shown").selectExpr(
-                "recency AS rank", "list_position AS subrank", f"{event} AS json"
-            ),
-            "warnings": warnings.where("rank IS NOT NULL"),
-        }
+        return warnings.where(F.isnotnull("recency"))
+
+
+def _flights_of(state: Snapshot, runs: DataFrame) -> DataFrame:
+    """The runs' board rows. The flights are picked first, so that only their children are counted."""
+    run_ids = runs.select(F.col("run_id").alias("source_run_id"))
+    flights = scratch.materialise(lookup(state.read(FLIGHTS), run_ids, ["source_run_id"], "left_semi"))
+    delays, passengers = (
+        lookup(state.read(table), flights, ["flight_id"], "left_semi")
+        for table in (DELAYS, PASSENGERS)
+    )
+    return board_rows(flights, delays, passengers)
+
+
+def _checks_of(state: Snapshot, runs: DataFrame) -> DataFrame:
+    return lookup(latest_checks(state.read(QUALITY_REPORTS)), runs, ["run_id"], "left_semi")
+
+
+def _page_of(state: Snapshot, runs: DataFrame) -> DataFrame:
+    keys = first_page_keys(runs)
+    return (
+        first_page(keys, rows_near(state, RAW_ENVELOPES, keys), members=[])
+        .withColumn("raw_unavailable", ~F.col("landed"))
+        .join(runs.select("run_id", "recency"), "run_id")
+    )
+
+
+def _event() -> Column:
+    """A payload on one line, with ``raw_key`` as its last member."""
+    members = F.regexp_replace(F.get_json_object("payload", "$"), r"\A\{|\}\z", "")
+    key_and_brace = F.substr(as_json("raw_key"), F.lit(2))
+    return F.concat(F.lit("{"), F.concat_ws(",", F.nullif(members, F.lit("")), key_and_brace))
 
 
 def export_dashboard(store: Store, folder: str, run_count: int = EXPORTED_RUNS) -> DataFrame:

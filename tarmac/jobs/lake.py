@@ -1,10 +1,11 @@
 """Maintenance of the raw lake: recovery from the broker, and compaction of JSON objects."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators.keyed import last_by_key
 from tarmac.operators.landing import compare_with_lake, describe_lake, distinct_envelopes
-from tarmac.sources import scratch
+from tarmac.runtime import scratch
 from tarmac.sources.broker import Broker, CapturedBroker
 from tarmac.sources.lake import not_yet_stored, read_json_envelopes, rows_near
 from tarmac.sources.store import Store, inserts
@@ -21,7 +22,7 @@ def recover_lake(store: Store, broker: Broker) -> DataFrame:
     fresh = scratch.materialise(distinct_envelopes(broker.retained(store.spark)))
     lake = rows_near(snapshot, RAW_ENVELOPES, fresh)
     compared = scratch.materialise(compare_with_lake(fresh, lake))
-    changes = compared.where("differs").selectExpr("*", "change_kind != 'added' AS replaces")
+    changes = compared.where("differs").withColumn("replaces", F.col("change_kind") != "added")
     store.commit(snapshot, {RAW_ENVELOPES: changes})
     return compared.select("raw_key", "change_kind")
 

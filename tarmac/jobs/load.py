@@ -1,21 +1,21 @@
 """The main load: from manifests and raw envelopes to published warehouse rows."""
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.concurrency import side_by_side
-from tarmac.functions.sql import named
+from tarmac.runtime.concurrency import run_concurrently
 from tarmac.operators import ledger
 from tarmac.operators.folding import quarantined
-from tarmac.operators.keyed import stacked
-from tarmac.operators.loading import LoadPlan, listed_total, plan_load
-from tarmac.operators.manifests import IS_VALID_MANIFEST, listed_keys, not_completed
+from tarmac.operators.keyed import union_all
+from tarmac.operators.loading import LoadPlan, plan_load
+from tarmac.operators.manifests import listed_keys, listed_total, not_completed, valid_manifests
 from tarmac.operators.screening import screen_runs
-from tarmac.sources import scratch
+from tarmac.runtime import scratch
 from tarmac.sources.lake import not_yet_stored, read_manifests, read_runs, rows_near
-from tarmac.sources.lease import lease
+from tarmac.runtime.lease import lease
 from tarmac.sources.store import Snapshot, Store, empty_table, inserts, upserts
 from tarmac.tables import (
     DELAYS,
@@ -29,6 +29,8 @@ from tarmac.tables import (
     Table,
 )
 
+LOG = logging.getLogger(__name__)
+
 LANDING_TIMEOUT_SECONDS = 120.0
 LANDING_POLL_SECONDS = 2.0
 
@@ -56,7 +58,7 @@ def load_runs(
     of all are published in one commit. A load that is stopped publishes no rows, and the next one
     picks its runs up again. Records that have not landed are awaited for ``timeout`` seconds.
 
-    Returns each run's ``status``, ``failure`` and ledger counts; no rows if there was nothing to do.
+    Returns each run's ``status``, ``failure`` and ledger counts; no rows if none was due.
     """
     spark = store.spark
     results_folder = scratch.new_folder(spark, "results")
@@ -68,6 +70,7 @@ def load_runs(
             if run_id is not None:
                 raise ledger.UnknownRun(f"Run {run_id} has no manifest")
             return empty_table(spark, LOAD_RESULTS)
+        LOG.info("Loading %d listed records into %s", record_bound, store.root)
         try:
             results = _load(store, start, manifests, record_bound, timeout)
         except Exception as error:
@@ -79,9 +82,9 @@ def load_runs(
 
 
 def await_landing(store: Store, manifests: DataFrame, timeout: float) -> Snapshot:
-    """The store's state once the valid manifests' records have landed, or ``timeout`` has passed."""
+    """The store's state once the valid manifests' records have landed, or after ``timeout``."""
     deadline = time.monotonic() + timeout
-    missing = listed_keys(manifests.where(IS_VALID_MANIFEST))
+    missing = listed_keys(valid_manifests(manifests))
     state, searched = store.snapshot(), None
     while time.monotonic() < deadline:
         if state.contents(RAW_ENVELOPES) != searched:
@@ -114,10 +117,10 @@ def _load(
         stored = {table: start.read(table) for table in LOADED_TABLES}
         return plan_load(manifests, envelopes, stored, record_bound)
 
-    marked, plan = side_by_side(store.spark, {"marked": mark_pending, "plan": work_out}).values()
+    marked, plan = run_concurrently(store.spark, {"marked": mark_pending, "plan": work_out}).values()
     entries = ledger.closed_entries(marked.read(LOAD_RUNS), plan.verdicts)
     store.commit(marked, {**plan.changes(), LOAD_RUNS: upserts(entries)})
-    return entries.selectExpr(*LOAD_RESULTS.columns)
+    return entries.select(*LOAD_RESULTS.columns)
 
 
 def transform_pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,50 +138,48 @@ def transform_single_run(spark: SparkSession, data_dir: str, run_id: str | None
     run_id = run_id or _largest_completed_run(before)
     result = load_runs(store, run_id, timeout=0) if run_id else empty_table(spark, LOAD_RESULTS)
     states = {"rows_before": before, "rows_after": store.snapshot()}
-    sizes = stacked(
-        state.read(table).selectExpr(f"'{table.name}' AS table_name", f"count(*) AS {column}")
+    counts = union_all(
+        state.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias(column))
         for column, state in states.items()
         for table in LOADED_TABLES
     )
-    sizes = sizes.groupBy("table_name").agg(*named(**{column: f"sum({column})" for column in states}))
-    per_table = result.withColumn("table_name", F.explode(F.lit([t.name for t in LOADED_TABLES])))
-    return per_table.join(sizes, "table_name").drop(*ledger.COUNTS)
+    sizes = counts.groupBy("table_name").agg(*(F.sum(column).alias(column) for column in states))
+    table_names = F.lit([table.name for table in LOADED_TABLES])
+    per_table = result.drop(*ledger.COUNTS).withColumn("table_name", F.explode(table_names))
+    return per_table.join(sizes, "table_name")
 
 
 def _largest_completed_run(state: Snapshot) -> str | None:
-    completed = state.read(LOAD_RUNS).where("status = 'completed'")
+    completed = state.read(LOAD_RUNS).where(ledger.is_completed())
     manifests = read_manifests(state).join(completed, "run_id", "left_semi")
     largest = manifests.orderBy(F.size("raw_keys").desc(), "run_id").select("run_id").first()
     return largest.run_id if largest else None
 
 
 def transform_replay_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse replaying every run; return the resulting flights with a digest of their children."""
+    """Rehearse replaying every run; return the resulting flights, summing up their children."""
     store = Store.fork(spark, data_dir)
     load_runs(store, replay=True, timeout=0)
     flights, delays, passengers = map(store.snapshot().read, (FLIGHTS, DELAYS, PASSENGERS))
     reports = delays.groupBy("flight_id").agg(
-        *named(
-            delay_count="count(*)",
-            latest_delay_min="max_by(delay_min, struct(occurred_at, delay_id))",
-        )
+        F.count("*").alias("delay_count"),
+        F.max_by("delay_min", F.struct("occurred_at", "delay_id")).alias("latest_delay_min"),
     )
     bookings = passengers.groupBy("flight_id").agg(
-        *named(passenger_count="count(*)", first_checkin="min(checkin_time)")
+        F.count("*").alias("passenger_count"), F.min("checkin_time").alias("first_checkin")
     )
     counts = ["delay_count", "passenger_count"]
     return (
         flights.join(reports, "flight_id", "left")
         .join(bookings, "flight_id", "left")
         .fillna(0, counts)
-        .selectExpr(*FLIGHTS.columns, *counts, "latest_delay_min", "first_checkin")
+        .select(*FLIGHTS.columns, *counts, "latest_delay_min", "first_checkin")
     )
 
 
 def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rejected records of all runs to a fresh quarantine table, and return them."""
-    manifests, envelopes = read_runs(spark, data_dir)
-    rejected = quarantined(screen_runs(manifests, envelopes), envelopes)
+    rejected = quarantined(screen_runs(*read_runs(spark, data_dir), keep_payloads=True))
     store = Store.temporary(spark)
     published = store.commit(store.snapshot(), {REJECTED_EVENTS: inserts(rejected)})
     return published.read(REJECTED_EVENTS).drop("rejected_at")

@@ -1,14 +1,15 @@
 """Closing producer runs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.functions.times import NOW_TEXT
-from tarmac.operators.landing import distinct_envelopes
+from tarmac.functions.times import now_text
+from tarmac.operators.landing import envelopes_of
 from tarmac.operators.manifests import draft_manifests
 from tarmac.sources.broker import Broker, CapturedBroker
 from tarmac.sources.lake import MANIFEST_FOLDER, read_manifests
-from tarmac.sources.lease import lease
-from tarmac.sources.scratch import materialise
+from tarmac.runtime.lease import lease
+from tarmac.runtime.scratch import materialise
 from tarmac.sources.store import Store
 from tarmac.tables import RUN_MANIFESTS
 
@@ -21,9 +22,9 @@ def close_runs(store: Store, broker: Broker) -> DataFrame:
     """
     with lease(store.root, "manifest"):
         existing = read_manifests(store.create_missing([RUN_MANIFESTS]))
-        drafts = draft_manifests(distinct_envelopes(broker.retained(store.spark)), existing)
-        stamped = drafts.selectExpr("*", f"{NOW_TEXT} AS created_at")
-        manifests = materialise(stamped.selectExpr(*RUN_MANIFESTS.columns))
+        drafts = draft_manifests(envelopes_of(broker.retained(store.spark)), existing)
+        stamped = drafts.withColumn("created_at", F.lit(now_text()))
+        manifests = materialise(stamped.select(*RUN_MANIFESTS.columns))
         manifests.write.json(str(store.root / MANIFEST_FOLDER), mode="append")
     return manifests
 

@@ -1,70 +1,77 @@
-"""Proving, on a scratch copy of a warehouse, that publishing refuses bad rows."""
+"""Proving that publishing refuses bad rows, on a scratch copy of a stored flight and its run."""
 
-from uuid import uuid4
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from tarmac.functions.sql import quoted, struct_of
+from tarmac.functions.text import any_of
 from tarmac.jobs.publish import STAGE_VERDICTS, publish_staged
-from tarmac.operators.constraints import RULES
-from tarmac.sources import scratch
-from tarmac.sources.store import Snapshot, Store
+from tarmac.operators.constraints import failed_row_checks
+from tarmac.operators.keyed import union_all
+from tarmac.runtime import scratch
+from tarmac.sources.store import Snapshot, Store, empty_table, inserts
 from tarmac.tables import FLIGHTS, LOAD_RUNS, STAGED_ROWS
 
-# Negative stage ids stay clear of real batches.
-SOUND, ORPHAN_DELAY, NEGATIVE_DELAY, BAD_CHILD = range(-4, 0)
-PROBE_GATE = "PROBE"
-PROBES = ("foreign_key_enforced", "negative_delay_refused", "atomic_rollback")
+# The stage ids of a sound batch, and of the faulty batch of each probe.
+SOUND_BATCH = 0
+PROBES = {"foreign_key_enforced": 1, "negative_delay_refused": 2, "atomic_rollback": 3}
 
 
-def probe_publishing(store: Store) -> dict[str, bool]:
+def probe_publishing(state: Snapshot) -> dict[str, bool]:
     """Stage faulty batches for one stored flight and tell, per probe, whether they were refused.
 
     A sound batch goes along and has to commit, which shows that the faults caused the refusals.
     The result is empty if the warehouse has no sound flight to work with.
     """
-    with scratch.scope(store.spark):
-        copy = Store.fork(store.spark, str(store.root))
-        flight = scratch.materialise(_sound_flight(copy.snapshot()))
-        original = flight.first()
+    with scratch.scope(state.spark):
+        specimen = scratch.materialise(_sound_flight_with_run(state))
+        original = specimen.select("flight.*").first()
         if original is None:
             return {}
-        after = publish_staged(copy, _batches(flight))
-        verdicts = after.read(STAGE_VERDICTS).where(f"stage_id BETWEEN {SOUND} AND {BAD_CHILD}")
-        committed = dict(verdicts.select("stage_id", "is_committed").collect())
-        unchanged = after.read(FLIGHTS, f"flight_id = {quoted(original.flight_id)}").first() == original
-    refused = [committed[SOUND] and not committed[n] for n in (ORPHAN_DELAY, NEGATIVE_DELAY, BAD_CHILD)]
-    refused[-1] &= unchanged
-    return dict(zip(PROBES, refused))
+        copy = Store.temporary(state.spark)
+        rows = {FLIGHTS: specimen.select("flight.*"), LOAD_RUNS: specimen.select("run.*")}
+        copy.commit(copy.snapshot(), {table: inserts(found) for table, found in rows.items()})
+
+        after = publish_staged(copy, _batches(specimen))
+        committed = dict(after.read(STAGE_VERDICTS).select("stage_id", "is_committed").collect())
+        refused = {
+            probe: committed[SOUND_BATCH] and not committed[stage_id]
+            for probe, stage_id in PROBES.items()
+        }
+        refused["atomic_rollback"] &= after.read(FLIGHTS).first() == original
+    return refused
 
 
-def _sound_flight(state: Snapshot) -> DataFrame:
-    sound = " AND ".join(f"({check})" for check in RULES[FLIGHTS].checks.values())
-    runs = state.read(LOAD_RUNS).selectExpr("run_id AS source_run_id")
-    flights = state.read(FLIGHTS, sound).join(runs, "source_run_id", "left_semi")
-    return flights.selectExpr(*FLIGHTS.columns).limit(1)
+def _sound_flight_with_run(state: Snapshot) -> DataFrame:
+    sound = state.read(FLIGHTS, where=~any_of(failed_row_checks(FLIGHTS).values()))
+    flights = sound.select(F.col("source_run_id").alias("run_id"), F.struct("*").alias("flight"))
+    entries = state.read(LOAD_RUNS).withColumn("manifest", F.lit("{}"))
+    return flights.join(entries.select("run_id", F.struct("*").alias("run")), "run_id").limit(1)
 
 
-def _batches(flight: DataFrame) -> DataFrame:
-    def delay(flight_id: str, minutes: int) -> str:
-        return (
-            f"struct('{uuid4()}' AS delay_id, {flight_id} AS flight_id, {minutes} AS delay_min, "
-            "'probe' AS reason, current_timestamp() AS occurred_at)"
-        )
+def _batches(specimen: DataFrame) -> DataFrame:
+    """The four batches as ``staged_rows``; the last also moves the flight to another gate."""
 
-    regated = struct_of(f"'{PROBE_GATE}' AS gate" if c == "gate" else c for c in FLIGHTS.columns)
-    batches = {
-        SOUND: ("NULL", delay("flight_id", 10)),
-        ORPHAN_DELAY: ("NULL", delay(f"'no-flight-{uuid4()}'", 10)),
-        NEGATIVE_DELAY: ("NULL", delay("flight_id", -1)),
-        BAD_CHILD: (regated, delay("flight_id", -1)),
+    def delay(flight_id: Column, minutes: int) -> Column:
+        return F.struct(
+            F.lit("probe").alias("delay_id"),
+            flight_id.alias("flight_id"),
+            F.lit(minutes).alias("delay_min"),
+            F.lit("probe").alias("reason"),
+            F.col("flight.scheduled_dep").alias("occurred_at"),
+        ).alias("delay")
+
+    flight_id = F.col("flight.flight_id")
+    regated = F.col("flight").withField("gate", F.lit("PROBE")).alias("flight")
+    orphan = delay(F.concat(flight_id, F.lit("-absent")), 10).withField("delay_id", F.lit("orphan"))
+    contents = {
+        SOUND_BATCH: [delay(flight_id, 10)],
+        PROBES["foreign_key_enforced"]: [orphan.alias("delay")],
+        PROBES["negative_delay_refused"]: [delay(flight_id, -1)],
+        PROBES["atomic_rollback"]: [regated, delay(flight_id, -1)],
     }
-    rows = ", ".join(
-        f"struct({stage_id}L AS stage_id, {parent} AS flight, {child} AS delay)"
-        for stage_id, (parent, child) in batches.items()
-    )
-    return flight.selectExpr(
-        f"inline(array({rows}))",
-        "current_timestamp() AS staged_at",
-        *(f"CAST(NULL AS {STAGED_ROWS.columns[c]}) AS {c}" for c in ("passenger", "rejection")),
+    batches = (
+        specimen.select(F.lit(stage_id).alias("stage_id"), *structs)
+        for stage_id, structs in contents.items()
     )
+    staged_rows = union_all([empty_table(specimen.sparkSession, STAGED_ROWS), *batches])
+    return staged_rows.withColumn("staged_at", F.current_timestamp())

@@ -1,20 +1,20 @@
 """Merging rows that other loads have staged."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.functions.sql import named
 from tarmac.operators.admission import admit
-from tarmac.operators.keyed import lookup, stacked
+from tarmac.operators.keyed import lookup, prefilter, union_all
 from tarmac.operators.merging import (
     STAGED_STRUCTS,
     beside_stored,
+    distinct_staged,
     merge_changes,
-    mergeable,
-    unpack_staged,
+    mergeable_staged,
 )
 from tarmac.operators.staging import Stage, first_refusals
-from tarmac.sources import scratch
-from tarmac.sources.lease import lease
+from tarmac.runtime import scratch
+from tarmac.runtime.lease import lease
 from tarmac.sources.store import Snapshot, Store, inserts
 from tarmac.tables import (
     DELAYS,
@@ -54,34 +54,33 @@ def publish_staged(store: Store, staged_rows: DataFrame) -> Snapshot:
         decided = start.read(STAGE_VERDICTS).select("stage_id")
         waiting = lookup(staged_rows, decided, ["stage_id"], "left_anti")
         stage = Stage.write(
-            {table: unpack_staged(waiting, table) for table in LOADED_TABLES},
+            {table: distinct_staged(waiting, table) for table in LOADED_TABLES},
             {table: start.read(table) for table in LOADED_TABLES},
             waiting.count(),
         )
         refusals = first_refusals(stage.collisions(), stage.broken_rules(start.read(LOAD_RUNS)))
-        batches = waiting.selectExpr("stage_id AS batch").distinct().join(refusals, "batch", "left")
-        verdicts = scratch.materialise(
-            admit(batches.selectExpr("*", "batch AS position"), stage.insert_claims(LOADED_TABLES))
-        )
+        stages = waiting.select("stage_id").distinct().toDF("batch")
+        batches = stages.withColumn("position", F.col("batch")).join(refusals, "batch", "left")
+        verdicts = scratch.materialise(admit(batches, stage.insert_claims(LOADED_TABLES)))
         report = inserts(_with_added_keys(verdicts, stage))
         return store.commit(start, {**stage.changes(verdicts), STAGE_VERDICTS: report})
 
 
 def _with_added_keys(verdicts: DataFrame, stage: Stage) -> DataFrame:
     """Rows of ``stage_verdicts``; a new key is credited to the first batch that brings it."""
-    new_keys = stacked(
+    new_keys = union_all(
         stage.admitted(table, verdicts)
-        .where("stored IS NULL")
+        .where(F.isnull("stored"))
         .groupBy(*table.key)
-        .agg(*named(batch="min(batch)"))
-        .selectExpr("batch", f"true AS {column}")
-        for table, column in ADDED.items()
+        .agg(F.min("batch").alias("batch"))
+        .select("batch", F.lit(True).alias(name))
+        for table, name in ADDED.items()
     )
-    added = new_keys.groupBy("batch").agg(*named(**{c: f"count({c})" for c in ADDED.values()}))
+    added = new_keys.groupBy("batch").agg(*(F.count(name).alias(name) for name in ADDED.values()))
     return (
         verdicts.join(added, "batch", "left")
         .fillna(0)
-        .selectExpr("*", "batch AS stage_id", "failure IS NULL AS is_committed")
+        .withColumns({"stage_id": F.col("batch"), "is_committed": F.isnull("failure")})
     )
 
 
@@ -91,9 +90,11 @@ def merge_staged(store: Store, table: Table) -> DataFrame:
     Unlike ``publish_staged`` this refuses no batch: rows that cannot be placed are skipped.
     """
     start = store.create_missing([table])
-    staged = mergeable(unpack_staged(start.read(STAGED_ROWS), table), table)
-    changes = merge_changes(beside_stored(staged, start.read(table), table), table)
-    return store.commit(start, {table: changes}).read(table)
+    staged_rows = start.read(STAGED_ROWS)
+    wanted = staged_rows.select(f"{STAGED_STRUCTS[table]}.*")
+    stored = prefilter(start.read(table), wanted, table.key, staged_rows.count())
+    matched = beside_stored(mergeable_staged(staged_rows, table), stored, table)
+    return store.commit(start, {table: merge_changes(matched, table)}).read(table)
 
 
 def publish_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:

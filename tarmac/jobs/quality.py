@@ -1,157 +1,79 @@
-"""Checking loaded runs and keeping the results."""
+"""Validating loaded runs and keeping the results."""
 
 import logging
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.concurrency import side_by_side
-from tarmac.functions.sql import named, quoted
+from tarmac.jobs.checks import ROUTINE_CHECKS, Check, Subject, runs_to_check
 from tarmac.jobs.probes import PROBES, probe_publishing
-from tarmac.operators import quality
-from tarmac.operators.constraints import RULES, orphans, repeated_keys
-from tarmac.operators.keyed import stacked
-from tarmac.operators.ledger import UnknownRun, latest_completed, reconciled
-from tarmac.operators.manifests import with_manifest_members
-from tarmac.plans.states import replay_effects
-from tarmac.sources import scratch
-from tarmac.sources.broker import Broker, CapturedBroker
+from tarmac.operators.keyed import union_all
+from tarmac.operators.quality import details, final_results, report_changes
+from tarmac.runtime import scratch
+from tarmac.runtime.concurrency import run_concurrently
+from tarmac.sources.broker import CapturedBroker
 from tarmac.sources.store import Snapshot, Store
-from tarmac.tables import (
-    CHECK_OUTCOMES,
-    DELAYS,
-    FLIGHTS,
-    LOAD_RUNS,
-    PASSENGERS,
-    QUALITY_REPORTS,
-    RAW_ENVELOPES,
-)
+from tarmac.tables import CHECK_OUTCOMES, QUALITY_REPORTS
 
 LOG = logging.getLogger(__name__)
 
-CHECKS = ("delivery", "row_counts", "no_orphans", "unique_flights", "event_accounting", "final_state")
-
-
-@dataclass(frozen=True)
-class Checks:
-    """The checks of the ledger entries ``runs``. Each counts ``findings`` per ``run_id``."""
-
-    state: Snapshot
-    broker: Broker
-    runs: DataFrame
-
-    def delivery(self) -> DataFrame:
-        """Listed keys whose landed payload is not, or no longer, what the broker holds."""
-        envelopes, sent = self.state.read(RAW_ENVELOPES), self.broker.retained(self.state.spark)
-        return self._counted(quality.undelivered_keys(self.runs, envelopes, sent))
-
-    def row_counts(self) -> DataFrame:
-        """Counts of flights, delays and bookings that differ from the manifest."""
-        runs = with_manifest_members(self.runs, *quality.EXPECTED_AS.values())
-        counted = quality.with_row_counts(runs, *map(self.state.read, (FLIGHTS, DELAYS, PASSENGERS)))
-        return counted.selectExpr("run_id", f"{quality.mismatches(quality.EXPECTED_AS)} AS findings")
-
-    def no_orphans(self) -> DataFrame:
-        """Delays and bookings without a flight, anywhere in the warehouse."""
-        flights = self.state.read(FLIGHTS)
-        lost = stacked(orphans(self.state.read(t), t, flights) for t in (DELAYS, PASSENGERS))
-        return self.runs.select("run_id", lost.selectExpr("count(*)").scalar().alias("findings"))
-
-    def unique_flights(self) -> DataFrame:
-        """Flight numbers used more than once on a service date."""
-        repeated = repeated_keys(self.state.read(FLIGHTS), RULES[FLIGHTS].also_unique)
-        return self._counted(repeated.selectExpr("source_run_id AS run_id"))
-
-    def event_accounting(self) -> DataFrame:
-        """Ledger counts that do not add up, or differ from the manifest."""
-        findings = "int(NOT balanced) + int(NOT matches_manifest)"
-        return reconciled(self.runs).selectExpr("run_id", f"{findings} AS findings")
-
-    def final_state(self) -> DataFrame:
-        """Flights that did not end as expected, and one more if their number is wrong."""
-        per_run = (
-            self.state.read(FLIGHTS)
-            .groupBy(*named(run_id="source_run_id"))
-            .agg(*named(stored="count(*)", odd=f"count_if({quality.FINAL_STATE_PROBLEMS} != '')"))
-        )
-        miscounted = quality.mismatches({"coalesce(stored, 0)": "expected_flights"})
-        runs = with_manifest_members(self.runs, "expected_flights").join(per_run, "run_id", "left")
-        return runs.selectExpr("run_id", f"coalesce(odd, 0) + {miscounted} AS findings")
-
-    def replay_unchanged(self) -> DataFrame:
-        """Rows that loading the run again would change, or one if it would fail."""
-        effects = replay_effects(self.state, self.runs)
-        findings = "inserted_rows + updated_rows + int(failure IS NOT NULL)"
-        return effects.selectExpr("run_id", f"{findings} AS findings")
-
-    def _counted(self, findings: DataFrame) -> DataFrame:
-        counts = findings.groupBy("run_id").agg(*named(findings="count(*)"))
-        return self.runs.select("run_id").join(counts, "run_id", "left").fillna(0)
-
-
-def completed_runs(state: Snapshot, run_id: str | None = None, latest: bool = False) -> DataFrame:
-    """The ledger entries to check: the named run, the last completed one, or all completed."""
-    entries = state.read(LOAD_RUNS)
-    if run_id is None:
-        return latest_completed(entries) if latest else entries.where("status = 'completed'")
-    entry = entries.where(F.col("run_id") == run_id)
-    if entry.isEmpty():
-        raise UnknownRun(f"Run {run_id} is not in the ledger")
-    return entry
-
 
 def validate_runs(
-    store: Store, checks: Checks, names: Iterable[str] = CHECKS, probe: bool = True
+    store: Store, subject: Subject, checks: Iterable[Check] = ROUTINE_CHECKS, probe: bool = True
 ) -> DataFrame:
-    """Run the named checks side by side and store all results under one new ``validation_id``.
+    """Run the checks side by side and store all results under one new ``validation_id``.
 
     A check that cannot be carried out is stored as failed with its error, and the others go on.
-    With ``probe`` the warehouse must also prove that it refuses bad rows. Returns the results.
+    With ``probe``, publishing must also prove that it refuses bad rows. Returns the results.
     """
-
-    def check(name: str) -> DataFrame:
-        return scratch.materialise(getattr(checks, name)()).selectExpr(
-            "run_id",
-            f"'{name}' AS test_name",
-            "bigint(findings) AS findings",
-            f"concat(string(findings), ' found: ', {quoted(getattr(Checks, name).__doc__)}) AS text",
-        )
-
-    def probes() -> DataFrame:
-        findings = {name: int(not held) for name, held in probe_publishing(store).items()}
-        return _for_every_run(checks.runs, findings, "A faulty batch was not refused as it should")
-
-    def guarded(action: Callable[[], DataFrame], *test_names: str) -> DataFrame:
-        try:
-            return action()
-        except Exception as error:
-            LOG.exception("Could not carry out %s", ", ".join(test_names))
-            text = f"{type(error).__name__}: {error}"
-            return _for_every_run(checks.runs, dict.fromkeys(test_names, 1), text)
-
-    actions = {name: partial(guarded, partial(check, name), name) for name in names}
+    actions = {check.name: partial(_check_results, check, subject) for check in checks}
     if probe:
-        actions["probes"] = partial(guarded, probes, *PROBES)
-    results = stacked(side_by_side(store.spark, actions).values()).selectExpr(
-        "* EXCEPT (text)",
-        f"'{uuid4()}' AS validation_id",
-        "findings = 0 AS passed",
-        f"{quality.details('passed', 'text')} AS details",
+        actions["probes"] = partial(_probe_results, subject)
+    validation_id, passed = str(uuid4()), F.col("findings") == 0
+    results = union_all(run_concurrently(store.spark, actions).values()).select(
+        F.lit(validation_id).alias("validation_id"),
+        "run_id",
+        "test_name",
+        passed.alias("passed"),
+        F.col("findings").cast("bigint"),
+        details(passed, "failure_text").alias("details"),
     )
-    record_results(store, results.selectExpr("*", "current_timestamp() AS checked_at", "0 AS sequence_no"))
+    stamp = {"checked_at": F.current_timestamp(), "sequence_no": F.lit(0)}
+    record_results(store, results.withColumns(stamp))
+    LOG.info("Stored validation %s", validation_id)
     return results
 
 
-def _for_every_run(runs: DataFrame, findings: dict[str, int], text: str) -> DataFrame:
-    entries = ", ".join(f"'{name}', {count}" for name, count in findings.items())
-    return runs.selectExpr(
-        "run_id",
-        f"explode(CAST(map({entries}) AS map<string, bigint>)) AS (test_name, findings)",
-        f"{quoted(text)} AS text",
+def _check_results(check: Check, subject: Subject) -> DataFrame:
+    try:
+        counted = scratch.materialise(check.count_findings(subject))
+    except Exception as error:
+        return _not_carried_out(subject.runs, [check.name], error)
+    failure_text = F.format_string(f"%d {check.findings_are}", "findings")
+    return counted.withColumns({"test_name": F.lit(check.name), "failure_text": failure_text})
+
+
+def _probe_results(subject: Subject) -> DataFrame:
+    try:
+        refused = probe_publishing(subject.state)
+    except Exception as error:
+        return _not_carried_out(subject.runs, PROBES, error)
+    return _same_for_every_run(subject.runs, refused, "A faulty batch was not refused")
+
+
+def _not_carried_out(runs: DataFrame, names: Iterable[str], error: Exception) -> DataFrame:
+    LOG.error("Could not carry out %s", ", ".join(names), exc_info=error)
+    return _same_for_every_run(runs, dict.fromkeys(names, False), f"{type(error).__name__}: {error}")
+
+
+def _same_for_every_run(runs: DataFrame, passed: Mapping[str, bool], failure_text: str) -> DataFrame:
+    names = F.lit(list(passed)).cast("array<string>")
+    failed = F.col("test_name").isin([name for name in passed if not passed[name]])
+    return runs.select("run_id", F.explode(names).alias("test_name")).withColumns(
+        {"findings": failed.cast("int"), "failure_text": F.lit(failure_text)}
     )
 
 
@@ -159,22 +81,23 @@ def record_results(store: Store, results: DataFrame) -> Snapshot:
     """Upsert check results into ``quality_reports``; earlier validations stay."""
     with scratch.scope(store.spark):
         state = store.create_missing([QUALITY_REPORTS])
-        changes = quality.report_changes(results, state.read(QUALITY_REPORTS))
+        changes = report_changes(results, state.read(QUALITY_REPORTS))
         return store.commit(state, {QUALITY_REPORTS: changes})
 
 
 def record_outcomes(store: Store) -> Snapshot:
     """Store the final result of each check that an external runner left in ``check_outcomes``."""
-    return record_results(store, quality.final_results(store.snapshot().read(CHECK_OUTCOMES)))
+    return record_results(store, final_results(store.snapshot().read(CHECK_OUTCOMES)))
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse validating every completed run; return the findings of its six checks."""
     store = Store.fork(spark, data_dir)
     state = store.snapshot()
-    results = validate_runs(store, Checks(state, CapturedBroker.within(data_dir), completed_runs(state)))
-    return results.where(F.col("test_name").isin(*CHECKS)).select(
-        "run_id", "test_name", "passed", "findings"
+    return (
+        validate_runs(store, Subject(state, CapturedBroker.within(data_dir), runs_to_check(state)))
+        .where(~F.col("test_name").isin(*PROBES))
+        .select("run_id", "test_name", "passed", "findings")
     )
 
 
@@ -183,10 +106,11 @@ def quality_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``stored_report_id`` is null for the rows that are new.
     """
-    store = Store.fork(spark, data_dir)
-    last_stored = store.snapshot().read(QUALITY_REPORTS).selectExpr("max(report_id)").scalar()
-    report_id = F.col("report_id")
-    reports = record_outcomes(store).read(QUALITY_REPORTS)
-    return reports.withColumn("stored_report_id", F.when(report_id <= last_stored, report_id)).drop(
-        "report_id"
+    store, report_id = Store.fork(spark, data_dir), F.col("report_id")
+    last_stored = store.snapshot().read(QUALITY_REPORTS).agg(F.max(report_id)).scalar()
+    return (
+        record_outcomes(store)
+        .read(QUALITY_REPORTS)
+        .withColumn("stored_report_id", F.when(report_id <= last_stored, report_id))
+        .drop("report_id")
     )

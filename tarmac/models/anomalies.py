@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.events import reason_list
-from tarmac.functions.sql import named
-from tarmac.operators.keyed import lookup, stacked
-from tarmac.sources.scratch import materialise
+from tarmac.functions.text import split_names, translated
+from tarmac.operators.keyed import lookup, union_all
+from tarmac.runtime.scratch import materialise
 from tarmac.sources.store import read_tables
 from tarmac.tables import LOAD_RUNS, REJECTED_EVENTS
 
@@ -30,32 +29,36 @@ def run_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores 0.
     """
     ledger, rejected = read_tables(spark, data_dir, LOAD_RUNS, REJECTED_EVENTS)
-    loaded = ledger.where("raw_count > 0")
-    signals = materialise(stacked([_count_signals(loaded), _reason_mix(loaded, rejected)]))
+    loaded = ledger.where(F.col("raw_count") > 0)
+    signals = materialise(union_all([_count_signals(loaded), _reason_mix(loaded, rejected)]))
 
-    floors = ", ".join(f"'{signal}', {spread}D" for signal, spread in MINIMUM_SPREAD.items())
-    quartiles = signals.groupBy("signal").agg(
-        *named(q="percentile(round(value, 2), array(0.25, 0.5, 0.75))")
-    )
-    distance = f"(value - q[1]) / greatest((q[2] - q[0]) / {NORMAL_IQR}, map({floors})[signal])"
+    signal, z = F.col("signal"), F.col("z")
     scores = (
-        signals.join(F.broadcast(quartiles), "signal")
-        .selectExpr("run_id", "signal", f"round({distance}, 4) AS z")
+        _with_z_scores(signals)
         .groupBy("run_id")
         .agg(
-            *named(
-                **{f"{name}_z": f"max(IF(signal = '{name}', z, NULL))" for name in MINIMUM_SPREAD},
-                anomaly_score="max(abs(z))",
-                main_signal="max_by(signal, struct(abs(z), signal))",
-            )
+            *(F.max(F.when(signal == name, z)).alias(f"{name}_z") for name in MINIMUM_SPREAD),
+            F.max(F.abs(z)).alias("anomaly_score"),
+            F.max_by(signal, F.struct(F.abs(z), signal)).alias("main_signal"),
         )
     )
     return (
         ledger.select("run_id", "status", "raw_count", "duplicate_count", "rejected_count")
         .join(scores, "run_id", "left")
         .fillna(0)
-        .selectExpr("*", f"anomaly_score > {ANOMALY_THRESHOLD} AS is_anomaly")
+        .withColumn("is_anomaly", F.col("anomaly_score") > ANOMALY_THRESHOLD)
+    )
+
+
+def _with_z_scores(signals: DataFrame) -> DataFrame:
+    """Values are rounded before the exact quartiles are taken, which bounds the memory of these."""
+    quartiles = signals.groupBy("signal").agg(
+        F.percentile(F.round("value", 2), [0.25, 0.5, 0.75]).alias("quartiles")
     )
+    lower, median, upper = (F.col("quartiles")[place] for place in range(3))
+    spread = F.greatest((upper - lower) / NORMAL_IQR, translated("signal", MINIMUM_SPREAD))
+    z = F.round((F.col("value") - median) / spread, 4)
+    return signals.join(F.broadcast(quartiles), "signal").withColumn("z", z)
 
 
 def _count_signals(loaded: DataFrame) -> DataFrame:
@@ -64,26 +67,26 @@ def _count_signals(loaded: DataFrame) -> DataFrame:
     The arcsine transform makes a share's standard error depend on the run's size alone, so one
     bad record in a run of five weighs less than a fifth of a large run.
     """
-    signals = {"volume": F.expr("ln(raw_count)")}
-    for name, column in (("duplicates", "duplicate_count"), ("rejections", "rejected_count")):
-        angle = f"asin(sqrt(least(greatest({column}, 0) / raw_count, 1)))"
-        typical = loaded.selectExpr(f"median(round({angle}, 3))").scalar()
-        signals[name] = (F.expr(angle) - typical) * F.expr("2 * sqrt(raw_count)")
+    signals = {"volume": F.ln("raw_count")}
+    for name, count in (("duplicates", "duplicate_count"), ("rejections", "rejected_count")):
+        share = F.least(F.greatest(count, F.lit(0)) / F.col("raw_count"), F.lit(1))
+        angle = F.asin(F.sqrt(share))
+        typical = loaded.agg(F.median(F.round(angle, 3))).scalar()
+        signals[name] = (angle - typical) * 2 * F.sqrt("raw_count")
     return loaded.withColumns(signals).unpivot("run_id", list(signals), "signal", "value")
 
 
 def _reason_mix(loaded: DataFrame, rejected: DataFrame) -> DataFrame:
     """How far a run's most over-represented rejection reason exceeds its share in all runs."""
-    reasons = rejected.selectExpr("run_id", f"get({reason_list('reason')}, 0) AS reason")
+    reasons = rejected.select("run_id", F.get(split_names("reason"), 0).alias("reason"))
     counts = reasons.dropna().groupBy("run_id", "reason").count()
-    per_reason = counts.groupBy("reason").agg(*named(of_reason="sum(count)"))
-    per_run = counts.groupBy("run_id").agg(*named(of_run="sum(count)"))
-    compared = lookup(lookup(counts, per_reason, ["reason"]), per_run, ["run_id"]).withColumn(
-        "of_all", counts.selectExpr("sum(count)").scalar()
-    )
-    excess = "2 * (sqrt(count) - sqrt(of_run * (of_reason / of_all)))"
+    per_reason = counts.groupBy("reason").agg(F.sum("count").alias("of_reason"))
+    per_run = counts.groupBy("run_id").agg(F.sum("count").alias("of_run"))
+    expected = F.col("of_run") * (F.col("of_reason") / counts.agg(F.sum("count")).scalar())
     return (
-        compared.groupBy("run_id")
-        .agg(*named(signal="'reason_mix'", value=f"max({excess})"))
+        lookup(lookup(counts, per_reason, ["reason"]), per_run, ["run_id"])
+        .withColumn("excess", 2 * (F.sqrt("count") - F.sqrt(expected)))
+        .groupBy("run_id")
+        .agg(F.lit("reason_mix").alias("signal"), F.max("excess").alias("value"))
         .join(loaded, "run_id", "left_semi")
     )

@@ -5,24 +5,27 @@ and carriers are hashed into a fixed number of features, so the models do not gr
 and accept values that they have never seen.
 """
 
+from collections.abc import Iterable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.events import MAX_DELAY_MINUTES
-from tarmac.functions.sql import named, quoted
-from tarmac.functions.times import minutes_between, utc_date, utc_minute_of_day
-from tarmac.operators.flights import LATE_MINUTES, ON_TIME_BELOW_MINUTES, with_latest_delay
+from tarmac.functions.text import holds
+from tarmac.functions.times import minutes_between, utc_date, utc_hour
+from tarmac.operators.flights import ON_TIME_BELOW_MINUTES, late_minutes, with_latest_delay
 from tarmac.operators.keyed import lookup
-from tarmac.sources.scratch import materialise
+from tarmac.runtime.scratch import materialise
 from tarmac.sources.store import read_table, read_tables
 from tarmac.tables import DELAYS, FLIGHTS
 
 DEFAULT_CUTOFF = "2026-02-23T00:00:00Z"
 NOTICE_MINUTES = 10
+EARLIEST_BELIEVED_MINUTES = -60
 HASHED_FEATURES = 2**14
 
 # The ridge penalty, in flights: an airport needs more than about this many to stand out.
@@ -31,13 +34,6 @@ SHRINKAGE = 2.0
 # Partial sums meet in no fixed order; this many decimals are the same on every fit.
 STABLE_DECIMALS = 6
 
-SCHEDULE_FEATURES = {
-    "carrier": "left(flight_number, 3)",
-    "airport": "origin",
-    "weekday": f"string(dayofweek({utc_date('scheduled_dep')}))",
-    "time_of_day": f"({utc_minute_of_day('scheduled_dep')} div 60 - 12) / 12",
-}
-
 
 def late_departure_classifier(
     spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF
@@ -46,24 +42,21 @@ def late_departure_classifier(
 
     A logistic regression, fitted to counts of flights with equal features rather than to flights.
     """
-    flights = read_table(spark, data_dir, FLIGHTS).select(
-        "flight_id",
-        *named(
-            is_past=_is_past(cutoff),
-            is_late=f"{LATE_MINUTES} >= {ON_TIME_BELOW_MINUTES}",
-            **SCHEDULE_FEATURES,
-        ),
+    features, is_late = _schedule_features(), F.col("is_late")
+    flights = read_table(spark, data_dir, FLIGHTS).withColumns(
+        {**features, "is_late": late_minutes() >= ON_TIME_BELOW_MINUTES}
     )
     history = materialise(
-        flights.where("is_past AND is_late IS NOT NULL")
-        .groupBy(*SCHEDULE_FEATURES, *named(label="double(is_late)"))
+        flights.where(_is_past(cutoff) & is_late.isNotNull())
+        .groupBy(*features, is_late.cast("double").alias("label"))
         .count()
     )
-    seen, late = history.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
+    totals = history.agg(F.sum("count"), F.sum(F.col("count") * F.col("label")))
+    seen, late = totals.fillna(0).first()
 
-    upcoming = flights.where("NOT is_past")
+    upcoming = flights.where(~_is_past(cutoff))
     if 0 < late < seen:
-        hashed = _hasher(*SCHEDULE_FEATURES).transform
+        hashed = _hasher(features).transform
         learner = LogisticRegression(
             weightCol="count", regParam=SHRINKAGE / seen, standardization=False, tol=1e-4
         )
@@ -71,7 +64,7 @@ def late_departure_classifier(
         probability = F.round(vector_to_array("probability")[1], STABLE_DECIMALS)
     else:
         probability = F.lit((late + 1) / (seen + 2))
-    return upcoming.select("flight_id", "is_late", probability.alias("late_probability"))
+    return upcoming.select("flight_id", is_late, probability.alias("late_probability"))
 
 
 def departure_delay_regression(
@@ -82,15 +75,17 @@ def departure_delay_regression(
     A ridge regression predicts the mean. Lateness has a long tail, so the prediction is then moved
     by the median training error, separately for flights with and without a usable report.
     """
-    flights = materialise(_with_known_delay(*read_tables(spark, data_dir, FLIGHTS, DELAYS), cutoff))
+    features = {**_schedule_features(), **_report_features()}
+    flights = materialise(_with_known_delay(*read_tables(spark, data_dir, FLIGHTS, DELAYS)))
+    flights = flights.withColumns(features)
     # One absurd departure time must not tilt the fit.
-    label = f"least(greatest(late_min, -60), {MAX_DELAY_MINUTES}) AS label"
-    history = flights.where("is_past AND late_min IS NOT NULL").selectExpr("*", label)
+    label = F.least(F.greatest("late_min", F.lit(EARLIEST_BELIEVED_MINUTES)), F.lit(MAX_DELAY_MINUTES))
+    history = flights.where(_is_past(cutoff) & F.isnotnull("late_min")).withColumn("label", label)
     seen = history.count()
 
-    upcoming = flights.where("NOT is_past")
+    upcoming = flights.where(~_is_past(cutoff))
     if seen:
-        hashed = _hasher(*SCHEDULE_FEATURES, "has_report", "announced_hours").transform
+        hashed = _hasher(features).transform
         learner = LinearRegression(
             regParam=SHRINKAGE / seen, standardization=False, solver="l-bfgs", tol=1e-4
         )
@@ -98,38 +93,55 @@ def departure_delay_regression(
         shifts = (
             model.transform(hashed(history))
             .groupBy("has_report")
-            .agg(*named(shift="median(round(label - prediction, 1))"))
+            .agg(F.median(F.round(F.col("label") - F.col("prediction"), 1)).alias("shift"))
         )
         upcoming = model.transform(hashed(upcoming)).join(F.broadcast(shifts), "has_report", "left")
-        predicted = f"round(prediction + coalesce(shift, 0), {STABLE_DECIMALS})"
+        predicted = F.round(F.col("prediction") + F.zeroifnull("shift"), STABLE_DECIMALS)
     else:
-        predicted = "60 * announced_hours"
-    return upcoming.selectExpr(
-        "flight_id", "late_min", "known_delay_min", f"{predicted} AS predicted_min"
+        predicted = 60 * F.col("announced_hours")
+    return upcoming.select(
+        "flight_id", "late_min", "known_delay_min", predicted.alias("predicted_min")
     )
 
 
-def _with_known_delay(flights: DataFrame, delays: DataFrame, cutoff: str) -> DataFrame:
-    """Each flight's features. A report outside the valid range is shown but not believed."""
+def _schedule_features() -> dict[str, Column]:
+    return {
+        "carrier": F.substring("flight_number", 1, 3),
+        "airport": F.col("origin"),
+        "weekday": F.dayofweek(utc_date("scheduled_dep")).cast("string"),
+        "time_of_day": (utc_hour("scheduled_dep") - 12) / 12,
+    }
+
+
+def _report_features() -> dict[str, Column]:
+    """A report outside the valid range is shown but not believed."""
+    minutes = F.col("known_delay_min")
+    believable = holds(minutes.between(0, MAX_DELAY_MINUTES))
+    return {
+        "has_report": believable,
+        "announced_hours": F.when(believable, minutes).otherwise(0) / 60,
+    }
+
+
+def _with_known_delay(flights: DataFrame, delays: DataFrame) -> DataFrame:
+    """Each flight's schedule and lateness, with its latest report that came in time."""
     reports = lookup(delays, flights.select("flight_id", "scheduled_dep"), ["flight_id"], "inner")
-    timely = reports.where(f"{minutes_between('occurred_at', 'scheduled_dep')} >= {NOTICE_MINUTES}")
-    believable = f"(delay_min BETWEEN 0 AND {MAX_DELAY_MINUTES}) IS TRUE"
+    timely = reports.where(minutes_between("occurred_at", "scheduled_dep") >= NOTICE_MINUTES)
     return with_latest_delay(flights, timely).select(
         "flight_id",
-        *named(
-            is_past=_is_past(cutoff),
-            late_min=LATE_MINUTES,
-            known_delay_min="delay_min",
-            has_report=believable,
-            announced_hours=f"IF({believable}, delay_min, 0) / 60",
-            **SCHEDULE_FEATURES,
-        ),
+        "flight_number",
+        "origin",
+        "scheduled_dep",
+        late_minutes().alias("late_min"),
+        F.col("delay_min").alias("known_delay_min"),
     )
 
 
-def _is_past(cutoff: str) -> str:
-    return f"scheduled_dep < to_timestamp({quoted(cutoff)})"
+def _is_past(cutoff: str) -> Column:
+    return F.col("scheduled_dep") < F.to_timestamp(F.lit(cutoff))
 
 
-def _hasher(*features: str) -> FeatureHasher:
-    return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
+def _hasher(features: Iterable[str]) -> FeatureHasher:
+    return FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
+    )

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tarmac.operators.keyed import lookup
 from tarmac.operators.parsing import with_members
@@ -12,11 +13,13 @@ PAGE_SIZE = 500
 
 def first_page_keys(runs: DataFrame) -> DataFrame:
     """The first ``PAGE_SIZE`` entries of each run's ``raw_keys``, repeats included."""
-    return runs.selectExpr(
+    pages = runs.select(
         "run_id",
-        f"size(raw_keys) > {PAGE_SIZE} AS truncated",
-        f"slice(raw_keys, 1, {PAGE_SIZE}) AS page",
-    ).selectExpr("run_id", "truncated", "posexplode(page) AS (place, raw_key)")
+        (F.size("raw_keys") > PAGE_SIZE).alias("truncated"),
+        F.slice("raw_keys", 1, PAGE_SIZE).alias("page"),
+    )
+    entries = pages.select("run_id", "truncated", F.posexplode("page").alias("index", "raw_key"))
+    return entries.withColumn("list_position", F.col("index") + 1).drop("index")
 
 
 def first_page(keys: DataFrame, envelopes: DataFrame, members: Sequence[str]) -> DataFrame:
@@ -25,12 +28,8 @@ def first_page(keys: DataFrame, envelopes: DataFrame, members: Sequence[str]) ->
     An entry is ``shown`` if it is a JSON object and all entries up to it have ``landed``. The
     window that finds out is bounded by the page size.
     """
-    payloads = envelopes.selectExpr("raw_key", "payload", "true AS landed").hint("merge")
-    entries = with_members(lookup(keys, payloads, ["raw_key"]), members)
-    so_far = "OVER (PARTITION BY run_id ORDER BY place)"
-    return entries.selectExpr(
-        "* EXCEPT (place, landed)",
-        "place + 1 AS list_position",
-        "landed IS NOT NULL AS landed",
-        f"is_object AND every(landed IS NOT NULL) {so_far} AS shown",
-    )
+    payloads = envelopes.select("raw_key", "payload", F.lit(True).alias("landed"))
+    entries = lookup(keys, payloads.hint("merge"), ["raw_key"]).fillna(False, ["landed"])
+    so_far = Window.partitionBy("run_id").orderBy("list_position")
+    shown = F.col("is_object") & F.every("landed").over(so_far)
+    return with_members(entries, members).withColumn("shown", shown)

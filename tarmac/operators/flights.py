@@ -2,20 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tarmac.functions.sql import named
 from tarmac.functions.times import minutes_between
 from tarmac.operators.keyed import last_by_key, lookup
 
-LATE_MINUTES = minutes_between("scheduled_dep", "actual_dep")
 ON_TIME_BELOW_MINUTES = 15
 
 
+def late_minutes() -> Column:
+    """How late a flight left; negative if early, null if it has not left."""
+    return minutes_between("scheduled_dep", "actual_dep")
+
+
 def latest_delays(delays: DataFrame) -> DataFrame:
     """Each flight's newest report. A report replaces earlier ones; they never add up."""
     newest = last_by_key(delays, ["flight_id"], ["occurred_at", "delay_id"])
-    return newest.selectExpr("flight_id", "delay_min", "reason AS delay_reason")
+    return newest.select("flight_id", "delay_min", F.col("reason").alias("delay_reason"))
 
 
 def with_latest_delay(flights: DataFrame, delays: DataFrame) -> DataFrame:
@@ -25,7 +29,7 @@ def with_latest_delay(flights: DataFrame, delays: DataFrame) -> DataFrame:
 
 def with_child_count(flights: DataFrame, children: DataFrame, name: str) -> DataFrame:
     """Add the number of ``children`` rows per flight, counted before the join."""
-    counts = children.groupBy("flight_id").agg(*named(**{name: "count(*)"}))
+    counts = children.groupBy("flight_id").agg(F.count("*").alias(name))
     return flights.join(counts, "flight_id", "left").fillna(0, [name])
 
 
@@ -36,7 +40,9 @@ def board_rows(flights: DataFrame, delays: DataFrame, passengers: DataFrame) ->
 
 def with_airports(rows: DataFrame, airports: DataFrame, details: Sequence[str]) -> DataFrame:
     """Add details of both ends, like ``origin_city`` and ``dest_city``; null for unknown codes."""
+    columns = rows.columns
     for end in ("origin", "dest"):
-        ends = airports.selectExpr(f"code AS {end}", *(f"{d} AS {end}_{d}" for d in details))
-        rows = lookup(rows, ends, [end])
-    return rows
+        added = [f"{end}_{detail}" for detail in details]
+        rows = lookup(rows, airports.select("code", *details).toDF(end, *added), [end])
+        columns += added
+    return rows.select(*columns)

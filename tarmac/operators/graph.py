@@ -6,13 +6,15 @@ this package installed.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tarmac.operators.keyed import grouped, lookup, stacked
-from tarmac.sources.scratch import materialise
+from tarmac.operators.keyed import aggregate_by, lookup
+from tarmac.runtime.scratch import materialise
 
 TASK_EDGE_LIMIT = 500_000
+HOPS_BETWEEN_REWRITES = 8
 
 
 def connected_components(edges: DataFrame, task_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
@@ -35,18 +37,18 @@ def connected_components(edges: DataFrame, task_limit: int = TASK_EDGE_LIMIT) ->
 
     labels = materialise(_union_find(edges))
     for moves in reversed(contractions):
-        onward = labels.selectExpr("node AS component", "component AS final")
-        followed = lookup(moves, onward, ["component"])
-        labels = materialise(followed.selectExpr("node", "coalesce(final, component) AS component"))
+        followed = lookup(moves, labels.toDF("component", "final"), ["component"])
+        component = F.coalesce("final", "component").alias("component")
+        labels = materialise(followed.select("node", component))
     return labels
 
 
 def links_through(rows: DataFrame, node: str, shared: list[str]) -> DataFrame:
     """Edges that connect all nodes with equal ``shared`` values: a star each, not all pairs."""
     rows = rows.select(*shared, node)
-    hubs = grouped(rows, shared, hub=f"min({node})", is_shared=f"min({node}) != max({node})")
+    hubs = aggregate_by(rows, shared, hub=F.min(node), is_shared=F.min(node) != F.max(node))
     spokes = lookup(rows, hubs.where("is_shared"), shared, "inner")
-    return spokes.selectExpr("hub AS a", f"{node} AS b")
+    return spokes.select("hub", node).toDF("a", "b")
 
 
 def hop_counts(edges: DataFrame, task_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
@@ -55,33 +57,41 @@ def hop_counts(edges: DataFrame, task_limit: int = TASK_EDGE_LIMIT) -> DataFrame
     A graph of at most ``task_limit`` edges is broadcast, and the start nodes are shared out among
     tasks. A larger one is searched by joins, one per hop.
     """
-    edges = materialise(edges.select("source", "target").where("source != target").distinct())
+    leads_elsewhere = F.col("source") != F.col("target")
+    edges = materialise(edges.select("source", "target").where(leads_elsewhere).distinct())
     if edges.count() <= task_limit:
         return _search_in_tasks(edges)
 
-    frontier = reached = edges.selectExpr("source", "target", "1 AS hops")
-    onward = edges.selectExpr("source AS via", "target")
+    frontier = reached = edges.withColumn("hops", F.lit(1))
+    onward = edges.toDF("via", "target")
     for hops in count(2):
-        extended = frontier.selectExpr("source", "target AS via").join(onward, "via")
-        pairs = extended.select("source", "target").where("source != target").distinct()
+        extended = frontier.withColumnRenamed("target", "via").join(onward, "via")
+        pairs = extended.select("source", "target").where(leads_elsewhere).distinct()
         fresh = pairs.join(reached, ["source", "target"], "left_anti")
-        frontier = materialise(fresh.selectExpr("*", f"{hops} AS hops"))
+        frontier = materialise(fresh.withColumn("hops", F.lit(hops)))
         if frontier.isEmpty():
             return reached
-        reached = stacked([reached, frontier])
-        if hops % 8 == 0:
+        reached = reached.union(frontier)
+        if hops % HOPS_BETWEEN_REWRITES == 0:
             reached = materialise(reached)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    a, b = F.col("a"), F.col("b")
+    ordered = edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     return materialise(ordered.distinct())
 
 
 def _contraction(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (f"struct(xxhash64({seed}, {end}) AS draw, {end} AS node)" for end in ("a", "b"))
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS offer")
-    return materialise(grouped(offers, ["node"], component="min(offer).node"))
+    """For each ``node``, the one among itself and its neighbours that it moves to."""
+
+    def lot(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
+
+    offers = edges.select(
+        F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("offer")
+    )
+    return materialise(aggregate_by(offers, ["node"], component=F.min("offer")["node"]))
 
 
 def _union_find(edges: DataFrame) -> DataFrame:
@@ -112,7 +122,7 @@ def _union_find(edges: DataFrame) -> DataFrame:
 
 def _search_in_tasks(edges: DataFrame) -> DataFrame:
     context = edges.sparkSession.sparkContext
-    adjacency = grouped(edges, ["source"], targets="collect_list(target)")
+    adjacency = edges.groupBy("source").agg(F.collect_list("target"))
     graph = context.broadcast(dict(adjacency.collect()))
 
     def search(batches):

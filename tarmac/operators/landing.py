@@ -1,35 +1,31 @@
 """From broker records to the envelopes of the raw lake."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tarmac.functions.envelopes import payload_base64, payload_text, raw_key, send_date
-from tarmac.functions.sql import named, struct_of
-from tarmac.functions.times import NOW_TEXT
+from tarmac.functions.envelopes import lake_key, payload_base64, payload_text, send_date
+from tarmac.functions.times import now_text
 from tarmac.operators.keyed import first_by_key, lookup
-from tarmac.tables import RAW_ENVELOPES
+from tarmac.tables import BROKER_RECORDS, RAW_ENVELOPES
 
 
 def envelopes_of(records: DataFrame) -> DataFrame:
     """Wrap every broker record, whatever it holds, without losing a byte of its value."""
+    value = F.col("message_value")
     return records.select(
-        "topic",
-        "partition_no",
-        "offset_no",
+        lake_key("timestamp_ms").alias("raw_key"),
+        *BROKER_RECORDS.key,
         "timestamp_ms",
-        *named(
-            raw_key=raw_key("topic", "partition_no", "offset_no", "timestamp_ms"),
-            kafka_timestamp_ms="greatest(timestamp_ms, 0)",
-            payload=payload_text("message_value"),
-            payload_base64=payload_base64("message_value"),
-        ),
+        F.greatest("timestamp_ms", F.lit(0)).alias("kafka_timestamp_ms"),
+        payload_text(value).alias("payload"),
+        payload_base64(value).alias("payload_base64"),
     )
 
 
 def distinct_envelopes(records: DataFrame) -> DataFrame:
     """One envelope per broker position, stamped with the landing time; redeliveries collapse."""
-    position = ["topic", "partition_no", "offset_no"]
-    once = first_by_key(records.drop("message_key"), position, ["timestamp_ms"])
-    return envelopes_of(once).select("*", *named(ingested_at=NOW_TEXT))
+    once = first_by_key(records.drop("message_key"), BROKER_RECORDS.key, ["timestamp_ms"])
+    return envelopes_of(once).withColumn("ingested_at", F.lit(now_text()))
 
 
 def compare_with_lake(fresh: DataFrame, lake: DataFrame) -> DataFrame:
@@ -37,27 +33,28 @@ def compare_with_lake(fresh: DataFrame, lake: DataFrame) -> DataFrame:
 
     That speaks of the content alone; ``differs`` also covers position and send time.
     """
-    message = struct_of(RAW_ENVELOPES.without("raw_key", "ingested_at").columns)
-    stored = lake.selectExpr("raw_key", f"{message} AS stored")
-    change_kind = """CASE
-        WHEN stored IS NULL THEN 'added'
-        WHEN stored.payload <=> payload AND stored.payload_base64 <=> payload_base64 THEN 'same'
-        ELSE 'repaired' END"""
-    return lookup(fresh, stored.hint("merge"), ["raw_key"]).selectExpr(
-        *RAW_ENVELOPES.columns, f"{change_kind} AS change_kind", f"NOT stored <=> {message} AS differs"
+    message = F.struct(*RAW_ENVELOPES.without("raw_key", "ingested_at").columns)
+    stored = lake.select("raw_key", message.alias("stored"))
+    stored_content = F.struct("stored.payload", "stored.payload_base64")
+    change_kind = (
+        F.when(F.isnull("stored"), "added")
+        .when(stored_content == F.struct("payload", "payload_base64"), "same")
+        .otherwise("repaired")
+    )
+    return lookup(fresh, stored.hint("merge"), ["raw_key"]).select(
+        *RAW_ENVELOPES.columns,
+        change_kind.alias("change_kind"),
+        (~message.eqNullSafe(F.col("stored"))).alias("differs"),
     )
 
 
 def describe_lake(envelopes: DataFrame) -> DataFrame:
     """Volume and offset range of the lake per send date, topic and partition."""
-    return envelopes.groupBy(
-        *named(raw_date=send_date("kafka_timestamp_ms")), "topic", "partition_no"
-    ).agg(
-        *named(
-            record_count="count(*)",
-            min_offset="min(offset_no)",
-            max_offset="max(offset_no)",
-            null_payloads="count_if(payload IS NULL)",
-            payload_bytes="coalesce(sum(octet_length(payload)), 0)",
-        )
+    raw_date = send_date("kafka_timestamp_ms").alias("raw_date")
+    return envelopes.groupBy(raw_date, "topic", "partition_no").agg(
+        F.count("*").alias("record_count"),
+        F.min("offset_no").alias("min_offset"),
+        F.max("offset_no").alias("max_offset"),
+        F.count_if(F.isnull("payload")).alias("null_payloads"),
+        F.zeroifnull(F.sum(F.octet_length("payload"))).alias("payload_bytes"),
     )

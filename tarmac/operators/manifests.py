@@ -1,10 +1,12 @@
 """Manifests: a producer's statement of which records make up a run."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.events import LOWER_CASE_UUID, is_type
-from tarmac.functions.text import matches, names_where
+from tarmac.functions.text import holds, matches, names_where
 from tarmac.operators.keyed import lookup
 from tarmac.operators.parsing import with_fields
 from tarmac.tables import RUN_MANIFESTS
@@ -68,6 +70,12 @@ def with_manifest_members(ledger: DataFrame, *members: str) -> DataFrame:
     return ledger.select("*", F.inline(F.array(F.from_json(whole, schema)))).drop("manifest")
 
 
+def mismatch_count(announced_as: Mapping[str, str]) -> Column:
+    """How many columns differ from the member that announces them; a null one equals nothing."""
+    pairs = announced_as.items()
+    return sum((~holds(F.col(actual) == F.col(member))).cast("int") for actual, member in pairs)
+
+
 def draft_manifests(envelopes: DataFrame, existing: DataFrame) -> DataFrame:
     """A manifest, still without ``created_at``, for each run among the envelopes that has none.
 

@@ -24,13 +24,13 @@ MAX_SEARCH_DEPTH = 16
 class Measure:
     """An aggregate of ``value`` that can be put together from consecutive slices."""
 
-    value: Column
+    value: Column | str
     of_sorted_rows: Callable[[Column], Column]
     of_unsorted_rows: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
 
-def total(value: Column) -> Measure:
+def total(value: Column | str) -> Measure:
     """The sum over earlier rows; 0 if there are none."""
 
     def add(earlier: Column, later: Column) -> Column:
@@ -39,16 +39,21 @@ def total(value: Column) -> Measure:
     return Measure(value, F.sum, F.sum, add)
 
 
-def highest(value: Column) -> Measure:
+def row_count() -> Measure:
+    """The number of earlier rows."""
+    return total(F.lit(1))
+
+
+def highest(value: Column | str) -> Measure:
     """The greatest value in earlier rows."""
     return Measure(value, F.max, F.max, F.greatest)
 
 
-def latest(value: Column) -> Measure:
+def latest(value: Column | str) -> Measure:
     """The value in the nearest earlier row where it is not null."""
 
     def of_unsorted_rows(values: Column) -> Column:
-        return F.max_by(values, F.when(values.isNotNull(), F.col("_order")))
+        return F.max_by(values, F.when(F.isnotnull(values), F.col("_order")))
 
     def prefer_later(earlier: Column, later: Column) -> Column:
         return F.coalesce(later, earlier)
@@ -60,7 +65,7 @@ def with_row_number(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Add the column ``name``, which numbers each key's rows from 1; no keys means all rows."""
-    counted = over_earlier_rows(rows, keys, order, **{name: total(F.lit(1))})
+    counted = over_earlier_rows(rows, keys, order, **{name: row_count()})
     return counted.withColumn(name, F.col(name) + 1)
 
 

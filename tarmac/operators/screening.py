@@ -22,7 +22,7 @@ from tarmac.functions.text import names_where, sha256
 from tarmac.operators.keyed import aggregate_by, lookup, prefilter
 from tarmac.operators.manifests import listed_keys, listed_records, listed_total
 from tarmac.operators.parsing import validated
-from tarmac.sources.scratch import materialise
+from tarmac.runtime.scratch import materialise
 
 FLIGHT = ("run_id", "flight_id")
 BOOKING = ("run_id", "pax_id")

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import labels
-from tarmac.functions.sql import digest, named, quoted
+from tarmac.functions.text import sha256
 from tarmac.operators.browsing import first_page, first_page_keys
 from tarmac.operators.flights import board_rows, with_airports, with_latest_delay
 from tarmac.operators.keyed import first_by_key, last_by_key, lookup
 from tarmac.operators.manifests import listed_records
-from tarmac.operators.ordered import numbered
+from tarmac.operators.ordered import with_row_number
 from tarmac.operators.parsing import with_fields, with_members
 from tarmac.operators.quality import latest_checks
-from tarmac.operators.screening import CONTENT_ORDER
+from tarmac.operators.screening import CONTENT_ORDER, FLIGHT
+from tarmac.runtime.scratch import materialise
 from tarmac.sources.lake import read_runs
-from tarmac.sources.scratch import materialise
 from tarmac.sources.store import read_table, read_tables
 from tarmac.tables import (
     AIRPORTS,
@@ -35,8 +35,9 @@ DEFAULT_SEARCH_TERMS = ("port", "ZQX1", "ÉLOW", "qwz qbf", "q.z", "undefined")
 def flight_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight with its checked-in passengers, its latest delay and its place on the board."""
     flights, delays, passengers = read_tables(spark, data_dir, FLIGHTS, DELAYS, PASSENGERS)
-    placed = numbered(flights, ["source_run_id"], ["flight_number", "flight_id"], "board_position")
-    return board_rows(placed, delays, passengers).selectExpr(
+    board_order = ["flight_number", "flight_id"]
+    placed = with_row_number(flights, ["source_run_id"], board_order, "board_position")
+    return board_rows(placed, delays, passengers).select(
         *FLIGHTS.columns, "passenger_count", "delay_min", "delay_reason", "board_position"
     )
 
@@ -44,97 +45,94 @@ def flight_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def departure_board_display(spark: SparkSession, data_dir: str) -> DataFrame:
     """All departures in schedule order, as text ready for display."""
     flights, delays = read_tables(spark, data_dir, FLIGHTS, DELAYS)
-    placed = numbered(flights, [], ["scheduled_dep", "flight_id"], "departure_position")
-    return with_latest_delay(placed, delays).selectExpr(
+    placed = with_row_number(flights, [], ["scheduled_dep", "flight_id"], "departure_position")
+    return with_latest_delay(placed, delays).select(
         "flight_id",
         "departure_position",
         "flight_number",
         "status",
-        f"{labels.run_label('source_run_id')} AS run_label",
-        f"{labels.date_label('scheduled_dep')} AS date_label",
-        f"{labels.clock_label('scheduled_dep')} AS scheduled_label",
-        f"{labels.clock_label('coalesce(actual_dep, scheduled_dep)')} AS departure_label",
-        "IF(gate != '', gate, '—') AS gate_label",
-        "concat('+', string(coalesce(delay_min, 0)), ' min') AS delay_label",
-        f"IF(delay_reason != '', {labels.spaced('delay_reason')}, 'none') AS reason_label",
+        labels.run_label("source_run_id").alias("run_label"),
+        labels.date_label("scheduled_dep").alias("date_label"),
+        labels.clock_label("scheduled_dep").alias("scheduled_label"),
+        labels.clock_label(F.coalesce("actual_dep", "scheduled_dep")).alias("departure_label"),
+        labels.or_placeholder(F.col("gate"), "—").alias("gate_label"),
+        labels.delay_label(F.zeroifnull("delay_min"), "min").alias("delay_label"),
+        labels.or_placeholder(labels.spaced("delay_reason"), "none").alias("reason_label"),
     )
 
 
 def run_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's headline figures. A flight without a report counts as not delayed."""
-    ledger, reports, *stored = read_tables(
+    ledger, reports, flights, delays, passengers = read_tables(
         spark, data_dir, LOAD_RUNS, QUALITY_REPORTS, FLIGHTS, DELAYS, PASSENGERS
     )
-    flights = (
-        board_rows(*stored)
-        .groupBy(*named(run_id="source_run_id"))
+    departed, delay = F.col("status") == "departed", F.zeroifnull("delay_min")
+    traffic = (
+        board_rows(flights, delays, passengers)
+        .groupBy(F.col("source_run_id").alias("run_id"))
         .agg(
-            *named(
-                flight_count="count(*)",
-                departed_count="count_if(status = 'departed')",
-                remaining_count="count_if(status != 'departed')",
-                avg_delay_min="avg(coalesce(delay_min, 0))",
-                delayed_count="count_if(delay_min > 0)",
-                passenger_count="sum(passenger_count)",
-            )
+            F.count("*").alias("flight_count"),
+            F.count_if(departed).alias("departed_count"),
+            F.count_if(~departed).alias("remaining_count"),
+            F.avg(delay).alias("avg_delay_min"),
+            F.count_if(delay > 0).alias("delayed_count"),
+            F.sum("passenger_count").alias("passenger_count"),
         )
     )
     checks = (
         latest_checks(reports)
         .groupBy("run_id")
-        .agg(*named(checks_total="count(*)", checks_passed="count_if(passed)"))
+        .agg(F.count("*").alias("checks_total"), F.count_if("passed").alias("checks_passed"))
     )
-    runs = ledger.select("run_id").join(flights, "run_id", "left").join(checks, "run_id", "left")
-    percent_half_up = "(200 * checks_passed + checks_total) div (2 * checks_total)"
-    return runs.fillna(0).selectExpr(
-        "*",
-        f"int(IF(checks_total = 0, 0, {percent_half_up})) AS pass_percent",
-        """CASE
-            WHEN checks_total = 0 THEN 'Awaiting validation'
-            WHEN checks_passed = checks_total THEN 'All validations passed'
-            ELSE 'Validation exceptions' END AS quality_label""",
+    total, passed = F.col("checks_total"), F.col("checks_passed")
+    pass_percent = F.zeroifnull(F.round(F.try_divide(100 * passed, total))).cast("int")
+    quality_label = (
+        F.when(total == 0, "Awaiting validation")
+        .when(passed == total, "All validations passed")
+        .otherwise("Validation exceptions")
+    )
+    return (
+        ledger.select("run_id")
+        .join(traffic, "run_id", "left")
+        .join(checks, "run_id", "left")
+        .fillna(0)
+        .withColumns({"pass_percent": pass_percent, "quality_label": quality_label})
     )
 
 
 def flight_search(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = DEFAULT_SEARCH_TERMS
 ) -> DataFrame:
-    """The flights whose number, airport codes or cities contain each literal term, in any case."""
+    """The flights whose number, airport codes or cities contain each literal term, in any case.
+
+    An unknown city is searched as empty text.
+    """
     flights, airports = read_tables(spark, data_dir, FLIGHTS, AIRPORTS)
-    text = "flight_number, origin, dest, coalesce(origin_city, ''), coalesce(dest_city, '')"
+    searched = ["flight_number", "origin", "dest", "origin_city", "dest_city"]
+    text = F.lower(F.array_join(F.array(*searched), " ", null_replacement=""))
     wanted = F.lit(list(dict.fromkeys(terms))).cast("array<string>")
+    found = F.filter(wanted, lambda term: F.contains("text", F.lower(term)))
     return (
         with_airports(flights, airports, ["city"])
-        .withColumns({"terms": wanted, "text": F.expr(f"lower(concat_ws(' ', {text}))")})
-        .selectExpr(
-            "explode(filter(terms, term -> contains(text, lower(term)))) AS search_term",
-            "flight_id",
-            "flight_number",
-            "origin",
-            "dest",
-            "origin_city",
-            "dest_city",
-        )
+        .withColumn("text", text)
+        .select(F.explode(found).alias("search_term"), "flight_id", *searched)
     )
 
 
 def flight_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's events in time order, one labelled entry per event id, valid or not."""
     fields = [*EVENT_OF_FLIGHT, "event_at", "event_type", "gate", "delay_min", "pax_id"]
-    entries = with_fields(read_table(spark, data_dir, RAW_ENVELOPES), fields).selectExpr(
+    entries = with_fields(read_table(spark, data_dir, RAW_ENVELOPES), fields).select(
         *EVENT_OF_FLIGHT,
         "event_at",
         "raw_key",
-        f"{labels.event_label('event_type')} AS event_label",
-        f"{labels.detail_label('gate', 'delay_min', 'pax_id')} AS detail_label",
+        labels.event_label("event_type").alias("event_label"),
+        labels.detail_label().alias("detail_label"),
     )
-    unique = last_by_key(
-        entries.dropna(subset=EVENT_OF_FLIGHT), EVENT_OF_FLIGHT, ["raw_key"], first_key="min(raw_key)"
-    )
-    in_time_order = ["event_at IS NULL", "event_at", "first_key"]
-    return numbered(
-        materialise(unique), ["run_id", "flight_id"], in_time_order, "timeline_position"
-    ).selectExpr(
+    identified = entries.dropna(subset=EVENT_OF_FLIGHT)
+    unique = last_by_key(identified, EVENT_OF_FLIGHT, ["raw_key"], first_key=F.min("raw_key"))
+    time_order = [F.isnull("event_at"), "event_at", "first_key"]
+    return with_row_number(materialise(unique), FLIGHT, time_order, "timeline_position").select(
         *EVENT_OF_FLIGHT, "timeline_position", "event_at", "raw_key", "event_label", "detail_label"
     )
 
@@ -142,21 +140,23 @@ def flight_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored flight traced to its run and to the raw object that set its state."""
     flights, ledger, envelopes = read_tables(spark, data_dir, FLIGHTS, LOAD_RUNS, RAW_ENVELOPES)
-    last_events = flights.selectExpr(
-        "source_run_id AS run_id", "flight_id", "last_event_id AS event_id"
-    )
-    sources = lookup(
-        with_fields(envelopes, EVENT_OF_FLIGHT), last_events, EVENT_OF_FLIGHT, "left_semi"
-    ).selectExpr(*EVENT_OF_FLIGHT, "raw_key", "payload", f"{digest('payload')} AS payload_hash")
-    chosen = first_by_key(sources, EVENT_OF_FLIGHT, CONTENT_ORDER, source_count="count(*)")
-    statuses = ledger.selectExpr("run_id", "status AS run_status")
+    last_events = flights.select("source_run_id", "flight_id", "last_event_id").toDF(*EVENT_OF_FLIGHT)
+    records = with_fields(envelopes.select("raw_key", "payload"), EVENT_OF_FLIGHT).drop("malformed")
+    sources = lookup(records, last_events, EVENT_OF_FLIGHT, "left_semi")
+    chosen = first_by_key(
+        sources.withColumn("payload_hash", sha256("payload")),
+        EVENT_OF_FLIGHT,
+        CONTENT_ORDER,
+        source_count=F.count("*"),
+    )
+    statuses = ledger.select("run_id", F.col("status").alias("run_status"))
     traced = lookup(last_events, statuses, ["run_id"]).join(chosen, EVENT_OF_FLIGHT, "left")
-    return traced.selectExpr(
+    return traced.select(
         "flight_id",
-        "run_id AS source_run_id",
+        F.col("run_id").alias("source_run_id"),
         "run_status",
-        "event_id AS last_event_id",
-        "coalesce(source_count, 0) AS source_count",
+        F.col("event_id").alias("last_event_id"),
+        F.zeroifnull("source_count").alias("source_count"),
         "raw_key",
         "payload",
     )
@@ -165,11 +165,11 @@ def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_browser(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of every run's raw events as they were sent, up to the first missing one."""
     manifests, envelopes = read_runs(spark, data_dir)
-    members = ["event_id", "event_type", "flight_id", "flight_number", "timestamp", "gate", "pax_id"]
+    shown = ["event_id", "event_type", "flight_id", "flight_number", "timestamp", "gate", "pax_id"]
     return (
-        first_page(first_page_keys(manifests), envelopes, members)
+        first_page(first_page_keys(manifests), envelopes, shown)
         .where("shown")
-        .selectExpr("run_id", "list_position", "raw_key", *members, "truncated")
+        .select("run_id", "list_position", "raw_key", *shown, "truncated")
         .withColumnRenamed("timestamp", "timestamp_text")
     )
 
@@ -177,18 +177,23 @@ def event_browser(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's raw events counted by type, resends and invalid ones included."""
     manifests, envelopes = read_runs(spark, data_dir)
-    sent = with_members(envelopes, ["run_id", "event_type"]).selectExpr(
-        "raw_key", "run_id AS claimed_run_id", "event_type"
+    sent = with_members(envelopes, ["run_id", "event_type"]).select(
+        "raw_key", F.col("run_id").alias("claimed_run_id"), "event_type"
     )
+    event_type = F.col("event_type")
     counts = (
         listed_records(manifests, sent)
-        .where("claimed_run_id = run_id")
+        .where(F.col("claimed_run_id") == F.col("run_id"))
         .groupBy("run_id")
-        .agg(*named(**{t: f"count_if(event_type = '{t}')" for t in labels.DISTRIBUTION_LABELS}))
-    )
-    bars = ", ".join(
-        f"struct('{event_type}' AS event_type, {place} AS display_order, {quoted(label)} AS label, "
-        f"coalesce({event_type}, 0) AS event_count)"
-        for place, (event_type, label) in enumerate(labels.DISTRIBUTION_LABELS.items(), start=1)
+        .agg(*(F.count_if(event_type == name).alias(name) for name in labels.DISTRIBUTION_LABELS))
+    )
+    bars = (
+        F.struct(
+            F.lit(name).alias("event_type"),
+            F.lit(place).alias("display_order"),
+            F.lit(label).alias("label"),
+            F.zeroifnull(name).alias("event_count"),
+        )
+        for place, (name, label) in enumerate(labels.DISTRIBUTION_LABELS.items(), start=1)
     )
-    return manifests.join(counts, "run_id", "left").selectExpr("run_id", f"inline(array({bars}))")
+    return manifests.join(counts, "run_id", "left").select("run_id", F.inline(F.array(*bars)))

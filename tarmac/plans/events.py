@@ -1,59 +1,57 @@
 """What becomes of each raw record on its way to being an event."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.functions.events import FIELDS
-from tarmac.functions.sql import struct_of
 from tarmac.operators import screening
 from tarmac.operators.graph import connected_components, links_through
-from tarmac.operators.keyed import flagged, grouped, lookup
+from tarmac.operators.keyed import aggregate_by, lookup
 from tarmac.operators.ledger import COUNTS
 from tarmac.operators.parsing import with_fields
-from tarmac.operators.screening import BOOKING, CONTENT_ORDER, EVENT_ID, NATURAL_KEY
+from tarmac.operators.screening import BOOKING, CONTENT_ORDER, EVENT_ID, NATURAL_KEY, screen_runs
+from tarmac.runtime.scratch import materialise
 from tarmac.sources.lake import read_runs
-from tarmac.sources.scratch import materialise
 from tarmac.sources.store import read_table
 from tarmac.tables import RAW_ENVELOPES
 
-DEDUPLICATION_COLUMNS = (*NATURAL_KEY, "event_id", *CONTENT_ORDER, "rejection")
-
 
 def event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw payload as typed event fields; what cannot be read is null and no row is lost."""
     envelopes = read_table(spark, data_dir, RAW_ENVELOPES)
-    return with_fields(envelopes).selectExpr("raw_key", "malformed", *FIELDS)
+    return with_fields(envelopes).select("raw_key", "malformed", *FIELDS)
 
 
 def event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that a manifest lists, with all the row rules that it breaks."""
+    eligible = (F.col("reasons") == "").alias("eligible")
     checked = screening.checked_records(*read_runs(spark, data_dir))
-    return checked.selectExpr("run_id", "raw_key", "reasons = '' AS eligible", "reasons")
+    return checked.select("run_id", "raw_key", eligible, "reasons")
 
 
 def schedule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible records without a schedule in their run, or at odds with the earliest one."""
-    checked = screening.checked_records(*read_runs(spark, data_dir))
-    eligible = materialise(checked.drop("payload_hash", "delay_min", "reason", "gate", "pax_id"))
     return (
-        screening.compared_with_schedule(eligible)
-        .where("reasons = '' AND differing != ''")
-        .selectExpr("run_id", "raw_key", "flight_id", "parent_raw_key", "differing")
+        screen_runs(*read_runs(spark, data_dir))
+        .where(F.col("differing") != "")
+        .select("run_id", "raw_key", "flight_id", "parent_raw_key", "differing")
     )
 
 
 def booking_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All check-ins of the bookings that appear on more than one flight of a run."""
-    checked = screening.checked_records(*read_runs(spark, data_dir))
-    checked = materialise(checked.drop("payload_hash", "delay_min", "reason", "gate"))
-    checkins = screening.scheduled_checkins(screening.compared_with_schedule(checked))
-    bookings = grouped(checkins, BOOKING, flight_count="count(DISTINCT flight_id)")
-    conflicts = lookup(checkins, bookings.where("flight_count > 1"), BOOKING, "inner")
-    return conflicts.selectExpr("run_id", "raw_key", "pax_id", "flight_id", "flight_count")
+    checkins = materialise(
+        screen_runs(*read_runs(spark, data_dir))
+        .where(F.col("rejection") == screening.BOOKING_CONFLICT)
+        .select("run_id", "raw_key", "pax_id", "flight_id")
+    )
+    bookings = checkins.groupBy(*BOOKING).agg(F.count_distinct("flight_id").alias("flight_count"))
+    return lookup(checkins, bookings, BOOKING, "inner").select(*checkins.columns, "flight_count")
 
 
 def event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's unique events: one record per event id, then one per natural key."""
-    return screening.kept_events(*read_runs(spark, data_dir)).selectExpr(
+    return screening.kept_events(*read_runs(spark, data_dir)).select(
         "run_id",
         "event_id",
         "raw_key",
@@ -74,68 +72,65 @@ def event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manifest's landed records, counted as valid, duplicate or rejected."""
     manifests, envelopes = read_runs(spark, data_dir)
-    outcomes = screening.deduplicated(screening.screen_runs(manifests, envelopes))
     return (
         manifests.select("run_id", "producer_count")
-        .join(screening.run_counts(outcomes), "run_id", "left")
+        .join(screening.run_counts(screen_runs(manifests, envelopes)), "run_id", "left")
         .fillna(0, list(COUNTS))
-        .selectExpr("*", "raw_count = producer_count AS matches_producer")
+        .withColumn("matches_producer", F.col("raw_count") == F.col("producer_count"))
     )
 
 
 def record_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fate of every listed record: kept, a duplicate of which record, or rejected and why."""
-    records = screening.screen_runs(*read_runs(spark, data_dir))
-    explained = screening.with_disposition(materialise(records.selectExpr(*DEDUPLICATION_COLUMNS)))
-    return explained.selectExpr(
-        "run_id", "raw_key", "disposition", "rejection AS reason", "beaten_by"
+    return screen_runs(*read_runs(spark, data_dir)).select(
+        "run_id", "raw_key", "disposition", F.col("rejection").alias("reason"), "beaten_by"
     )
 
 
 def conflicting_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids sent with different payloads, where the lowest hash had to settle the matter."""
-    records = screening.accepted(screening.screen_runs(*read_runs(spark, data_dir)))
-    per_payload = grouped(
-        records,
+    per_payload = aggregate_by(
+        screening.accepted(screen_runs(*read_runs(spark, data_dir))),
         [*NATURAL_KEY, "event_id", "payload_hash"],
-        record_count="count(*)",
-        raw_key="min(raw_key)",
+        record_count=F.count("*"),
+        raw_key=F.min("raw_key"),
     )
-    per_id = grouped(
+    per_id = aggregate_by(
         per_payload,
         EVENT_ID,
-        record_count="sum(record_count)",
-        payload_count="count(*)",
-        natural_key_count=f"count(DISTINCT {struct_of(NATURAL_KEY)})",
-        winner=f"min({struct_of(CONTENT_ORDER)})",
-    )
-    return per_id.where("payload_count > 1").selectExpr(
-        "* EXCEPT (winner)", "winner.raw_key AS winner_raw_key", "winner.payload_hash AS winner_hash"
+        record_count=F.sum("record_count"),
+        payload_count=F.count("*"),
+        natural_key_count=F.count_distinct(F.struct(*NATURAL_KEY)),
+        winner_raw_key=F.min_by("raw_key", F.struct(*CONTENT_ORDER)),
+        winner_hash=F.min("payload_hash"),
     )
+    return per_id.where(F.col("payload_count") > 1)
 
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tangles of accepted records tied by event ids and natural keys, and which were kept.
 
-    The graph's nodes are a run's event ids, so only natural duplicates make edges. Deduplication
-    never reaches beyond a cluster, so it is repeated on the clustered records alone.
+    The graph's nodes are a run's event ids, so only natural duplicates make edges.
     """
-    records = screening.accepted(screening.screen_runs(*read_runs(spark, data_dir)))
-    records = materialise(records.selectExpr(*DEDUPLICATION_COLUMNS)).selectExpr(
-        "*",
-        "concat(string(length(run_id)), ':', run_id, event_id) AS node",
-        f"{struct_of(NATURAL_KEY)} AS natural_key",
+    records = materialise(
+        screening.accepted(screen_runs(*read_runs(spark, data_dir))).select(
+            *NATURAL_KEY,
+            "raw_key",
+            F.to_json(F.array(*EVENT_ID)).alias("node"),
+            (F.col("disposition") == "kept").alias("is_kept"),
+        )
     )
-    components = connected_components(links_through(records, "node", ["natural_key"]))
-    records = lookup(records, components, ["node"]).selectExpr(
-        *DEDUPLICATION_COLUMNS, "coalesce(component, node) AS cluster"
+    by_natural_key = records.withColumn("natural_key", F.struct(*NATURAL_KEY))
+    components = connected_components(links_through(by_natural_key, "node", ["natural_key"]))
+    cluster = F.coalesce("component", "node")
+    records = lookup(records, components, ["node"]).withColumn("cluster", cluster)
+    clusters = aggregate_by(
+        records,
+        ["cluster"],
+        cluster_key=F.min("raw_key"),
+        cluster_size=F.count("*"),
+        kept_count=F.count_if("is_kept"),
     )
-    clusters = grouped(records, ["cluster"], cluster_key="min(raw_key)", cluster_size="count(*)")
-    members = materialise(lookup(records, clusters.where("cluster_size > 1"), ["cluster"], "inner"))
-
-    kept = screening.deduplicated(members)
-    kept_counts = grouped(kept, ["cluster"], kept_count="count(*)")
-    members = flagged(members, kept, ["run_id", "raw_key"], "is_kept")
-    return lookup(members, kept_counts, ["cluster"]).selectExpr(
+    return lookup(records, clusters.where(F.col("cluster_size") > 1), ["cluster"], "inner").select(
         "run_id", "raw_key", "cluster_key", "cluster_size", "kept_count", "is_kept"
     )

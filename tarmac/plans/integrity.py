@@ -1,20 +1,13 @@
 """Audits of staged and published rows against the rules of their tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.functions.sql import named
-from tarmac.operators.constraints import (
-    RULES,
-    id_column,
-    lacks_value,
-    orphans,
-    repeated_keys,
-    staged_violations,
-)
-from tarmac.operators.keyed import flagged, lookup, stacked
-from tarmac.operators.merging import POLICIES, STAGED_STRUCTS, unpack_staged
-from tarmac.operators.quality import FINAL_STATE_PROBLEMS
-from tarmac.sources.store import Store, read_table, read_tables
+from tarmac.operators import constraints
+from tarmac.operators.keyed import flag_matches, lookup, repeated_keys, union_all
+from tarmac.operators.merging import POLICIES, STAGED_STRUCTS, distinct_staged
+from tarmac.operators.quality import final_state_problems
+from tarmac.sources.store import Snapshot, Store, read_table, read_tables
 from tarmac.tables import (
     FLIGHTS,
     LOAD_RUNS,
@@ -32,95 +25,107 @@ AUDIT_NAMES = {"status": "flight_status"}
 def merge_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged flights that another run owns, and staged bookings that are on another flight."""
     snapshot = Store(spark, data_dir).snapshot()
-    staged_rows = snapshot.read(STAGED_ROWS)
+    kinds = {"flight": FLIGHTS, "booking": PASSENGERS}
+    return union_all(_collisions(snapshot, table, kind) for kind, table in kinds.items()).distinct()
 
-    def collisions(kind: str, table: Table) -> DataFrame:
-        struct, item, owner = STAGED_STRUCTS[table], id_column(table), POLICIES[table].owner
-        staged = staged_rows.selectExpr(
-            "stage_id", f"{struct}.{item} AS item_id", f"{struct}.{owner} AS staged_owner"
-        )
-        stored = snapshot.read(table).selectExpr(f"{item} AS item_id", f"{owner} AS stored_owner")
-        return (
-            lookup(staged, stored, ["item_id"], "inner")
-            .where("staged_owner != stored_owner")
-            .selectExpr("stage_id", f"'{kind}' AS kind", "item_id", "staged_owner", "stored_owner")
-        )
 
-    return collisions("flight", FLIGHTS).union(collisions("booking", PASSENGERS)).distinct()
+def _collisions(snapshot: Snapshot, table: Table, kind: str) -> DataFrame:
+    item, owner = table.id_column, POLICIES[table].owner
+    staged = snapshot.read(STAGED_ROWS).select("stage_id", f"{STAGED_STRUCTS[table]}.*")
+    stored = snapshot.read(table).select(item, F.col(owner).alias("stored_owner"))
+    return (
+        lookup(staged, stored, [item], "inner")
+        .where(F.col(owner) != F.col("stored_owner"))
+        .select(
+            "stage_id",
+            F.lit(kind).alias("kind"),
+            F.col(item).alias("item_id"),
+            F.col(owner).alias("staged_owner"),
+            "stored_owner",
+        )
+    )
 
 
 def staged_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each staged batch break each table rule."""
     staged_rows, flights, ledger = read_tables(spark, data_dir, STAGED_ROWS, FLIGHTS, LOAD_RUNS)
-    staged = {table: unpack_staged(staged_rows, table) for table in LOADED_TABLES}
+    staged = {table: distinct_staged(staged_rows, table) for table in LOADED_TABLES}
     return (
-        staged_violations(staged, flights, ledger)
-        .groupBy(*named(stage_id="batch"), "table_name", "rule_name")
-        .agg(*named(bad_rows="count(*)"))
+        constraints.staged_violations(staged, flights, ledger)
+        .groupBy(F.col("batch").alias("stage_id"), "table_name", "rule_name")
+        .agg(F.count("*").alias("bad_rows"))
     )
 
 
 def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many published rows break each foreign key and row rule, in one pass per table."""
-    tables = dict(zip(WAREHOUSE_TABLES, read_tables(spark, data_dir, *WAREHOUSE_TABLES)))
-
-    def audit(table: Table) -> DataFrame:
-        rows, link = tables[table], RULES[table].foreign_key
-        checks = {AUDIT_NAMES.get(name, name): check for name, check in RULES[table].checks.items()}
-        if link:
-            parents = tables[link.parent].selectExpr(f"{id_column(link.parent)} AS {link.column}")
-            rows = flagged(rows, parents, [link.column], "has_parent")
-            checks[link.name] = "has_parent"
-        results = ", ".join(
-            f"struct('{name}' AS rule_name, count(*) AS rows_checked, "
-            f"count_if(NOT ({check})) AS bad_rows)"
-            for name, check in checks.items()
+    snapshot = Store(spark, data_dir).snapshot()
+    results = union_all(_audit_rules(snapshot, table) for table in WAREHOUSE_TABLES)
+    return results.withColumn("passed", F.col("bad_rows") == 0)
+
+
+def _audit_rules(snapshot: Snapshot, table: Table) -> DataFrame:
+    rows, failures = snapshot.read(table), constraints.failed_row_checks(table)
+    if link := table.foreign_key:
+        parents = constraints.parent_ids(table, snapshot.read(link.parent))
+        rows = flag_matches(rows, parents, [link.column], "has_parent")
+        failures[link.name] = ~F.col("has_parent")
+    results = (
+        F.struct(
+            F.lit(AUDIT_NAMES.get(name, name)).alias("rule_name"),
+            F.count("*").alias("rows_checked"),
+            F.count_if(fails).alias("bad_rows"),
         )
-        return rows.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
-
-    return stacked(map(audit, tables)).selectExpr("*", "bad_rows = 0 AS passed")
+        for name, fails in failures.items()
+    )
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def warehouse_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many published rows of each table lack a required value or share a unique key."""
-    results = []
-    for table, rows in zip(WAREHOUSE_TABLES, read_tables(spark, data_dir, *WAREHOUSE_TABLES)):
-        findings = {"not_null": rows.where(lacks_value(table)).selectExpr("1L AS row_count")}
-        for key in filter(None, [(id_column(table),), RULES[table].also_unique]):
-            findings[f"unique({', '.join(key)})"] = repeated_keys(rows, key)
-        results += [
-            found.selectExpr(
-                f"'{table.name}' AS table_name",
-                f"'{rule}' AS rule_name",
-                "coalesce(sum(row_count), 0) AS bad_rows",
-            )
-            for rule, found in findings.items()
-        ]
-    return stacked(results).selectExpr("*", "bad_rows = 0 AS passed")
+    snapshot = Store(spark, data_dir).snapshot()
+    results = union_all(_audit_keys(snapshot.read(table), table) for table in WAREHOUSE_TABLES)
+    return results.withColumn("passed", F.col("bad_rows") == 0)
+
+
+def _audit_keys(rows: DataFrame, table: Table) -> DataFrame:
+    findings = {"not_null": rows.agg(F.count_if(constraints.lacks_value(table)).alias("row_count"))}
+    for key in table.unique_keys:
+        findings[f"unique({', '.join(key)})"] = repeated_keys(rows, key)
+    return union_all(
+        found.agg(
+            F.lit(table.name).alias("table_name"),
+            F.lit(rule).alias("rule_name"),
+            F.zeroifnull(F.sum("row_count")).alias("bad_rows"),
+        )
+        for rule, found in findings.items()
+    )
 
 
 def duplicate_flight_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight numbers that a run uses more than once on one service date."""
-    flights = read_table(spark, data_dir, FLIGHTS)
-    key = RULES[FLIGHTS].also_unique
+    flights, key = read_table(spark, data_dir, FLIGHTS), FLIGHTS.also_unique
     return (
         lookup(flights, repeated_keys(flights, key), key, "left_semi")
         .groupBy(*key)
-        .agg(*named(flight_count="count(*)", flight_ids="sort_array(collect_list(flight_id))"))
+        .agg(
+            F.count("*").alias("flight_count"),
+            F.sort_array(F.collect_list("flight_id")).alias("flight_ids"),
+        )
     )
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warehouse row whose parent flight or run does not exist."""
-    tables = dict(zip(WAREHOUSE_TABLES, read_tables(spark, data_dir, *WAREHOUSE_TABLES)))
-    return stacked(
-        orphans(rows, table, tables[link.parent]).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"string({id_column(table)}) AS row_id",
-            f"{link.column} AS missing_parent",
+    snapshot = Store(spark, data_dir).snapshot()
+    return union_all(
+        constraints.orphans(snapshot.read(table), table, snapshot.read(link.parent)).select(
+            F.lit(table.name).alias("table_name"),
+            F.col(table.id_column).cast("string").alias("row_id"),
+            F.col(link.column).alias("missing_parent"),
         )
-        for table, rows in tables.items()
-        if (link := RULES[table].foreign_key)
+        for table in WAREHOUSE_TABLES
+        if (link := table.foreign_key)
     )
 
 
@@ -128,8 +133,7 @@ def final_state_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights that did not depart from a B gate on their service date, and in which respects."""
     return (
         read_table(spark, data_dir, FLIGHTS)
-        .selectExpr(
-            "flight_id", "source_run_id", "status", "gate", f"{FINAL_STATE_PROBLEMS} AS problems"
-        )
-        .where("problems != ''")
+        .withColumn("problems", final_state_problems())
+        .where(F.col("problems") != "")
+        .select("flight_id", "source_run_id", "status", "gate", "problems")
     )

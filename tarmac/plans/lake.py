@@ -1,69 +1,74 @@
 """Is the raw lake complete, and is every object where it belongs?"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.functions.envelopes import envelope_digest, message_digest, raw_key
-from tarmac.functions.sql import digest, named
-from tarmac.operators.keyed import flagged, grouped, lookup, stacked
+from tarmac.functions.envelopes import envelope_digest, lake_key, message_digest
+from tarmac.functions.text import holds, sha256
+from tarmac.operators.keyed import aggregate_by, flag_matches, lookup, prefilter, union_all
 from tarmac.operators.manifests import listed_keys
 from tarmac.operators.ordered import latest, over_earlier_rows
 from tarmac.operators.parsing import with_fields
+from tarmac.runtime.scratch import materialise
 from tarmac.sources.lake import read_runs
-from tarmac.sources.scratch import materialise
 from tarmac.sources.store import read_table, read_tables
 from tarmac.tables import BROKER_RECORDS, RAW_ENVELOPES
 
 PARTITION = ["topic", "partition_no"]
 POSITION = [*PARTITION, "offset_no"]
+WORD_BITS = 64
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every retained position at which broker and lake differ: missing, different or extra."""
     broker, envelopes = read_tables(spark, data_dir, BROKER_RECORDS, RAW_ENVELOPES)
-    spans = broker.groupBy(*PARTITION).agg(*named(low="min(offset_no)", high="max(offset_no)"))
+    offset = F.col("offset_no")
+    spans = broker.groupBy(*PARTITION).agg(F.min(offset).alias("low"), F.max(offset).alias("high"))
     retained = lookup(envelopes, materialise(spans), PARTITION, "inner").where(
-        "offset_no BETWEEN low AND high"
+        offset.between(F.col("low"), F.col("high"))
     )
-    landed = envelope_digest("payload", "payload_base64")
-    both_sides = stacked(
+    landed = envelope_digest(F.col("payload"), F.col("payload_base64"))
+    both_sides = union_all(
         [
-            broker.selectExpr(*POSITION, f"{message_digest('message_value')} AS sent"),
-            retained.selectExpr(*POSITION, "raw_key", f"{landed} AS landed"),
+            broker.select(*POSITION, message_digest(F.col("message_value")).alias("sent")),
+            retained.select(*POSITION, "raw_key", landed.alias("landed")),
         ]
     )
-    positions = grouped(
+    sent = F.min("sent")
+    finding = (
+        F.when(F.count("landed") == 0, "missing")
+        .when(sent.isNull(), "extra")
+        .when((F.min("landed") != sent) | (F.max("landed") != sent), "different")
+    )
+    positions = aggregate_by(
         both_sides,
         POSITION,
-        finding="""CASE
-            WHEN count(landed) = 0 THEN 'missing'
-            WHEN count(sent) = 0 THEN 'extra'
-            WHEN min(landed) != min(sent) OR max(landed) != min(sent) THEN 'different' END""",
-        envelope_count="count(landed)",
-        raw_key="min(raw_key)",
+        finding=finding,
+        envelope_count=F.count("landed"),
+        raw_key=F.min("raw_key"),
     )
-    return positions.where("finding IS NOT NULL")
+    return positions.where(F.isnotnull("finding"))
 
 
 def unlisted_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records that no manifest lists, by topic and by the run that they claim to be from."""
     manifests, envelopes = read_runs(spark, data_dir)
-    listed = listed_keys(manifests).select("raw_key").distinct().hint("merge")
-    unlisted = with_fields(
-        lookup(envelopes, listed, ["raw_key"], "left_anti"), ["run_id", "flight_id"]
-    )
-    summary = unlisted.groupBy("topic", *named(claimed_run_id="coalesce(run_id, '')")).agg(
-        *named(
-            record_count="count(*)",
-            malformed_count="count_if(malformed)",
-            flight_count="count(DISTINCT flight_id)",
-            first_ms="min(kafka_timestamp_ms)",
-            last_ms="max(kafka_timestamp_ms)",
+    listed = listed_keys(manifests).select("raw_key").hint("merge")
+    unlisted = lookup(envelopes, listed, ["raw_key"], "left_anti")
+    summary = (
+        with_fields(unlisted, ["run_id", "flight_id"])
+        .groupBy("topic", F.coalesce("run_id", F.lit("")).alias("claimed_run_id"))
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_if("malformed").alias("malformed_count"),
+            F.count_distinct("flight_id").alias("flight_count"),
+            F.min("kafka_timestamp_ms").alias("first_ms"),
+            F.max("kafka_timestamp_ms").alias("last_ms"),
         )
     )
-    closed = manifests.selectExpr("run_id AS claimed_run_id")
-    return flagged(summary, closed, ["claimed_run_id"], "has_manifest").selectExpr(
-        *summary.columns, "has_manifest"
-    )
+    closed = manifests.select(F.col("run_id").alias("claimed_run_id"))
+    flagged = flag_matches(summary, closed, ["claimed_run_id"], "has_manifest")
+    return flagged.select(*summary.columns, "has_manifest")
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,77 +77,83 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     Offsets may jump, so the lag is counted rather than subtracted.
     """
     broker, envelopes = read_tables(spark, data_dir, BROKER_RECORDS, RAW_ENVELOPES)
-    landed = materialise(envelopes.groupBy(*PARTITION).agg(*named(landed_offset="max(offset_no) + 1")))
-    waiting = "(offset_no < landed_offset) IS NOT TRUE"
+    offset, sent_ms = F.col("offset_no"), F.col("timestamp_ms")
+    next_offset = F.max(offset) + 1
+    landed = materialise(envelopes.groupBy(*PARTITION).agg(next_offset.alias("landed_offset")))
+    waits = ~holds(offset < F.col("landed_offset"))
     sent = (
         lookup(broker, landed, PARTITION)
         .groupBy(*PARTITION)
         .agg(
-            *named(
-                end_offset="max(offset_no) + 1",
-                lag_records=f"count(DISTINCT IF({waiting}, offset_no, NULL))",
-                oldest_waiting_ms=f"min(IF({waiting} AND timestamp_ms >= 0, timestamp_ms, NULL))",
-            )
+            next_offset.alias("end_offset"),
+            F.count_distinct(F.when(waits, offset)).alias("lag_records"),
+            F.min(F.when(waits & (sent_ms >= 0), sent_ms)).alias("oldest_waiting_ms"),
         )
     )
-    return sent.join(landed, PARTITION, "full").selectExpr(
-        *PARTITION,
-        "end_offset",
-        "landed_offset",
-        "coalesce(lag_records, 0) AS lag_records",
-        "oldest_waiting_ms",
+    return (
+        sent.join(landed, PARTITION, "full")
+        .fillna(0, ["lag_records"])
+        .select(*PARTITION, "end_offset", "landed_offset", "lag_records", "oldest_waiting_ms")
     )
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holes in each partition's landed offsets, which reveal lost objects long after the fact.
-
-    Offsets are packed into 64-bit words on the map side, so only the stretches of consecutive
-    offsets within each word have to be put in order.
-    """
-    words = (
-        read_table(spark, data_dir, RAW_ENVELOPES)
-        .groupBy(*PARTITION, *named(base="offset_no & -64"))
-        .agg(*named(bits="bit_or(shiftleft(1L, int(offset_no & 63)))"))
-    )
-
-    def offsets_in(bits: str) -> str:
-        return f"transform(filter(sequence(0, 63), i -> getbit({bits}, i) = 1), i -> base + i)"
-
-    stretches = words.selectExpr(
-        *PARTITION,
-        f"{offsets_in('bits & ~shiftleft(bits, 1)')} AS first_offset",
-        f"{offsets_in('bits & ~shiftrightunsigned(bits, 1)')} AS last_offset",
-    ).selectExpr(*PARTITION, "inline(arrays_zip(first_offset, last_offset))")
+    """Holes in each partition's landed offsets, which reveal lost objects long after the fact."""
+    stretches = materialise(_offset_stretches(read_table(spark, data_dir, RAW_ENVELOPES)))
+    start, end = F.col("previous") + 1, F.col("first_offset") - 1
     return (
-        over_earlier_rows(
-            materialise(stretches), PARTITION, ["first_offset"], previous=latest("last_offset")
-        )
-        .where("first_offset - 1 > previous")
-        .selectExpr(
+        over_earlier_rows(stretches, PARTITION, ["first_offset"], previous=latest("last_offset"))
+        .where(start <= end)
+        .select(
             *PARTITION,
-            "previous + 1 AS gap_start",
-            "first_offset - 1 AS gap_end",
-            "first_offset - 1 - previous AS missing_count",
+            start.alias("gap_start"),
+            end.alias("gap_end"),
+            (end - start + 1).alias("missing_count"),
         )
     )
 
 
+def _offset_stretches(envelopes: DataFrame) -> DataFrame:
+    """Stretches of consecutive offsets, from ``first_offset`` to ``last_offset``; they may touch.
+
+    Offsets are packed into 64-bit words on the map side, so far fewer rows than envelopes are
+    shuffled. Within a word, a stretch begins and ends at a set bit whose neighbour is clear.
+    """
+    base = F.col("offset_no").bitwiseAND(-WORD_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("offset_no") - base)
+    words = envelopes.groupBy(*PARTITION, base.alias("base")).agg(F.bit_or(bit).alias("bits"))
+
+    def offsets_without(neighbours: Column) -> Column:
+        edges = F.col("bits").bitwiseAND(F.bitwise_not(neighbours))
+        places = F.sequence(F.lit(0), F.lit(WORD_BITS - 1))
+        set_places = F.filter(places, lambda place: F.getbit(edges, place) == 1)
+        return F.transform(set_places, lambda place: F.col("base") + place)
+
+    ends = {
+        "first_offset": offsets_without(F.shiftleft("bits", 1)),
+        "last_offset": offsets_without(F.shiftrightunsigned("bits", 1)),
+    }
+    return words.withColumns(ends).select(*PARTITION, F.inline(F.arrays_zip(*ends)))
+
+
 def raw_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects stored under another key than their own, which a redelivery would not replace."""
     envelopes = read_table(spark, data_dir, RAW_ENVELOPES)
-    content = f"struct({digest('payload')}, {digest('payload_base64')})"
-    strays = envelopes.selectExpr(
-        "raw_key",
-        f"{raw_key(*POSITION, 'kafka_timestamp_ms')} AS expected_key",
-        f"{content} AS content",
-    ).where("raw_key != expected_key")
-    rightful = envelopes.selectExpr("raw_key AS expected_key", f"{content} AS rightful")
-    return lookup(strays, rightful.hint("merge"), ["expected_key"]).selectExpr(
-        "raw_key",
-        "expected_key",
-        """CASE
-            WHEN rightful IS NULL THEN 'misplaced'
-            WHEN rightful = content THEN 'redundant'
-            ELSE 'conflicting' END AS verdict""",
+    content = F.array(sha256("payload"), sha256("payload_base64"))
+    keyed = envelopes.select(
+        F.col("raw_key").alias("actual_key"),
+        lake_key("kafka_timestamp_ms").alias("raw_key"),
+        content.alias("content"),
+    )
+    strays = materialise(keyed.where(F.col("actual_key") != F.col("raw_key")))
+    rightful = prefilter(envelopes, strays, ["raw_key"], strays.count())
+    verdict = (
+        F.when(F.isnull("rightful"), "misplaced")
+        .when(F.col("rightful") == F.col("content"), "redundant")
+        .otherwise("conflicting")
+    )
+    return lookup(strays, rightful.select("raw_key", content.alias("rightful")), ["raw_key"]).select(
+        F.col("actual_key").alias("raw_key"),
+        F.col("raw_key").alias("expected_key"),
+        verdict.alias("verdict"),
     )

@@ -1,11 +1,11 @@
 """The route network that the stored flights make up."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.functions.sql import named
 from tarmac.operators.flights import with_airports, with_child_count
 from tarmac.operators.graph import hop_counts
-from tarmac.operators.keyed import flagged
+from tarmac.operators.keyed import flag_matches
 from tarmac.sources.store import read_table, read_tables
 from tarmac.tables import AIRPORTS, FLIGHTS, PASSENGERS
 
@@ -14,22 +14,21 @@ def route_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each run's network: its flights, airport pairs and airports."""
     flights, airports = read_tables(spark, data_dir, FLIGHTS, AIRPORTS)
     pairs = flights.groupBy("source_run_id", "origin", "dest").count()
+    ends = pairs.select("*", F.posexplode(F.array("origin", "dest")).alias("side", "code"))
     # A pair's flights are credited to its origin, so that both ends go through one aggregate.
-    ends = pairs.selectExpr("*", "posexplode(array(origin, dest)) AS (side, code)")
+    credited = F.when(F.col("side") == 0, F.col("count"))
     per_airport = ends.groupBy("source_run_id", "code").agg(
-        *named(routes="sum(IF(side = 0, count, 0))", pairs="count_if(side = 0)")
+        F.sum(credited).alias("routes"), F.count(credited).alias("pairs")
     )
     return (
-        flagged(per_airport, airports, ["code"], "is_known")
+        flag_matches(per_airport, airports, ["code"], "is_known")
         .groupBy("source_run_id")
         .agg(
-            *named(
-                route_count="sum(routes)",
-                pair_count="sum(pairs)",
-                airport_count="count(*)",
-                unknown_airports="count_if(NOT is_known)",
-                airport_codes="sort_array(collect_list(code))",
-            )
+            F.sum("routes").alias("route_count"),
+            F.sum("pairs").alias("pair_count"),
+            F.count("*").alias("airport_count"),
+            F.count_if(~F.col("is_known")).alias("unknown_airports"),
+            F.sort_array(F.collect_list("code")).alias("airport_codes"),
         )
     )
 
@@ -41,18 +40,15 @@ def route_map_edges(spark: SparkSession, data_dir: str) -> DataFrame:
         with_child_count(flights, passengers, "passenger_count")
         .groupBy("origin", "dest")
         .agg(
-            *named(
-                flight_count="count(*)",
-                departed_count="count_if(status = 'departed')",
-                passenger_count="sum(passenger_count)",
-            )
+            F.count("*").alias("flight_count"),
+            F.count_if(F.col("status") == "departed").alias("departed_count"),
+            F.sum("passenger_count").alias("passenger_count"),
         )
     )
-    located = with_airports(pairs, airports, ["city", "lon", "lat"])
-    return located.selectExpr("origin", "dest", "* EXCEPT (origin, dest)")
+    return with_airports(pairs, airports, ["city", "lon", "lat"])
 
 
 def route_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest legs from each airport to each other one that flown routes lead to."""
-    legs = read_table(spark, data_dir, FLIGHTS).selectExpr("origin AS source", "dest AS target")
+    legs = read_table(spark, data_dir, FLIGHTS).select("origin", "dest").toDF("source", "target")
     return hop_counts(legs).toDF("from_code", "to_code", "min_legs")

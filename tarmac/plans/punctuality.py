@@ -1,28 +1,27 @@
 """Delays and departures: how late, why, and what passengers knew."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tarmac.functions.sql import named
-from tarmac.functions.times import MICROS_PER_MINUTE, as_minutes, micros_between
+from tarmac.functions.estimates import percentiles
+from tarmac.functions.text import holds
+from tarmac.functions.times import MICROS_PER_MINUTE, micros_between
 from tarmac.operators.flights import (
-    LATE_MINUTES,
     ON_TIME_BELOW_MINUTES,
     board_rows,
+    late_minutes,
     latest_delays,
     with_latest_delay,
 )
-from tarmac.operators.keyed import lookup, stacked
-from tarmac.operators.ordered import latest, numbered, over_earlier_rows, total
-from tarmac.sources.scratch import materialise
+from tarmac.operators.keyed import lookup, union_all
+from tarmac.operators.ordered import latest, over_earlier_rows, row_count, total, with_row_number
+from tarmac.runtime.scratch import materialise
 from tarmac.sources.store import read_table, read_tables
 from tarmac.tables import DELAYS, FLIGHTS, PASSENGERS
 
 LEAD_BUCKET_MINUTES = 30
 LONGEST_LEAD_MINUTES = 1440
-CONGESTION_WINDOW_MINUTES = 60
-
-# Exact, so that sums do not depend on the order of rows and cannot overflow.
-LATE_MICROS = f"CAST({micros_between('scheduled_dep', 'actual_dep')} AS decimal(20, 0))"
+CONGESTION_WINDOW_MICROS = 60 * MICROS_PER_MINUTE
 
 
 def route_punctuality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,45 +31,40 @@ def route_punctuality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, FLIGHTS)
         .groupBy(*levels)
         .agg(
-            *named(
-                flights="count(*)",
-                departed="count(actual_dep)",
-                on_time=f"count_if({LATE_MINUTES} < {ON_TIME_BELOW_MINUTES})",
-                late_micros=f"sum({LATE_MICROS})",
-                worst=f"max({LATE_MINUTES})",
-            )
+            F.count("*").alias("flights"),
+            F.count("actual_dep").alias("departed"),
+            F.count_if(late_minutes() < ON_TIME_BELOW_MINUTES).alias("on_time"),
+            F.sum(_late_micros()).alias("late_micros"),
+            F.max(late_minutes()).alias("worst"),
         )
     )
+    level_names, departed = F.lit(["day", "route", "origin", "all"]), F.sum("departed")
     rolled_up = days.rollup(*levels).agg(
-        *named(
-            level_name="array('day', 'route', 'origin', 'all')[bit_count(grouping_id())]",
-            flight_count="sum(flights)",
-            departed_count="sum(departed)",
-            on_time_count="sum(on_time)",
-            on_time_rate="try_divide(sum(on_time), sum(departed))",
-            avg_late_min=f"try_divide({as_minutes('sum(late_micros)')}, sum(departed))",
-            max_late_min="max(worst)",
-        )
+        F.get(level_names, F.bit_count(F.grouping_id())).alias("level_name"),
+        F.sum("flights").alias("flight_count"),
+        departed.alias("departed_count"),
+        F.sum("on_time").alias("on_time_count"),
+        F.try_divide(F.sum("on_time"), departed).alias("on_time_rate"),
+        _mean_minutes(F.sum("late_micros"), departed).alias("avg_late_min"),
+        F.max("worst").alias("max_late_min"),
     )
-    return rolled_up.selectExpr("level_name", "* EXCEPT (level_name)")
+    return rolled_up.select("level_name", *rolled_up.drop("level_name").columns)
 
 
 def delay_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's delay causes ranked by minutes lost, going by each flight's latest report."""
-    causes = (
+    causes = materialise(
         board_rows(*read_tables(spark, data_dir, FLIGHTS, DELAYS, PASSENGERS))
-        .where("delay_min IS NOT NULL")
-        .groupBy("origin", *named(reason="delay_reason"))
+        .where(F.isnotnull("delay_min"))
+        .groupBy("origin", F.col("delay_reason").alias("reason"))
         .agg(
-            *named(
-                flight_count="count(*)",
-                delay_minutes="sum(delay_min)",
-                passenger_minutes="sum(delay_min * passenger_count)",
-            )
+            F.count("*").alias("flight_count"),
+            F.sum("delay_min").alias("delay_minutes"),
+            F.sum(F.col("delay_min") * F.col("passenger_count")).alias("passenger_minutes"),
         )
     )
-    ranked = numbered(materialise(causes), ["origin"], ["-delay_minutes", "reason"], "place")
-    return ranked.selectExpr("* EXCEPT (place)", "int(place) AS reason_rank")
+    ranked = with_row_number(causes, ["origin"], [-F.col("delay_minutes"), "reason"], "reason_rank")
+    return ranked.withColumn("reason_rank", F.col("reason_rank").cast("int"))
 
 
 def delay_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,18 +74,18 @@ def delay_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         delays,
         ["flight_id"],
         ["occurred_at", "delay_id"],
-        earlier=total("1"),
-        previous=latest("struct(delay_min, reason)"),
+        earlier=row_count(),
+        previous=latest(F.struct("delay_min", "reason")),
     )
-    lateness = flights.selectExpr("flight_id", f"{LATE_MINUTES} AS late_min")
-    return lookup(reports, lateness, ["flight_id"]).selectExpr(
+    minutes = F.col("delay_min")
+    return lookup(reports, flights, ["flight_id"]).select(
         "flight_id",
         "occurred_at",
-        "earlier + 1 AS report_no",
+        (F.col("earlier") + 1).alias("report_no"),
         "delay_min",
-        "bigint(delay_min) - previous.delay_min AS change_min",
-        "reason != previous.reason AS reason_changed",
-        "delay_min - late_min AS error_min",
+        (minutes.cast("bigint") - F.col("previous.delay_min")).alias("change_min"),
+        (F.col("reason") != F.col("previous.reason")).alias("reason_changed"),
+        (minutes - late_minutes()).alias("error_min"),
     )
 
 
@@ -102,17 +96,15 @@ def checkin_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     passengers, flights = read_tables(spark, data_dir, PASSENGERS, FLIGHTS)
     lead = micros_between("checkin_time", "scheduled_dep")
-    floored = f"{lead} div {LEAD_BUCKET_MINUTES * MICROS_PER_MINUTE} * {LEAD_BUCKET_MINUTES}"
-    bucket = f"int(IF({lead} < 0, -{LEAD_BUCKET_MINUTES}, least({floored}, {LONGEST_LEAD_MINUTES})))"
+    floored = F.floor(lead / (LEAD_BUCKET_MINUTES * MICROS_PER_MINUTE)) * LEAD_BUCKET_MINUTES
+    bucket = F.least(F.greatest(floored, F.lit(-LEAD_BUCKET_MINUTES)), F.lit(LONGEST_LEAD_MINUTES))
+    airport, bookings = Window.partitionBy("origin"), F.sum("booking_count")
+    earliest_first = airport.orderBy(F.desc("lead_bucket_min"))
     return (
         lookup(passengers, flights, ["flight_id"], "inner")
-        .groupBy("origin", *named(lead_bucket_min=bucket))
-        .agg(*named(booking_count="count(*)"))
-        .selectExpr(
-            "*",
-            """sum(booking_count) OVER (PARTITION BY origin ORDER BY lead_bucket_min DESC)
-                / sum(booking_count) OVER (PARTITION BY origin) AS checked_in_share""",
-        )
+        .groupBy("origin", bucket.cast("int").alias("lead_bucket_min"))
+        .agg(F.count("*").alias("booking_count"))
+        .withColumn("checked_in_share", bookings.over(earliest_first) / bookings.over(airport))
     )
 
 
@@ -122,27 +114,25 @@ def delay_known_at_checkin(spark: SparkSession, data_dir: str) -> DataFrame:
     Reports and check-ins are interleaved in time, so no booking is paired with every report.
     """
     passengers, delays = read_tables(spark, data_dir, PASSENGERS, DELAYS)
-    interleaved = stacked(
-        [
-            passengers.selectExpr("*", "checkin_time AS moment"),
-            delays.selectExpr(
-                "flight_id",
-                "delay_id",
-                "occurred_at AS moment",
-                "struct(delay_min, occurred_at) AS report",
-            ),
-        ]
+    checkins = passengers.withColumn("moment", F.col("checkin_time"))
+    reports = delays.select(
+        "flight_id",
+        "delay_id",
+        F.col("occurred_at").alias("moment"),
+        F.struct("delay_min", "occurred_at").alias("report"),
     )
     # A report has no pax_id, which puts it before a check-in of the same moment.
+    time_order = ["moment", "pax_id", "delay_id"]
     bookings = over_earlier_rows(
-        interleaved, ["flight_id"], ["moment", "pax_id", "delay_id"], known=latest("report")
-    ).where("pax_id IS NOT NULL")
-    return lookup(bookings, latest_delays(delays), ["flight_id"]).selectExpr(
+        union_all([checkins, reports]), ["flight_id"], time_order, known=latest("report")
+    ).where(F.isnotnull("pax_id"))
+    added = F.zeroifnull("delay_min").cast("bigint") - F.zeroifnull("known.delay_min")
+    return lookup(bookings, latest_delays(delays), ["flight_id"]).select(
         *PASSENGERS.columns,
-        "known.delay_min AS known_delay_min",
-        "known.occurred_at AS known_since",
-        "delay_min AS final_delay_min",
-        "bigint(coalesce(delay_min, 0)) - coalesce(known.delay_min, 0) AS added_min",
+        F.col("known.delay_min").alias("known_delay_min"),
+        F.col("known.occurred_at").alias("known_since"),
+        F.col("delay_min").alias("final_delay_min"),
+        added.alias("added_min"),
     )
 
 
@@ -152,37 +142,49 @@ def airport_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     Every movement enters the tally just after it happens and leaves it an hour later, so the
     answer is a running total and flights are never paired with each other.
     """
-    window = CONGESTION_WINDOW_MINUTES * MICROS_PER_MINUTE
-    due, left = "unix_micros(scheduled_dep)", "unix_micros(actual_dep)"
-    steps = read_table(spark, data_dir, FLIGHTS).selectExpr(
-        "flight_id",
-        "origin",
-        f"{LATE_MICROS} AS late",
-        f"""stack(5,
-            0, {due}, 0, 0,
-            1, {due}, 1, 0,
-            2, {due} + {window}, -1, 0,
-            3, {left}, 0, 1,
-            4, {left} + {window}, 0, -1) AS (step, moment, scheduled, departed)""",
-    )
+    late = F.col("late")
     readings = over_earlier_rows(
-        steps.where("moment IS NOT NULL"),
+        _tally_steps(read_table(spark, data_dir, FLIGHTS)),
         ["origin"],
         ["moment", "step", "flight_id"],
         scheduled_before=total("scheduled"),
         all_departed=total("departed"),
-        all_late=total("departed * late"),
-    ).where("step = 0")
+        all_late=total(F.col("departed") * late),
+    ).where(F.col("step") == 0)
+
     # A flight that left early lies in its own window.
-    itself = f"IF(late < 0 AND late >= -{window}, 1, 0)"
-    late_before = f"all_late - {itself} * coalesce(late, 0)"
-    return readings.selectExpr(
+    counted_itself = holds((late < 0) & (late >= -CONGESTION_WINDOW_MICROS))
+    departed_before = F.col("all_departed") - counted_itself.cast("int")
+    late_before = F.col("all_late") - F.when(counted_itself, late).otherwise(0)
+    return readings.select(
         "flight_id",
         "origin",
-        "timestamp_micros(moment) AS scheduled_dep",
+        F.timestamp_micros("moment").alias("scheduled_dep"),
         "scheduled_before",
-        f"all_departed - {itself} AS departed_before",
-        f"try_divide({as_minutes(late_before)}, departed_before) AS avg_late_min",
+        departed_before.alias("departed_before"),
+        _mean_minutes(late_before, departed_before).alias("avg_late_min"),
+    )
+
+
+def _tally_steps(flights: DataFrame) -> DataFrame:
+    """Per flight, step 0 reads the tally, and the others add its movements and take them off."""
+
+    def step(moment: Column, scheduled: int = 0, departed: int = 0) -> Column:
+        changes = F.lit(scheduled).alias("scheduled"), F.lit(departed).alias("departed")
+        return F.struct(moment.alias("moment"), *changes)
+
+    due, left = F.unix_micros("scheduled_dep"), F.unix_micros("actual_dep")
+    steps = F.array(
+        step(due),
+        step(due, scheduled=1),
+        step(due + CONGESTION_WINDOW_MICROS, scheduled=-1),
+        step(left, departed=1),
+        step(left + CONGESTION_WINDOW_MICROS, departed=-1),
+    )
+    return (
+        flights.select("*", F.posexplode(steps).alias("step", "change"))
+        .select("flight_id", "origin", _late_micros().alias("late"), "step", "change.*")
+        .where(F.isnotnull("moment"))
     )
 
 
@@ -192,10 +194,16 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         with_latest_delay(*read_tables(spark, data_dir, FLIGHTS, DELAYS))
         .groupBy("origin")
         .agg(
-            *named(
-                flight_count="count(*)",
-                p="percentile_approx(coalesce(delay_min, 0), array(0.5, 0.9, 0.99), 10000)",
-            )
+            F.count("*").alias("flight_count"),
+            *percentiles(F.zeroifnull("delay_min"), p50_min=0.5, p90_min=0.9, p99_min=0.99),
         )
-        .selectExpr("* EXCEPT (p)", "p[0] AS p50_min", "p[1] AS p90_min", "p[2] AS p99_min")
     )
+
+
+def _late_micros() -> Column:
+    """A decimal, so that sums neither depend on the order of rows nor overflow."""
+    return micros_between("scheduled_dep", "actual_dep").cast("decimal(20, 0)")
+
+
+def _mean_minutes(total_micros: Column, count: Column) -> Column:
+    return F.try_divide(total_micros.cast("double") / MICROS_PER_MINUTE, count)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.events import reason_list
-from tarmac.functions.sql import named
+from tarmac.functions.text import split_names
 from tarmac.operators.keyed import lookup
 from tarmac.operators.screening import screen_runs
 from tarmac.sources.lake import read_manifests
@@ -15,28 +14,30 @@ from tarmac.tables import LOAD_RUNS, RAW_ENVELOPES, REJECTED_EVENTS
 def rejected_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined records with their reasons, whole payload and the status of their run."""
     rejected, ledger = read_tables(spark, data_dir, REJECTED_EVENTS, LOAD_RUNS)
-    statuses = ledger.selectExpr("run_id", "status AS run_status")
-    return lookup(rejected, statuses, ["run_id"]).selectExpr(
-        "run_id", "raw_key", "reason", f"{reason_list('reason')} AS reason_list", "payload", "run_status"
+    return lookup(rejected, ledger, ["run_id"]).select(
+        "run_id",
+        "raw_key",
+        "reason",
+        split_names("reason").alias("reason_list"),
+        "payload",
+        F.col("status").alias("run_status"),
     )
 
 
 def rejection_reason_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many quarantined records each rule has rejected, alone or along with others."""
     rejected = read_table(spark, data_dir, REJECTED_EVENTS)
-    all_rows = rejected.selectExpr("count(*)").scalar()
+    all_rows = rejected.agg(F.count("*")).scalar()
     per_rule = (
-        rejected.selectExpr("*", f"array_distinct({reason_list('reason')}) AS rules")
-        .selectExpr("*", "explode(rules) AS rule_name")
+        rejected.withColumn("rules", F.array_distinct(split_names("reason")))
+        .withColumn("rule_name", F.explode("rules"))
         .groupBy("rule_name")
         .agg(
-            *named(
-                record_count="count(*)",
-                sole_count="count_if(size(rules) = 1)",
-                run_count="count(DISTINCT run_id)",
-                first_rejected_at="min(rejected_at)",
-                last_rejected_at="max(rejected_at)",
-            )
+            F.count("*").alias("record_count"),
+            F.count_if(F.size("rules") == 1).alias("sole_count"),
+            F.count_distinct("run_id").alias("run_count"),
+            F.min("rejected_at").alias("first_rejected_at"),
+            F.max("rejected_at").alias("last_rejected_at"),
         )
     )
     return per_rule.select(
@@ -57,18 +58,19 @@ def stale_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     snapshot = Store(spark, data_dir).snapshot()
     stored = snapshot.read(REJECTED_EVENTS)
-    manifests = read_manifests(snapshot).join(
-        stored.select("run_id").distinct(), "run_id", "left_semi"
-    )
-    current = screen_runs(manifests, snapshot.read(RAW_ENVELOPES))
+    runs = stored.select("run_id").distinct()
+    manifests = read_manifests(snapshot).join(runs, "run_id", "left_semi")
     record = ["run_id", "raw_key"]
-    return lookup(stored, current.select(*record, "rejection"), record, "inner").selectExpr(
+    current = screen_runs(manifests, snapshot.read(RAW_ENVELOPES)).select(*record, "rejection")
+    verdict = (
+        F.when(F.isnull("rejection"), "cleared")
+        .when(F.col("rejection") == F.col("reason"), "same")
+        .otherwise("reason_changed")
+    )
+    return lookup(stored, current, record, "inner").select(
         "rejection_id",
         *record,
-        "reason AS stored_reason",
-        "rejection AS current_reason",
-        """CASE
-            WHEN rejection IS NULL THEN 'cleared'
-            WHEN rejection = reason THEN 'same'
-            ELSE 'reason_changed' END AS verdict""",
+        F.col("reason").alias("stored_reason"),
+        F.col("rejection").alias("current_reason"),
+        verdict.alias("verdict"),
     )

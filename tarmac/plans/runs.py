@@ -3,44 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.events import sets_status
 from tarmac.functions.labels import run_label
 from tarmac.operators import ledger
-from tarmac.operators.folding import SETS_STATUS
 from tarmac.operators.graph import connected_components, links_through
-from tarmac.operators.keyed import grouped, lookup
+from tarmac.operators.keyed import aggregate_by, lookup
 from tarmac.operators.manifests import (
-    DISTINCT_KEYS,
     LOAD_ORDER,
-    MANIFEST_PROBLEMS,
-    landing_progress,
+    distinct_keys,
+    listed_records,
+    manifest_problems,
+    mismatch_count,
     not_completed,
     with_manifest_members,
 )
-from tarmac.operators.ordered import numbered
-from tarmac.operators.quality import EXPECTED_AS, mismatches, with_row_counts
+from tarmac.operators.ordered import with_row_number
+from tarmac.operators.quality import EXPECTED_AS, with_row_counts
 from tarmac.operators.screening import kept_events
+from tarmac.runtime.scratch import materialise
 from tarmac.sources.lake import read_manifests, read_runs
-from tarmac.sources.scratch import materialise
 from tarmac.sources.store import Store, read_table, read_tables
 from tarmac.tables import DELAYS, FLIGHTS, LOAD_RUNS, PASSENGERS
 
 
 def manifest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each manifest has a UUID and names each of its records exactly once."""
-    return read_manifests(Store(spark, data_dir).snapshot()).selectExpr(
+    checked = read_manifests(Store(spark, data_dir).snapshot()).select(
         "run_id",
-        "bigint(size(raw_keys)) AS key_count",
-        f"bigint(size({DISTINCT_KEYS})) AS distinct_key_count",
-        f"{MANIFEST_PROBLEMS} AS problems",
-        "problems = '' AS is_valid",
+        F.size("raw_keys").cast("bigint").alias("key_count"),
+        F.size(distinct_keys()).cast("bigint").alias("distinct_key_count"),
+        manifest_problems().alias("problems"),
     )
+    return checked.withColumn("is_valid", F.col("problems") == "")
 
 
 def pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that still need loading, in the order in which a load takes them."""
     snapshot = Store(spark, data_dir).snapshot()
     waiting = not_completed(read_manifests(snapshot), snapshot.read(LOAD_RUNS))
-    return numbered(waiting, [], LOAD_ORDER, "queue_position").selectExpr(
+    return with_row_number(waiting, [], LOAD_ORDER, "queue_position").select(
         "run_id", "queue_position", "created_at", "producer_count", "ledger_status"
     )
 
@@ -48,11 +49,20 @@ def pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether all the records of each manifest have reached the lake."""
     manifests, envelopes = read_runs(spark, data_dir)
-    return (
-        manifests.select("run_id")
-        .join(landing_progress(manifests, envelopes), "run_id", "left")
-        .fillna(0)
-        .selectExpr("*", "missing_count = 0 AS is_complete")
+    missing = (
+        listed_records(manifests, envelopes, "left_anti")
+        .groupBy("run_id")
+        .agg(F.count("*").alias("missing_count"), F.min("raw_key").alias("first_missing_key"))
+    )
+    runs = manifests.select("run_id", F.size(distinct_keys()).cast("bigint").alias("listed_count"))
+    missing_count = F.zeroifnull("missing_count")
+    return runs.join(missing, "run_id", "left").select(
+        "run_id",
+        "listed_count",
+        (F.col("listed_count") - missing_count).alias("landed_count"),
+        missing_count.alias("missing_count"),
+        "first_missing_key",
+        (missing_count == 0).alias("is_complete"),
     )
 
 
@@ -60,27 +70,24 @@ def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ledger, newest first, marking the run that completed last."""
     entries = read_table(spark, data_dir, LOAD_RUNS)
     last_completed = ledger.latest_completed(entries).select("run_id").scalar()
-    return (
-        numbered(entries, [], ledger.NEWEST_FIRST, "recency")
-        .selectExpr(
-            "run_id",
-            "recency",
-            f"{run_label('run_id')} AS run_label",
-            "created_at",
-            "transformed_at",
-            "status",
-            "error_text",
-            "producer_count",
-            *ledger.COUNTS,
-        )
-        .withColumn("is_latest_completed", F.col("run_id").eqNullSafe(last_completed))
+    return with_row_number(entries, [], ledger.newest_first(), "recency").select(
+        "run_id",
+        "recency",
+        run_label("run_id").alias("run_label"),
+        "created_at",
+        "transformed_at",
+        "status",
+        "error_text",
+        "producer_count",
+        *ledger.COUNTS,
+        F.col("run_id").eqNullSafe(last_completed).alias("is_latest_completed"),
     )
 
 
 def recent_run_errors(spark: SparkSession, data_dir: str, run_count: int = 5) -> DataFrame:
     """Status and error of the newest runs: the first look when a load misbehaves."""
     newest = ledger.newest_runs(read_table(spark, data_dir, LOAD_RUNS).drop("manifest"), run_count)
-    return newest.selectExpr("run_id", "recency", "created_at", "status", "error_text")
+    return newest.select("run_id", "recency", "created_at", "status", "error_text")
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +99,10 @@ def row_counts_vs_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's stored flights, delays and bookings beside what its manifest announced."""
     entries, *stored = read_tables(spark, data_dir, LOAD_RUNS, FLIGHTS, DELAYS, PASSENGERS)
     runs = with_manifest_members(entries, *EXPECTED_AS.values())
-    return with_row_counts(runs, *stored).selectExpr(
-        "run_id", *EXPECTED_AS, *EXPECTED_AS.values(), f"{mismatches(EXPECTED_AS)} = 0 AS counts_match"
+    return (
+        with_row_counts(runs, *stored)
+        .select("run_id", *EXPECTED_AS, *EXPECTED_AS.values())
+        .withColumn("counts_match", mismatch_count(EXPECTED_AS) == 0)
     )
 
 
@@ -103,14 +112,19 @@ def run_collision_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Runs of different groups can be loaded independently.
     """
     manifests, envelopes = read_runs(spark, data_dir)
-    claims = kept_events(manifests, envelopes).selectExpr(
-        "run_id", f"{SETS_STATUS} AS is_flight", "IF(is_flight, flight_id, pax_id) AS item_id"
+    claims = kept_events(manifests, envelopes).select(
+        "run_id",
+        sets_status().alias("is_flight"),
+        F.when(sets_status(), F.col("flight_id")).otherwise(F.col("pax_id")).alias("item_id"),
     )
-    claims = materialise(claims.where("item_id IS NOT NULL"))
+    claims = materialise(claims.where(F.isnotnull("item_id")))
     linked = connected_components(links_through(claims, "run_id", ["is_flight", "item_id"]))
-    groups = grouped(linked, ["component"], group_id="min(node)", group_size="count(*)")
+    groups = aggregate_by(linked, ["component"], group_id=F.min("node"), group_size=F.count("*"))
     members = lookup(linked, groups, ["component"]).withColumnRenamed("node", "run_id")
-    runs = manifests.join(members, "run_id", "left").selectExpr(
-        *LOAD_ORDER, "coalesce(group_id, run_id) AS group_id", "coalesce(group_size, 1) AS group_size"
+    runs = manifests.join(members, "run_id", "left").select(
+        *LOAD_ORDER,
+        F.coalesce("group_id", "run_id").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
-    return numbered(materialise(runs), ["group_id"], LOAD_ORDER, "load_position").drop("created_at")
+    in_load_order = with_row_number(materialise(runs), ["group_id"], LOAD_ORDER, "load_position")
+    return in_load_order.drop("created_at")

@@ -1,89 +1,63 @@
 """Flights, delays and bookings as the raw records of each run give them."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tarmac.functions.events import status_after
-from tarmac.functions.sql import named
-from tarmac.operators.folding import SETS_STATUS, fold_delays, fold_flights, fold_passengers
-from tarmac.operators.keyed import grouped, lookup, stacked
-from tarmac.operators.loading import listed_total, plan_load
-from tarmac.operators.ordered import latest, over_earlier_rows, total
-from tarmac.operators.screening import FLIGHT, kept_events
-from tarmac.sources.lake import read_manifests, read_runs
-from tarmac.sources.scratch import materialise
+from pyspark.sql import functions as F
+
+from tarmac.operators import folding
+from tarmac.operators.keyed import lookup, union_all
+from tarmac.operators.ledger import is_completed
+from tarmac.operators.loading import plan_load
+from tarmac.operators.manifests import listed_keys, listed_total
+from tarmac.operators.screening import kept_events
+from tarmac.sources.lake import read_manifests, read_runs, rows_near
 from tarmac.sources.store import Snapshot, Store
 from tarmac.tables import FLIGHTS, LOAD_RUNS, LOADED_TABLES, RAW_ENVELOPES
 
 
 def flight_state_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of each run's flights, by event time rather than arrival."""
-    return fold_flights(kept_events(*read_runs(spark, data_dir)))
+    return folding.fold_flights(kept_events(*read_runs(spark, data_dir)))
 
 
 def delay_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's unique delay reports, with stable ids."""
-    return fold_delays(kept_events(*read_runs(spark, data_dir)))
+    return folding.fold_delays(kept_events(*read_runs(spark, data_dir)))
 
 
 def passenger_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest valid check-in of each run's bookings."""
-    return fold_passengers(kept_events(*read_runs(spark, data_dir)))
+    return folding.fold_passengers(kept_events(*read_runs(spark, data_dir)))
 
 
 def flight_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each flight had one status and gate, for point-in-time questions."""
-    events = kept_events(*read_runs(spark, data_dir))
-    # Events that set neither status nor gate can only open the history, so they share one row.
-    moment = f"IF({SETS_STATUS} OR gate IS NOT NULL, event_at, NULL) AS moment"
-    moments = grouped(
-        events.selectExpr("*", moment),
-        [*FLIGHT, "moment"],
-        valid_from="min(event_at)",
-        new_status=f"max_by({status_after('event_type')}, IF({SETS_STATUS}, event_id, NULL))",
-        new_gate="max_by(gate, IF(gate IS NOT NULL, event_id, NULL))",
-    )
-    changes = over_earlier_rows(
-        materialise(moments),
-        FLIGHT,
-        ["valid_from", "moment IS NULL"],
-        earlier=total("1"),
-        old_status=latest("new_status"),
-        old_gate=latest("new_gate"),
-    ).selectExpr(
-        "*", "coalesce(new_status, old_status) AS status", "coalesce(new_gate, old_gate) AS gate"
-    )
-    periods = changes.where("earlier = 0 OR NOT (status <=> old_status AND gate <=> old_gate)")
-    return over_earlier_rows(
-        materialise(periods.selectExpr(*FLIGHT, "valid_from", "status", "gate")),
-        FLIGHT,
-        ["-unix_micros(valid_from)"],
-        valid_to=latest("valid_from"),
-    ).selectExpr(*FLIGHT, "valid_from", "valid_to", "status", "gate")
+    return folding.fold_history(kept_events(*read_runs(spark, data_dir)))
 
 
 def replay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights of completed runs whose stored state is not what their raw records give now."""
     snapshot = Store(spark, data_dir).snapshot()
-    completed = snapshot.read(LOAD_RUNS).where("status = 'completed'")
+    completed = snapshot.read(LOAD_RUNS, where=is_completed())
     manifests = read_manifests(snapshot).join(completed, "run_id", "left_semi")
-    runs = manifests.selectExpr("run_id AS source_run_id")
-    stored = lookup(snapshot.read(FLIGHTS), runs, ["source_run_id"], "left_semi")
-    rebuilt = fold_flights(kept_events(manifests, snapshot.read(RAW_ENVELOPES)))
-
-    key, compared = ["source_run_id", "flight_id"], ("status", "actual_dep", "gate")
-    state = f"struct({', '.join(compared)})"
+    runs = manifests.select(F.col("run_id").alias("source_run_id"))
+    sides = {
+        "stored": lookup(snapshot.read(FLIGHTS), runs, ["source_run_id"], "left_semi"),
+        "rebuilt": folding.fold_flights(kept_events(manifests, snapshot.read(RAW_ENVELOPES))),
+    }
+    key, compared = ["source_run_id", "flight_id"], ["status", "actual_dep", "gate"]
+    stored, rebuilt = (
+        flights.select(*key, F.struct(*compared).alias(side)) for side, flights in sides.items()
+    )
+    finding = (
+        F.when(F.isnull("stored"), "not_stored")
+        .when(F.isnull("rebuilt"), "not_rebuilt")
+        .when(F.col("stored") != F.col("rebuilt"), "changed")
+    )
+    pairs = (F.col(side)[name].alias(f"{side}_{name}") for name in compared for side in sides)
     return (
-        stored.selectExpr(*key, f"{state} AS stored")
-        .join(rebuilt.selectExpr(*key, f"{state} AS rebuilt"), key, "full")
-        .where("NOT stored <=> rebuilt")
-        .selectExpr(
-            *key,
-            """CASE
-                WHEN stored IS NULL THEN 'not_stored'
-                WHEN rebuilt IS NULL THEN 'not_rebuilt'
-                ELSE 'changed' END AS finding""",
-            *(f"{side}.{c} AS {side}_{c}" for c in compared for side in ("stored", "rebuilt")),
-        )
+        stored.join(rebuilt, key, "full")
+        .select(*key, finding.alias("finding"), *pairs)
+        .where(F.isnotnull("finding"))
     )
 
 
@@ -93,23 +67,27 @@ def replay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is published. A run is ``replay_safe`` if it would load again and change nothing.
     """
     snapshot = Store(spark, data_dir).snapshot()
-    return replay_effects(snapshot, snapshot.read(LOAD_RUNS).where("status = 'completed'"))
+    return replay_effects(snapshot, snapshot.read(LOAD_RUNS, where=is_completed()))
 
 
 def replay_effects(snapshot: Snapshot, runs: DataFrame) -> DataFrame:
     """What a replay would do for those of the ``runs`` that still have a manifest."""
     manifests = read_manifests(snapshot).join(runs, "run_id", "left_semi")
+    envelopes = rows_near(snapshot, RAW_ENVELOPES, listed_keys(manifests))
     stored = {table: snapshot.read(table) for table in LOADED_TABLES}
-    plan = plan_load(manifests, snapshot.read(RAW_ENVELOPES), stored, listed_total(manifests) or 0)
-    changes = stacked(
-        rows.selectExpr("first_batch AS run_id", "replaces") for rows in plan.changes().values()
-    )
-    counts = changes.groupBy("run_id").agg(
-        *named(inserted_rows="count_if(NOT replaces)", updated_rows="count_if(replaces)")
+    plan = plan_load(manifests, envelopes, stored, listed_total(manifests) or 0)
+    counts = (
+        union_all(rows.select("first_batch", "replaces") for rows in plan.changes().values())
+        .groupBy(F.col("first_batch").alias("run_id"))
+        .agg(
+            F.count_if(~F.col("replaces")).alias("inserted_rows"),
+            F.count_if("replaces").alias("updated_rows"),
+        )
     )
+    changed_rows = F.col("inserted_rows") + F.col("updated_rows")
     return (
         plan.verdicts.select("run_id", "failure")
         .join(counts, "run_id", "left")
-        .fillna(0, ["inserted_rows", "updated_rows"])
-        .selectExpr("*", "failure IS NULL AND inserted_rows + updated_rows = 0 AS replay_safe")
+        .fillna(0)
+        .withColumn("replay_safe", F.isnull("failure") & (changed_rows == 0))
     )

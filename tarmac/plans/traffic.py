@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.envelopes import send_date
+from tarmac.functions.estimates import distinct_sketch, percentiles
 from tarmac.functions.events import MEMBERS
-from tarmac.functions.sql import named, one_of, translated
+from tarmac.functions.text import translated
 from tarmac.functions.times import micros_between, parse_instant
 from tarmac.operators.keyed import first_by_key
 from tarmac.operators.ordered import highest, over_earlier_rows
 from tarmac.operators.parsing import with_fields
-from tarmac.sources.scratch import materialise
+from tarmac.runtime.scratch import materialise
 from tarmac.sources.store import read_table
 from tarmac.tables import BROKER_RECORDS, RAW_ENVELOPES
 
@@ -23,8 +24,12 @@ JSON_TYPES = {
     "OBJECT": "object",
 }
 
-# 2^15 registers give a standard error of about 0.6 percent.
-SKETCH_PRECISION = 15
+# The field whose distinct values each estimate counts.
+ESTIMATED_FIELDS = {
+    "approx_events": "event_id",
+    "approx_flights": "flight_id",
+    "approx_bookings": "pax_id",
+}
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,40 +37,38 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Payloads are first grouped by shape, and one of each shape is taken apart.
     """
-    shaped = read_table(spark, data_dir, RAW_ENVELOPES).selectExpr(
-        "raw_key", "payload", "schema_of_variant(try_parse_json(payload)) AS shape"
+    shaped = read_table(spark, data_dir, RAW_ENVELOPES).select(
+        "raw_key", "payload", F.schema_of_variant(F.try_parse_json("payload")).alias("shape")
     )
-    shapes = first_by_key(shaped, ["shape"], ["raw_key"], record_count="count(*)")
-    members = shapes.lateralJoin(spark.tvf.variant_explode(F.try_parse_json(F.col("payload").outer())))
-    json_type = translated("substring_index(schema_of_variant(value), '<', 1)", JSON_TYPES, "'number'")
+    shapes = first_by_key(shaped, ["shape"], ["raw_key"], record_count=F.count("*"))
+    members = spark.tvf.variant_explode(F.try_parse_json(F.col("payload").outer()))
+    spark_type = F.substring_index(F.schema_of_variant("value"), "<", 1)
+    json_type = F.coalesce(translated(spark_type, JSON_TYPES), F.lit("number"))
     return (
-        members.groupBy(*named(member_name="key", json_type=json_type))
-        .agg(*named(record_count="sum(record_count)", first_raw_key="min(raw_key)"))
-        .where("member_name IS NOT NULL")
-        .selectExpr("*", f"{one_of('member_name', MEMBERS)} AS is_known")
+        shapes.lateralJoin(members)
+        .where(F.isnotnull("key"))
+        .groupBy(F.col("key").alias("member_name"), json_type.alias("json_type"))
+        .agg(F.sum("record_count").alias("record_count"), F.min("raw_key").alias("first_raw_key"))
+        .withColumn("is_known", F.col("member_name").isin(*MEMBERS))
     )
 
 
 def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and by how much, each flight's events arrive behind newer ones."""
-    records = with_fields(read_table(spark, data_dir, RAW_ENVELOPES), ["flight_id", "event_at"])
-    arrivals = first_by_key(
-        records.selectExpr(*BROKER_RECORDS.key, "raw_key", "flight_id", "event_at"),
-        BROKER_RECORDS.key,
-        ["raw_key"],
-    )
+    position, fields = BROKER_RECORDS.key, ["flight_id", "event_at"]
+    records = with_fields(read_table(spark, data_dir, RAW_ENVELOPES), fields)
+    arrivals = first_by_key(records.select(*position, "raw_key", *fields), position, ["raw_key"])
     compared = over_earlier_rows(
-        materialise(arrivals.drop("raw_key").dropna(subset=["flight_id", "event_at"])),
+        materialise(arrivals.drop("raw_key").dropna(subset=fields)),
         ["flight_id", "topic", "partition_no"],
         ["offset_no"],
         newest_so_far=highest("event_at"),
     )
+    lateness = micros_between("event_at", "newest_so_far")
     return compared.groupBy("flight_id").agg(
-        *named(
-            record_count="count(*)",
-            late_count="count_if(newest_so_far > event_at)",
-            max_lateness_us=f"greatest(max({micros_between('event_at', 'newest_so_far')}), 0)",
-        )
+        F.count("*").alias("record_count"),
+        F.count_if(lateness > 0).alias("late_count"),
+        F.greatest(F.max(lateness), F.lit(0)).alias("max_lateness_us"),
     )
 
 
@@ -74,39 +77,40 @@ def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The lake is read once: the overall row is the union of the daily sketches.
     """
-    fields = {"approx_events": "event_id", "approx_flights": "flight_id", "approx_bookings": "pax_id"}
-    records = with_fields(read_table(spark, data_dir, RAW_ENVELOPES), list(fields.values()))
-    sketches = {name: f"hll_sketch_agg({field}, {SKETCH_PRECISION})" for name, field in fields.items()}
-    days = records.groupBy(*named(day_label=f"string({send_date('kafka_timestamp_ms')})")).agg(
-        *named(record_count="count(*)", **sketches)
+    envelopes = read_table(spark, data_dir, RAW_ENVELOPES)
+    days = (
+        with_fields(envelopes, list(ESTIMATED_FIELDS.values()))
+        .groupBy(send_date("kafka_timestamp_ms").alias("day"))
+        .agg(
+            F.count("*").alias("record_count"),
+            *(distinct_sketch(field).alias(name) for name, field in ESTIMATED_FIELDS.items()),
+        )
     )
-    overall = days.selectExpr(
-        "'all' AS day_label",
-        "coalesce(sum(record_count), 0) AS record_count",
-        *(f"hll_union_agg({name}, true) AS {name}" for name in fields),
+    overall = days.agg(
+        F.zeroifnull(F.sum("record_count")).alias("record_count"),
+        *(F.hll_union_agg(name, True).alias(name) for name in ESTIMATED_FIELDS),
     )
-    return days.union(overall).selectExpr(
-        "day_label", "record_count", *(f"hll_sketch_estimate({name}) AS {name}" for name in fields)
+    return days.unionByName(overall, allowMissingColumns=True).select(
+        F.coalesce(F.col("day").cast("string"), F.lit("all")).alias("day_label"),
+        "record_count",
+        *(F.hll_sketch_estimate(name).alias(name) for name in ESTIMATED_FIELDS),
     )
 
 
 def approx_landing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of the time from broker to lake, per partition."""
-    latency = f"unix_millis({parse_instant('ingested_at')}) - kafka_timestamp_ms"
+    sent_ms, latency = F.col("kafka_timestamp_ms"), F.col("latency")
     return (
         read_table(spark, data_dir, RAW_ENVELOPES)
-        .where("kafka_timestamp_ms > 0")
-        .selectExpr("topic", "partition_no", f"{latency} AS latency")
+        .where(sent_ms > 0)
+        .withColumn("latency", F.unix_millis(parse_instant(F.col("ingested_at"))) - sent_ms)
         .groupBy("topic", "partition_no")
         .agg(
-            *named(
-                record_count="count(latency)",
-                max_ms="max(latency)",
-                p="percentile_approx(latency, array(0.5, 0.95, 0.99), 10000)",
-            )
+            F.count(latency).alias("record_count"),
+            F.max(latency).alias("max_ms"),
+            *percentiles(latency, p50_ms=0.5, p95_ms=0.95, p99_ms=0.99),
         )
-        .where("record_count > 0")
-        .selectExpr("* EXCEPT (p)", "p[0] AS p50_ms", "p[1] AS p95_ms", "p[2] AS p99_ms")
+        .where(F.col("record_count") > 0)
     )
 
 
@@ -116,9 +120,9 @@ def hot_flight_keys(spark: SparkSession, data_dir: str, one_in: int = 200) -> Da
     Counts are combined on the map side and come out exact.
     """
     records = with_fields(read_table(spark, data_dir, RAW_ENVELOPES), ["flight_id"])
-    counts = records.where("flight_id IS NOT NULL").groupBy("flight_id").count()
+    counts = records.where(F.isnotnull("flight_id")).groupBy("flight_id").count()
     return (
-        counts.withColumn("total_count", counts.selectExpr("sum(count)").scalar())
-        .where(f"count * {one_in:d} >= total_count")
+        counts.withColumn("total_count", counts.agg(F.sum("count")).scalar())
+        .where(F.col("count") * one_in >= F.col("total_count"))
         .withColumnRenamed("count", "approx_count")
     )

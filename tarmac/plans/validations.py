@@ -1,16 +1,13 @@
 """The stored results of integrity checks."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.functions.sql import named
-from tarmac.operators.keyed import grouped
 from tarmac.operators.ordered import latest, over_earlier_rows
 from tarmac.operators.quality import latest_checks
 from tarmac.sources.store import read_table
 from tarmac.tables import QUALITY_REPORTS
 
-CHECK_OF_RUN = ["run_id", "test_name"]
-
 
 def latest_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of each run's latest validation, with readable titles."""
@@ -21,49 +18,42 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether all checks of each validation passed, and when it ran."""
     reports = read_table(spark, data_dir, QUALITY_REPORTS)
     return reports.groupBy("validation_id").agg(
-        *named(
-            all_passed="every(passed)",
-            test_count="count(*)",
-            failed_count="count_if(NOT passed)",
-            run_count="count(DISTINCT run_id)",
-            started_at="min(checked_at)",
-            finished_at="max(checked_at)",
-        )
+        F.every("passed").alias("all_passed"),
+        F.count("*").alias("test_count"),
+        F.count_if(~F.col("passed")).alias("failed_count"),
+        F.count_distinct("run_id").alias("run_count"),
+        F.min("checked_at").alias("started_at"),
+        F.max("checked_at").alias("finished_at"),
     )
 
 
 def failed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed result, and when the same check of the same run next passed."""
-    looking_ahead = over_earlier_rows(
-        read_table(spark, data_dir, QUALITY_REPORTS),
-        CHECK_OF_RUN,
-        ["-unix_micros(checked_at)", "~report_id"],
-        resolved_at=latest("IF(passed, checked_at, NULL)"),
-    )
-    return looking_ahead.where("NOT passed").drop("passed")
+    results = _with_later_results(read_table(spark, data_dir, QUALITY_REPORTS))
+    return results.where(~F.col("passed")).drop("passed", "passed_next")
 
 
 def check_flakiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each check changes its outcome when the same run is validated again."""
-    results = over_earlier_rows(
-        read_table(spark, data_dir, QUALITY_REPORTS),
-        CHECK_OF_RUN,
-        ["checked_at", "report_id"],
-        passed_before=latest("passed"),
-    )
-    counts = {
-        "result_count": "count(*)",
-        "failure_count": "count_if(NOT passed)",
-        "rerun_count": "count(passed_before)",
-        "flip_count": "count_if(passed != passed_before)",
-    }
-    per_run = grouped(
-        results, CHECK_OF_RUN, passes="max_by(passed, struct(checked_at, report_id))", **counts
+    passed, passed_next = F.col("passed"), F.col("passed_next")
+    reruns, flips = F.count(passed_next), F.count_if(passed != passed_next)
+    results = _with_later_results(read_table(spark, data_dir, QUALITY_REPORTS))
+    return results.groupBy("test_name").agg(
+        F.count("*").alias("result_count"),
+        F.count_if(~passed).alias("failure_count"),
+        reruns.alias("rerun_count"),
+        flips.alias("flip_count"),
+        F.try_divide(flips, reruns).alias("flip_rate"),
+        F.count_if(~passed & passed_next.isNull()).alias("failing_runs"),
     )
-    return per_run.groupBy("test_name").agg(
-        *named(
-            **{name: f"sum({name})" for name in counts},
-            flip_rate="try_divide(sum(flip_count), sum(rerun_count))",
-            failing_runs="count_if(NOT passes)",
-        )
+
+
+def _with_later_results(reports: DataFrame) -> DataFrame:
+    """Add whether the same check of the same run ``passed_next``, and when it next passed."""
+    return over_earlier_rows(
+        reports,
+        ["run_id", "test_name"],
+        [-F.unix_micros("checked_at"), F.bitwise_not("report_id")],
+        passed_next=latest("passed"),
+        resolved_at=latest(F.when(F.col("passed"), F.col("checked_at"))),
     )

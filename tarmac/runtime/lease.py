@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from tarmac.sources.files import Location
+from tarmac.runtime.files import Location
 
 LAPSE_SECONDS = 60.0
 

@@ -13,8 +13,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.concurrency import side_by_side
-from tarmac.sources.files import Location
+from tarmac.runtime.concurrency import run_concurrently
+from tarmac.runtime.files import Location
 
 _open_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
@@ -73,7 +73,7 @@ def materialise(rows: DataFrame, folder: Location | None = None) -> DataFrame:
 def materialise_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialise independent frames side by side."""
     actions = {place: partial(materialise, rows) for place, rows in enumerate(frames)}
-    return list(side_by_side(frames[0].sparkSession, actions).values())
+    return list(run_concurrently(frames[0].sparkSession, actions).values())
 
 
 def _make_folder(spark: SparkSession) -> Location:

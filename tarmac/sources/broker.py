@@ -5,10 +5,15 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.sources.files import Location
+from tarmac.runtime.files import Location
 from tarmac.tables import BROKER_RECORDS, Table
 
+# A backlog is worked off in micro-batches of at most this size, each saving its progress.
+MAX_RECORDS_PER_BATCH = 50_000_000
+MAX_FILES_PER_BATCH = 10_000
+
 
 class Broker(Protocol):
     """A source of rows with the columns of ``broker_records``."""
@@ -26,7 +31,7 @@ class KafkaBroker:
 
     servers: str
     topics: str
-    max_records_per_batch: int = 50_000_000
+    max_records_per_batch: int = MAX_RECORDS_PER_BATCH
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.options(spark))
@@ -50,7 +55,7 @@ class CapturedBroker:
     """Broker records in a Parquet file or folder."""
 
     path: str
-    max_files_per_batch: int | None = None
+    max_files_per_batch: int = MAX_FILES_PER_BATCH
 
     @classmethod
     def within(cls, data_dir: str) -> "CapturedBroker":
@@ -62,7 +67,9 @@ class CapturedBroker:
         if not capture.exists():
             raise FileNotFoundError(f"There is no broker capture at {capture}")
         folder, _, name = str(capture).rpartition("/")
-        return stream_files(spark, BROKER_RECORDS, folder, [name], self.max_files_per_batch)
+        return stream_files(
+            spark, BROKER_RECORDS, folder, [name], max_files_per_batch=self.max_files_per_batch
+        )
 
     def retained(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(BROKER_RECORDS.ddl).parquet(self.path)
@@ -70,13 +77,13 @@ class CapturedBroker:
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of the Kafka connector with the columns of ``broker_records``."""
-    return records.selectExpr(
+    return records.select(
         "topic",
-        "partition AS partition_no",
-        "offset AS offset_no",
-        "coalesce(unix_millis(timestamp), -1) AS timestamp_ms",
-        "key AS message_key",
-        "value AS message_value",
+        F.col("partition").alias("partition_no"),
+        F.col("offset").alias("offset_no"),
+        F.coalesce(F.unix_millis("timestamp"), F.lit(-1)).alias("timestamp_ms"),
+        F.col("key").alias("message_key"),
+        F.col("value").alias("message_value"),
     )
 
 
@@ -85,11 +92,12 @@ def stream_files(
     table: Table,
     folder: str,
     names: Sequence[str],
-    max_files_per_batch: int | None = None,
+    file_format: str = "parquet",
+    max_files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
-    """The Parquet files at or below some names in a folder, as a stream of the table's rows."""
-    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    """The files at or below some names in a folder, as a stream of the table's rows."""
+    reader = spark.readStream.schema(table.ddl).options(
+        recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch
+    )
     # The file source refuses the path of a single file, but accepts a pattern that matches one.
-    return reader.parquet(f"{folder}/{{{','.join(names)}}}")
+    return reader.load(f"{folder}/{{{','.join(names)}}}", file_format)

@@ -10,8 +10,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators.constraints import RULES, id_column
-from tarmac.sources import scratch
+from tarmac.runtime import scratch
 from tarmac.tables import Table
 
 URL_SETTING = "spark.tarmac.jdbc.url"
@@ -19,8 +18,8 @@ URL_SETTING = "spark.tarmac.jdbc.url"
 # Free text, which no index or comparison needs.
 LONG_TEXT_COLUMNS = ("gate", "reason", "payload", "error_text", "manifest")
 
-# The checks of the tables that read the same in every SQL dialect.
-PORTABLE_CHECKS = ("run_status", "status", "same_airport", "departure", "delay_range")
+# The checks of the tables that need Spark's own functions; the database enforces all others too.
+SPARK_ONLY_CHECKS = ("airport_code", "service_date")
 
 # Column types where they differ from Spark's. Ids have to compare by code point, as in Spark.
 POSTGRES_TYPES = {"string": 'TEXT COLLATE "C"', "long text": "TEXT", "timestamp": "TIMESTAMPTZ"}
@@ -141,25 +140,24 @@ class Database:
             numPartitions=self.connections,
             properties={"fetchsize": "10000", **self.properties},
         )
-        return rows.selectExpr(*(f"{column} AS {column}" for column in table.columns))
+        return rows.select(*table.columns).toDF(*table.columns)
 
     def _columns(self, table: Table) -> list[str]:
         types = DERBY_TYPES if self.url.startswith("jdbc:derby:") else POSTGRES_TYPES
         columns = []
         for name, spark_type in table.columns.items():
             kind = "long text" if name in LONG_TEXT_COLUMNS else spark_type
-            required = "" if name in RULES[table].optional else " NOT NULL"
+            required = "" if name in table.optional else " NOT NULL"
             columns.append(f"{name} {types.get(kind, kind)}{required}")
         return [*columns, ROW_NUMBER]
 
 
 def _constraints(table: Table) -> Iterator[str]:
-    rules = RULES[table]
-    yield f"PRIMARY KEY ({id_column(table)})"
-    if rules.also_unique:
-        yield f"UNIQUE ({', '.join(rules.also_unique)})"
-    if rules.foreign_key:
-        yield f"FOREIGN KEY ({rules.foreign_key.column}) REFERENCES {rules.foreign_key.parent.name}"
-    for name, check in rules.checks.items():
-        if name in PORTABLE_CHECKS:
+    yield f"PRIMARY KEY ({table.id_column})"
+    if table.also_unique:
+        yield f"UNIQUE ({', '.join(table.also_unique)})"
+    if table.foreign_key:
+        yield f"FOREIGN KEY ({table.foreign_key.column}) REFERENCES {table.foreign_key.parent.name}"
+    for name, check in table.checks.items():
+        if name not in SPARK_ONLY_CHECKS:
             yield f"CHECK ({check})"

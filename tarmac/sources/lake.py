@@ -1,13 +1,14 @@
 """Reading the raw lake and the manifests."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.functions.envelopes import key_date
-from tarmac.functions.sql import named, quoted
-from tarmac.operators.keyed import narrowed, stacked
+from tarmac.functions.text import any_of
+from tarmac.operators.keyed import prefilter, union_all
+from tarmac.runtime.files import Location
+from tarmac.runtime.scratch import materialise
 from tarmac.sources.broker import stream_files
-from tarmac.sources.files import Location
-from tarmac.sources.scratch import materialise
 from tarmac.sources.store import Snapshot, Store
 from tarmac.tables import RAW_ENVELOPES, RUN_MANIFESTS, Table
 
@@ -23,7 +24,7 @@ def read_manifests(snapshot: Snapshot) -> DataFrame:
     parts = [read_json_manifests(spark, f) for f in folders if Location.of(spark, f).exists()]
     if not parts or snapshot.contents(RUN_MANIFESTS):
         parts.append(snapshot.read(RUN_MANIFESTS))
-    return stacked(parts)
+    return union_all(parts)
 
 
 def read_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -32,13 +33,17 @@ def read_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_manifests(snapshot), snapshot.read(RAW_ENVELOPES)
 
 
-def stream_envelopes(snapshot: Snapshot, max_files_per_batch: int | None = None) -> DataFrame:
-    """A store's lake as a stream of its files. An envelope may appear more than once."""
-    names = [RAW_ENVELOPES.name, f"{RAW_ENVELOPES.name}.parquet"]
-    return stacked(
-        stream_files(snapshot.spark, RAW_ENVELOPES, origin, names, max_files_per_batch)
-        for origin in snapshot.origins
-    )
+def stream_arrivals(snapshot: Snapshot) -> DataFrame:
+    """The ``raw_key`` of each envelope that reaches a store's lake, perhaps more than once.
+
+    A new manifest document shows as a null key, so that it sets off a micro-batch too.
+    """
+    spark, streams = snapshot.spark, []
+    for origin in snapshot.origins:
+        lake = [RAW_ENVELOPES.name, f"{RAW_ENVELOPES.name}.parquet"]
+        streams.append(stream_files(spark, RAW_ENVELOPES, origin, lake))
+        streams.append(stream_files(spark, RUN_MANIFESTS, origin, [MANIFEST_FOLDER], "json"))
+    return union_all(streams).select("raw_key")
 
 
 def read_json_manifests(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,13 +56,12 @@ def read_json_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
     A position may also be spelt ``partition`` and ``offset``, as Kafka consumers write it.
     """
-    spellings = {
-        "partition_no": "coalesce(partition_no, partition)",
-        "offset_no": "coalesce(offset_no, offset)",
-    }
     documents = _read_documents(spark, folder, f"{RAW_ENVELOPES.ddl}, partition int, offset bigint")
-    columns = {name: spellings.get(name, name) for name in RAW_ENVELOPES.columns}
-    return documents.select(*named(**columns))
+    position = {
+        "partition_no": F.coalesce("partition_no", "partition"),
+        "offset_no": F.coalesce("offset_no", "offset"),
+    }
+    return documents.withColumns(position).select(*RAW_ENVELOPES.columns)
 
 
 def rows_near(snapshot: Snapshot, table: Table, keys: DataFrame) -> DataFrame:
@@ -65,25 +69,22 @@ def rows_near(snapshot: Snapshot, table: Table, keys: DataFrame) -> DataFrame:
 
     The keys of a run or micro-batch form a few ranges on a few days. Those days select folders
     and the ranges select row groups, so the work follows the keys and not the size of the lake.
+    Keys that are scattered over too many ranges get the whole table.
     """
+    day, folder = key_date("raw_key").cast("string"), F.substring_index("raw_key", "/", 4)
     ranges = (
-        keys.where("raw_key IS NOT NULL")
-        .groupBy(*named(day=key_date("raw_key"), log="substring_index(raw_key, '/', 4)"))
-        .agg(*named(low="min(raw_key)", high="max(raw_key)", key_count="count(*)"))
-        .selectExpr("string(day) AS day", "low", "high", "key_count")
+        keys.where(F.isnotnull("raw_key"))
+        .groupBy(day.alias("day"), folder)
+        .agg(F.min("raw_key").alias("low"), F.max("raw_key").alias("high"), F.count("*").alias("size"))
         .take(MAX_KEY_RANGES + 1)
     )
     if len(ranges) > MAX_KEY_RANGES:
         return snapshot.read(table)
-    if not ranges:
-        return snapshot.read(table, where="false")
-    days = sorted({f"DATE '{found.day}'" for found in ranges})
-    nearby = f"raw_date IN ({', '.join(days)})"
+    nearby = F.col("raw_date").cast("string").isin(sorted({found.day for found in ranges}))
     if len(ranges) <= MAX_PUSHED_KEY_RANGES:
-        spans = (f"raw_key >= {quoted(r.low)} AND raw_key <= {quoted(r.high)}" for r in ranges)
-        nearby += f" AND ({' OR '.join(spans)})"
-    key_count = sum(found.key_count for found in ranges)
-    return narrowed(snapshot.read(table, where=nearby), keys, ["raw_key"], key_count)
+        nearby &= any_of(F.col("raw_key").between(found.low, found.high) for found in ranges)
+    key_count = sum(found.size for found in ranges)
+    return prefilter(snapshot.read(table, where=nearby), keys, ["raw_key"], key_count)
 
 
 def not_yet_stored(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:

@@ -19,13 +19,13 @@ from functools import partial
 from itertools import groupby
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.concurrency import side_by_side
-from tarmac.operators.keyed import stacked
-from tarmac.sources import scratch
-from tarmac.sources.files import Location
+from tarmac.runtime.concurrency import run_concurrently
+from tarmac.operators.keyed import union_all
+from tarmac.runtime import scratch
+from tarmac.runtime.files import Location
 from tarmac.tables import Table
 
 FOLD_AT_LAYERS = 8
@@ -81,23 +81,23 @@ class Snapshot:
         """Whether a table has been created but never been given a row."""
         return self.listed.get(table.name) == Contents()
 
-    def read(self, table: Table, where: str | None = None) -> DataFrame:
+    def read(self, table: Table, where: Column | None = None) -> DataFrame:
         """The rows of a table. ``where`` may also use its folder columns."""
         contents = self.contents(table)
         if contents is None:
             raise FileNotFoundError(f"There is no table {table.name} in {self.origins[-1]}")
         rows = _current_rows(self.spark, table, contents)
-        return (rows.where(where) if where else rows).selectExpr(*table.columns)
+        return (rows if where is None else rows.where(where)).select(*table.columns)
 
 
 def inserts(rows: DataFrame) -> DataFrame:
     """Mark rows whose keys are known to be new, for ``Store.commit``."""
-    return rows.selectExpr("*", "false AS replaces")
+    return rows.withColumn("replaces", F.lit(False))
 
 
 def upserts(rows: DataFrame) -> DataFrame:
     """Mark rows that replace any stored row with their key, for ``Store.commit``."""
-    return rows.selectExpr("*", "true AS replaces")
+    return rows.withColumn("replaces", F.lit(True))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
@@ -113,8 +113,8 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, with the table's columns."""
-    nulls = [f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.columns.items()]
-    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+    nulls = (F.lit(None).cast(sql_type).alias(name) for name, sql_type in table.columns.items())
+    return spark.range(0).select(*nulls).limit(0)
 
 
 class Store:
@@ -172,7 +172,7 @@ class Store:
         changes were worked out. If one of these tables, or of those ``also_read``, has changed
         since, nothing is published.
         """
-        written = side_by_side(
+        written = run_concurrently(
             self.spark,
             {
                 table.name: partial(self._extend, table, basis.contents(table) or Contents(), rows)
@@ -190,30 +190,30 @@ class Store:
     def _extend(self, table: Table, contents: Contents, rows: DataFrame) -> Contents:
         """Write ``rows`` as a layer, and fold small layers together when they have piled up."""
         number = contents.layers[-1].number + 1 if contents.layers else 1
-        layer = self._write_layer(table, number, rows, "IF(replaces, 'update', 'insert')")
+        change = F.when(F.col("replaces"), "update").otherwise("insert")
+        layer = self._write_layer(table, number, rows, change)
         if layer is None:
             return contents
         layers = (*contents.layers, layer)
         start = _fold_start(layers)
         if start is not None:
             folded = _current_rows(self.spark, table, Contents(layers=layers[start:]))
-            change = "change" if start or contents.plain else "'insert'"
+            change = F.col("change") if start or contents.plain else F.lit("insert")
             layers = (*layers[:start], self._write_layer(table, number, folded, change))
         return Contents(contents.plain, layers)
 
-    def _write_layer(self, table: Table, number: int, rows: DataFrame, change: str) -> Layer | None:
+    def _write_layer(
+        self, table: Table, number: int, rows: DataFrame, change: Column
+    ) -> Layer | None:
         name = f"{number:012d}-{uuid4().hex}"
         folder = self.root / table.name / f"layer={name}"
-        rows = rows.selectExpr(
-            *(f"CAST({column} AS {kind}) AS {column}" for column, kind in table.columns.items()),
-            *(f"{value} AS {column}" for column, value in table.folders.items()),
-            f"{change} AS change",
-        )
-        if table.folders:
+        typed = (F.col(column).cast(sql_type) for column, sql_type in table.columns.items())
+        rows, subfolders = rows.select(*typed, change.alias("change")), table.folders()
+        if subfolders:
             # Rebalancing gives few files per folder and still splits a hot folder over tasks.
-            rows = rows.hint("rebalance", *table.folders)
-            rows = rows.sortWithinPartitions("change", *table.folders, *table.key)
-        rows.write.partitionBy("change", *table.folders).parquet(str(folder))
+            rows = rows.withColumns(subfolders).hint("rebalance", *subfolders)
+            rows = rows.sortWithinPartitions("change", *subfolders, *table.key)
+        rows.write.partitionBy("change", *subfolders).parquet(str(folder))
         kinds = [child for child in folder.children() if child.startswith("change=")]
         if not kinds:
             folder.delete()
@@ -265,17 +265,17 @@ def _current_rows(spark: SparkSession, table: Table, contents: Contents) -> Data
             if contents.plain
             else empty_table(spark, table)
         )
-        folders = (f"{value} AS {column}" for column, value in table.folders.items())
-        scans.append(plain.selectExpr("*", *folders, "'' AS layer", "'insert' AS change"))
-    rows = stacked(scans)
+        lowest_layer = {"layer": F.lit(""), "change": F.lit("insert")}
+        scans.append(plain.withColumns({**table.folders(), **lowest_layer}))
+    rows = union_all(scans)
 
     above_others = contents.layers if contents.plain else contents.layers[1:]
     updating = [layer for layer in above_others if layer.has_updates]
     if not updating:
         return rows
-    updates = stacked(_scan_layers(spark, table, updating, "/change=update"))
-    same_key = " AND ".join(f"stored.{column} = newer.{column}" for column in table.key)
-    replaced = F.expr(f"{same_key} AND stored.layer < newer.layer")
+    updates = union_all(_scan_layers(spark, table, updating, "/change=update"))
+    replaced = [F.col(f"stored.{column}") == F.col(f"newer.{column}") for column in table.key]
+    replaced.append(F.col("stored.layer") < F.col("newer.layer"))
     return rows.alias("stored").join(updates.alias("newer"), replaced, "left_anti")
 
 

@@ -11,7 +11,8 @@ from tarmac.tables import RAW_ENVELOPES, Table
 
 def _new_envelopes(state: Snapshot, records: DataFrame) -> dict[Table, DataFrame]:
     """The lake itself tells which messages are redeliveries, so the stream keeps no state."""
-    return {RAW_ENVELOPES: inserts(not_yet_stored(state, RAW_ENVELOPES, distinct_envelopes(records)))}
+    new = not_yet_stored(state, RAW_ENVELOPES, distinct_envelopes(records))
+    return {RAW_ENVELOPES: inserts(new)}
 
 
 LANDING = StreamJob([RAW_ENVELOPES], _new_envelopes)

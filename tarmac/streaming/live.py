@@ -9,20 +9,21 @@ that count or list records look redeliveries up by lake key instead.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.functions.events import FIELDS, INSTANT_FIELDS
-from tarmac.functions.sql import digest, named, struct_of
+from tarmac.functions.events import FIELDS, INSTANT_FIELDS, is_type
+from tarmac.functions.text import sha256
 from tarmac.functions.times import minutes_between, utc_hour_start
 from tarmac.operators.folding import fold_flights
-from tarmac.operators.keyed import first_by_key, grouped, lookup, stacked
+from tarmac.operators.keyed import aggregate_by, first_by_key, lookup, union_all
 from tarmac.operators.landing import distinct_envelopes, envelopes_of
 from tarmac.operators.parsing import validated
 from tarmac.operators.screening import CONTENT_ORDER, EVENT_ID, EVENT_ORDER, FLIGHT
 from tarmac.sources.lake import not_yet_stored
-from tarmac.sources.scratch import materialise
+from tarmac.runtime.scratch import materialise
 from tarmac.sources.store import Snapshot, inserts, upserts
 from tarmac.streaming.runner import StreamJob
-from tarmac.tables import BY_KEY_DATE, FLIGHTS, Table
+from tarmac.tables import FLIGHTS, Table, by_key_date
 
 LATE_AFTER_MILLIS = 10 * 60 * 1000
 
@@ -35,13 +36,13 @@ LIVE_RECORDS = Table(
         **dict.fromkeys(INSTANT_FIELDS.values(), "timestamp"),
         "delay_min": "int",
     },
-    folders=BY_KEY_DATE,
+    folders=by_key_date,
 )
 LIVE_QUARANTINE = Table(
     "live_quarantine",
     key=("raw_key",),
     columns={"raw_key": "string", "run_id": "string", "reasons": "string", "payload": "string"},
-    folders=BY_KEY_DATE,
+    folders=by_key_date,
 )
 LIVE_EVENTS = Table(
     "live_events",
@@ -83,7 +84,7 @@ LIVE_EVENT_RATES = Table(
     },
 )
 LIVE_COUNTED_KEYS = Table(
-    "live_counted_keys", key=("raw_key",), columns={"raw_key": "string"}, folders=BY_KEY_DATE
+    "live_counted_keys", key=("raw_key",), columns={"raw_key": "string"}, folders=by_key_date
 )
 LIVE_DEPARTURE_MATCHES = Table(
     "live_departure_matches",
@@ -100,7 +101,7 @@ LIVE_DEPARTURE_MATCHES = Table(
 
 
 def _valid_records(records: DataFrame) -> DataFrame:
-    return validated(envelopes_of(records)).where("reasons = ''")
+    return validated(envelopes_of(records)).where(F.col("reasons") == "")
 
 
 def _aggregate_view(table: Table, aggregate: Callable[[DataFrame], DataFrame]) -> StreamJob:
@@ -114,24 +115,22 @@ def _aggregate_view(table: Table, aggregate: Callable[[DataFrame], DataFrame]) -
 
 def _sort_out(state: Snapshot, records: DataFrame) -> dict[Table, DataFrame]:
     checked = materialise(validated(distinct_envelopes(records)))
-    shares = {LIVE_RECORDS: "reasons = ''", LIVE_QUARANTINE: "reasons != ''"}
-    return {
-        table: inserts(not_yet_stored(state, table, checked.where(condition)))
-        for table, condition in shares.items()
-    }
+    is_valid = F.col("reasons") == ""
+    shares = {LIVE_RECORDS: checked.where(is_valid), LIVE_QUARANTINE: checked.where(~is_valid)}
+    return {table: inserts(not_yet_stored(state, table, rows)) for table, rows in shares.items()}
 
 
 def _unique_events(valid: DataFrame) -> DataFrame:
-    hashed = valid.selectExpr(*LIVE_EVENTS.columns, f"{digest('payload')} AS payload_hash")
+    hashed = valid.select(*LIVE_EVENTS.columns, sha256("payload").alias("payload_hash"))
     return first_by_key(hashed, EVENT_ID, CONTENT_ORDER)
 
 
 def _bookings(checkins: DataFrame) -> DataFrame:
-    return checkins.groupBy(*LIVE_BOOKINGS.key).agg(*named(checkin_time="min(checkin_time)"))
+    return checkins.groupBy(*LIVE_BOOKINGS.key).agg(F.min("checkin_time").alias("checkin_time"))
 
 
-def _changed_bookings(records: DataFrame) -> DataFrame:
-    checkins = _valid_records(records).where("event_type = 'passenger_checkin'")
+def _live_bookings(records: DataFrame) -> DataFrame:
+    checkins = _valid_records(records).where(is_type("passenger_checkin"))
     return _bookings(checkins.withColumnRenamed("event_at", "checkin_time"))
 
 
@@ -141,14 +140,12 @@ def _recount_flights(state: Snapshot, changed: DataFrame) -> dict[Table, DataFra
     touched = changed.select("flight_id").distinct()
     known = lookup(state.read(LIVE_BOOKINGS), touched, ["flight_id"], "left_semi")
     counts = (
-        _bookings(stacked([known, changed]))
+        _bookings(union_all([known, changed]))
         .groupBy("flight_id")
         .agg(
-            *named(
-                passenger_count="count(*)",
-                first_checkin="min(checkin_time)",
-                last_checkin="max(checkin_time)",
-            )
+            F.count("*").alias("passenger_count"),
+            F.min("checkin_time").alias("first_checkin"),
+            F.max("checkin_time").alias("last_checkin"),
         )
     )
     return {LIVE_BOOKINGS: upserts(changed), LIVE_CHECKIN_COUNTS: upserts(counts)}
@@ -156,49 +153,51 @@ def _recount_flights(state: Snapshot, changed: DataFrame) -> dict[Table, DataFra
 
 def _add_to_rates(state: Snapshot, records: DataFrame) -> dict[Table, DataFrame]:
     """Add the records not counted yet; their keys are committed together with the counts."""
-    valid = validated(distinct_envelopes(records)).where("reasons = ''")
-    tallies = valid.selectExpr(
+    valid = validated(distinct_envelopes(records)).where(F.col("reasons") == "")
+    sent_ms = F.col("timestamp_ms")
+    is_late = (sent_ms >= 0) & (sent_ms > F.unix_millis("event_at") + LATE_AFTER_MILLIS)
+    tallies = valid.select(
         "raw_key",
-        f"{utc_hour_start('event_at')} AS window_start",
+        utc_hour_start("event_at").alias("window_start"),
         "origin",
         "event_type",
-        "1L AS record_count",
-        f"""bigint(timestamp_ms >= 0
-            AND timestamp_ms > unix_millis(event_at) + {LATE_AFTER_MILLIS}) AS late_count""",
+        F.lit(1).alias("record_count"),
+        is_late.cast("int").alias("late_count"),
     )
     uncounted = materialise(not_yet_stored(state, LIVE_COUNTED_KEYS, tallies))
     hour = LIVE_EVENT_RATES.key
-    so_far = lookup(state.read(LIVE_EVENT_RATES), uncounted.select(*hour).distinct(), hour, "left_semi")
+    touched = uncounted.select(*hour).distinct()
     rates = (
-        stacked([so_far, uncounted])
+        union_all([lookup(state.read(LIVE_EVENT_RATES), touched, hour, "left_semi"), uncounted])
         .groupBy(*hour)
-        .agg(*named(record_count="sum(record_count)", late_count="sum(late_count)"))
+        .agg(F.sum("record_count").alias("record_count"), F.sum("late_count").alias("late_count"))
     )
     return {LIVE_EVENT_RATES: upserts(rates), LIVE_COUNTED_KEYS: inserts(uncounted)}
 
 
 def _departure_matches(valid: DataFrame) -> DataFrame:
     """One aggregate holds both sides, so they meet however far apart they arrive."""
-    record = struct_of([*EVENT_ORDER, "scheduled_at"])
-    return grouped(
-        valid.where("event_type IN ('flight_scheduled', 'flight_departed')"),
+    is_schedule, is_departure = is_type("flight_scheduled"), is_type("flight_departed")
+    schedule = F.min(F.when(is_schedule, F.struct(*EVENT_ORDER, "scheduled_at")))
+    pairs = aggregate_by(
+        valid.where(is_schedule | is_departure),
         FLIGHT,
-        scheduled_dep=f"min(IF(event_type = 'flight_scheduled', {record}, NULL)).scheduled_at",
-        actual_dep="max(IF(event_type = 'flight_departed', event_at, NULL))",
-    ).selectExpr(
-        "*",
-        """CASE
-            WHEN scheduled_dep IS NULL THEN 'unscheduled'
-            WHEN actual_dep IS NULL THEN 'waiting'
-            ELSE 'matched' END AS match_state""",
-        f"{minutes_between('scheduled_dep', 'actual_dep')} AS late_min",
+        scheduled_dep=schedule["scheduled_at"],
+        actual_dep=F.max(F.when(is_departure, F.col("event_at"))),
     )
+    match_state = (
+        F.when(F.isnull("scheduled_dep"), "unscheduled")
+        .when(F.isnull("actual_dep"), "waiting")
+        .otherwise("matched")
+    )
+    late_min = minutes_between("scheduled_dep", "actual_dep")
+    return pairs.withColumns({"match_state": match_state, "late_min": late_min})
 
 
 QUARANTINE = StreamJob([LIVE_QUARANTINE, LIVE_RECORDS], _sort_out)
 UNIQUE_EVENTS = _aggregate_view(LIVE_EVENTS, _unique_events)
 FLIGHT_STATE = _aggregate_view(LIVE_FLIGHTS, lambda valid: fold_flights(valid, FLIGHTS.key))
-CHECKIN_COUNTS = StreamJob([LIVE_CHECKIN_COUNTS, LIVE_BOOKINGS], _recount_flights, _changed_bookings)
+CHECKIN_COUNTS = StreamJob([LIVE_CHECKIN_COUNTS, LIVE_BOOKINGS], _recount_flights, _live_bookings)
 EVENT_RATES = StreamJob([LIVE_EVENT_RATES, LIVE_COUNTED_KEYS], _add_to_rates)
 DEPARTURE_MATCHES = _aggregate_view(LIVE_DEPARTURE_MATCHES, _departure_matches)
 

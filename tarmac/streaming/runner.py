@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.sources import scratch
+from tarmac.runtime import scratch
 from tarmac.sources.broker import CapturedBroker
 from tarmac.sources.store import Snapshot, Store
 from tarmac.tables import Table
@@ -49,8 +49,9 @@ class StreamJob:
         writer = self.prepare(source).writeStream.outputMode("update").foreachBatch(commit)
         if drain:
             writer = writer.trigger(availableNow=True)
+        progress = store.root / "_progress" / self.tables[0].name
         with _defaults(source.sparkSession, STATE_SETTINGS):
-            return writer.start(checkpointLocation=str(store.root / "_progress" / self.tables[0].name))
+            return writer.start(checkpointLocation=str(progress))
 
     def drain(self, source: DataFrame, store: Store) -> DataFrame:
         """Process all that the source holds now, and return the main table."""

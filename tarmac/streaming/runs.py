@@ -1,30 +1,29 @@
 """Staging each run as soon as all the records of its manifest have arrived.
 
-The stream remembers only the keys that it has seen; the payloads of earlier micro-batches are
-fetched from the lake when their run is ready. Manifests are read anew for every micro-batch, so
-one may be published before or after its records.
+The stream remembers only the keys that it has seen; the payloads wait in the lake until their run
+is ready. A manifest may be published before or after its records.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.functions.sql import named
-from tarmac.operators.folding import table_rows
-from tarmac.operators.keyed import last_by_key, lookup, stacked
+from tarmac.operators.folding import screen_for_loading, table_rows
+from tarmac.operators.keyed import lookup, union_all
 from tarmac.operators.ledger import COUNTS
-from tarmac.operators.manifests import IS_VALID_MANIFEST, listed_keys, listed_records
-from tarmac.operators.screening import deduplicated, run_counts, screen_runs
-from tarmac.sources.lake import not_yet_stored, read_manifests, rows_near, stream_envelopes
-from tarmac.sources.scratch import materialise
+from tarmac.operators.manifests import listed_keys, listed_records, valid_manifests
+from tarmac.operators.screening import run_counts
+from tarmac.runtime.scratch import materialise, materialise_all
+from tarmac.sources.lake import not_yet_stored, read_manifests, rows_near, stream_arrivals
 from tarmac.sources.store import Snapshot, Store, inserts
 from tarmac.streaming.runner import StreamJob
 from tarmac.tables import (
-    BY_KEY_DATE,
     DELAYS,
     FLIGHTS,
     LOADED_TABLES,
     PASSENGERS,
     RAW_ENVELOPES,
     Table,
+    by_key_date,
 )
 
 ROW_COUNTS = {FLIGHTS: "flight_count", DELAYS: "delay_count", PASSENGERS: "passenger_count"}
@@ -35,7 +34,7 @@ FINISHED_RUNS = Table(
     columns={"run_id": "string", **dict.fromkeys([*COUNTS, *ROW_COUNTS.values()], "bigint")},
 )
 ARRIVED_KEYS = Table(
-    "arrived_keys", key=("raw_key",), columns={"raw_key": "string"}, folders=BY_KEY_DATE
+    "arrived_keys", key=("raw_key",), columns={"raw_key": "string"}, folders=by_key_date
 )
 STAGED_TABLES = {
     table: Table(f"run_{table.name}", ("run_id", *table.key), {"run_id": "string", **table.columns})
@@ -43,35 +42,35 @@ STAGED_TABLES = {
 }
 
 
-def _stage_ready_runs(state: Snapshot, batch: DataFrame) -> dict[Table, DataFrame]:
+def _stage_ready_runs(state: Snapshot, arrivals: DataFrame) -> dict[Table, DataFrame]:
     """A run's rows and its ledger entry share a commit, so it is staged exactly once."""
-    once = last_by_key(batch.select("raw_key", "ingested_at", "payload"), ["raw_key"], ["ingested_at"])
-    fresh = arrived = materialise(not_yet_stored(state, ARRIVED_KEYS, once.drop("ingested_at")))
-    waiting = read_manifests(state).join(state.read(FINISHED_RUNS), "run_id", "left_anti")
-    waiting = waiting.where(IS_VALID_MANIFEST)
+    unfinished = read_manifests(state).join(state.read(FINISHED_RUNS), "run_id", "left_anti")
+    waiting, fresh = materialise_all(
+        valid_manifests(unfinished).select("run_id", "raw_keys"),
+        not_yet_stored(state, ARRIVED_KEYS, arrivals.select("raw_key").dropna().distinct()),
+    )
+    lake, arrived = rows_near(state, RAW_ENVELOPES, listed_keys(waiting)), fresh
     if not state.is_empty(ARRIVED_KEYS):
-        arrived = fresh.union(_earlier_arrivals(state, listed_keys(waiting)))
+        arrived = fresh.union(rows_near(state, ARRIVED_KEYS, listed_keys(waiting)))
 
-    incomplete = listed_records(waiting, arrived, "left_anti").select("run_id").distinct()
-    ready = waiting.join(incomplete, "run_id", "left_anti")
-    outcomes = materialise(deduplicated(screen_runs(ready, arrived)))
-    rows = table_rows(outcomes, arrived)
+    # The stream may see a file a moment before the commit that makes it part of the lake.
+    available = lookup(arrived, lake, ["raw_key"], "left_semi")
+    incomplete = listed_records(waiting, available, "left_anti").select("run_id").distinct()
+    records = screen_for_loading(waiting.join(materialise(incomplete), "run_id", "left_anti"), lake)
+    rows = table_rows(records)
     return {
-        FINISHED_RUNS: inserts(_ledger_entries(outcomes, rows)),
+        FINISHED_RUNS: inserts(_ledger_entries(records, rows)),
         ARRIVED_KEYS: inserts(fresh),
-        **{STAGED_TABLES[table]: inserts(frame) for table, frame in rows.items()},
+        **{STAGED_TABLES[table]: inserts(staged) for table, staged in rows.items()},
     }
 
 
-def _earlier_arrivals(state: Snapshot, keys: DataFrame) -> DataFrame:
-    landed = rows_near(state, RAW_ENVELOPES, keys).select("raw_key", "payload")
-    return lookup(landed, rows_near(state, ARRIVED_KEYS, keys), ["raw_key"], "left_semi")
-
-
-def _ledger_entries(outcomes: DataFrame, rows: dict[Table, DataFrame]) -> DataFrame:
-    marks = stacked(rows[t].selectExpr("run_id", f"true AS {name}") for t, name in ROW_COUNTS.items())
-    sizes = marks.groupBy("run_id").agg(*named(**{n: f"count({n})" for n in ROW_COUNTS.values()}))
-    return run_counts(outcomes).join(sizes, "run_id", "left").fillna(0)
+def _ledger_entries(records: DataFrame, rows: dict[Table, DataFrame]) -> DataFrame:
+    marks = union_all(
+        rows[table].select("run_id", F.lit(True).alias(name)) for table, name in ROW_COUNTS.items()
+    )
+    sizes = marks.groupBy("run_id").agg(*(F.count(name).alias(name) for name in ROW_COUNTS.values()))
+    return run_counts(records).join(sizes, "run_id", "left").fillna(0)
 
 
 READY_RUNS = StreamJob([FINISHED_RUNS, ARRIVED_KEYS, *STAGED_TABLES.values()], _stage_ready_runs)
@@ -79,5 +78,5 @@ READY_RUNS = StreamJob([FINISHED_RUNS, ARRIVED_KEYS, *STAGED_TABLES.values()], _
 
 def stream_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a folder's lake, staging every run that becomes complete; return their ledger."""
-    envelopes = stream_envelopes(Store(spark, data_dir).snapshot())
-    return READY_RUNS.drain(envelopes, Store.fork(spark, data_dir))
+    arrivals = stream_arrivals(Store(spark, data_dir).snapshot())
+    return READY_RUNS.drain(arrivals, Store.fork(spark, data_dir))

@@ -1,36 +1,76 @@
-"""The tables of the platform. Schemas are fixed; nothing is ever inferred from data."""
+"""The tables of the platform and their rules. Schemas are fixed, never inferred from data."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tarmac.functions.envelopes import key_date
 
-BY_KEY_DATE = {"raw_date": key_date("raw_key")}
+
+@dataclass(frozen=True)
+class ForeignKey:
+    """``column`` must hold the id of a row of ``parent``."""
+
+    name: str
+    column: str
+    parent: "Table"
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, columns and layout.
+    """A table's name, columns, layout and constraints.
 
-    ``key`` identifies a row for upserts. ``folders`` names the expressions by which the
-    table's files are partitioned.
+    ``key`` identifies a row for upserts, and ``folders`` gives the values by which the files are
+    partitioned. The remaining fields are the constraints of a warehouse table. Its first column is
+    a unique id, only ``optional`` columns may be null, and ``checks`` are SQL conditions on a row.
     """
 
     name: str
     key: tuple[str, ...]
     columns: Mapping[str, str]
-    folders: Mapping[str, str] = field(default_factory=dict)
+    folders: Callable[[], dict[str, Column]] = dict
+    optional: tuple[str, ...] = ()
+    also_unique: tuple[str, ...] = ()
+    foreign_key: ForeignKey | None = None
+    checks: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:
         """The schema in the form that Spark's readers accept."""
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def id_column(self) -> str:
+        """The name of the table's unique id."""
+        return next(iter(self.columns))
+
+    @property
+    def unique_keys(self) -> list[tuple[str, ...]]:
+        """The sets of columns in which no two rows may agree."""
+        return [key for key in ((self.id_column,), self.also_unique) if key]
+
+    @property
+    def required(self) -> list[str]:
+        """The columns that may not be null."""
+        return [name for name in self.columns if name not in self.optional]
+
     def without(self, *names: str) -> "Table":
         """The same table with some columns left out."""
         return replace(self, columns={n: t for n, t in self.columns.items() if n not in names})
 
 
+def by_key_date() -> dict[str, Column]:
+    """One folder for each day that the rows' lake keys name."""
+    return {"raw_date": key_date("raw_key")}
+
+
+def by_date_topic_and_partition() -> dict[str, Column]:
+    """The folders of the lake. The values stay in the files too, as folder names lose types."""
+    return {**by_key_date(), "raw_topic": F.col("topic"), "raw_partition": F.col("partition_no")}
+
+
 BROKER_RECORDS = Table(
     "broker_records",
     key=("topic", "partition_no", "offset_no"),
@@ -57,7 +97,7 @@ RAW_ENVELOPES = Table(
         "payload_base64": "string",
         "ingested_at": "string",
     },
-    folders={**BY_KEY_DATE, "raw_topic": "topic", "raw_partition": "partition_no"},
+    folders=by_date_topic_and_partition,
 )
 
 RUN_MANIFESTS = Table(
@@ -94,6 +134,12 @@ LOAD_RUNS = Table(
         "error_text": "string",
         "manifest": "string",
     },
+    optional=("transformed_at", "error_text"),
+    checks={
+        "run_status": "status IN ('pending', 'completed', 'failed')",
+        "run_counts": """producer_count >= 0 AND raw_count >= 0 AND valid_count >= 0
+            AND rejected_count >= 0 AND duplicate_count >= 0""",
+    },
 )
 
 FLIGHTS = Table(
@@ -113,6 +159,16 @@ FLIGHTS = Table(
         "last_event_at": "timestamp",
         "last_event_id": "string",
     },
+    optional=("actual_dep", "gate"),
+    also_unique=("source_run_id", "flight_number", "flight_date"),
+    foreign_key=ForeignKey("flight_run", "source_run_id", LOAD_RUNS),
+    checks={
+        "status": "status IN ('scheduled', 'delayed', 'departed')",
+        "airport_code": r"origin RLIKE r'\A[A-Z]{3}\z' AND dest RLIKE r'\A[A-Z]{3}\z'",
+        "same_airport": "origin <> dest",
+        "service_date": "unix_date(flight_date) = floor(unix_seconds(scheduled_dep) / 86400)",
+        "departure": "(status = 'departed') = (actual_dep IS NOT NULL)",
+    },
 )
 
 DELAYS = Table(
@@ -125,12 +181,16 @@ DELAYS = Table(
         "reason": "string",
         "occurred_at": "timestamp",
     },
+    also_unique=("flight_id", "occurred_at"),
+    foreign_key=ForeignKey("delay_flight", "flight_id", FLIGHTS),
+    checks={"delay_range": "delay_min BETWEEN 0 AND 1440"},
 )
 
 PASSENGERS = Table(
     "passengers",
     key=("pax_id",),
     columns={"pax_id": "string", "flight_id": "string", "checkin_time": "timestamp"},
+    foreign_key=ForeignKey("passenger_flight", "flight_id", FLIGHTS),
 )
 
 REJECTED_EVENTS = Table(
@@ -144,6 +204,9 @@ REJECTED_EVENTS = Table(
         "payload": "string",
         "rejected_at": "timestamp",
     },
+    optional=("payload",),
+    also_unique=("run_id", "raw_key"),
+    foreign_key=ForeignKey("rejection_run", "run_id", LOAD_RUNS),
 )
 
 QUALITY_REPORTS = Table(
@@ -158,6 +221,8 @@ QUALITY_REPORTS = Table(
         "details": "string",
         "checked_at": "timestamp",
     },
+    also_unique=("validation_id", "run_id", "test_name"),
+    foreign_key=ForeignKey("report_run", "run_id", LOAD_RUNS),
 )
 
 STAGED_ROWS = Table(

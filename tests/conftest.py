@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tarmac.session import build_session
+from tarmac.runtime.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.builders import write_tables
 

@@ -11,7 +11,7 @@ from tarmac.jobs.load import load_runs, transform_replay_all, transform_single_r
 from tarmac.plans.dashboard import event_distribution, run_kpis
 from tarmac.plans.states import replay_changes
 from tarmac.sources.broker import CapturedBroker
-from tarmac.sources.lease import AlreadyRunning, lease
+from tarmac.runtime.lease import AlreadyRunning, lease
 from tarmac.sources.store import Store
 from tarmac.tables import (
     DELAYS,

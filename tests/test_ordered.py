@@ -1,9 +1,10 @@
 """Sliced windows give what plain windows give."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.operators import ordered
-from tarmac.operators.ordered import highest, latest, numbered, over_earlier_rows, total
+from tarmac.operators.ordered import highest, latest, over_earlier_rows, total, with_row_number
 from tests.support.comparing import assert_same_rows
 
 
@@ -35,7 +36,7 @@ def test_measures_match_a_plain_window(rows, keys):
 @pytest.mark.parametrize("partitions", [1, 300])
 def test_numbers_have_no_gaps_at_any_shuffle_width(spark, configured, partitions):
     configured({"spark.sql.shuffle.partitions": partitions})
-    places = numbered(spark.range(100_000), [], ["-id"], "place")
+    places = with_row_number(spark.range(100_000), [], [-F.col("id")], "place")
     assert places.where("place = 100000 - id").count() == 100_000
 
 

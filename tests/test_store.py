@@ -8,8 +8,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tarmac.sources import scratch
-from tarmac.sources.lease import AlreadyRunning, lease
+from tarmac.runtime import scratch
+from tarmac.runtime.lease import AlreadyRunning, lease
 from tarmac.sources.store import FOLD_AT_LAYERS, ConcurrentChange, Store, inserts, upserts
 from tarmac.tables import Table
 from tests.support.builders import frame, write_file

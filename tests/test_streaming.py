@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tarmac.jobs.manifests import close_runs
 from tarmac.sources.broker import CapturedBroker, KafkaBroker, from_kafka
-from tarmac.sources.lake import stream_envelopes
+from tarmac.sources.lake import stream_arrivals
 from tarmac.sources.store import Store
 from tarmac.streaming import live
 from tarmac.streaming.landing import LANDING
@@ -97,7 +97,7 @@ def test_runs_are_staged_once_when_their_last_record_arrives(spark, awkward, tmp
     store, arrived = Store(spark, str(tmp_path)), set()
     expected = by_key(stated(awkward, "stream_incremental_runs"), "run_id")
     keys = by_key(read_file(awkward, RUN_MANIFESTS), "run_id", "raw_keys")
-    source = stream_envelopes(store.snapshot())
+    source = stream_arrivals(store.snapshot())
 
     for number, rows in enumerate(overlapping_thirds(read_file(awkward, RAW_ENVELOPES))):
         write_file(tmp_path / "raw_envelopes.parquet" / f"{number}.parquet", RAW_ENVELOPES, rows)
@@ -120,15 +120,14 @@ def test_a_manifest_may_follow_its_records(spark, tmp_path):
     producer = Producer()
     run = producer.run(1, flight_events("A"))
 
-    def deliver(name: str, records: list[dict]) -> list[dict]:
-        write_file(tmp_path / "broker" / name, BROKER_RECORDS, records)
-        LANDING.drain(broker.stream(spark), store)
-        READY_RUNS.drain(stream_envelopes(store.snapshot()), store)
-        return rows_of(store.snapshot().read(STAGED_TABLES[FLIGHTS]))
+    write_file(tmp_path / "broker" / "0.parquet", BROKER_RECORDS, producer.tables[BROKER_RECORDS])
+    LANDING.drain(broker.stream(spark), store)
+    assert READY_RUNS.drain(stream_arrivals(store.snapshot()), store).isEmpty()
 
-    assert deliver("0.parquet", producer.tables[BROKER_RECORDS]) == []
     close_runs(store, broker)
-    assert by_key(deliver("1.parquet", [broker_record(99, None)]), "run_id", "status") == {run: "departed"}
+    READY_RUNS.drain(stream_arrivals(store.snapshot()), store)
+    staged = store.snapshot().read(STAGED_TABLES[FLIGHTS])
+    assert by_key(staged, "run_id", "status") == {run: "departed"}
 
 
 def test_kafka_rows_become_broker_records(spark):
