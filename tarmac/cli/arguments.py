@@ -24,6 +24,7 @@ def build_parser(description: str) -> ArgumentParser:
     add(commands.land, _dry_run, _broker, _stream)
     add(commands.recover, _dry_run, _broker)
     add(commands.compact, _dry_run, _json_lake)
+    add(commands.consolidate)
     add(commands.close_runs, _dry_run, _broker)
     add(commands.load, _dry_run, _load)
     add(commands.load_database, _database)

@@ -15,7 +15,7 @@ from tarmac.jobs.export import export_dashboard
 from tarmac.jobs.lake import compact_json, recover_lake
 from tarmac.jobs.load import load_runs
 from tarmac.jobs.publish import STAGE_VERDICTS, publish_staged
-from tarmac.operators.ledger import newest_runs
+from tarmac.operators.ledger import load_results, newest_runs
 from tarmac.sources.broker import Broker, CapturedBroker, KafkaBroker
 from tarmac.sources.database import Database
 from tarmac.sources.lake import stream_arrivals
@@ -61,6 +61,11 @@ def compact(store: Store, options: Namespace) -> None:
     compact_json(store, options.folder).orderBy(F.desc("raw_date")).show()
 
 
+def consolidate(store: Store, _options: Namespace) -> None:
+    """Rewrite each warehouse table in one piece, which makes it quicker to read."""
+    store.consolidate(WAREHOUSE_TABLES)
+
+
 def close_runs(store: Store, options: Namespace) -> None:
     """Write a manifest for each run on the broker that has none."""
     print(f"Closed {manifest_job.close_runs(store, _broker(options)).count()} runs")
@@ -76,7 +81,7 @@ def load_database(store: Store, options: Namespace) -> int:
     """Load pending runs into a relational database."""
     database = Database(store.spark, options.url, connections=options.connections)
     relational.load_database(store.snapshot(), database, options.replay)
-    return _outcome(database.read(LOAD_RUNS), F.substring_index("error_text", ":", 1), "No runs")
+    return _outcome(load_results(database.read(LOAD_RUNS)), F.col("failure"), "No runs")
 
 
 def publish(store: Store, _options: Namespace) -> int:

@@ -25,9 +25,9 @@ def matches(text: Column | str, pattern: str) -> Column:
     return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
-def translated(value: Column | str, words: Mapping[str, str]) -> Column:
-    """The entry of ``words`` for ``value``; null if there is none."""
-    entries = (F.lit(text) for entry in words.items() for text in entry)
+def translated(value: Column | str, constants: Mapping) -> Column:
+    """The entry of ``constants`` for ``value``; null if there is none."""
+    entries = (F.lit(part) for entry in constants.items() for part in entry)
     return F.try_element_at(F.create_map(*entries), value)
 
 

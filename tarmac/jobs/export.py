@@ -99,9 +99,10 @@ class Bundle:
 
 
 def _flights_of(state: Snapshot, runs: DataFrame) -> DataFrame:
-    """The runs' board rows. The flights are picked first, so that only their children are counted."""
+    """The runs' board rows. Flights are picked first, so that only their children are counted."""
     run_ids = runs.select(F.col("run_id").alias("source_run_id"))
-    flights = scratch.materialise(lookup(state.read(FLIGHTS), run_ids, ["source_run_id"], "left_semi"))
+    of_runs = lookup(state.read(FLIGHTS), run_ids, ["source_run_id"], "left_semi")
+    flights = scratch.materialise(of_runs)
     delays, passengers = (
         lookup(state.read(table), flights, ["flight_id"], "left_semi")
         for table in (DELAYS, PASSENGERS)

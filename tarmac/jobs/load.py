@@ -2,20 +2,22 @@
 
 import logging
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.runtime.concurrency import run_concurrently
 from tarmac.operators import ledger
 from tarmac.operators.folding import quarantined
 from tarmac.operators.keyed import union_all
 from tarmac.operators.loading import LoadPlan, plan_load
-from tarmac.operators.manifests import listed_keys, listed_total, not_completed, valid_manifests
+from tarmac.operators.manifests import RunSizes, listed_keys, not_completed, valid_manifests
 from tarmac.operators.screening import screen_runs
 from tarmac.runtime import scratch
-from tarmac.sources.lake import not_yet_stored, read_manifests, read_runs, rows_near
+from tarmac.runtime.concurrency import run_concurrently
 from tarmac.runtime.lease import lease
+from tarmac.sources.lake import envelopes_of_runs, not_yet_stored, read_manifests, read_runs
 from tarmac.sources.store import Snapshot, Store, empty_table, inserts, upserts
 from tarmac.tables import (
     DELAYS,
@@ -26,7 +28,6 @@ from tarmac.tables import (
     RAW_ENVELOPES,
     REJECTED_EVENTS,
     WAREHOUSE_TABLES,
-    Table,
 )
 
 LOG = logging.getLogger(__name__)
@@ -34,17 +35,6 @@ LOG = logging.getLogger(__name__)
 LANDING_TIMEOUT_SECONDS = 120.0
 LANDING_POLL_SECONDS = 2.0
 
-LOAD_RESULTS = Table(
-    "load_results",
-    key=("run_id",),
-    columns={
-        "run_id": "string",
-        "status": "string",
-        "failure": "string",
-        **dict.fromkeys(ledger.COUNTS, "bigint"),
-    },
-)
-
 
 def load_runs(
     store: Store,
@@ -60,25 +50,17 @@ def load_runs(
 
     Returns each run's ``status``, ``failure`` and ledger counts; no rows if none was due.
     """
-    spark = store.spark
-    results_folder = scratch.new_folder(spark, "results")
-    with lease(store.root, "load"), scratch.scope(spark):
-        start = store.create_missing([*WAREHOUSE_TABLES, RAW_ENVELOPES])
-        manifests = _choose_runs(start, run_id, replay)
-        record_bound = listed_total(manifests)
-        if record_bound is None:
-            if run_id is not None:
-                raise ledger.UnknownRun(f"Run {run_id} has no manifest")
-            return empty_table(spark, LOAD_RESULTS)
-        LOG.info("Loading %d listed records into %s", record_bound, store.root)
-        try:
-            results = _load(store, start, manifests, record_bound, timeout)
-        except Exception as error:
-            state = store.snapshot()
-            failed = ledger.crashed_entries(state.read(LOAD_RUNS), manifests, error)
-            store.commit(state, {LOAD_RUNS: upserts(failed)})
-            raise
-        return scratch.materialise(results, results_folder)
+    with lease(store.root, "load"), scratch.scope(store.spark):
+        state = store.create_missing([*WAREHOUSE_TABLES, RAW_ENVELOPES])
+        manifests = _choose_runs(state, run_id, replay)
+        sizes = RunSizes.of(manifests)
+        if run_id is not None and not sizes.runs:
+            raise ledger.UnknownRun(f"Run {run_id} has no manifest")
+        if sizes.runs:
+            LOG.info("Loading %d runs of %d records into %s", sizes.runs, sizes.records, store.root)
+            with _recording_crashes(store, manifests):
+                state = _load(store, state, manifests, sizes, timeout)
+    return ledger.load_results(state.read(LOAD_RUNS).join(manifests, "run_id", "left_semi"))
 
 
 def await_landing(store: Store, manifests: DataFrame, timeout: float) -> Snapshot:
@@ -104,23 +86,35 @@ def _choose_runs(state: Snapshot, run_id: str | None, replay: bool) -> DataFrame
     return manifests if replay else not_completed(manifests, state.read(LOAD_RUNS))
 
 
+@contextmanager
+def _recording_crashes(store: Store, manifests: DataFrame) -> Iterator[None]:
+    """If the block raises an error, mark the runs failed with it and pass it on."""
+    try:
+        yield
+    except Exception as error:
+        state = store.snapshot()
+        failed = ledger.crashed_entries(state.read(LOAD_RUNS), manifests, error)
+        store.commit(state, {LOAD_RUNS: upserts(failed)})
+        raise
+
+
 def _load(
-    store: Store, start: Snapshot, manifests: DataFrame, record_bound: int, timeout: float
-) -> DataFrame:
+    store: Store, start: Snapshot, manifests: DataFrame, sizes: RunSizes, timeout: float
+) -> Snapshot:
+    pending = ledger.pending_entries(manifests, start.read(LOAD_RUNS))
+
     def mark_pending() -> Snapshot:
-        entries = ledger.pending_entries(manifests, start.read(LOAD_RUNS))
-        return store.commit(start, {LOAD_RUNS: upserts(entries)}, also_read=LOADED_TABLES)
+        return store.commit(start, {LOAD_RUNS: upserts(pending)}, also_read=LOADED_TABLES)
 
     def work_out() -> LoadPlan:
         landed = await_landing(store, manifests, timeout)
-        envelopes = rows_near(landed, RAW_ENVELOPES, listed_keys(manifests))
+        envelopes = envelopes_of_runs(landed, manifests, sizes)
         stored = {table: start.read(table) for table in LOADED_TABLES}
-        return plan_load(manifests, envelopes, stored, record_bound)
+        return plan_load(manifests, envelopes, stored, sizes)
 
-    marked, plan = run_concurrently(store.spark, {"marked": mark_pending, "plan": work_out}).values()
-    entries = ledger.closed_entries(marked.read(LOAD_RUNS), plan.verdicts)
-    store.commit(marked, {**plan.changes(), LOAD_RUNS: upserts(entries)})
-    return entries.select(*LOAD_RESULTS.columns)
+    marked, plan = run_concurrently(store.spark, {"mark": mark_pending, "plan": work_out}).values()
+    closed = ledger.closed_entries(pending, plan.verdicts)
+    return store.commit(marked, {**plan.changes(), LOAD_RUNS: upserts(closed)})
 
 
 def transform_pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +122,9 @@ def transform_pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_runs(Store.fork(spark, data_dir), timeout=0)
 
 
-def transform_single_run(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+def transform_single_run(
+    spark: SparkSession, data_dir: str, run_id: str | None = None
+) -> DataFrame:
     """Rehearse loading one run; return the size of each table before and after.
 
     Without a ``run_id`` the completed run with the most records is loaded again.
@@ -136,7 +132,10 @@ def transform_single_run(spark: SparkSession, data_dir: str, run_id: str | None
     store = Store.fork(spark, data_dir)
     before = store.snapshot()
     run_id = run_id or _largest_completed_run(before)
-    result = load_runs(store, run_id, timeout=0) if run_id else empty_table(spark, LOAD_RESULTS)
+    if run_id is None:
+        result = ledger.load_results(empty_table(spark, LOAD_RUNS))
+    else:
+        result = load_runs(store, run_id, timeout=0)
     states = {"rows_before": before, "rows_after": store.snapshot()}
     counts = union_all(
         state.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias(column))

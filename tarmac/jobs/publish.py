@@ -63,7 +63,11 @@ def publish_staged(store: Store, staged_rows: DataFrame) -> Snapshot:
         batches = stages.withColumn("position", F.col("batch")).join(refusals, "batch", "left")
         verdicts = scratch.materialise(admit(batches, stage.insert_claims(LOADED_TABLES)))
         report = inserts(_with_added_keys(verdicts, stage))
-        return store.commit(start, {**stage.changes(verdicts), STAGE_VERDICTS: report})
+        changes = {
+            table: merge_changes(stage.admitted(table, verdicts), table, owners_agree=True)
+            for table in LOADED_TABLES
+        }
+        return store.commit(start, {**changes, STAGE_VERDICTS: report})
 
 
 def _with_added_keys(verdicts: DataFrame, stage: Stage) -> DataFrame:

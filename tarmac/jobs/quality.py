@@ -61,15 +61,16 @@ def _probe_results(subject: Subject) -> DataFrame:
         refused = probe_publishing(subject.state)
     except Exception as error:
         return _not_carried_out(subject.runs, PROBES, error)
-    return _same_for_every_run(subject.runs, refused, "A faulty batch was not refused")
+    return _for_every_run(subject.runs, refused, "A faulty batch was not refused")
 
 
 def _not_carried_out(runs: DataFrame, names: Iterable[str], error: Exception) -> DataFrame:
     LOG.error("Could not carry out %s", ", ".join(names), exc_info=error)
-    return _same_for_every_run(runs, dict.fromkeys(names, False), f"{type(error).__name__}: {error}")
+    failure_text = f"{type(error).__name__}: {error}"
+    return _for_every_run(runs, dict.fromkeys(names, False), failure_text)
 
 
-def _same_for_every_run(runs: DataFrame, passed: Mapping[str, bool], failure_text: str) -> DataFrame:
+def _for_every_run(runs: DataFrame, passed: Mapping[str, bool], failure_text: str) -> DataFrame:
     names = F.lit(list(passed)).cast("array<string>")
     failed = F.col("test_name").isin([name for name in passed if not passed[name]])
     return runs.select("run_id", F.explode(names).alias("test_name")).withColumns(

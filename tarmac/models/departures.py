@@ -79,7 +79,8 @@ def departure_delay_regression(
     flights = materialise(_with_known_delay(*read_tables(spark, data_dir, FLIGHTS, DELAYS)))
     flights = flights.withColumns(features)
     # One absurd departure time must not tilt the fit.
-    label = F.least(F.greatest("late_min", F.lit(EARLIEST_BELIEVED_MINUTES)), F.lit(MAX_DELAY_MINUTES))
+    floored = F.greatest("late_min", F.lit(EARLIEST_BELIEVED_MINUTES))
+    label = F.least(floored, F.lit(MAX_DELAY_MINUTES))
     history = flights.where(_is_past(cutoff) & F.isnotnull("late_min")).withColumn("label", label)
     seen = history.count()
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # At eight bytes a key, however long the keys are, this bounds the broadcast of ``prefilter``.
 BROADCAST_KEY_LIMIT = 1_000_000
 
+# A table with fewer bytes on disk than this for each wanted key is not worth filtering first.
+WORTHWHILE_BYTES_PER_KEY = 500
+
 KEY_HASH = "_key_hash"
 
 
@@ -69,6 +72,12 @@ def flag_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: s
     return lookup(rows, marks, keys).fillna(False, [flag])
 
 
+def is_worth_filtering(table: DataFrame, wanted_count: int) -> bool:
+    """Whether that many rows are only a small part of a table, going by the size of its files."""
+    table_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return table_bytes >= wanted_count * WORTHWHILE_BYTES_PER_KEY
+
+
 def prefilter(
     table: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int
 ) -> DataFrame:
@@ -78,7 +87,7 @@ def prefilter(
     bound on the rows of ``wanted``: within the broadcast limit the table is filtered by key hash
     as it is scanned, and beyond it the table is returned whole.
     """
-    if wanted_count > BROADCAST_KEY_LIMIT:
+    if wanted_count > BROADCAST_KEY_LIMIT or not is_worth_filtering(table, wanted_count):
         return table
     hashes = F.broadcast(wanted.select(_key_hash(keys)))
     return table.join(hashes, F.xxhash64(*keys) == F.col(KEY_HASH), "left_semi")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.envelopes import lake_key, payload_base64, payload_text, send_date
 from tarmac.functions.times import now_text
-from tarmac.operators.keyed import first_by_key, lookup
+from tarmac.operators.keyed import lookup
 from tarmac.tables import BROKER_RECORDS, RAW_ENVELOPES
 
 
@@ -24,7 +24,7 @@ def envelopes_of(records: DataFrame) -> DataFrame:
 
 def distinct_envelopes(records: DataFrame) -> DataFrame:
     """One envelope per broker position, stamped with the landing time; redeliveries collapse."""
-    once = first_by_key(records.drop("message_key"), BROKER_RECORDS.key, ["timestamp_ms"])
+    once = records.drop("message_key").distinct()
     return envelopes_of(once).withColumn("ingested_at", F.lit(now_text()))
 
 

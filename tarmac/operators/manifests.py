@@ -1,6 +1,7 @@
 """Manifests: a producer's statement of which records make up a run."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,22 @@ from tarmac.tables import RUN_MANIFESTS
 LOAD_ORDER = ("created_at", "run_id")
 
 
+@dataclass(frozen=True)
+class RunSizes:
+    """How many ``runs`` there are, how many ``records`` they list, and the ``largest`` list."""
+
+    runs: int
+    records: int
+    largest: int
+
+    @classmethod
+    def of(cls, manifests: DataFrame) -> "RunSizes":
+        """Measure the manifests. The figures are upper bounds for any subset of them."""
+        size = F.size("raw_keys")
+        figures = manifests.agg(F.count("*"), F.sum(size), F.max(size)).first()
+        return cls(*(figure or 0 for figure in figures))
+
+
 def distinct_keys() -> Column:
     """A manifest's ``raw_keys`` without nulls and repeats."""
     return F.array_distinct(F.array_compact("raw_keys"))
@@ -37,14 +54,13 @@ def valid_manifests(manifests: DataFrame) -> DataFrame:
     return manifests.where(manifest_problems() == "")
 
 
-def listed_total(manifests: DataFrame) -> int | None:
-    """How many keys the manifests list in all; ``None`` if there is no manifest."""
-    return manifests.agg(F.sum(F.size("raw_keys"))).first()[0]
-
-
 def listed_keys(manifests: DataFrame) -> DataFrame:
-    """One ``(run_id, raw_key)`` for each distinct key of each manifest."""
-    return manifests.select("run_id", F.explode(distinct_keys()).alias("raw_key"))
+    """One ``(run_id, raw_key)`` for each distinct key of each manifest.
+
+    The lists compress so well that few tasks read them all, so they are spread out first.
+    """
+    lists = manifests.select("run_id", "raw_keys").repartition("run_id")
+    return lists.select("run_id", F.explode(distinct_keys()).alias("raw_key"))
 
 
 def listed_records(manifests: DataFrame, envelopes: DataFrame, how: str = "inner") -> DataFrame:

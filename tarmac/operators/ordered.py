@@ -1,23 +1,25 @@
 """Row numbers, lags and running aggregates over groups of any size.
 
-A plain window hands each group to one task. Here a bounded sample of rows cuts the groups into
-consecutive slices, so a group gets slices in proportion to its size. The window runs per slice,
-and one summary row per slice carries the result of earlier slices forward. The sample only places
-the cuts: results are exact and cover every row. It is drawn by hash, so a task that is run again
-after an executor is lost sees the same slices.
+A plain window hands each group to one task. Here a bounded sample of rows first shows which groups
+are too large for that, and cuts them into consecutive slices. The window runs per slice, and one
+summary row per slice carries the result of earlier slices forward. The sample only places the
+cuts: results are exact and cover every row.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICES_PER_SHUFFLE_PARTITION = 4
+SLICES_PER_SHUFFLE_PARTITION = 2
+DRAWS_PER_SLICE = 16
+MIN_ROWS_PER_SLICE = 2_000
 
-# There are fewer than 2^16 cuts, which bounds both broadcasts.
-MAX_SEARCH_DEPTH = 16
+# Bounds the sample, the cuts and both broadcasts, whatever the size of the input.
+MAX_SLICES = 16_384
 
 
 @dataclass(frozen=True)
@@ -75,45 +77,60 @@ def over_earlier_rows(
     """Add measures taken over the rows of the same key that come strictly before each row.
 
     ``order`` is ascending with nulls first, and should tell the rows of a key apart. ``rows`` is
-    read three times, so materialise it first if it is expensive.
+    read up to three times, so materialise it first if it is expensive.
     """
     # A constant key would be optimised away and leave the joins below without a condition.
     group = F.struct(*keys) if keys else F.pmod(F.hash(order[0]), F.lit(1))
-    sliced = _sliced(rows.withColumns({"_group": group, "_order": F.struct(*order)}))
-    carried = sliced.join(F.broadcast(_carries(sliced, measures)), ["_group", "_slice"], "left")
+    grouped = rows.select("*", group.alias("_group"), F.struct(*order).alias("_order"))
+    cuts, slice_key = _draw_cuts(grouped), ["_group"]
+    if cuts.num_rows:
+        sliced, slice_key = _sliced(grouped, cuts), ["_group", "_slice"]
+        grouped = sliced.join(F.broadcast(_carries(sliced, measures)), slice_key, "left")
 
     earlier_in_slice = (
-        Window.partitionBy(F.xxhash64("_group", "_slice"), "_group", "_slice")
+        Window.partitionBy(F.xxhash64(*slice_key), *slice_key)
         .orderBy("_order")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     results = []
     for name, measure in measures.items():
+        carry = F.col(f"_carry_{name}") if cuts.num_rows else F.lit(None)
         in_slice = measure.of_sorted_rows(measure.value).over(earlier_in_slice)
-        results.append(measure.combine(F.col(f"_carry_{name}"), in_slice).alias(name))
-    return carried.select(*rows.columns, *results)
+        results.append(measure.combine(carry, in_slice).alias(name))
+    return grouped.select(*rows.columns, *results)
 
 
-def _sliced(rows: DataFrame) -> DataFrame:
-    """Add ``_slice``: how many cuts of its group a row has reached, or null in an uncut group."""
+def _draw_cuts(rows: DataFrame) -> pa.Table:
+    """For each large ``_group``, the ascending ``_cuts`` at which a new slice begins.
+
+    They are fetched once, so a task that is run again after an executor is lost sees the same.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    depth = min((SLICES_PER_SHUFFLE_PARTITION * partitions - 1).bit_length(), MAX_SEARCH_DEPTH)
-    max_slices = 2**depth
-    draws = rows.select(F.xxhash64("_order", "_group").alias("_draw"), "_group", "_order")
-    cuts = (
-        draws.where(F.col("_draw").between(0, 2**64 // max_slices))
-        .orderBy("_draw", "_group", "_order")
-        .limit(max_slices - 1)
+    slices = min(SLICES_PER_SHUFFLE_PARTITION * partitions, MAX_SLICES)
+    rows_per_draw = max(MIN_ROWS_PER_SLICE // DRAWS_PER_SLICE, slices)
+    drawn = F.sort_array(F.collect_list("_order"))
+    cuts = F.filter(drawn, lambda _order, place: (place + 1) % DRAWS_PER_SLICE == 0)
+    return (
+        rows.select(F.xxhash64("_order", "_group").alias("_draw"), "_group", "_order")
+        .where(F.col("_draw").between(0, 2**64 // rows_per_draw))
+        .orderBy("_draw")
+        .limit(slices * DRAWS_PER_SLICE)
         .groupBy("_group")
-        .agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
+        .agg(cuts.alias("_cuts"))
+        .where(F.size("_cuts") > 0)
+        .toArrow()
     )
-    rows = rows.join(F.broadcast(cuts), "_group", "left")
+
+
+def _sliced(rows: DataFrame, cuts: pa.Table) -> DataFrame:
+    """Add ``_slice``: how many cuts of its group a row has reached, or null in an uncut group."""
+    rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), "_group", "left")
     rows = rows.withColumn("_slice", F.when(F.isnotnull("_cuts"), 0))
     # A binary search, one projection per step, which stays inside generated code.
     reached, position = F.col("_slice"), F.col("_order")
-    for step in (2**bit for bit in reversed(range(depth))):
-        further = F.get("_cuts", reached + (step - 1)) <= position
-        rows = rows.withColumn("_slice", F.when(further, reached + step).otherwise(reached))
+    for bit in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
+        further = F.get("_cuts", reached + (2**bit - 1)) <= position
+        rows = rows.withColumn("_slice", F.when(further, reached + 2**bit).otherwise(reached))
     return rows.drop("_cuts")
 
 

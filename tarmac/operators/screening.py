@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.events import is_type
 from tarmac.functions.text import names_where, sha256
 from tarmac.operators.keyed import aggregate_by, lookup, prefilter
-from tarmac.operators.manifests import listed_keys, listed_records, listed_total
+from tarmac.operators.manifests import RunSizes, listed_keys, listed_records
 from tarmac.operators.parsing import validated
 from tarmac.runtime.scratch import materialise
 
@@ -72,7 +72,10 @@ def checked_records(manifests: DataFrame, envelopes: DataFrame) -> DataFrame:
 
 
 def screen_runs(
-    manifests: DataFrame, envelopes: DataFrame, keep_payloads: bool = False
+    manifests: DataFrame,
+    envelopes: DataFrame,
+    sizes: RunSizes | None = None,
+    keep_payloads: bool = False,
 ) -> DataFrame:
     """One row per listed record that has landed, with its fields and its fate.
 
@@ -92,13 +95,15 @@ def screen_runs(
         records = checked_records(runs, lake)
         return records.withColumn("payload", F.when(F.lit(keep_payloads), F.col("payload")))
 
-    size_limit, has_large_runs = _size_limit(manifests)
+    sizes = sizes or RunSizes.of(manifests)
+    partitions = int(manifests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size_limit = min(max(sizes.records // partitions, ALWAYS_ORDINARY_UP_TO), ALWAYS_LARGE_ABOVE)
     is_large = F.size("raw_keys") > size_limit
     ordinary = checked(manifests.where(~is_large), envelopes).repartition("run_id")
     screened = _screen(ordinary, _extremes_by_window)
-    if has_large_runs:
+    if sizes.largest > size_limit:
         large = manifests.where(is_large)
-        lake = prefilter(envelopes, listed_keys(large), ["raw_key"], listed_total(large))
+        lake = prefilter(envelopes, listed_keys(large), ["raw_key"], RunSizes.of(large).records)
         screened = screened.unionByName(_screen(checked(large, lake), _extremes_by_join))
     return screened
 
@@ -194,19 +199,11 @@ def _mark_duplicates(
     )
 
 
-def _size_limit(manifests: DataFrame) -> tuple[int, bool]:
-    """The most records that an ordinary run may have, and whether any run has more."""
-    size = F.size("raw_keys")
-    total, largest = manifests.agg(F.sum(size), F.max(size)).fillna(0).first()
-    partitions = int(manifests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = min(max(total // partitions, ALWAYS_ORDINARY_UP_TO), ALWAYS_LARGE_ABOVE)
-    return limit, largest > limit
-
-
 def _extremes_by_window(records: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """Needs a sort but no shuffle, as the records are partitioned by run."""
     # Sorting on one number first is far quicker than on ids, and this one keeps a run together.
-    sort_prefix = F.shiftleft(F.xxhash64("run_id"), 32) + F.shiftrightunsigned(F.xxhash64(*keys), 32)
+    run_hash, key_hash = F.xxhash64("run_id"), F.xxhash64(*keys)
+    sort_prefix = F.shiftleft(run_hash, 32) + F.shiftrightunsigned(key_hash, 32)
     group = Window.partitionBy("_sort_prefix", *keys)
     return (
         records.withColumn("_sort_prefix", sort_prefix)

@@ -140,7 +140,11 @@ def flight_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored flight traced to its run and to the raw object that set its state."""
     flights, ledger, envelopes = read_tables(spark, data_dir, FLIGHTS, LOAD_RUNS, RAW_ENVELOPES)
-    last_events = flights.select("source_run_id", "flight_id", "last_event_id").toDF(*EVENT_OF_FLIGHT)
+    last_events = flights.select(
+        F.col("source_run_id").alias("run_id"),
+        "flight_id",
+        F.col("last_event_id").alias("event_id"),
+    )
     records = with_fields(envelopes.select("raw_key", "payload"), EVENT_OF_FLIGHT).drop("malformed")
     sources = lookup(records, last_events, EVENT_OF_FLIGHT, "left_semi")
     chosen = first_by_key(

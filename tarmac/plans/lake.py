@@ -146,13 +146,14 @@ def raw_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         content.alias("content"),
     )
     strays = materialise(keyed.where(F.col("actual_key") != F.col("raw_key")))
-    rightful = prefilter(envelopes, strays, ["raw_key"], strays.count())
+    candidates = prefilter(envelopes, strays, ["raw_key"], strays.count())
+    rightful = candidates.select("raw_key", content.alias("rightful"))
     verdict = (
         F.when(F.isnull("rightful"), "misplaced")
         .when(F.col("rightful") == F.col("content"), "redundant")
         .otherwise("conflicting")
     )
-    return lookup(strays, rightful.select("raw_key", content.alias("rightful")), ["raw_key"]).select(
+    return lookup(strays, rightful, ["raw_key"]).select(
         F.col("actual_key").alias("raw_key"),
         F.col("raw_key").alias("expected_key"),
         verdict.alias("verdict"),

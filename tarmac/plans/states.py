@@ -7,9 +7,9 @@ from tarmac.operators import folding
 from tarmac.operators.keyed import lookup, union_all
 from tarmac.operators.ledger import is_completed
 from tarmac.operators.loading import plan_load
-from tarmac.operators.manifests import listed_keys, listed_total
+from tarmac.operators.manifests import RunSizes
 from tarmac.operators.screening import kept_events
-from tarmac.sources.lake import read_manifests, read_runs, rows_near
+from tarmac.sources.lake import envelopes_of_runs, read_manifests, read_runs
 from tarmac.sources.store import Snapshot, Store
 from tarmac.tables import FLIGHTS, LOAD_RUNS, LOADED_TABLES, RAW_ENVELOPES
 
@@ -73,9 +73,9 @@ def replay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_effects(snapshot: Snapshot, runs: DataFrame) -> DataFrame:
     """What a replay would do for those of the ``runs`` that still have a manifest."""
     manifests = read_manifests(snapshot).join(runs, "run_id", "left_semi")
-    envelopes = rows_near(snapshot, RAW_ENVELOPES, listed_keys(manifests))
+    sizes = RunSizes.of(manifests)
     stored = {table: snapshot.read(table) for table in LOADED_TABLES}
-    plan = plan_load(manifests, envelopes, stored, listed_total(manifests) or 0)
+    plan = plan_load(manifests, envelopes_of_runs(snapshot, manifests, sizes), stored, sizes)
     counts = (
         union_all(rows.select("first_batch", "replaces") for rows in plan.changes().values())
         .groupBy(F.col("first_batch").alias("run_id"))

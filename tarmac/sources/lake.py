@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.envelopes import key_date
 from tarmac.functions.text import any_of
-from tarmac.operators.keyed import prefilter, union_all
+from tarmac.operators.keyed import is_worth_filtering, prefilter, union_all
+from tarmac.operators.manifests import RunSizes, listed_keys
 from tarmac.runtime.files import Location
 from tarmac.runtime.scratch import materialise
 from tarmac.sources.broker import stream_files
@@ -64,6 +65,14 @@ def read_json_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     return documents.withColumns(position).select(*RAW_ENVELOPES.columns)
 
 
+def envelopes_of_runs(snapshot: Snapshot, manifests: DataFrame, sizes: RunSizes) -> DataFrame:
+    """A part of the lake that holds the runs' records; the whole if they make up much of it."""
+    lake = snapshot.read(RAW_ENVELOPES)
+    if not is_worth_filtering(lake, sizes.records):
+        return lake
+    return rows_near(snapshot, RAW_ENVELOPES, listed_keys(manifests))
+
+
 def rows_near(snapshot: Snapshot, table: Table, keys: DataFrame) -> DataFrame:
     """A part of a table keyed by ``raw_key`` that holds all it has of ``keys``.
 
@@ -75,7 +84,11 @@ def rows_near(snapshot: Snapshot, table: Table, keys: DataFrame) -> DataFrame:
     ranges = (
         keys.where(F.isnotnull("raw_key"))
         .groupBy(day.alias("day"), folder)
-        .agg(F.min("raw_key").alias("low"), F.max("raw_key").alias("high"), F.count("*").alias("size"))
+        .agg(
+            F.min("raw_key").alias("low"),
+            F.max("raw_key").alias("high"),
+            F.count("*").alias("size"),
+        )
         .take(MAX_KEY_RANGES + 1)
     )
     if len(ranges) > MAX_KEY_RANGES:

@@ -13,6 +13,7 @@ makes any folder of such files a store. Published files are never changed or rem
 """
 
 import json
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -21,13 +22,16 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tarmac.runtime.concurrency import run_concurrently
 from tarmac.operators.keyed import union_all
 from tarmac.runtime import scratch
+from tarmac.runtime.concurrency import run_concurrently
 from tarmac.runtime.files import Location
 from tarmac.tables import Table
 
+LOG = logging.getLogger(__name__)
+
 FOLD_AT_LAYERS = 8
 
 
@@ -48,10 +52,6 @@ class Layer:
     def path(self) -> str:
         return f"{self.table_folder}/layer={self.name}"
 
-    @property
-    def number(self) -> int:
-        return int(self.name.partition("-")[0])
-
 
 @dataclass(frozen=True)
 class Contents:
@@ -60,6 +60,11 @@ class Contents:
     plain: str | None = None
     layers: tuple[Layer, ...] = ()
 
+    @property
+    def next_number(self) -> int:
+        """The number that makes a new layer's name sort after all the present ones."""
+        return int(self.layers[-1].name.partition("-")[0]) + 1 if self.layers else 1
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -179,17 +184,35 @@ class Store:
                 for table, rows in changes.items()
             },
         )
-        state, guarded = basis, [table.name for table in (*changes, *also_read)]
+        return self._publish_tables(basis, written, also_read)
+
+    def consolidate(self, tables: Iterable[Table]) -> Snapshot:
+        """Rewrite tables as one layer each, so that no replaced rows are left to filter out."""
+        basis, written = self.snapshot(), {}
+        for table in tables:
+            contents = basis.contents(table)
+            if contents and len(contents.layers) + bool(contents.plain) > 1:
+                rows = basis.read(table)
+                layer = self._write_layer(table, contents.next_number, rows, F.lit("insert"))
+                written[table.name] = Contents(layers=(layer,))
+        return self._publish_tables(basis, written)
+
+    def _publish_tables(
+        self, basis: Snapshot, written: Mapping[str, Contents], also_read: Iterable[Table] = ()
+    ) -> Snapshot:
+        """Publish on top of the newest version, unless that has changed one of these tables."""
+        state, guarded = basis, [*written, *(table.name for table in also_read)]
         while not self._publish(state.version + 1, state.origins, {**state.listed, **written}):
             state = self.snapshot()
             moved = [name for name in guarded if state.listed.get(name) != basis.listed.get(name)]
             if moved:
                 raise ConcurrentChange(f"Another job has changed {', '.join(moved)}")
+        LOG.info("Published version %d with %s", state.version + 1, ", ".join(written))
         return Snapshot(self.spark, state.version + 1, state.origins, {**state.listed, **written})
 
     def _extend(self, table: Table, contents: Contents, rows: DataFrame) -> Contents:
         """Write ``rows`` as a layer, and fold small layers together when they have piled up."""
-        number = contents.layers[-1].number + 1 if contents.layers else 1
+        number = contents.next_number
         change = F.when(F.col("replaces"), "update").otherwise("insert")
         layer = self._write_layer(table, number, rows, change)
         if layer is None:
@@ -207,8 +230,8 @@ class Store:
     ) -> Layer | None:
         name = f"{number:012d}-{uuid4().hex}"
         folder = self.root / table.name / f"layer={name}"
-        typed = (F.col(column).cast(sql_type) for column, sql_type in table.columns.items())
-        rows, subfolders = rows.select(*typed, change.alias("change")), table.folders()
+        schema, subfolders = StructType.fromDDL(f"{table.ddl}, change string"), table.folders()
+        rows = rows.select(*table.columns, change.alias("change")).to(schema)
         if subfolders:
             # Rebalancing gives few files per folder and still splits a hot folder over tasks.
             rows = rows.withColumns(subfolders).hint("rebalance", *subfolders)

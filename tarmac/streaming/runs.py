@@ -10,21 +10,19 @@ from pyspark.sql import functions as F
 from tarmac.operators.folding import screen_for_loading, table_rows
 from tarmac.operators.keyed import lookup, union_all
 from tarmac.operators.ledger import COUNTS
-from tarmac.operators.manifests import listed_keys, listed_records, valid_manifests
+from tarmac.operators.manifests import RunSizes, listed_keys, listed_records, valid_manifests
 from tarmac.operators.screening import run_counts
 from tarmac.runtime.scratch import materialise, materialise_all
-from tarmac.sources.lake import not_yet_stored, read_manifests, rows_near, stream_arrivals
+from tarmac.sources.lake import (
+    envelopes_of_runs,
+    not_yet_stored,
+    read_manifests,
+    rows_near,
+    stream_arrivals,
+)
 from tarmac.sources.store import Snapshot, Store, inserts
 from tarmac.streaming.runner import StreamJob
-from tarmac.tables import (
-    DELAYS,
-    FLIGHTS,
-    LOADED_TABLES,
-    PASSENGERS,
-    RAW_ENVELOPES,
-    Table,
-    by_key_date,
-)
+from tarmac.tables import DELAYS, FLIGHTS, LOADED_TABLES, PASSENGERS, Table, by_key_date
 
 ROW_COUNTS = {FLIGHTS: "flight_count", DELAYS: "delay_count", PASSENGERS: "passenger_count"}
 
@@ -49,14 +47,16 @@ def _stage_ready_runs(state: Snapshot, arrivals: DataFrame) -> dict[Table, DataF
         valid_manifests(unfinished).select("run_id", "raw_keys"),
         not_yet_stored(state, ARRIVED_KEYS, arrivals.select("raw_key").dropna().distinct()),
     )
-    lake, arrived = rows_near(state, RAW_ENVELOPES, listed_keys(waiting)), fresh
+    sizes = RunSizes.of(waiting)
+    lake, arrived = envelopes_of_runs(state, waiting, sizes), fresh
     if not state.is_empty(ARRIVED_KEYS):
         arrived = fresh.union(rows_near(state, ARRIVED_KEYS, listed_keys(waiting)))
 
     # The stream may see a file a moment before the commit that makes it part of the lake.
     available = lookup(arrived, lake, ["raw_key"], "left_semi")
     incomplete = listed_records(waiting, available, "left_anti").select("run_id").distinct()
-    records = screen_for_loading(waiting.join(materialise(incomplete), "run_id", "left_anti"), lake)
+    ready = waiting.join(materialise(incomplete), "run_id", "left_anti")
+    records = screen_for_loading(ready, lake, sizes)
     rows = table_rows(records)
     return {
         FINISHED_RUNS: inserts(_ledger_entries(records, rows)),
@@ -69,7 +69,8 @@ def _ledger_entries(records: DataFrame, rows: dict[Table, DataFrame]) -> DataFra
     marks = union_all(
         rows[table].select("run_id", F.lit(True).alias(name)) for table, name in ROW_COUNTS.items()
     )
-    sizes = marks.groupBy("run_id").agg(*(F.count(name).alias(name) for name in ROW_COUNTS.values()))
+    counts = (F.count(name).alias(name) for name in ROW_COUNTS.values())
+    sizes = marks.groupBy("run_id").agg(*counts)
     return run_counts(records).join(sizes, "run_id", "left").fillna(0)
 
 

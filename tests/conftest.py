@@ -6,10 +6,16 @@ from pathlib import Path
 import pytest
 
 from tarmac.runtime.session import build_session
+from tests.support import side_by_side
 from tests.support.awkward import awkward_tables
 from tests.support.builders import write_tables
 
 
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    return side_by_side.run(pyfuncitem)
+
+
 @pytest.fixture(scope="session")
 def spark():
     """A session far from UTC, so that any dependence on its time zone shows."""
@@ -17,6 +23,11 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
+        # Tests run many plans over few rows, which small pages and the quick compiler suit best.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -38,6 +38,7 @@ from tests.support.builders import (
 RUNS = [run_id(number) for number in range(160, 200)] + ["manual-run", run_id(171).upper()]
 FLIGHT_IDS = [f"F{number}" for number in range(50)] + ['F"é\\', "F～", "F\U0001f6eb"]
 CODES = ["QWZ", "QWZ", "QBF", "ZQQ", "XXA", "qwz", "QBF\n", ""]
+STORED_REASONS = ["", "a;;a", " a;b;", "missing_or_conflicting_schedule"]
 TEST_NAMES = ["a::row_counts", "a::b::no_orphans", "ends::", "plain_name", "x:::y_z", ""]
 
 # Minutes from noon: around the test session's change to summer time, and a microsecond apart.
@@ -114,7 +115,8 @@ def _events(random: Random, run: str):
                 members[name] = random.choice(ODD_MEMBERS[name])
             yield members
             if random.random() < 0.2:
-                yield {**members, "event_id": _rarely(random, members["event_id"], "e1", chance=0.5)}
+                resent_as = _rarely(random, members["event_id"], "e1", chance=0.5)
+                yield {**members, "event_id": resent_as}
 
 
 def _send_run(random: Random, producer: Producer, run: str) -> None:
@@ -133,7 +135,7 @@ def _send_run(random: Random, producer: Producer, run: str) -> None:
     ]
     if run in RUNS[-8:-4]:
         return
-    odd_lists = {RUNS[1]: [], RUNS[2]: keys * 200, RUNS[3]: [*keys, None], RUNS[4]: [*keys, "x'${y}"]}
+    odd_lists = dict(zip(RUNS[1:], [[], keys * 200, [*keys, None], [*keys, "x'${y}"]]))
     keys = odd_lists.get(run, keys)
     if run == RUNS[5]:
         keys.append(producer.tables[RAW_ENVELOPES][0]["raw_key"])
@@ -168,6 +170,7 @@ def _damage_delivery(random: Random, contents: dict) -> None:
 def _odd_flight(random: Random, flight_id: str, run: str, chance: float) -> dict:
     due = at(_rarely(random, 0, *MOMENTS, chance=4 * chance))
     left = random.choice([None, due + timedelta(minutes=random.choice(MOMENTS))])
+    fitting_status = "departed" if left else "delayed"
     return flight(
         flight_id,
         run,
@@ -177,7 +180,7 @@ def _odd_flight(random: Random, flight_id: str, run: str, chance: float) -> dict
         dest=_rarely(random, "QBF", *CODES, chance=2 * chance),
         scheduled_dep=due,
         actual_dep=left,
-        status=_rarely(random, "departed" if left else "delayed", "departed", "Gone", chance=chance),
+        status=_rarely(random, fitting_status, "departed", "Gone", chance=chance),
         gate=random.choice(["B1", "B12", "B", "B1\n", "A1", "", None]),
         last_event_at=at(random.choice([-60, 0])),
         last_event_id=random.choice("e～\U0001f6eb") + "1",
@@ -185,7 +188,12 @@ def _odd_flight(random: Random, flight_id: str, run: str, chance: float) -> dict
 
 
 def _fill_warehouse(random: Random, contents: dict) -> None:
-    odd_documents = ['{"expected_flights": "1", "raw_keys": 5}', '{"raw_keys": [tru], "expected_flights": 1}']
+    odd_documents = [
+        "",
+        "[]",
+        '{"expected_flights": "1", "raw_keys": 5}',
+        '{"raw_keys": [tru], "expected_flights": 1}',
+    ]
     for manifest in contents[RUN_MANIFESTS][:25]:
         size = manifest["producer_count"]
         contents[LOAD_RUNS].append(
@@ -194,7 +202,7 @@ def _fill_warehouse(random: Random, contents: dict) -> None:
                 created_at=at(10 if size > 100 else random.randrange(5)),
                 transformed_at=random.choice([None, at(5), at(6)]),
                 status=random.choice(["completed", "completed", "pending", "failed", "Completed"]),
-                manifest=_rarely(random, json.dumps(manifest), "", "[]", *odd_documents, chance=0.3),
+                manifest=_rarely(random, json.dumps(manifest), *odd_documents, chance=0.3),
                 producer_count=size,
                 raw_count=_rarely(random, size, 0, chance=0.2),
                 valid_count=_rarely(random, size, -1, chance=0.2),
@@ -206,7 +214,7 @@ def _fill_warehouse(random: Random, contents: dict) -> None:
                     "rejection_id": sha256(f"{manifest['run_id']}{key}".encode()).hexdigest(),
                     "run_id": _rarely(random, manifest["run_id"], "gone"),
                     "raw_key": key,
-                    "reason": random.choice(["", "a;;a", " a;b;", "missing_or_conflicting_schedule"]),
+                    "reason": random.choice(STORED_REASONS),
                     "payload": random.choice(BROKEN_PAYLOADS),
                     "rejected_at": at(random.randrange(3)),
                 }
@@ -221,7 +229,8 @@ def _fill_warehouse(random: Random, contents: dict) -> None:
         for minutes in random.sample(MOMENTS, random.randint(0, 4)):
             minutes_late = random.choice([0, 5, 20, 1440, 1441, -3, 2**31 - 1])
             reason = random.choice(["late_crew", "Late_Crew", ""])
-            contents[DELAYS].append(delay(flight_id, minutes, delay_min=minutes_late, reason=reason))
+            report = delay(flight_id, minutes, delay_min=minutes_late, reason=reason)
+            contents[DELAYS].append(report)
         for number in range(150 if flight_id == "old1" else random.randint(0, 2)):
             booking = {"pax_id": f"{flight_id}-P{number}", "flight_id": flight_id}
             contents[PASSENGERS].append({**booking, "checkin_time": at(random.choice(MOMENTS))})

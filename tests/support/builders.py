@@ -93,7 +93,9 @@ def event(event_type: str, flight_id: str, minutes: float, **members) -> dict:
     }
 
 
-def flight_events(flight_id: str, bookings: int = 2, delay: int = 10, gate: str = "B1") -> list[dict]:
+def flight_events(
+    flight_id: str, bookings: int = 2, delay: int = 10, gate: str = "B1"
+) -> list[dict]:
     """A flight's whole day, from schedule to departure."""
     return [
         event("flight_scheduled", flight_id, -120, gate="A1"),
@@ -144,7 +146,7 @@ def delay(flight_id: str, minutes: float, **columns) -> dict:
 
 def ledger_entry(run: str, **columns) -> dict:
     counts = ("producer_count", "raw_count", "valid_count", "rejected_count", "duplicate_count")
-    usual = {"created_at": NOON, "status": "completed", "manifest": "{}", **dict.fromkeys(counts, 0)}
+    usual = {"created_at": NOON, "status": "completed", "manifest": "{}"} | dict.fromkeys(counts, 0)
     return {**usual, "run_id": run, **columns}
 
 

@@ -22,6 +22,13 @@ def by_key(rows, key: str, value: str | None = None) -> dict:
     return keyed
 
 
+def final_plan(frame) -> str:
+    """The physical plan with which adaptive execution ends up."""
+    frame.collect()
+    text = frame._jdf.queryExecution().executedPlan().toString()
+    return text.partition("\n+- == Initial Plan ==")[0]
+
+
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
@@ -49,7 +56,7 @@ def assert_same_rows(actual, expected) -> None:
     for found, wanted in zip(actual, expected):
         if found != wanted:
             assert found == {
-                name: pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
+                name: pytest.approx(value, 1e-9, 1e-9) if isinstance(value, float) else value
                 for name, value in wanted.items()
             }
     assert len(actual) == len(expected)

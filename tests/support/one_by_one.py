@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import UTC
+from operator import itemgetter
 
 from tarmac.tables import (
     DELAYS,
@@ -18,6 +19,7 @@ from tests.support.comparing import by_key, stated
 
 COUNTS = ("raw_count", "valid_count", "duplicate_count", "rejected_count")
 STRUCTS = dict(zip(LOADED_TABLES, ("flight", "delay", "passenger", "rejection")))
+OWNERS = {"flight": (FLIGHTS, "source_run_id"), "booking": (PASSENGERS, "flight_id")}
 SECOND_KEYS = {
     FLIGHTS: ("source_run_id", "flight_number", "flight_date"),
     DELAYS: ("delay_id",),
@@ -35,7 +37,8 @@ def merged(table, old: dict | None, new: dict) -> dict:
     if table is FLIGHTS:
         version = ("last_event_at", "last_event_id")
         kept = {name: old[name] for name in SECOND_KEYS[FLIGHTS]}
-        return merged(table, None, new) | kept if values(new, version) >= values(old, version) else old
+        is_older = values(new, version) < values(old, version)
+        return old if is_older else merged(table, None, new) | kept
     if table is PASSENGERS:
         return old | {"checkin_time": min(old["checkin_time"], new["checkin_time"])}
     if table is DELAYS:
@@ -55,7 +58,7 @@ class Warehouse:
         return self.tables[table].get(values(row, table.key))
 
     def collision(self, batch: dict) -> str | None:
-        for table, owner, kind in (FLIGHTS, "source_run_id", "flight"), (PASSENGERS, "flight_id", "booking"):
+        for kind, (table, owner) in OWNERS.items():
             for row in batch[table]:
                 old = self.stored(table, row)
                 if old and row[owner] not in (None, old[owner]):
@@ -63,22 +66,25 @@ class Warehouse:
         return None
 
     def repeats_a_key(self, batch: dict, table) -> bool:
-        new = Counter(values(r, SECOND_KEYS[table]) for r in batch[table] if not self.stored(table, r))
+        inserted = [row for row in batch[table] if not self.stored(table, row)]
+        new = Counter(values(row, SECOND_KEYS[table]) for row in inserted)
         taken = {values(row, SECOND_KEYS[table]) for row in self.tables[table].values()}
         return any(count > 1 or key in taken for key, count in new.items())
 
     def apply(self, batch: dict) -> None:
         for table, rows in batch.items():
             for row in rows:
-                self.tables[table][values(row, table.key)] = merged(table, self.stored(table, row), row)
+                old = self.stored(table, row)
+                self.tables[table][values(row, table.key)] = merged(table, old, row)
 
     def publish_staged(self) -> list[dict]:
         batches = defaultdict(lambda: {table: {} for table in LOADED_TABLES})
-        for staged in sorted(read_file(self.data_dir, STAGED_ROWS), key=lambda row: row["staged_at"]):
+        for staged in sorted(read_file(self.data_dir, STAGED_ROWS), key=itemgetter("staged_at")):
             batch = batches[staged["stage_id"]]
             for table, struct in STRUCTS.items():
                 if row := staged[struct]:
-                    batch[table].setdefault(tuple(row.values()), row | {"rejected_at": staged["staged_at"]})
+                    dated = row | {"rejected_at": staged["staged_at"]}
+                    batch[table].setdefault(tuple(row.values()), dated)
         faulty = {row["stage_id"] for row in stated(self.data_dir, "staged_constraint_violations")}
 
         verdicts = []
@@ -90,7 +96,8 @@ class Warehouse:
             if not failure:
                 self.apply(batch)
             added = {f"{STRUCTS[t]}s_added": len(self.tables[t]) - sizes[t] for t in sizes}
-            verdicts.append({"stage_id": stage_id, "is_committed": not failure, "failure": failure} | added)
+            verdict = {"stage_id": stage_id, "is_committed": not failure, "failure": failure}
+            verdicts.append(verdict | added)
         return verdicts
 
     def run_breaks_a_rule(self, batch: dict) -> bool:
@@ -101,11 +108,16 @@ class Warehouse:
             self.repeats_a_key(batch, FLIGHTS)
             or self.repeats_a_key(batch, DELAYS)
             or any(row["flight_id"] not in flight_ids for row in batch[PASSENGERS])
-            or any(row["scheduled_dep"].astimezone(UTC).date() != row["flight_date"] for row in updated)
+            or any(r["scheduled_dep"].astimezone(UTC).date() != r["flight_date"] for r in updated)
         )
 
     def load(self, replay: bool = False, only: str | None = None) -> list[dict]:
-        sources = ("flight_state_fold", "delay_observations", "passenger_checkins", "reject_quarantine")
+        sources = (
+            "flight_state_fold",
+            "delay_observations",
+            "passenger_checkins",
+            "reject_quarantine",
+        )
         batches = defaultdict(lambda: {table: [] for table in LOADED_TABLES})
         for table, source in zip(LOADED_TABLES, sources):
             for row in stated(self.data_dir, source):

@@ -7,6 +7,8 @@ import pytest
 
 from tarmac.operators.graph import TASK_EDGE_LIMIT, connected_components, hop_counts, links_through
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.mark.parametrize("task_limit", [TASK_EDGE_LIMIT, 20, 0])
 def test_components_of_chains_stars_and_loops(spark, task_limit):
@@ -14,7 +16,8 @@ def test_components_of_chains_stars_and_loops(spark, task_limit):
     chain, star, pair = names[:600], names[600:990], names[990:992]
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), pair, pair[::-1], pair]
     labels = connected_components(
-        spark.createDataFrame([*edges, ("alone", "alone"), (None, "x")], "a string, b string"), task_limit
+        spark.createDataFrame([*edges, ("alone", "alone"), (None, "x")], "a string, b string"),
+        task_limit,
     )
     found = defaultdict(list)
     for node, component in labels.select("node", "component").collect():
@@ -39,4 +42,5 @@ def test_hop_counts_match_repeated_relaxation(spark, task_limit):
                 best[source, target] = min(best.get((source, target), hops + 1), hops + 1)
 
     found = hop_counts(spark.createDataFrame(edges, "source string, target string"), task_limit)
-    assert sorted(found.collect()) == sorted((a, b, hops) for (a, b), hops in best.items() if a != b)
+    expected = [(a, b, hops) for (a, b), hops in best.items() if a != b]
+    assert sorted(found.collect()) == sorted(expected)

@@ -6,6 +6,7 @@ import pytest
 
 from tarmac.jobs.lake import compact_json, recover_lake
 from tarmac.jobs.manifests import close_runs
+from tarmac.operators import keyed
 from tarmac.plans.lake import delivery_reconciliation
 from tarmac.plans.runs import manifest_validation
 from tarmac.sources import lake
@@ -15,6 +16,8 @@ from tarmac.tables import RAW_ENVELOPES, RUN_MANIFESTS
 from tests.support.builders import read_file
 from tests.support.comparing import assert_same_rows, by_key, rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_a_second_recovery_finds_nothing_to_do(spark, awkward):
     store, broker = Store.fork(spark, awkward), CapturedBroker.within(awkward)
@@ -23,7 +26,8 @@ def test_a_second_recovery_finds_nothing_to_do(spark, awkward):
     assert delivery_reconciliation(spark, str(store.root)).where("finding = 'missing'").isEmpty()
 
     recovered = store.snapshot().contents(RAW_ENVELOPES)
-    assert by_key(recover_lake(store, broker), "raw_key", "change_kind") == dict.fromkeys(kinds, "same")
+    again = by_key(recover_lake(store, broker), "raw_key", "change_kind")
+    assert again == dict.fromkeys(kinds, "same")
     assert store.snapshot().contents(RAW_ENVELOPES) == recovered
 
 
@@ -57,7 +61,8 @@ def test_manifests_are_valid_documents_and_are_never_replaced(spark, awkward, tm
     closed = rows_of(close_runs(store, broker))
     assert closed and close_runs(store, broker).isEmpty()
 
-    lines = [line for file in tmp_path.glob("manifests/*.json") for line in file.read_text().splitlines()]
+    files = tmp_path.glob("manifests/*.json")
+    lines = [line for file in files for line in file.read_text().splitlines()]
     assert_same_rows(list(map(json.loads, lines)), closed)
     validity = by_key(manifest_validation(spark, str(tmp_path)), "run_id", "is_valid")
     assert all(validity[manifest["run_id"]] for manifest in closed)
@@ -66,6 +71,7 @@ def test_manifests_are_valid_documents_and_are_never_replaced(spark, awkward, tm
 
 @pytest.mark.parametrize("exceeded", [None, "MAX_PUSHED_KEY_RANGES", "MAX_KEY_RANGES"])
 def test_pruning_the_lake_loses_no_wanted_key(spark, awkward, monkeypatch, exceeded):
+    monkeypatch.setattr(keyed, "WORTHWHILE_BYTES_PER_KEY", 0)
     if exceeded:
         monkeypatch.setattr(lake, exceeded, 1)
     envelopes, store = Store(spark, awkward).snapshot().read(RAW_ENVELOPES), Store.temporary(spark)

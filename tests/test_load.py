@@ -10,8 +10,8 @@ from tarmac.jobs.lake import recover_lake
 from tarmac.jobs.load import load_runs, transform_replay_all, transform_single_run
 from tarmac.plans.dashboard import event_distribution, run_kpis
 from tarmac.plans.states import replay_changes
-from tarmac.sources.broker import CapturedBroker
 from tarmac.runtime.lease import AlreadyRunning, lease
+from tarmac.sources.broker import CapturedBroker
 from tarmac.sources.store import Store
 from tarmac.tables import (
     DELAYS,
@@ -37,6 +37,8 @@ from tests.support.builders import (
 from tests.support.comparing import assert_same_rows, by_key, rows_of, stated
 from tests.support.one_by_one import Warehouse
 
+pytestmark = pytest.mark.side_by_side
+
 
 def assert_same_tables(store: Store, expected: Warehouse) -> None:
     for table in LOADED_TABLES:
@@ -49,14 +51,14 @@ def children_of(warehouse: Warehouse, table, flight_ids) -> list[dict]:
     return [row for row in warehouse.tables[table].values() if row["flight_id"] in flight_ids]
 
 
-@pytest.fixture
-def one_run(tmp_path) -> str:
+@pytest.fixture(scope="module")
+def one_run(tmp_path_factory) -> str:
     """Four flights with three bookings each, and every delay report sent twice."""
     events = [e for n in range(4) for e in flight_events(f"F{n}", 3, 10 + 5 * n, f"B1{n}")]
     resends = [e for e in events if e["event_type"] == "flight_delay"]
     producer = Producer()
     producer.run(1, (events + resends)[::-1])
-    return write_tables(tmp_path, producer.tables)
+    return write_tables(tmp_path_factory.mktemp("one-run"), producer.tables)
 
 
 def test_pending_runs_load_as_they_would_one_by_one(spark, data_dir):
@@ -83,14 +85,16 @@ def test_replay_of_all_runs_gives_the_flights_of_a_replay_one_by_one(spark, data
 
 def test_single_run_defaults_to_the_largest_completed_one(spark, data_dir):
     statuses = by_key(read_file(data_dir, LOAD_RUNS), "run_id", "status")
-    completed = [m for m in read_file(data_dir, RUN_MANIFESTS) if statuses.get(m["run_id"]) == "completed"]
+    manifests = read_file(data_dir, RUN_MANIFESTS)
+    completed = [m for m in manifests if statuses.get(m["run_id"]) == "completed"]
     before, after, expected = Warehouse(data_dir), Warehouse(data_dir), []
     if completed:
         _, run = min((-len(manifest["raw_keys"]), manifest["run_id"]) for manifest in completed)
         [result] = after.load(only=run)
         expected = [
             {name: result[name] for name in ("run_id", "status", "failure")}
-            | {"table_name": table.name, "rows_before": len(rows), "rows_after": len(after.tables[table])}
+            | {"table_name": table.name, "rows_before": len(rows)}
+            | {"rows_after": len(after.tables[table])}
             for table, rows in before.tables.items()
         ]
     assert_same_rows(transform_single_run(spark, data_dir), expected)
@@ -98,7 +102,8 @@ def test_single_run_defaults_to_the_largest_completed_one(spark, data_dir):
 
 def test_end_to_end_loads_from_the_recovered_lake_and_verifies(spark, data_dir, tmp_path):
     contents = {table: read_file(data_dir, table) for table in ALL_TABLES}
-    recovered = write_tables(tmp_path, contents | {RAW_ENVELOPES: stated(data_dir, "landing_recovery")})
+    lake = stated(data_dir, "landing_recovery")
+    recovered = write_tables(tmp_path, contents | {RAW_ENVELOPES: lake})
     warehouse, manifests = Warehouse(recovered), by_key(contents[RUN_MANIFESTS], "run_id")
     expected = warehouse.load()
     for result in expected:
@@ -117,22 +122,24 @@ def test_end_to_end_loads_from_the_recovered_lake_and_verifies(spark, data_dir,
 
 
 def test_a_clean_run_reaches_the_dashboard_and_replays_without_a_change(spark, one_run):
-    store = Store(spark, one_run)
+    store = Store.fork(spark, one_run)
     [result] = rows_of(load_runs(store))
     assert list(result.values()) == [run_id(1), "completed", None, 32, 28, 4, 0]
 
-    [figures] = rows_of(run_kpis(spark, one_run))
+    loaded = str(store.root)
+    [figures] = rows_of(run_kpis(spark, loaded))
     assert (figures["departed_count"], figures["passenger_count"]) == (4, 12)
     assert figures["avg_delay_min"] == 17.5
-    assert by_key(event_distribution(spark, one_run), "label", "event_count")["Delays"] == 8
+    assert by_key(event_distribution(spark, loaded), "label", "event_count")["Delays"] == 8
     assert load_runs(store).isEmpty()
-    assert by_key(replay_changes(spark, one_run), "run_id", "replay_safe") == {run_id(1): True}
+    assert by_key(replay_changes(spark, loaded), "run_id", "replay_safe") == {run_id(1): True}
 
 
 def test_replay_report_counts_the_rows_that_a_replay_changes(spark, supplied):
     before, after = Warehouse(supplied), Warehouse(supplied)
     report = by_key(replay_changes(spark, supplied), "run_id")
-    for _, run in sorted((m["created_at"], m["run_id"]) for m in read_file(supplied, RUN_MANIFESTS)):
+    manifests = read_file(supplied, RUN_MANIFESTS)
+    for _, run in sorted((m["created_at"], m["run_id"]) for m in manifests):
         if run in report:
             assert after.load(only=run)[0]["failure"] == report[run]["failure"]
     was_stored = [
@@ -189,11 +196,13 @@ def test_each_kind_of_failure_stops_only_its_own_run(spark, tmp_path):
     ],
     ids=["stopped", "crashed"],
 )
-def test_an_interrupted_load_publishes_nothing_and_can_be_repeated(spark, one_run, monkeypatch, stop, entry):
+def test_an_interrupted_load_publishes_nothing_and_can_be_repeated(
+    spark, one_run, monkeypatch, stop, entry
+):
     def interrupt(*_arguments):
         raise stop
 
-    store = Store(spark, one_run)
+    store = Store.fork(spark, one_run)
     with monkeypatch.context() as patch, pytest.raises(type(stop)):
         patch.setattr(load, "plan_load", interrupt)
         load_runs(store)
@@ -216,7 +225,7 @@ def test_a_load_waits_for_records_that_land_late(spark, tmp_path):
 
 
 def test_a_run_without_a_manifest_and_a_second_active_load_are_refused(spark, one_run):
-    store = Store(spark, one_run)
+    store = Store.fork(spark, one_run)
     with pytest.raises(LookupError, match="no manifest"):
         load_runs(store, run_id(2))
     with lease(store.root, "load"), pytest.raises(AlreadyRunning):
@@ -225,7 +234,7 @@ def test_a_run_without_a_manifest_and_a_second_active_load_are_refused(spark, on
 
 
 def test_end_to_end_verifies_runs_that_a_stop_left_unchecked(spark, one_run):
-    store = Store(spark, one_run)
+    store = Store.fork(spark, one_run)
     load_runs(store)
     assert land_load_verify(store, CapturedBroker.within(one_run)).isEmpty()
     results = by_key(store.snapshot().read(QUALITY_REPORTS), "test_name", "run_id")

@@ -8,6 +8,11 @@ from tarmac.operators.ordered import highest, latest, over_earlier_rows, total,
 from tests.support.comparing import assert_same_rows
 
 
+@pytest.fixture(autouse=True)
+def small_slices(monkeypatch):
+    monkeypatch.setattr(ordered, "MIN_ROWS_PER_SLICE", 100)
+
+
 @pytest.fixture(scope="module")
 def rows(spark):
     """One key has a third of the rows and the null key a sixth; most values are null."""
@@ -19,10 +24,11 @@ def rows(spark):
     )
 
 
-@pytest.mark.parametrize("keys", [["key"], []], ids=["by key", "overall"])
+@pytest.mark.parametrize("keys", [["key"], [], ["key", "moment"]], ids=["hot", "overall", "even"])
 def test_measures_match_a_plain_window(rows, keys):
-    partition = "PARTITION BY key" if keys else ""
-    window = f"OVER ({partition} ORDER BY moment, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    window = f"OVER ({partition} ORDER BY moment, id {earlier})"
     expected = rows.selectExpr(
         "*",
         f"coalesce(sum(value) {window}, 0) AS so_far",
@@ -40,8 +46,11 @@ def test_numbers_have_no_gaps_at_any_shuffle_width(spark, configured, partitions
     assert places.where("place = 100000 - id").count() == 100_000
 
 
-def test_a_hot_key_is_cut_into_many_small_slices(rows):
-    sliced = ordered._sliced(rows.selectExpr("key", "struct(key) AS _group", "struct(id) AS _order"))
-    sizes = [row["count"] for row in sliced.where("key = 'hot'").groupBy("_slice").count().collect()]
+def test_only_hot_keys_are_cut_and_their_slices_are_small(rows):
+    grouped = rows.selectExpr("key", "struct(key) AS _group", "struct(id) AS _order")
+    sliced = ordered._sliced(grouped, ordered._draw_cuts(grouped))
+    slices = sliced.where("_slice IS NOT NULL").groupBy("key", "_slice").count().collect()
+    assert {row.key for row in slices} == {"hot", None}
+    sizes = [row["count"] for row in slices if row.key == "hot"]
     assert sum(sizes) == 2000
-    assert len(sizes) > 5 and max(sizes) < 1000
+    assert len(sizes) > 5 and max(sizes) < 500

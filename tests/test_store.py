@@ -7,16 +7,17 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.runtime import scratch
 from tarmac.runtime.lease import AlreadyRunning, lease
 from tarmac.sources.store import FOLD_AT_LAYERS, ConcurrentChange, Store, inserts, upserts
 from tarmac.tables import Table
 from tests.support.builders import frame, write_file
-from tests.support.comparing import by_key
+from tests.support.comparing import by_key, final_plan
 
 LEFT = Table("left_side", ("id",), {"id": "int", "value": "int"})
-RIGHT = Table("right_side", ("id",), LEFT.columns, folders={"parity": "id % 2"})
+RIGHT = Table("right_side", ("id",), LEFT.columns, folders=lambda: {"parity": F.col("id") % 2})
 
 
 def rows(spark, values: dict):
@@ -52,9 +53,18 @@ def test_many_commits_read_like_a_dictionary_while_layers_are_folded(spark, stor
     assert values_of(first, LEFT) == {1: 1}
 
 
+def test_consolidating_keeps_the_rows_and_spares_readers_the_join(spark, store):
+    layered = store.commit(store.snapshot(), {LEFT: upserts(rows(spark, {1: 2, 3: 3}))})
+    whole = store.consolidate([LEFT, RIGHT])
+    assert values_of(whole, LEFT) == values_of(layered, LEFT) == {1: 2, 3: 3}
+    assert "Join" in final_plan(layered.read(LEFT)) and "Join" not in final_plan(whole.read(LEFT))
+    updated = store.commit(whole, {LEFT: upserts(rows(spark, {3: 4}))})
+    assert values_of(updated, LEFT) == {1: 2, 3: 4}
+
+
 def test_a_failed_write_publishes_no_table(spark, store):
     before = store.snapshot()
-    failing = spark.range(1).selectExpr("id", "raise_error('disk full') AS value")
+    failing = spark.range(1).select("id", F.raise_error("disk full").cast("int").alias("value"))
     with pytest.raises(Exception, match="disk full"):
         store.commit(before, {LEFT: upserts(rows(spark, {1: 2})), RIGHT: inserts(failing)})
     assert store.snapshot() == before

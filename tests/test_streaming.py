@@ -21,9 +21,18 @@ from tarmac.tables import (
     REJECTED_EVENTS,
     RUN_MANIFESTS,
 )
-from tests.support.builders import NOON, NOON_MS, Producer, broker_record, flight_events, read_file, write_file
+from tests.support.builders import (
+    NOON,
+    Producer,
+    broker_record,
+    flight_events,
+    read_file,
+    write_file,
+)
 from tests.support.comparing import assert_same_rows, by_key, rows_of, stated
 
+pytestmark = pytest.mark.side_by_side
+
 BROKER_STREAMS = {
     "raw_landing_stream": LANDING,
     "stream_quarantine": live.QUARANTINE,
@@ -72,11 +81,13 @@ def test_restarts_and_redeliveries_change_nothing(spark, awkward, tmp_path, name
 
 def test_landing_runs_until_stopped_and_keeps_every_byte(spark, tmp_path):
     store, capture = Store(spark, str(tmp_path / "store")), tmp_path / "broker"
-    write_file(capture / "0.parquet", BROKER_RECORDS, [broker_record(12, b"\xff\xfe", timestamp_ms=-1)])
+    undated_bytes = broker_record(12, b"\xff\xfe", timestamp_ms=-1)
+    write_file(capture / "0.parquet", BROKER_RECORDS, [undated_bytes])
     query = LANDING.start(CapturedBroker(str(capture)).stream(spark), store)
     try:
         query.processAllAvailable()
-        write_file(tmp_path / "1.parquet", BROKER_RECORDS, [broker_record(13, b""), broker_record(14, None)])
+        later = [broker_record(13, b""), broker_record(14, None)]
+        write_file(tmp_path / "1.parquet", BROKER_RECORDS, later)
         (capture / "1.parquet").hardlink_to(tmp_path / "1.parquet")
         query.processAllAvailable()
     finally:
@@ -89,7 +100,8 @@ def test_landing_runs_until_stopped_and_keeps_every_byte(spark, tmp_path):
         "raw/date=1970-01-01/topic=flight-events/partition=0/offset=00000000000000000012.json"
     )
     assert lake[12]["ingested_at"].endswith("+00:00")
-    assert list(tmp_path.glob("store/**/raw_date=1970-01-01/raw_topic=flight-events/raw_partition=0"))
+    folder = "raw_date=1970-01-01/raw_topic=flight-events/raw_partition=0"
+    assert list(tmp_path.glob(f"store/**/{folder}"))
 
 
 def test_runs_are_staged_once_when_their_last_record_arrives(spark, awkward, tmp_path):
@@ -108,7 +120,11 @@ def test_runs_are_staged_once_when_their_last_record_arrives(spark, awkward, tmp
         complete = [row for run, row in expected.items() if arrived.issuperset(keys[run])]
         assert_same_rows(READY_RUNS.drain(source, store), complete)
 
-    sources = {DELAYS: "delay_observations", PASSENGERS: "passenger_checkins", REJECTED_EVENTS: "reject_quarantine"}
+    sources = {
+        DELAYS: "delay_observations",
+        PASSENGERS: "passenger_checkins",
+        REJECTED_EVENTS: "reject_quarantine",
+    }
     for table, name in sources.items():
         wanted = [row for row in stated(awkward, name) if row["run_id"] in expected]
         assert_same_rows(store.snapshot().read(STAGED_TABLES[table]).drop("rejected_at"), wanted)
@@ -135,6 +151,6 @@ def test_kafka_rows_become_broker_records(spark):
         [(b"k", b"v", "t", 3, 2**40, NOON)],
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp",
     )
-    expected = broker_record(2**40, b"v", topic="t", partition_no=3, timestamp_ms=NOON_MS, message_key=b"k")
+    expected = broker_record(2**40, b"v", topic="t", partition_no=3, message_key=b"k")
     assert rows_of(from_kafka(connector_rows)) == [expected]
     assert KafkaBroker("host:9092", "t").options(spark)["startingOffsets"] == "earliest"
