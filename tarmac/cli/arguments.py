@@ -76,6 +76,8 @@ def _load(sub: ArgumentParser) -> None:
     which = sub.add_mutually_exclusive_group()
     which.add_argument("--run-id", help="load this run, whatever its status")
     which.add_argument("--replay", action="store_true", help="load completed runs too")
+    sub.add_argument("--json-manifests", metavar="FOLDER", help="take manifests from JSON files")
+    sub.add_argument("--json-envelopes", metavar="FOLDER", help="take envelopes from JSON files")
     sub.add_argument(
         "--timeout",
         type=float,

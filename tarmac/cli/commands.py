@@ -18,7 +18,7 @@ from tarmac.jobs.publish import STAGE_VERDICTS, publish_staged
 from tarmac.operators.ledger import load_results, newest_runs
 from tarmac.sources.broker import Broker, CapturedBroker, KafkaBroker
 from tarmac.sources.database import Database
-from tarmac.sources.lake import stream_arrivals
+from tarmac.sources.lake import RunSource, stream_arrivals
 from tarmac.sources.store import Store
 from tarmac.streaming import live
 from tarmac.streaming.landing import LANDING
@@ -73,7 +73,8 @@ def close_runs(store: Store, options: Namespace) -> None:
 
 def load(store: Store, options: Namespace) -> int:
     """Load pending runs into the warehouse."""
-    results = load_runs(store, options.run_id, options.replay, options.timeout)
+    source = RunSource(options.json_manifests, options.json_envelopes)
+    results = load_runs(store, options.run_id, options.replay, options.timeout, source)
     return _outcome(results, F.col("failure"), "No pending runs")
 
 

@@ -8,7 +8,7 @@ from tarmac.jobs.checks import EVENT_ACCOUNTING, ROW_COUNTS, Subject, runs_to_ch
 from tarmac.jobs.lake import recover_lake
 from tarmac.jobs.load import load_runs
 from tarmac.jobs.quality import validate_runs
-from tarmac.operators.keyed import flag_matches
+from tarmac.operators.joins import flag_matches
 from tarmac.runtime.scratch import materialise
 from tarmac.sources.broker import Broker, CapturedBroker
 from tarmac.sources.lake import read_manifests

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.times import now_text
 from tarmac.operators.browsing import PAGE_SIZE, first_page, first_page_keys
 from tarmac.operators.flights import board_rows
-from tarmac.operators.keyed import lookup, union_all
+from tarmac.operators.joins import lookup
+from tarmac.operators.keyed import union_all
 from tarmac.operators.ledger import newest_runs
 from tarmac.operators.manifests import with_manifest_members
 from tarmac.operators.quality import latest_checks

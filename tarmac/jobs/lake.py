@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.keyed import last_by_key
 from tarmac.operators.landing import compare_with_lake, describe_lake, distinct_envelopes
 from tarmac.runtime import scratch
 from tarmac.sources.broker import Broker, CapturedBroker
@@ -35,9 +34,7 @@ def compact_json(store: Store, folder: str) -> DataFrame:
     """
     snapshot = store.create_missing([RAW_ENVELOPES])
     with scratch.scope(store.spark):
-        documents = read_json_envelopes(store.spark, folder)
-        envelopes = last_by_key(documents, RAW_ENVELOPES.key, ["ingested_at"])
-        new = not_yet_stored(snapshot, RAW_ENVELOPES, envelopes)
+        new = not_yet_stored(snapshot, RAW_ENVELOPES, read_json_envelopes(store.spark, folder))
         snapshot = store.commit(snapshot, {RAW_ENVELOPES: inserts(new)})
     return describe_lake(snapshot.read(RAW_ENVELOPES))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import ledger
 from tarmac.operators.folding import quarantined
+from tarmac.operators.joins import lookup
 from tarmac.operators.keyed import union_all
 from tarmac.operators.loading import LoadPlan, plan_load
 from tarmac.operators.manifests import RunSizes, listed_keys, not_completed, valid_manifests
@@ -17,7 +18,7 @@ from tarmac.operators.screening import screen_runs
 from tarmac.runtime import scratch
 from tarmac.runtime.concurrency import run_concurrently
 from tarmac.runtime.lease import lease
-from tarmac.sources.lake import envelopes_of_runs, not_yet_stored, read_manifests, read_runs
+from tarmac.sources.lake import FROM_STORE, RunSource, read_manifests, read_runs
 from tarmac.sources.store import Snapshot, Store, empty_table, inserts, upserts
 from tarmac.tables import (
     DELAYS,
@@ -33,7 +34,8 @@ from tarmac.tables import (
 LOG = logging.getLogger(__name__)
 
 LANDING_TIMEOUT_SECONDS = 120.0
-LANDING_POLL_SECONDS = 2.0
+FIRST_PAUSE_SECONDS = 1.0
+LONGEST_PAUSE_SECONDS = 15.0
 
 
 def load_runs(
@@ -41,6 +43,7 @@ def load_runs(
     run_id: str | None = None,
     replay: bool = False,
     timeout: float = LANDING_TIMEOUT_SECONDS,
+    source: RunSource = FROM_STORE,
 ) -> DataFrame:
     """Load the runs that are not completed yet, all runs (``replay``), or the one named.
 
@@ -52,38 +55,40 @@ def load_runs(
     """
     with lease(store.root, "load"), scratch.scope(store.spark):
         state = store.create_missing([*WAREHOUSE_TABLES, RAW_ENVELOPES])
-        manifests = _choose_runs(state, run_id, replay)
+        manifests = _choose_runs(source.manifests(state), state.read(LOAD_RUNS), run_id, replay)
         sizes = RunSizes.of(manifests)
         if run_id is not None and not sizes.runs:
             raise ledger.UnknownRun(f"Run {run_id} has no manifest")
         if sizes.runs:
             LOG.info("Loading %d runs of %d records into %s", sizes.runs, sizes.records, store.root)
             with _recording_crashes(store, manifests):
-                state = _load(store, state, manifests, sizes, timeout)
+                state = _load(store, state, source, manifests, sizes, timeout)
     return ledger.load_results(state.read(LOAD_RUNS).join(manifests, "run_id", "left_semi"))
 
 
-def await_landing(store: Store, manifests: DataFrame, timeout: float) -> Snapshot:
-    """The store's state once the valid manifests' records have landed, or after ``timeout``."""
-    deadline = time.monotonic() + timeout
-    missing = listed_keys(valid_manifests(manifests))
-    state, searched = store.snapshot(), None
-    while time.monotonic() < deadline:
-        if state.contents(RAW_ENVELOPES) != searched:
-            searched = state.contents(RAW_ENVELOPES)
-            missing = scratch.materialise(not_yet_stored(state, RAW_ENVELOPES, missing))
-            if missing.isEmpty():
-                break
-        time.sleep(max(0.0, min(LANDING_POLL_SECONDS, deadline - time.monotonic())))
-        state = store.snapshot()
-    return state
-
-
-def _choose_runs(state: Snapshot, run_id: str | None, replay: bool) -> DataFrame:
-    manifests = read_manifests(state)
+def _choose_runs(
+    manifests: DataFrame, entries: DataFrame, run_id: str | None, replay: bool
+) -> DataFrame:
     if run_id is not None:
         return manifests.where(F.col("run_id") == run_id)
-    return manifests if replay else not_completed(manifests, state.read(LOAD_RUNS))
+    return manifests if replay else not_completed(manifests, entries)
+
+
+def _await_landing(
+    store: Store, source: RunSource, manifests: DataFrame, key_count: int, timeout: float
+) -> None:
+    """Return once the manifests' records have landed, or after ``timeout`` seconds."""
+    deadline, pause = time.monotonic() + timeout, FIRST_PAUSE_SECONDS
+    missing = listed_keys(manifests)
+    while time.monotonic() < deadline:
+        lake = source.envelopes(store.snapshot(), missing, key_count)
+        missing = scratch.materialise(lookup(missing, lake, ["raw_key"], "left_anti"))
+        key_count = missing.count()
+        if not key_count:
+            return
+        LOG.info("Waiting for %d records to land", key_count)
+        time.sleep(max(0.0, min(pause, deadline - time.monotonic())))
+        pause = min(2 * pause, LONGEST_PAUSE_SECONDS)
 
 
 @contextmanager
@@ -99,7 +104,12 @@ def _recording_crashes(store: Store, manifests: DataFrame) -> Iterator[None]:
 
 
 def _load(
-    store: Store, start: Snapshot, manifests: DataFrame, sizes: RunSizes, timeout: float
+    store: Store,
+    start: Snapshot,
+    source: RunSource,
+    manifests: DataFrame,
+    sizes: RunSizes,
+    timeout: float,
 ) -> Snapshot:
     pending = ledger.pending_entries(manifests, start.read(LOAD_RUNS))
 
@@ -107,8 +117,8 @@ def _load(
         return store.commit(start, {LOAD_RUNS: upserts(pending)}, also_read=LOADED_TABLES)
 
     def work_out() -> LoadPlan:
-        landed = await_landing(store, manifests, timeout)
-        envelopes = envelopes_of_runs(landed, manifests, sizes)
+        _await_landing(store, source, valid_manifests(manifests), sizes.records, timeout)
+        envelopes = source.envelopes(store.snapshot(), listed_keys(manifests), sizes.records)
         stored = {table: start.read(table) for table in LOADED_TABLES}
         return plan_load(manifests, envelopes, stored, sizes)
 

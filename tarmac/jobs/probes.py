@@ -51,27 +51,23 @@ def _sound_flight_with_run(state: Snapshot) -> DataFrame:
 def _batches(specimen: DataFrame) -> DataFrame:
     """The four batches as ``staged_rows``; the last also moves the flight to another gate."""
 
-    def delay(flight_id: Column, minutes: int) -> Column:
-        return F.struct(
-            F.lit("probe").alias("delay_id"),
+    def batch(stage_id: int, flight_id: Column, minutes: int, *other_rows: Column) -> DataFrame:
+        delay = F.struct(
+            F.lit(f"probe-{stage_id}").alias("delay_id"),
             flight_id.alias("flight_id"),
             F.lit(minutes).alias("delay_min"),
             F.lit("probe").alias("reason"),
-            F.col("flight.scheduled_dep").alias("occurred_at"),
-        ).alias("delay")
+            F.timestamp_seconds(F.lit(stage_id)).alias("occurred_at"),
+        )
+        return specimen.select(F.lit(stage_id).alias("stage_id"), delay.alias("delay"), *other_rows)
 
     flight_id = F.col("flight.flight_id")
     regated = F.col("flight").withField("gate", F.lit("PROBE")).alias("flight")
-    orphan = delay(F.concat(flight_id, F.lit("-absent")), 10).withField("delay_id", F.lit("orphan"))
-    contents = {
-        SOUND_BATCH: [delay(flight_id, 10)],
-        PROBES["foreign_key_enforced"]: [orphan.alias("delay")],
-        PROBES["negative_delay_refused"]: [delay(flight_id, -1)],
-        PROBES["atomic_rollback"]: [regated, delay(flight_id, -1)],
-    }
-    batches = (
-        specimen.select(F.lit(stage_id).alias("stage_id"), *structs)
-        for stage_id, structs in contents.items()
-    )
+    batches = [
+        batch(SOUND_BATCH, flight_id, 10),
+        batch(PROBES["foreign_key_enforced"], F.concat(flight_id, F.lit("-absent")), 10),
+        batch(PROBES["negative_delay_refused"], flight_id, -1),
+        batch(PROBES["atomic_rollback"], flight_id, -1, regated),
+    ]
     staged_rows = union_all([empty_table(specimen.sparkSession, STAGED_ROWS), *batches])
     return staged_rows.withColumn("staged_at", F.current_timestamp())

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.admission import admit
-from tarmac.operators.keyed import lookup, prefilter, union_all
+from tarmac.operators.joins import lookup, prefilter
+from tarmac.operators.keyed import union_all
 from tarmac.operators.merging import (
     STAGED_STRUCTS,
     beside_stored,

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import split_names, translated
-from tarmac.operators.keyed import lookup, union_all
+from tarmac.operators.joins import lookup
+from tarmac.operators.keyed import union_all
 from tarmac.runtime.scratch import materialise
 from tarmac.sources.store import read_tables
 from tarmac.tables import LOAD_RUNS, REJECTED_EVENTS

@@ -18,7 +18,7 @@ from tarmac.functions.events import MAX_DELAY_MINUTES
 from tarmac.functions.text import holds
 from tarmac.functions.times import minutes_between, utc_date, utc_hour
 from tarmac.operators.flights import ON_TIME_BELOW_MINUTES, late_minutes, with_latest_delay
-from tarmac.operators.keyed import lookup
+from tarmac.operators.joins import salted_lookup
 from tarmac.runtime.scratch import materialise
 from tarmac.sources.store import read_table, read_tables
 from tarmac.tables import DELAYS, FLIGHTS
@@ -126,7 +126,8 @@ def _report_features() -> dict[str, Column]:
 
 def _with_known_delay(flights: DataFrame, delays: DataFrame) -> DataFrame:
     """Each flight's schedule and lateness, with its latest report that came in time."""
-    reports = lookup(delays, flights.select("flight_id", "scheduled_dep"), ["flight_id"], "inner")
+    schedules = flights.select("flight_id", "scheduled_dep")
+    reports = salted_lookup(delays, schedules, ["flight_id"], "delay_id", "inner")
     timely = reports.where(minutes_between("occurred_at", "scheduled_dep") >= NOTICE_MINUTES)
     return with_latest_delay(flights, timely).select(
         "flight_id",

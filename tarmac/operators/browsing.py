@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.keyed import lookup
+from tarmac.operators.joins import lookup
 from tarmac.operators.parsing import with_members
 
 PAGE_SIZE = 500

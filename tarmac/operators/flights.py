@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.times import minutes_between
-from tarmac.operators.keyed import last_by_key, lookup
+from tarmac.operators.joins import broadcast_if_small, lookup
+from tarmac.operators.keyed import last_by_key
 
 ON_TIME_BELOW_MINUTES = 15
 
@@ -40,7 +41,7 @@ def board_rows(flights: DataFrame, delays: DataFrame, passengers: DataFrame) ->
 
 def with_airports(rows: DataFrame, airports: DataFrame, details: Sequence[str]) -> DataFrame:
     """Add details of both ends, like ``origin_city`` and ``dest_city``; null for unknown codes."""
-    columns = rows.columns
+    columns, airports = rows.columns, broadcast_if_small(airports)
     for end in ("origin", "dest"):
         added = [f"{end}_{detail}" for detail in details]
         rows = lookup(rows, airports.select("code", *details).toDF(end, *added), [end])

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tarmac.operators.keyed import aggregate_by, lookup
+from tarmac.operators.joins import lookup
+from tarmac.operators.keyed import aggregate_by
 from tarmac.runtime.scratch import materialise
 
 TASK_EDGE_LIMIT = 500_000

@@ -1,4 +1,4 @@
-"""Grouping and joining by keys of which one may hold a large share of all rows."""
+"""Grouping by keys of which one may hold a large share of all rows."""
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
@@ -6,13 +6,26 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# At eight bytes a key, however long the keys are, this bounds the broadcast of ``prefilter``.
-BROADCAST_KEY_LIMIT = 1_000_000
+KEY_HASH = "_key_hash"
 
-# A table with fewer bytes on disk than this for each wanted key is not worth filtering first.
-WORTHWHILE_BYTES_PER_KEY = 500
 
-KEY_HASH = "_key_hash"
+def key_hash(keys: Sequence[str]) -> Column:
+    """A 64-bit hash of the keys, named ``KEY_HASH``."""
+    return F.xxhash64(*keys).alias(KEY_HASH)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def draw_rows(rows: DataFrame, identity: Sequence[str], one_in: int, limit: int) -> DataFrame:
+    """About one in so many rows, but no more than ``limit``, for finding out which keys are hot.
+
+    They are drawn by a hash of the ``identity`` columns, so the same on every try.
+    """
+    lot = F.xxhash64(*identity)
+    return rows.where(lot.between(0, 2**64 // one_in)).orderBy(lot).limit(limit)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,7 +40,7 @@ def aggregate_by(rows: DataFrame, keys: Sequence[str], **measures: Column) -> Da
     a hash goes in front, which settles nearly every comparison.
     """
     aggregates = (measure.alias(name) for name, measure in measures.items())
-    return rows.groupBy(_key_hash(keys), *keys).agg(*aggregates).drop(KEY_HASH)
+    return rows.groupBy(key_hash(keys), *keys).agg(*aggregates).drop(KEY_HASH)
 
 
 def first_by_key(
@@ -53,50 +66,6 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where(F.col("row_count") > 1)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``table`` with at most one row per key.
-
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle and
-    no later step counts on the join's partitioning. An aggregated ``table``, or a grouping by the
-    same keys afterwards, would prevent that. Joining on a hash of the keys as well gives the join
-    shuffles of its own, so the split is always possible.
-    """
-    key_hash = _key_hash(keys)
-    joined = rows.select("*", key_hash).join(table.select("*", key_hash), [KEY_HASH, *keys], how)
-    return joined.drop(KEY_HASH)
-
-
-def flag_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """``rows`` with a column that tells whether their key is among the unique keys of ``table``."""
-    marks = table.select(*keys, F.lit(True).alias(flag))
-    return lookup(rows, marks, keys).fillna(False, [flag])
-
-
-def is_worth_filtering(table: DataFrame, wanted_count: int) -> bool:
-    """Whether that many rows are only a small part of a table, going by the size of its files."""
-    table_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return table_bytes >= wanted_count * WORTHWHILE_BYTES_PER_KEY
-
-
-def prefilter(
-    table: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int
-) -> DataFrame:
-    """Spare a later join the shuffle of a big ``table`` when only a few of its keys are wanted.
-
-    The result has every row with a wanted key, and may have others. ``wanted_count`` is an upper
-    bound on the rows of ``wanted``: within the broadcast limit the table is filtered by key hash
-    as it is scanned, and beyond it the table is returned whole.
-    """
-    if wanted_count > BROADCAST_KEY_LIMIT or not is_worth_filtering(table, wanted_count):
-        return table
-    hashes = F.broadcast(wanted.select(_key_hash(keys)))
-    return table.join(hashes, F.xxhash64(*keys) == F.col(KEY_HASH), "left_semi")
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys).alias(KEY_HASH)
-
-
 def _extreme_by_key(
     extreme: Callable[[Column], Column],
     rows: DataFrame,

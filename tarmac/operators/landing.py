@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.envelopes import lake_key, payload_base64, payload_text, send_date
 from tarmac.functions.times import now_text
-from tarmac.operators.keyed import lookup
+from tarmac.operators.joins import broadcast_if_small, lookup
+from tarmac.runtime.scratch import materialise
 from tarmac.tables import BROKER_RECORDS, RAW_ENVELOPES
 
+PARTITION = ["topic", "partition_no"]
+
 
 def envelopes_of(records: DataFrame) -> DataFrame:
     """Wrap every broker record, whatever it holds, without losing a byte of its value."""
@@ -28,6 +31,17 @@ def distinct_envelopes(records: DataFrame) -> DataFrame:
     return envelopes_of(once).withColumn("ingested_at", F.lit(now_text()))
 
 
+def within_retention(envelopes: DataFrame, records: DataFrame) -> DataFrame:
+    """The envelopes between the lowest and highest offset that the broker still holds."""
+    offset = F.col("offset_no")
+    spans = records.groupBy(*PARTITION).agg(F.min(offset).alias("low"), F.max(offset).alias("high"))
+    return (
+        lookup(envelopes, broadcast_if_small(materialise(spans)), PARTITION, "inner")
+        .where(offset.between(F.col("low"), F.col("high")))
+        .drop("low", "high")
+    )
+
+
 def compare_with_lake(fresh: DataFrame, lake: DataFrame) -> DataFrame:
     """Add ``change_kind`` to fresh envelopes: ``added``, ``same`` or ``repaired``.
 

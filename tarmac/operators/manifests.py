@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.events import LOWER_CASE_UUID, is_type
 from tarmac.functions.text import holds, matches, names_where
-from tarmac.operators.keyed import lookup
+from tarmac.operators.joins import lookup
 from tarmac.operators.parsing import with_fields
 from tarmac.tables import RUN_MANIFESTS
 

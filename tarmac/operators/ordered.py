@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.keyed import draw_rows, shuffle_partitions
+
 SLICES_PER_SHUFFLE_PARTITION = 2
 DRAWS_PER_SLICE = 16
 MIN_ROWS_PER_SLICE = 2_000
@@ -105,16 +107,12 @@ def _draw_cuts(rows: DataFrame) -> pa.Table:
 
     They are fetched once, so a task that is run again after an executor is lost sees the same.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(SLICES_PER_SHUFFLE_PARTITION * partitions, MAX_SLICES)
+    slices = min(SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows), MAX_SLICES)
     rows_per_draw = max(MIN_ROWS_PER_SLICE // DRAWS_PER_SLICE, slices)
     drawn = F.sort_array(F.collect_list("_order"))
     cuts = F.filter(drawn, lambda _order, place: (place + 1) % DRAWS_PER_SLICE == 0)
     return (
-        rows.select(F.xxhash64("_order", "_group").alias("_draw"), "_group", "_order")
-        .where(F.col("_draw").between(0, 2**64 // rows_per_draw))
-        .orderBy("_draw")
-        .limit(slices * DRAWS_PER_SLICE)
+        draw_rows(rows, ["_order", "_group"], rows_per_draw, slices * DRAWS_PER_SLICE)
         .groupBy("_group")
         .agg(cuts.alias("_cuts"))
         .where(F.size("_cuts") > 0)

@@ -8,8 +8,8 @@ Each of the four cross-record steps compares a record with the lowest or highest
 group. A manifest states the size of its run beforehand, which allows two ways of finding these:
 
 * Ordinary runs are shuffled once, by run, and every step is a window within that partitioning.
-* A run too large for one task is never gathered. Every step is a pre-aggregation and a join that
-  Spark can split, so even a single flight, booking or event id may hold most of its records.
+* A run too large for one task is never gathered. Every step is a pre-aggregation and a salted
+  join, so even a single flight, booking or event id may hold most of its records.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.events import is_type
 from tarmac.functions.text import names_where, sha256
-from tarmac.operators.keyed import aggregate_by, lookup, prefilter
+from tarmac.operators.joins import prefilter, salted_lookup
+from tarmac.operators.keyed import aggregate_by, shuffle_partitions
 from tarmac.operators.manifests import RunSizes, listed_keys, listed_records
 from tarmac.operators.parsing import validated
 from tarmac.runtime.scratch import materialise
@@ -96,8 +97,8 @@ def screen_runs(
         return records.withColumn("payload", F.when(F.lit(keep_payloads), F.col("payload")))
 
     sizes = sizes or RunSizes.of(manifests)
-    partitions = int(manifests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    size_limit = min(max(sizes.records // partitions, ALWAYS_ORDINARY_UP_TO), ALWAYS_LARGE_ABOVE)
+    even_share = sizes.records // shuffle_partitions(manifests)
+    size_limit = min(max(even_share, ALWAYS_ORDINARY_UP_TO), ALWAYS_LARGE_ABOVE)
     is_large = F.size("raw_keys") > size_limit
     ordinary = checked(manifests.where(~is_large), envelopes).repartition("run_id")
     screened = _screen(ordinary, _extremes_by_window)
@@ -218,8 +219,9 @@ def _extremes_by_join(records: DataFrame, keys: Sequence[str], value: Column) ->
     groups = aggregate_by(
         records, ["_group"], lowest=F.min(value), highest=F.max(value), size=F.count("*")
     )
+    shared = materialise(groups.where(F.col("size") > 1).drop("size"))
     return (
-        lookup(records, groups.where(F.col("size") > 1).drop("size"), ["_group"])
+        salted_lookup(records, shared, ["_group"], "raw_key")
         .withColumns({name: F.coalesce(name, value) for name in ("lowest", "highest")})
         .drop("_group")
     )

@@ -9,7 +9,8 @@ from tarmac.functions import labels
 from tarmac.functions.text import sha256
 from tarmac.operators.browsing import first_page, first_page_keys
 from tarmac.operators.flights import board_rows, with_airports, with_latest_delay
-from tarmac.operators.keyed import first_by_key, last_by_key, lookup
+from tarmac.operators.joins import lookup
+from tarmac.operators.keyed import first_by_key, last_by_key
 from tarmac.operators.manifests import listed_records
 from tarmac.operators.ordered import with_row_number
 from tarmac.operators.parsing import with_fields, with_members

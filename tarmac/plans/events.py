@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.events import FIELDS
 from tarmac.operators import screening
 from tarmac.operators.graph import connected_components, links_through
-from tarmac.operators.keyed import aggregate_by, lookup
+from tarmac.operators.joins import lookup, salted_lookup
+from tarmac.operators.keyed import aggregate_by
 from tarmac.operators.ledger import COUNTS
 from tarmac.operators.parsing import with_fields
 from tarmac.operators.screening import BOOKING, CONTENT_ORDER, EVENT_ID, NATURAL_KEY, screen_runs
@@ -122,8 +123,8 @@ def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     by_natural_key = records.withColumn("natural_key", F.struct(*NATURAL_KEY))
     components = connected_components(links_through(by_natural_key, "node", ["natural_key"]))
-    cluster = F.coalesce("component", "node")
-    records = lookup(records, components, ["node"]).withColumn("cluster", cluster)
+    records = salted_lookup(records, components, ["node"], "raw_key")
+    records = records.withColumn("cluster", F.coalesce("component", "node"))
     clusters = aggregate_by(
         records,
         ["cluster"],
@@ -131,6 +132,7 @@ def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         cluster_size=F.count("*"),
         kept_count=F.count_if("is_kept"),
     )
-    return lookup(records, clusters.where(F.col("cluster_size") > 1), ["cluster"], "inner").select(
+    tangles = materialise(clusters.where(F.col("cluster_size") > 1))
+    return salted_lookup(records, tangles, ["cluster"], "raw_key", "inner").select(
         "run_id", "raw_key", "cluster_key", "cluster_size", "kept_count", "is_kept"
     )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import constraints
-from tarmac.operators.keyed import flag_matches, lookup, repeated_keys, union_all
+from tarmac.operators.joins import lookup, salted_lookup
+from tarmac.operators.keyed import repeated_keys, union_all
 from tarmac.operators.merging import POLICIES, STAGED_STRUCTS, distinct_staged
 from tarmac.operators.quality import final_state_problems
 from tarmac.sources.store import Snapshot, Store, read_table, read_tables
@@ -68,8 +69,9 @@ def _audit_rules(snapshot: Snapshot, table: Table) -> DataFrame:
     rows, failures = snapshot.read(table), constraints.failed_row_checks(table)
     if link := table.foreign_key:
         parents = constraints.parent_ids(table, snapshot.read(link.parent))
-        rows = flag_matches(rows, parents, [link.column], "has_parent")
-        failures[link.name] = ~F.col("has_parent")
+        parents = parents.withColumn("has_parent", F.lit(True))
+        rows = salted_lookup(rows, parents, [link.column], table.id_column)
+        failures[link.name] = F.isnull("has_parent")
     results = (
         F.struct(
             F.lit(AUDIT_NAMES.get(name, name)).alias("rule_name"),

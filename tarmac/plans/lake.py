@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.envelopes import envelope_digest, lake_key, message_digest
 from tarmac.functions.text import holds, sha256
-from tarmac.operators.keyed import aggregate_by, flag_matches, lookup, prefilter, union_all
+from tarmac.operators.joins import broadcast_if_small, flag_matches, lookup, prefilter
+from tarmac.operators.keyed import aggregate_by, union_all
+from tarmac.operators.landing import PARTITION, within_retention
 from tarmac.operators.manifests import listed_keys
 from tarmac.operators.ordered import latest, over_earlier_rows
 from tarmac.operators.parsing import with_fields
@@ -14,19 +16,14 @@ from tarmac.sources.lake import read_runs
 from tarmac.sources.store import read_table, read_tables
 from tarmac.tables import BROKER_RECORDS, RAW_ENVELOPES
 
-PARTITION = ["topic", "partition_no"]
-POSITION = [*PARTITION, "offset_no"]
+POSITION = BROKER_RECORDS.key
 WORD_BITS = 64
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every retained position at which broker and lake differ: missing, different or extra."""
     broker, envelopes = read_tables(spark, data_dir, BROKER_RECORDS, RAW_ENVELOPES)
-    offset = F.col("offset_no")
-    spans = broker.groupBy(*PARTITION).agg(F.min(offset).alias("low"), F.max(offset).alias("high"))
-    retained = lookup(envelopes, materialise(spans), PARTITION, "inner").where(
-        offset.between(F.col("low"), F.col("high"))
-    )
+    retained = within_retention(envelopes, broker)
     landed = envelope_digest(F.col("payload"), F.col("payload_base64"))
     both_sides = union_all(
         [
@@ -82,7 +79,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = materialise(envelopes.groupBy(*PARTITION).agg(next_offset.alias("landed_offset")))
     waits = ~holds(offset < F.col("landed_offset"))
     sent = (
-        lookup(broker, landed, PARTITION)
+        lookup(broker, broadcast_if_small(landed), PARTITION)
         .groupBy(*PARTITION)
         .agg(
             next_offset.alias("end_offset"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.flights import with_airports, with_child_count
 from tarmac.operators.graph import hop_counts
-from tarmac.operators.keyed import flag_matches
+from tarmac.operators.joins import flag_matches
 from tarmac.sources.store import read_table, read_tables
 from tarmac.tables import AIRPORTS, FLIGHTS, PASSENGERS
 

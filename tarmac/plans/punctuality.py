@@ -13,7 +13,8 @@ from tarmac.operators.flights import (
     latest_delays,
     with_latest_delay,
 )
-from tarmac.operators.keyed import lookup, union_all
+from tarmac.operators.joins import lookup, salted_lookup
+from tarmac.operators.keyed import union_all
 from tarmac.operators.ordered import latest, over_earlier_rows, row_count, total, with_row_number
 from tarmac.runtime.scratch import materialise
 from tarmac.sources.store import read_table, read_tables
@@ -100,8 +101,9 @@ def checkin_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     bucket = F.least(F.greatest(floored, F.lit(-LEAD_BUCKET_MINUTES)), F.lit(LONGEST_LEAD_MINUTES))
     airport, bookings = Window.partitionBy("origin"), F.sum("booking_count")
     earliest_first = airport.orderBy(F.desc("lead_bucket_min"))
+    schedules = flights.select("flight_id", "origin", "scheduled_dep")
     return (
-        lookup(passengers, flights, ["flight_id"], "inner")
+        salted_lookup(passengers, schedules, ["flight_id"], "pax_id", "inner")
         .groupBy("origin", bucket.cast("int").alias("lead_bucket_min"))
         .agg(F.count("*").alias("booking_count"))
         .withColumn("checked_in_share", bookings.over(earliest_first) / bookings.over(airport))

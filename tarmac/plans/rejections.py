@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import split_names
-from tarmac.operators.keyed import lookup
+from tarmac.operators.joins import lookup, salted_lookup
 from tarmac.operators.screening import screen_runs
 from tarmac.sources.lake import read_manifests
 from tarmac.sources.store import Store, read_table, read_tables
@@ -14,7 +14,7 @@ from tarmac.tables import LOAD_RUNS, RAW_ENVELOPES, REJECTED_EVENTS
 def rejected_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined records with their reasons, whole payload and the status of their run."""
     rejected, ledger = read_tables(spark, data_dir, REJECTED_EVENTS, LOAD_RUNS)
-    return lookup(rejected, ledger, ["run_id"]).select(
+    return salted_lookup(rejected, ledger.select("run_id", "status"), ["run_id"], "raw_key").select(
         "run_id",
         "raw_key",
         "reason",

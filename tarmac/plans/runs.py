@@ -7,7 +7,8 @@ from tarmac.functions.events import sets_status
 from tarmac.functions.labels import run_label
 from tarmac.operators import ledger
 from tarmac.operators.graph import connected_components, links_through
-from tarmac.operators.keyed import aggregate_by, lookup
+from tarmac.operators.joins import lookup
+from tarmac.operators.keyed import aggregate_by
 from tarmac.operators.manifests import (
     LOAD_ORDER,
     distinct_keys,

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import folding
-from tarmac.operators.keyed import lookup, union_all
+from tarmac.operators.joins import lookup
+from tarmac.operators.keyed import union_all
 from tarmac.operators.ledger import is_completed
 from tarmac.operators.loading import plan_load
-from tarmac.operators.manifests import RunSizes
+from tarmac.operators.manifests import RunSizes, listed_keys
 from tarmac.operators.screening import kept_events
-from tarmac.sources.lake import envelopes_of_runs, read_manifests, read_runs
+from tarmac.sources.lake import FROM_STORE, read_manifests, read_runs
 from tarmac.sources.store import Snapshot, Store
 from tarmac.tables import FLIGHTS, LOAD_RUNS, LOADED_TABLES, RAW_ENVELOPES
 
@@ -75,7 +76,8 @@ def replay_effects(snapshot: Snapshot, runs: DataFrame) -> DataFrame:
     manifests = read_manifests(snapshot).join(runs, "run_id", "left_semi")
     sizes = RunSizes.of(manifests)
     stored = {table: snapshot.read(table) for table in LOADED_TABLES}
-    plan = plan_load(manifests, envelopes_of_runs(snapshot, manifests, sizes), stored, sizes)
+    envelopes = FROM_STORE.envelopes(snapshot, listed_keys(manifests), sizes.records)
+    plan = plan_load(manifests, envelopes, stored, sizes)
     counts = (
         union_all(rows.select("first_batch", "replaces") for rows in plan.changes().values())
         .groupBy(F.col("first_batch").alias("run_id"))

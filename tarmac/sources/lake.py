@@ -1,12 +1,14 @@
 """Reading the raw lake and the manifests."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.envelopes import key_date
 from tarmac.functions.text import any_of
-from tarmac.operators.keyed import is_worth_filtering, prefilter, union_all
-from tarmac.operators.manifests import RunSizes, listed_keys
+from tarmac.operators.joins import is_worth_filtering, prefilter
+from tarmac.operators.keyed import last_by_key, union_all
 from tarmac.runtime.files import Location
 from tarmac.runtime.scratch import materialise
 from tarmac.sources.broker import stream_files
@@ -18,6 +20,33 @@ MAX_KEY_RANGES = 10_000
 MAX_PUSHED_KEY_RANGES = 64
 
 
+@dataclass(frozen=True)
+class RunSource:
+    """Where a load finds its input: in the store, unless a folder of JSON documents is named."""
+
+    manifest_folder: str | None = None
+    envelope_folder: str | None = None
+
+    def manifests(self, snapshot: Snapshot) -> DataFrame:
+        """All manifests."""
+        if self.manifest_folder:
+            return read_json_manifests(snapshot.spark, self.manifest_folder)
+        return read_manifests(snapshot)
+
+    def envelopes(self, snapshot: Snapshot, keys: DataFrame, key_count: int) -> DataFrame:
+        """A part of the lake that holds all it has of at most ``key_count`` keys."""
+        if self.envelope_folder:
+            lake = read_json_envelopes(snapshot.spark, self.envelope_folder)
+            return prefilter(lake, keys, ["raw_key"], key_count)
+        lake = snapshot.read(RAW_ENVELOPES)
+        if is_worth_filtering(lake, key_count):
+            return rows_near(snapshot, RAW_ENVELOPES, keys)
+        return lake
+
+
+FROM_STORE = RunSource()
+
+
 def read_manifests(snapshot: Snapshot) -> DataFrame:
     """All manifests of a store: those in its table and the JSON documents in ``manifests/``."""
     spark = snapshot.spark
@@ -48,29 +77,29 @@ def stream_arrivals(snapshot: Snapshot) -> DataFrame:
 
 
 def read_json_manifests(spark: SparkSession, folder: str) -> DataFrame:
-    """Manifests stored as one JSON document per line."""
-    return _read_documents(spark, folder, RUN_MANIFESTS.ddl)
+    """Manifests stored as one JSON document per line; an unreadable one is an error.
+
+    They are read as text, because Spark's JSON reader fails on some filters that it is handed.
+    """
+    lines = spark.read.text(folder, recursiveFileLookup=True).where(F.trim("value") != "")
+    manifest = F.from_json("value", RUN_MANIFESTS.ddl, {"mode": "FAILFAST"})
+    return lines.select(F.inline(F.array(manifest)))
 
 
 def read_json_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Envelopes stored as one JSON document per line, in any tree of folders.
 
-    A position may also be spelt ``partition`` and ``offset``, as Kafka consumers write it.
+    A position may also be spelt ``partition`` and ``offset``, as Kafka consumers write it. Of
+    several documents with one key, the one that landed last counts.
     """
-    documents = _read_documents(spark, folder, f"{RAW_ENVELOPES.ddl}, partition int, offset bigint")
+    reader = spark.read.schema(f"{RAW_ENVELOPES.ddl}, partition int, offset bigint")
+    documents = reader.json(folder, mode="FAILFAST", recursiveFileLookup=True)
     position = {
         "partition_no": F.coalesce("partition_no", "partition"),
         "offset_no": F.coalesce("offset_no", "offset"),
     }
-    return documents.withColumns(position).select(*RAW_ENVELOPES.columns)
-
-
-def envelopes_of_runs(snapshot: Snapshot, manifests: DataFrame, sizes: RunSizes) -> DataFrame:
-    """A part of the lake that holds the runs' records; the whole if they make up much of it."""
-    lake = snapshot.read(RAW_ENVELOPES)
-    if not is_worth_filtering(lake, sizes.records):
-        return lake
-    return rows_near(snapshot, RAW_ENVELOPES, listed_keys(manifests))
+    envelopes = documents.withColumns(position).select(*RAW_ENVELOPES.columns)
+    return last_by_key(envelopes, RAW_ENVELOPES.key, ["ingested_at"])
 
 
 def rows_near(snapshot: Snapshot, table: Table, keys: DataFrame) -> DataFrame:
@@ -107,7 +136,3 @@ def not_yet_stored(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFra
     rows = materialise(rows)
     stored = rows_near(snapshot, table, rows).select("raw_key")
     return rows.join(stored, "raw_key", "left_anti")
-
-
-def _read_documents(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).json(folder, mode="FAILFAST", recursiveFileLookup=True)

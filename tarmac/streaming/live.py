@@ -15,7 +15,8 @@ from tarmac.functions.events import FIELDS, INSTANT_FIELDS, is_type
 from tarmac.functions.text import sha256
 from tarmac.functions.times import minutes_between, utc_hour_start
 from tarmac.operators.folding import fold_flights
-from tarmac.operators.keyed import aggregate_by, first_by_key, lookup, union_all
+from tarmac.operators.joins import lookup
+from tarmac.operators.keyed import aggregate_by, first_by_key, union_all
 from tarmac.operators.landing import distinct_envelopes, envelopes_of
 from tarmac.operators.parsing import validated
 from tarmac.operators.screening import CONTENT_ORDER, EVENT_ID, EVENT_ORDER, FLIGHT

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.folding import screen_for_loading, table_rows
-from tarmac.operators.keyed import lookup, union_all
+from tarmac.operators.joins import lookup
+from tarmac.operators.keyed import last_by_key, repeated_keys, union_all
 from tarmac.operators.ledger import COUNTS
 from tarmac.operators.manifests import RunSizes, listed_keys, listed_records, valid_manifests
 from tarmac.operators.screening import run_counts
 from tarmac.runtime.scratch import materialise, materialise_all
 from tarmac.sources.lake import (
-    envelopes_of_runs,
+    FROM_STORE,
     not_yet_stored,
     read_manifests,
     rows_near,
@@ -22,7 +23,15 @@ from tarmac.sources.lake import (
 )
 from tarmac.sources.store import Snapshot, Store, inserts
 from tarmac.streaming.runner import StreamJob
-from tarmac.tables import DELAYS, FLIGHTS, LOADED_TABLES, PASSENGERS, Table, by_key_date
+from tarmac.tables import (
+    DELAYS,
+    FLIGHTS,
+    LOADED_TABLES,
+    PASSENGERS,
+    RAW_ENVELOPES,
+    Table,
+    by_key_date,
+)
 
 ROW_COUNTS = {FLIGHTS: "flight_count", DELAYS: "delay_count", PASSENGERS: "passenger_count"}
 
@@ -47,10 +56,10 @@ def _stage_ready_runs(state: Snapshot, arrivals: DataFrame) -> dict[Table, DataF
         valid_manifests(unfinished).select("run_id", "raw_keys"),
         not_yet_stored(state, ARRIVED_KEYS, arrivals.select("raw_key").dropna().distinct()),
     )
-    sizes = RunSizes.of(waiting)
-    lake, arrived = envelopes_of_runs(state, waiting, sizes), fresh
+    keys, sizes = listed_keys(waiting), RunSizes.of(waiting)
+    lake, arrived = _without_repeats(FROM_STORE.envelopes(state, keys, sizes.records)), fresh
     if not state.is_empty(ARRIVED_KEYS):
-        arrived = fresh.union(rows_near(state, ARRIVED_KEYS, listed_keys(waiting)))
+        arrived = fresh.union(rows_near(state, ARRIVED_KEYS, keys))
 
     # The stream may see a file a moment before the commit that makes it part of the lake.
     available = lookup(arrived, lake, ["raw_key"], "left_semi")
@@ -65,6 +74,13 @@ def _stage_ready_runs(state: Snapshot, arrivals: DataFrame) -> dict[Table, DataF
     }
 
 
+def _without_repeats(lake: DataFrame) -> DataFrame:
+    """Files that others put into the lake may overlap; only then are payloads shuffled for it."""
+    if repeated_keys(lake, RAW_ENVELOPES.key).isEmpty():
+        return lake
+    return last_by_key(lake, RAW_ENVELOPES.key, ["ingested_at"])
+
+
 def _ledger_entries(records: DataFrame, rows: dict[Table, DataFrame]) -> DataFrame:
     marks = union_all(
         rows[table].select("run_id", F.lit(True).alias(name)) for table, name in ROW_COUNTS.items()

@@ -1 +1,5 @@
-"""Builders, comparisons and slow but obvious versions of the jobs, for the tests."""
+"""Helpers that the tests share."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.comparing")

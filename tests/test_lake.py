@@ -6,7 +6,7 @@ import pytest
 
 from tarmac.jobs.lake import compact_json, recover_lake
 from tarmac.jobs.manifests import close_runs
-from tarmac.operators import keyed
+from tarmac.operators import joins
 from tarmac.plans.lake import delivery_reconciliation
 from tarmac.plans.runs import manifest_validation
 from tarmac.sources import lake
@@ -71,7 +71,7 @@ def test_manifests_are_valid_documents_and_are_never_replaced(spark, awkward, tm
 
 @pytest.mark.parametrize("exceeded", [None, "MAX_PUSHED_KEY_RANGES", "MAX_KEY_RANGES"])
 def test_pruning_the_lake_loses_no_wanted_key(spark, awkward, monkeypatch, exceeded):
-    monkeypatch.setattr(keyed, "WORTHWHILE_BYTES_PER_KEY", 0)
+    monkeypatch.setattr(joins, "WORTHWHILE_BYTES_PER_KEY", 0)
     if exceeded:
         monkeypatch.setattr(lake, exceeded, 1)
     envelopes, store = Store(spark, awkward).snapshot().read(RAW_ENVELOPES), Store.temporary(spark)

@@ -1,5 +1,6 @@
 """Loading many runs at once ends as loading them one by one would."""
 
+import json
 import threading
 
 import pytest
@@ -12,6 +13,7 @@ from tarmac.plans.dashboard import event_distribution, run_kpis
 from tarmac.plans.states import replay_changes
 from tarmac.runtime.lease import AlreadyRunning, lease
 from tarmac.sources.broker import CapturedBroker
+from tarmac.sources.lake import RunSource
 from tarmac.sources.store import Store
 from tarmac.tables import (
     DELAYS,
@@ -224,6 +226,19 @@ def test_a_load_waits_for_records_that_land_late(spark, tmp_path):
     landing.join()
 
 
+def test_a_load_reads_one_json_file_per_envelope_and_manifest(spark, one_run, tmp_path):
+    documents = {row["raw_key"]: row for row in read_file(one_run, RAW_ENVELOPES)}
+    documents["raw/copy.json"] = next(iter(documents.values()))
+    [documents["manifests/run.json"]] = read_file(one_run, RUN_MANIFESTS)
+    for name, document in documents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"{json.dumps(document)}\n")
+
+    source = RunSource(str(tmp_path / "manifests"), str(tmp_path / "raw"))
+    [result] = rows_of(load_runs(Store.temporary(spark), source=source))
+    assert list(result.values()) == [run_id(1), "completed", None, 32, 28, 4, 0]
+
+
 def test_a_run_without_a_manifest_and_a_second_active_load_are_refused(spark, one_run):
     store = Store.fork(spark, one_run)
     with pytest.raises(LookupError, match="no manifest"):

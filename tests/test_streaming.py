@@ -72,7 +72,7 @@ def test_restarts_and_redeliveries_change_nothing(spark, awkward, tmp_path, name
     for commits in (False, True):
         with pytest.raises(StreamingQueryException, match="power cut"):
             job.drain(source, StoppingStore(store, commits))
-    assert_same_rows(job.drain(source, store), stated(awkward, name))
+    assert_same_rows(job.drain(source, store).drop("ingested_at"), stated(awkward, name))
 
     if job is live.QUARANTINE:
         valid = [row["raw_key"] for row in stated(awkward, "live_validation") if not row["reasons"]]
