@@ -19,7 +19,8 @@ from tarmac.runtime import scratch
 from tarmac.runtime.concurrency import run_concurrently
 from tarmac.runtime.lease import lease
 from tarmac.sources.lake import FROM_STORE, RunSource, read_manifests, read_runs
-from tarmac.sources.store import Snapshot, Store, empty_table, inserts, upserts
+from tarmac.sources.layers import empty_table
+from tarmac.sources.store import Snapshot, Store, inserts, upserts
 from tarmac.tables import (
     DELAYS,
     FLIGHTS,

@@ -8,7 +8,8 @@ from tarmac.jobs.publish import STAGE_VERDICTS, publish_staged
 from tarmac.operators.constraints import failed_row_checks
 from tarmac.operators.keyed import union_all
 from tarmac.runtime import scratch
-from tarmac.sources.store import Snapshot, Store, empty_table, inserts
+from tarmac.sources.layers import empty_table
+from tarmac.sources.store import Snapshot, Store, inserts
 from tarmac.tables import FLIGHTS, LOAD_RUNS, STAGED_ROWS
 
 # The stage ids of a sound batch, and of the faulty batch of each probe.
@@ -42,7 +43,7 @@ def probe_publishing(state: Snapshot) -> dict[str, bool]:
 
 
 def _sound_flight_with_run(state: Snapshot) -> DataFrame:
-    sound = state.read(FLIGHTS, where=~any_of(failed_row_checks(FLIGHTS).values()))
+    sound = state.read(FLIGHTS).where(~any_of(failed_row_checks(FLIGHTS).values()))
     flights = sound.select(F.col("source_run_id").alias("run_id"), F.struct("*").alias("flight"))
     entries = state.read(LOAD_RUNS).withColumn("manifest", F.lit("{}"))
     return flights.join(entries.select("run_id", F.struct("*").alias("run")), "run_id").limit(1)

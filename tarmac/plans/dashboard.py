@@ -9,7 +9,7 @@ from tarmac.functions import labels
 from tarmac.functions.text import sha256
 from tarmac.operators.browsing import first_page, first_page_keys
 from tarmac.operators.flights import board_rows, with_airports, with_latest_delay
-from tarmac.operators.joins import lookup
+from tarmac.operators.joins import lookup, salted_lookup
 from tarmac.operators.keyed import first_by_key, last_by_key
 from tarmac.operators.manifests import listed_records
 from tarmac.operators.ordered import with_row_number
@@ -155,8 +155,8 @@ def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
         source_count=F.count("*"),
     )
     statuses = ledger.select("run_id", F.col("status").alias("run_status"))
-    traced = lookup(last_events, statuses, ["run_id"]).join(chosen, EVENT_OF_FLIGHT, "left")
-    return traced.select(
+    traced = salted_lookup(last_events, statuses, ["run_id"], "flight_id")
+    return traced.join(chosen, EVENT_OF_FLIGHT, "left").select(
         "flight_id",
         F.col("run_id").alias("source_run_id"),
         "run_status",

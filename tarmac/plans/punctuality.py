@@ -13,9 +13,9 @@ from tarmac.operators.flights import (
     latest_delays,
     with_latest_delay,
 )
-from tarmac.operators.joins import lookup, salted_lookup
+from tarmac.operators.joins import salted_lookup
 from tarmac.operators.keyed import union_all
-from tarmac.operators.ordered import latest, over_earlier_rows, row_count, total, with_row_number
+from tarmac.operators.ordered import latest, over_earlier_rows, total, with_row_number
 from tarmac.runtime.scratch import materialise
 from tarmac.sources.store import read_table, read_tables
 from tarmac.tables import DELAYS, FLIGHTS, PASSENGERS
@@ -71,22 +71,24 @@ def delay_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each report revised the one before, and how far it missed the real departure."""
     delays, flights = read_tables(spark, data_dir, DELAYS, FLIGHTS)
+    is_report, minutes = F.isnotnull("delay_id"), F.col("delay_min")
+    # A flight's own row has no report time, so it comes before all its reports.
     reports = over_earlier_rows(
-        delays,
+        union_all([delays, flights.select("flight_id", late_minutes().alias("late_min"))]),
         ["flight_id"],
         ["occurred_at", "delay_id"],
-        earlier=row_count(),
-        previous=latest(F.struct("delay_min", "reason")),
+        earlier=total(is_report.cast("int")),
+        previous=latest(F.when(is_report, F.struct("delay_min", "reason"))),
+        lateness=latest("late_min"),
     )
-    minutes = F.col("delay_min")
-    return lookup(reports, flights, ["flight_id"]).select(
+    return reports.where(is_report).select(
         "flight_id",
         "occurred_at",
         (F.col("earlier") + 1).alias("report_no"),
         "delay_min",
         (minutes.cast("bigint") - F.col("previous.delay_min")).alias("change_min"),
         (F.col("reason") != F.col("previous.reason")).alias("reason_changed"),
-        (minutes - late_minutes()).alias("error_min"),
+        (minutes - F.col("lateness")).alias("error_min"),
     )
 
 
@@ -123,17 +125,22 @@ def delay_known_at_checkin(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("occurred_at").alias("moment"),
         F.struct("delay_min", "occurred_at").alias("report"),
     )
-    # A report has no pax_id, which puts it before a check-in of the same moment.
-    time_order = ["moment", "pax_id", "delay_id"]
+    finals = latest_delays(delays).select("flight_id", "delay_min")
+    # Nulls sort first: a flight's final delay opens its rows, and a report precedes a check-in of
+    # the same moment.
     bookings = over_earlier_rows(
-        union_all([checkins, reports]), ["flight_id"], time_order, known=latest("report")
+        union_all([checkins, reports, materialise(finals)]),
+        ["flight_id"],
+        ["moment", "pax_id", "delay_id"],
+        known=latest("report"),
+        final_delay_min=latest("delay_min"),
     ).where(F.isnotnull("pax_id"))
-    added = F.zeroifnull("delay_min").cast("bigint") - F.zeroifnull("known.delay_min")
-    return lookup(bookings, latest_delays(delays), ["flight_id"]).select(
+    added = F.zeroifnull("final_delay_min").cast("bigint") - F.zeroifnull("known.delay_min")
+    return bookings.select(
         *PASSENGERS.columns,
         F.col("known.delay_min").alias("known_delay_min"),
         F.col("known.occurred_at").alias("known_since"),
-        F.col("delay_min").alias("final_delay_min"),
+        "final_delay_min",
         added.alias("added_min"),
     )
 

@@ -38,7 +38,7 @@ def flight_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights of completed runs whose stored state is not what their raw records give now."""
     snapshot = Store(spark, data_dir).snapshot()
-    completed = snapshot.read(LOAD_RUNS, where=is_completed())
+    completed = snapshot.read(LOAD_RUNS).where(is_completed())
     manifests = read_manifests(snapshot).join(completed, "run_id", "left_semi")
     runs = manifests.select(F.col("run_id").alias("source_run_id"))
     sides = {
@@ -68,7 +68,7 @@ def replay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is published. A run is ``replay_safe`` if it would load again and change nothing.
     """
     snapshot = Store(spark, data_dir).snapshot()
-    return replay_effects(snapshot, snapshot.read(LOAD_RUNS, where=is_completed()))
+    return replay_effects(snapshot, snapshot.read(LOAD_RUNS).where(is_completed()))
 
 
 def replay_effects(snapshot: Snapshot, runs: DataFrame) -> DataFrame:

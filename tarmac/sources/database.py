@@ -25,6 +25,12 @@ SPARK_ONLY_CHECKS = ("airport_code", "service_date")
 POSTGRES_TYPES = {"string": 'TEXT COLLATE "C"', "long text": "TEXT", "timestamp": "TIMESTAMPTZ"}
 DERBY_TYPES = {"string": "VARCHAR(1000)", "long text": "CLOB"}
 
+# Derby's defaults suit neither bulk merges nor several connections drawing row numbers at once.
+DERBY_SETTINGS = {
+    "derby.storage.pageCacheSize": "10000",
+    "derby.language.sequence.preallocator": "10000000",
+}
+
 # Lets Spark read a table in parallel, and tells apart the copies that a retried task writes.
 ROW_NUMBER = "row_no BIGINT GENERATED ALWAYS AS IDENTITY"
 
@@ -88,8 +94,9 @@ class Database:
         folder = scratch.new_folder(spark, "database")
         folder.make_folder()
         home = str(folder).removeprefix("file:")
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{home}/derby.log")
-        return cls(spark, f"jdbc:derby:{home}/warehouse;create=true", connections=1)
+        for name, value in {**DERBY_SETTINGS, "derby.stream.error.file": f"{home}/log"}.items():
+            spark._jvm.System.getProperties().putIfAbsent(name, value)
+        return cls(spark, f"jdbc:derby:{home}/warehouse;create=true")
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:

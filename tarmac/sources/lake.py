@@ -122,11 +122,11 @@ def rows_near(snapshot: Snapshot, table: Table, keys: DataFrame) -> DataFrame:
     )
     if len(ranges) > MAX_KEY_RANGES:
         return snapshot.read(table)
-    nearby = F.col("raw_date").cast("string").isin(sorted({found.day for found in ranges}))
+    rows = snapshot.read(table, folders={f"raw_date={found.day}" for found in ranges})
     if len(ranges) <= MAX_PUSHED_KEY_RANGES:
-        nearby &= any_of(F.col("raw_key").between(found.low, found.high) for found in ranges)
-    key_count = sum(found.size for found in ranges)
-    return prefilter(snapshot.read(table, where=nearby), keys, ["raw_key"], key_count)
+        key = F.col("raw_key")
+        rows = rows.where(any_of(key.between(found.low, found.high) for found in ranges))
+    return prefilter(rows, keys, ["raw_key"], sum(found.size for found in ranges))
 
 
 def not_yet_stored(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:

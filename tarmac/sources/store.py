@@ -1,11 +1,7 @@
 """Parquet tables that change together or not at all.
 
-A job writes only the rows it changes, as a new *layer* of each table, and then publishes one
-small numbered file that lists the layers of all tables::
-
-    _versions/000000000007.json
-    flights/layer=000003-<id>/change=insert/part-*.parquet
-    flights/layer=000003-<id>/change=update/part-*.parquet
+A job writes the rows that it changes as a new layer of each table, and then publishes one small
+numbered file, such as ``_versions/000000000007.json``, that lists the layers of all tables.
 
 Readers pin one version, so they never see half a job, and a job that stops early leaves only
 files that no version lists. A table that no version lists is read from ``<table>.parquet``, which
@@ -14,61 +10,32 @@ makes any folder of such files a store. Published files are never changed or rem
 
 import json
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import groupby
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tarmac.operators.keyed import union_all
 from tarmac.runtime import scratch
 from tarmac.runtime.concurrency import run_concurrently
 from tarmac.runtime.files import Location
+from tarmac.sources.layers import Contents, Layer, current_rows, in_one_layer, with_changes
 from tarmac.tables import Table
 
 LOG = logging.getLogger(__name__)
 
-FOLD_AT_LAYERS = 8
-
 
 class ConcurrentChange(RuntimeError):
     """Another job changed a table between this job's read and its commit."""
 
 
-@dataclass(frozen=True)
-class Layer:
-    """The rows that one commit wrote to one table."""
-
-    table_folder: str
-    name: str
-    size: int
-    has_updates: bool
-
-    @property
-    def path(self) -> str:
-        return f"{self.table_folder}/layer={self.name}"
-
-
-@dataclass(frozen=True)
-class Contents:
-    """A table's files: an optional plain Parquet table with layers on top, oldest first."""
-
-    plain: str | None = None
-    layers: tuple[Layer, ...] = ()
-
-    @property
-    def next_number(self) -> int:
-        """The number that makes a new layer's name sort after all the present ones."""
-        return int(self.layers[-1].name.partition("-")[0]) + 1 if self.layers else 1
-
-
 @dataclass(frozen=True)
 class Snapshot:
-    """All tables of a store at one version."""
+    """All tables of a store at one version.
+
+    ``origins`` are the stores from which this one was forked, followed by itself.
+    """
 
     spark: SparkSession
     version: int
@@ -86,13 +53,16 @@ class Snapshot:
         """Whether a table has been created but never been given a row."""
         return self.listed.get(table.name) == Contents()
 
-    def read(self, table: Table, where: Column | None = None) -> DataFrame:
-        """The rows of a table. ``where`` may also use its folder columns."""
+    def read(self, table: Table, folders: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table; if ``folders`` are named, rows outside them may be left out."""
         contents = self.contents(table)
         if contents is None:
             raise FileNotFoundError(f"There is no table {table.name} in {self.origins[-1]}")
-        rows = _current_rows(self.spark, table, contents)
-        return (rows if where is None else rows.where(where)).select(*table.columns)
+        if folders is not None:
+            contents = contents.within(folders)
+        if contents.plain and not contents.layers:
+            return self.spark.read.schema(table.ddl).parquet(contents.plain)
+        return current_rows(self.spark, table, contents).select(*table.columns)
 
 
 def inserts(rows: DataFrame) -> DataFrame:
@@ -116,12 +86,6 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return Store(spark, data_dir).snapshot().read(table)
 
 
-def empty_table(spark: SparkSession, table: Table) -> DataFrame:
-    """No rows, with the table's columns."""
-    nulls = (F.lit(None).cast(sql_type).alias(name) for name, sql_type in table.columns.items())
-    return spark.range(0).select(*nulls).limit(0)
-
-
 class Store:
     """A folder of tables, on any file system with an atomic rename."""
 
@@ -142,7 +106,7 @@ class Store:
         """
         store = cls(spark, root) if root else cls.temporary(spark)
         start = cls(spark, source).snapshot()
-        if not store._publish(1, (*start.origins, str(store.root)), start.listed):
+        if not store._write_version(1, (*start.origins, str(store.root)), start.listed):
             raise FileExistsError(f"{store.root} already holds a store")
         return store
 
@@ -158,14 +122,14 @@ class Store:
         }
         return Snapshot(self.spark, version, tuple(document["origins"]), listed)
 
-    def create_missing(self, tables: Iterable[Table]) -> Snapshot:
+    def create_missing(self, tables: Sequence[Table]) -> Snapshot:
         """Create those of the tables that do not exist; existing ones stay as they are."""
         while True:
             state = self.snapshot()
             missing = {table.name: Contents() for table in tables if not state.contents(table)}
             if not missing:
                 return state
-            self._publish(state.version + 1, state.origins, {**state.listed, **missing})
+            self._write_version(state.version + 1, state.origins, {**state.listed, **missing})
 
     def commit(
         self, basis: Snapshot, changes: Mapping[Table, DataFrame], also_read: Iterable[Table] = ()
@@ -177,71 +141,37 @@ class Store:
         changes were worked out. If one of these tables, or of those ``also_read``, has changed
         since, nothing is published.
         """
-        written = run_concurrently(
-            self.spark,
-            {
-                table.name: partial(self._extend, table, basis.contents(table) or Contents(), rows)
-                for table, rows in changes.items()
-            },
-        )
-        return self._publish_tables(basis, written, also_read)
+
+        def write(table: Table) -> Contents:
+            stored = basis.contents(table) or Contents()
+            return with_changes(self.root / table.name, table, stored, changes[table])
+
+        writes = {table.name: partial(write, table) for table in changes}
+        return self._publish(basis, run_concurrently(self.spark, writes), also_read)
 
     def consolidate(self, tables: Iterable[Table]) -> Snapshot:
-        """Rewrite tables as one layer each, so that no replaced rows are left to filter out."""
+        """Rewrite those of the tables that are in several pieces; their rows stay the same."""
         basis, written = self.snapshot(), {}
         for table in tables:
-            contents = basis.contents(table)
-            if contents and len(contents.layers) + bool(contents.plain) > 1:
-                rows = basis.read(table)
-                layer = self._write_layer(table, contents.next_number, rows, F.lit("insert"))
-                written[table.name] = Contents(layers=(layer,))
-        return self._publish_tables(basis, written)
-
-    def _publish_tables(
+            old = basis.contents(table)
+            if old and len(old.layers) + bool(old.plain) > 1:
+                written[table.name] = in_one_layer(self.spark, self.root / table.name, table, old)
+        return self._publish(basis, written)
+
+    def _publish(
         self, basis: Snapshot, written: Mapping[str, Contents], also_read: Iterable[Table] = ()
     ) -> Snapshot:
         """Publish on top of the newest version, unless that has changed one of these tables."""
         state, guarded = basis, [*written, *(table.name for table in also_read)]
-        while not self._publish(state.version + 1, state.origins, {**state.listed, **written}):
+        while True:
+            version, listed = state.version + 1, {**state.listed, **written}
+            if self._write_version(version, state.origins, listed):
+                LOG.info("Published version %d with %s", version, ", ".join(written))
+                return Snapshot(self.spark, version, state.origins, listed)
             state = self.snapshot()
             moved = [name for name in guarded if state.listed.get(name) != basis.listed.get(name)]
             if moved:
                 raise ConcurrentChange(f"Another job has changed {', '.join(moved)}")
-        LOG.info("Published version %d with %s", state.version + 1, ", ".join(written))
-        return Snapshot(self.spark, state.version + 1, state.origins, {**state.listed, **written})
-
-    def _extend(self, table: Table, contents: Contents, rows: DataFrame) -> Contents:
-        """Write ``rows`` as a layer, and fold small layers together when they have piled up."""
-        number = contents.next_number
-        change = F.when(F.col("replaces"), "update").otherwise("insert")
-        layer = self._write_layer(table, number, rows, change)
-        if layer is None:
-            return contents
-        layers = (*contents.layers, layer)
-        start = _fold_start(layers)
-        if start is not None:
-            folded = _current_rows(self.spark, table, Contents(layers=layers[start:]))
-            change = F.col("change") if start or contents.plain else F.lit("insert")
-            layers = (*layers[:start], self._write_layer(table, number, folded, change))
-        return Contents(contents.plain, layers)
-
-    def _write_layer(
-        self, table: Table, number: int, rows: DataFrame, change: Column
-    ) -> Layer | None:
-        name = f"{number:012d}-{uuid4().hex}"
-        folder = self.root / table.name / f"layer={name}"
-        schema, subfolders = StructType.fromDDL(f"{table.ddl}, change string"), table.folders()
-        rows = rows.select(*table.columns, change.alias("change")).to(schema)
-        if subfolders:
-            # Rebalancing gives few files per folder and still splits a hot folder over tasks.
-            rows = rows.withColumns(subfolders).hint("rebalance", *subfolders)
-            rows = rows.sortWithinPartitions("change", *subfolders, *table.key)
-        rows.write.partitionBy("change", *subfolders).parquet(str(folder))
-        kinds = [child for child in folder.children() if child.startswith("change=")]
-        if not kinds:
-            folder.delete()
-            return None
-        return Layer(str(self.root / table.name), name, folder.size(), "change=update" in kinds)
 
     def _version_file(self, version: int) -> Location:
         return self.root / f"_versions/{version:012d}.json"
@@ -259,56 +189,10 @@ class Store:
                 absent = middle
         return present
 
-    def _publish(
+    def _write_version(
         self, version: int, origins: Sequence[str], listed: Mapping[str, Contents]
     ) -> bool:
+        """False if another job has taken that version first."""
         tables = {name: asdict(contents) for name, contents in listed.items()}
         document = json.dumps({"origins": origins, "tables": tables}, indent=1)
         return self._version_file(version).create_atomically(self.spark, document)
-
-
-def _fold_start(layers: Sequence[Layer]) -> int | None:
-    """Where the layers worth folding begin.
-
-    A layer is rewritten only once the newer ones outweigh it, so each row is rewritten a
-    logarithmic number of times.
-    """
-    for start in range(len(layers) - FOLD_AT_LAYERS + 1):
-        if layers[start].size <= sum(layer.size for layer in layers[start + 1 :]):
-            return start
-    return None
-
-
-def _current_rows(spark: SparkSession, table: Table, contents: Contents) -> DataFrame:
-    """The rows that no later layer replaces, with their folder columns."""
-    scans = _scan_layers(spark, table, contents.layers)
-    if contents.plain or not scans:
-        plain = (
-            spark.read.schema(table.ddl).parquet(contents.plain)
-            if contents.plain
-            else empty_table(spark, table)
-        )
-        lowest_layer = {"layer": F.lit(""), "change": F.lit("insert")}
-        scans.append(plain.withColumns({**table.folders(), **lowest_layer}))
-    rows = union_all(scans)
-
-    above_others = contents.layers if contents.plain else contents.layers[1:]
-    updating = [layer for layer in above_others if layer.has_updates]
-    if not updating:
-        return rows
-    updates = union_all(_scan_layers(spark, table, updating, "/change=update"))
-    replaced = [F.col(f"stored.{column}") == F.col(f"newer.{column}") for column in table.key]
-    replaced.append(F.col("stored.layer") < F.col("newer.layer"))
-    return rows.alias("stored").join(updates.alias("newer"), replaced, "left_anti")
-
-
-def _scan_layers(
-    spark: SparkSession, table: Table, layers: Sequence[Layer], part: str = ""
-) -> list[DataFrame]:
-    """One scan per table folder; a fork has layers in its source's folder and in its own."""
-    return [
-        spark.read.schema(f"{table.ddl}, layer string, change string")
-        .option("basePath", table_folder)
-        .parquet(*(layer.path + part for layer in group))
-        for table_folder, group in groupby(layers, key=lambda layer: layer.table_folder)
-    ]

@@ -154,10 +154,9 @@ def _recount_flights(state: Snapshot, changed: DataFrame) -> dict[Table, DataFra
 
 def _add_to_rates(state: Snapshot, records: DataFrame) -> dict[Table, DataFrame]:
     """Add the records not counted yet; their keys are committed together with the counts."""
-    valid = validated(distinct_envelopes(records)).where(F.col("reasons") == "")
     sent_ms = F.col("timestamp_ms")
     is_late = (sent_ms >= 0) & (sent_ms > F.unix_millis("event_at") + LATE_AFTER_MILLIS)
-    tallies = valid.select(
+    tallies = _valid_records(records).select(
         "raw_key",
         utc_hour_start("event_at").alias("window_start"),
         "origin",
@@ -165,7 +164,7 @@ def _add_to_rates(state: Snapshot, records: DataFrame) -> dict[Table, DataFrame]
         F.lit(1).alias("record_count"),
         is_late.cast("int").alias("late_count"),
     )
-    uncounted = materialise(not_yet_stored(state, LIVE_COUNTED_KEYS, tallies))
+    uncounted = materialise(not_yet_stored(state, LIVE_COUNTED_KEYS, tallies.distinct()))
     hour = LIVE_EVENT_RATES.key
     touched = uncounted.select(*hour).distinct()
     rates = (

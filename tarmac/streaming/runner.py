@@ -4,6 +4,7 @@ Spark saves a micro-batch's progress only after its handler has returned, so a b
 twice but is never skipped. Every handler here gives the same tables when it sees a batch again.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,9 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.runtime import scratch
 from tarmac.sources.broker import CapturedBroker
-from tarmac.sources.store import Snapshot, Store
+from tarmac.sources.store import ConcurrentChange, Snapshot, Store
 from tarmac.tables import Table
 
+LOG = logging.getLogger(__name__)
+
 # No record may be dropped for lateness, so state is kept for good and belongs on disk.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,10 +44,15 @@ class StreamJob:
         """Resume from the progress saved in the store; with ``drain``, stop once caught up."""
         store.create_missing(self.tables)
 
-        def commit(batch: DataFrame, _batch_id: int) -> None:
-            with scratch.scope(store.spark):
+        def commit(batch: DataFrame, batch_id: int) -> None:
+            while True:
                 state = store.snapshot()
-                store.commit(state, self.changes(state, batch))
+                try:
+                    with scratch.scope(store.spark):
+                        store.commit(state, self.changes(state, batch))
+                    return
+                except ConcurrentChange as conflict:
+                    LOG.warning("%s; working out micro-batch %d again", conflict, batch_id)
 
         writer = self.prepare(source).writeStream.outputMode("update").foreachBatch(commit)
         if drain:

@@ -80,3 +80,12 @@ def test_pruning_the_lake_loses_no_wanted_key(spark, awkward, monkeypatch, excee
     near = by_key(lake.rows_near(state, RAW_ENVELOPES, wanted), "raw_key").keys()
     assert near >= by_key(wanted, "raw_key").keys()
     assert exceeded or len(near) == wanted.count()
+
+
+def test_only_the_days_of_the_wanted_keys_are_listed(spark, awkward):
+    envelopes, store = Store(spark, awkward).snapshot().read(RAW_ENVELOPES), Store.temporary(spark)
+    state = store.commit(store.snapshot(), {RAW_ENVELOPES: inserts(envelopes)})
+    wanted = envelopes.where("startswith(raw_key, 'raw/date=2026-03-09/')")
+    files = lake.rows_near(state, RAW_ENVELOPES, wanted).inputFiles()
+    in_store = [file for file in files if "/layer=" in file]
+    assert in_store and all("/raw_date=2026-03-09/" in file for file in in_store)

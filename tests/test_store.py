@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tarmac.runtime import scratch
 from tarmac.runtime.lease import AlreadyRunning, lease
-from tarmac.sources.store import FOLD_AT_LAYERS, ConcurrentChange, Store, inserts, upserts
+from tarmac.sources.layers import FOLD_AT_LAYERS
+from tarmac.sources.store import ConcurrentChange, Store, inserts, upserts
 from tarmac.tables import Table
 from tests.support.builders import frame, write_file
 from tests.support.comparing import by_key, final_plan

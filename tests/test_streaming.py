@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tarmac.jobs.lake import recover_lake
 from tarmac.jobs.manifests import close_runs
 from tarmac.sources.broker import CapturedBroker, KafkaBroker, from_kafka
 from tarmac.sources.lake import stream_arrivals
@@ -104,6 +105,19 @@ def test_landing_runs_until_stopped_and_keeps_every_byte(spark, tmp_path):
     assert list(tmp_path.glob(f"store/**/{folder}"))
 
 
+def test_landing_gives_way_to_a_recovery_that_commits_first(spark, awkward, tmp_path):
+    broker, recoveries = CapturedBroker.within(awkward), []
+
+    class OvertakenStore(Store):
+        def commit(self, *arguments, **options):
+            if not recoveries:
+                recoveries.append(recover_lake(Store(spark, str(tmp_path)), broker))
+            return super().commit(*arguments, **options)
+
+    lake = LANDING.drain(broker.stream(spark), OvertakenStore(spark, str(tmp_path)))
+    assert_same_rows(lake.drop("ingested_at"), stated(awkward, "raw_landing_stream"))
+
+
 def test_runs_are_staged_once_when_their_last_record_arrives(spark, awkward, tmp_path):
     write_file(tmp_path / "run_manifests.parquet", RUN_MANIFESTS, read_file(awkward, RUN_MANIFESTS))
     store, arrived = Store(spark, str(tmp_path)), set()
