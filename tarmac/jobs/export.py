@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.times import now_text
 from tarmac.operators.browsing import PAGE_SIZE, first_page, first_page_keys
 from tarmac.operators.flights import board_rows
-from tarmac.operators.joins import lookup
+from tarmac.operators.joins import salted_lookup
 from tarmac.operators.keyed import union_all
 from tarmac.operators.ledger import newest_runs
 from tarmac.operators.manifests import with_manifest_members
@@ -102,17 +102,17 @@ class Bundle:
 def _flights_of(state: Snapshot, runs: DataFrame) -> DataFrame:
     """The runs' board rows. Flights are picked first, so that only their children are counted."""
     run_ids = runs.select(F.col("run_id").alias("source_run_id"))
-    of_runs = lookup(state.read(FLIGHTS), run_ids, ["source_run_id"], "left_semi")
+    of_runs = state.read(FLIGHTS).join(F.broadcast(run_ids), "source_run_id", "left_semi")
     flights = scratch.materialise(of_runs)
     delays, passengers = (
-        lookup(state.read(table), flights, ["flight_id"], "left_semi")
+        salted_lookup(state.read(table), flights, ["flight_id"], table.id_column, "left_semi")
         for table in (DELAYS, PASSENGERS)
     )
     return board_rows(flights, delays, passengers)
 
 
 def _checks_of(state: Snapshot, runs: DataFrame) -> DataFrame:
-    return lookup(latest_checks(state.read(QUALITY_REPORTS)), runs, ["run_id"], "left_semi")
+    return latest_checks(state.read(QUALITY_REPORTS)).join(F.broadcast(runs), "run_id", "left_semi")
 
 
 def _page_of(state: Snapshot, runs: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Proving that publishing refuses bad rows, on a scratch copy of a stored flight and its run."""
+"""Proving that publishing refuses bad rows, on a scratch copy of one stored flight."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +24,17 @@ def probe_publishing(state: Snapshot) -> dict[str, bool]:
     The result is empty if the warehouse has no sound flight to work with.
     """
     with scratch.scope(state.spark):
-        specimen = scratch.materialise(_sound_flight_with_run(state))
-        original = specimen.select("flight.*").first()
+        sound = state.read(FLIGHTS).where(~any_of(failed_row_checks(FLIGHTS).values()))
+        flight = scratch.materialise(sound.limit(1))
+        original = flight.first()
         if original is None:
             return {}
+        run = flight.select(F.col("source_run_id").alias("run_id"))
+        entry = union_all([empty_table(state.spark, LOAD_RUNS), run])
         copy = Store.temporary(state.spark)
-        rows = {FLIGHTS: specimen.select("flight.*"), LOAD_RUNS: specimen.select("run.*")}
-        copy.commit(copy.snapshot(), {table: inserts(found) for table, found in rows.items()})
+        copy.commit(copy.snapshot(), {FLIGHTS: inserts(flight), LOAD_RUNS: inserts(entry)})
 
-        after = publish_staged(copy, _batches(specimen))
+        after = publish_staged(copy, _batches(flight))
         committed = dict(after.read(STAGE_VERDICTS).select("stage_id", "is_committed").collect())
         refused = {
             probe: committed[SOUND_BATCH] and not committed[stage_id]
@@ -42,14 +44,7 @@ def probe_publishing(state: Snapshot) -> dict[str, bool]:
     return refused
 
 
-def _sound_flight_with_run(state: Snapshot) -> DataFrame:
-    sound = state.read(FLIGHTS).where(~any_of(failed_row_checks(FLIGHTS).values()))
-    flights = sound.select(F.col("source_run_id").alias("run_id"), F.struct("*").alias("flight"))
-    entries = state.read(LOAD_RUNS).withColumn("manifest", F.lit("{}"))
-    return flights.join(entries.select("run_id", F.struct("*").alias("run")), "run_id").limit(1)
-
-
-def _batches(specimen: DataFrame) -> DataFrame:
+def _batches(flight: DataFrame) -> DataFrame:
     """The four batches as ``staged_rows``; the last also moves the flight to another gate."""
 
     def batch(stage_id: int, flight_id: Column, minutes: int, *other_rows: Column) -> DataFrame:
@@ -60,15 +55,15 @@ def _batches(specimen: DataFrame) -> DataFrame:
             F.lit("probe").alias("reason"),
             F.timestamp_seconds(F.lit(stage_id)).alias("occurred_at"),
         )
-        return specimen.select(F.lit(stage_id).alias("stage_id"), delay.alias("delay"), *other_rows)
+        return flight.select(F.lit(stage_id).alias("stage_id"), delay.alias("delay"), *other_rows)
 
-    flight_id = F.col("flight.flight_id")
-    regated = F.col("flight").withField("gate", F.lit("PROBE")).alias("flight")
+    flight_id = F.col("flight_id")
+    regated = F.struct(*FLIGHTS.columns).withField("gate", F.lit("PROBE")).alias("flight")
     batches = [
         batch(SOUND_BATCH, flight_id, 10),
         batch(PROBES["foreign_key_enforced"], F.concat(flight_id, F.lit("-absent")), 10),
         batch(PROBES["negative_delay_refused"], flight_id, -1),
         batch(PROBES["atomic_rollback"], flight_id, -1, regated),
     ]
-    staged_rows = union_all([empty_table(specimen.sparkSession, STAGED_ROWS), *batches])
+    staged_rows = union_all([empty_table(flight.sparkSession, STAGED_ROWS), *batches])
     return staged_rows.withColumn("staged_at", F.current_timestamp())

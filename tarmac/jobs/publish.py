@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.admission import admit
-from tarmac.operators.joins import lookup, prefilter
+from tarmac.operators.joins import broadcast_if_small, lookup, prefilter
 from tarmac.operators.keyed import union_all
 from tarmac.operators.merging import (
     STAGED_STRUCTS,
@@ -53,7 +53,7 @@ def publish_staged(store: Store, staged_rows: DataFrame) -> Snapshot:
     with lease(store.root, "load"), scratch.scope(store.spark):
         start = store.create_missing([*WAREHOUSE_TABLES, STAGE_VERDICTS])
         decided = start.read(STAGE_VERDICTS).select("stage_id")
-        waiting = lookup(staged_rows, decided, ["stage_id"], "left_anti")
+        waiting = lookup(staged_rows, broadcast_if_small(decided), ["stage_id"], "left_anti")
         stage = Stage.write(
             {table: distinct_staged(waiting, table) for table in LOADED_TABLES},
             {table: start.read(table) for table in LOADED_TABLES},

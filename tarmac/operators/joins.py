@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.keyed import KEY_HASH, draw_rows, key_hash, shuffle_partitions
+from tarmac.operators.keyed import KEY_HASH, is_drawn, key_hash, shuffle_partitions
 
 # The most that a table may take up on disk to be broadcast.
 BROADCAST_BYTE_LIMIT = 8 * 2**20
@@ -20,7 +20,7 @@ WORTHWHILE_BYTES_PER_KEY = 500
 # salts. What is still too large after salting is split by adaptive execution.
 SALTS_PER_SHUFFLE_PARTITION = 4
 MAX_SALTS = 1024
-DRAWS_PER_SALT = 8
+MIN_DRAWS_OF_HOT_KEY = 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -47,9 +47,8 @@ def salted_lookup(
     if _is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     salts = min(SALTS_PER_SHUFFLE_PARTITION * shuffle_partitions(rows), MAX_SALTS)
-    draws = draw_rows(rows, [row_id], salts, salts * DRAWS_PER_SALT).groupBy(key_hash(keys)).count()
-    hot = [found[KEY_HASH] for found in draws.where(F.col("count") >= DRAWS_PER_SALT).collect()]
-    copies = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
+    is_hot = F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys, row_id, salts))
+    copies = F.when(is_hot, salts).otherwise(1)
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(row_id), copies))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
@@ -86,6 +85,12 @@ def prefilter(
     return table.join(hashes, F.xxhash64(*keys) == F.col(KEY_HASH), "left_semi")
 
 
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], row_id: str, salts: int) -> list[int]:
+    draws = rows.where(is_drawn(F.xxhash64(row_id), salts)).groupBy(key_hash(keys)).count()
+    threshold = F.greatest(draws.agg(F.sum("count")).scalar() / salts, F.lit(MIN_DRAWS_OF_HOT_KEY))
+    return [hot[KEY_HASH] for hot in draws.where(F.col("count") >= threshold).collect()]
+
+
 def _is_small(table: DataFrame) -> bool:
     return _estimated_bytes(table) <= BROADCAST_BYTE_LIMIT
 

@@ -19,13 +19,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def draw_rows(rows: DataFrame, identity: Sequence[str], one_in: int, limit: int) -> DataFrame:
-    """About one in so many rows, but no more than ``limit``, for finding out which keys are hot.
+def is_drawn(lot: Column, one_in: int) -> Column:
+    """Whether a row with the 64-bit hash ``lot`` is in a sample that shows which keys are hot.
 
-    They are drawn by a hash of the ``identity`` columns, so the same on every try.
+    Unlike a random sample, this is the same on every try.
     """
-    lot = F.xxhash64(*identity)
-    return rows.where(lot.between(0, 2**64 // one_in)).orderBy(lot).limit(limit)
+    return lot.between(0, 2**64 // one_in)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.events import LOWER_CASE_UUID, is_type
 from tarmac.functions.text import holds, matches, names_where
-from tarmac.operators.joins import lookup
+from tarmac.operators.joins import broadcast_if_small, lookup
 from tarmac.operators.parsing import with_fields
 from tarmac.tables import RUN_MANIFESTS
 
@@ -101,7 +101,8 @@ def draft_manifests(envelopes: DataFrame, existing: DataFrame) -> DataFrame:
     """
     fields = ["run_id", "event_id", "event_type", "flight_id", "pax_id"]
     records = with_fields(envelopes, fields).where(matches("run_id", LOWER_CASE_UUID))
-    unclosed = lookup(records, existing.select("run_id"), ["run_id"], "left_anti")
+    closed = broadcast_if_small(existing.select("run_id"))
+    unclosed = lookup(records, closed, ["run_id"], "left_anti")
     kinds = {
         "key": F.col("raw_key"),
         "event": F.col("event_id"),

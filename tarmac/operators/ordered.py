@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.keyed import draw_rows, shuffle_partitions
+from tarmac.operators.keyed import is_drawn, shuffle_partitions
 
 SLICES_PER_SHUFFLE_PARTITION = 2
 DRAWS_PER_SLICE = 16
@@ -106,13 +106,16 @@ def _draw_cuts(rows: DataFrame) -> pa.Table:
     """For each large ``_group``, the ascending ``_cuts`` at which a new slice begins.
 
     They are fetched once, so a task that is run again after an executor is lost sees the same.
+    The task that picks the sample is offered no more rows than one slice holds.
     """
     slices = min(SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows), MAX_SLICES)
     rows_per_draw = max(MIN_ROWS_PER_SLICE // DRAWS_PER_SLICE, slices)
-    drawn = F.sort_array(F.collect_list("_order"))
+    lot, drawn = F.xxhash64("_order", "_group"), F.sort_array(F.collect_list("_order"))
     cuts = F.filter(drawn, lambda _order, place: (place + 1) % DRAWS_PER_SLICE == 0)
     return (
-        draw_rows(rows, ["_order", "_group"], rows_per_draw, slices * DRAWS_PER_SLICE)
+        rows.where(is_drawn(lot, rows_per_draw))
+        .orderBy(lot)
+        .limit(slices * DRAWS_PER_SLICE)
         .groupBy("_group")
         .agg(cuts.alias("_cuts"))
         .where(F.size("_cuts") > 0)
@@ -121,15 +124,17 @@ def _draw_cuts(rows: DataFrame) -> pa.Table:
 
 
 def _sliced(rows: DataFrame, cuts: pa.Table) -> DataFrame:
-    """Add ``_slice``: how many cuts of its group a row has reached, or null in an uncut group."""
+    """Add whether a row's group ``_is_cut``, and its ``_slice``: how many cuts it has reached."""
     rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), "_group", "left")
-    rows = rows.withColumn("_slice", F.when(F.isnotnull("_cuts"), 0))
+    rows = rows.withColumns({"_is_cut": F.isnotnull("_cuts"), "_slice": F.lit(0)})
     # A binary search, one projection per step, which stays inside generated code.
     reached, position = F.col("_slice"), F.col("_order")
     for bit in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
         further = F.get("_cuts", reached + (2**bit - 1)) <= position
         rows = rows.withColumn("_slice", F.when(further, reached + 2**bit).otherwise(reached))
-    return rows.drop("_cuts")
+    # Catalyst traces filters and join keys back through projections, here tripling them in size at
+    # every step. It cannot see past a generator.
+    return rows.drop("_cuts").withColumn("_slice", F.explode(F.array("_slice")))
 
 
 def _carries(sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
@@ -143,7 +148,7 @@ def _carries(sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         summaries.append(measure.of_unsorted_rows(measure.value).alias(carry))
         carries.append(measure.of_sorted_rows(F.col(carry)).over(earlier_slices).alias(carry))
     return (
-        sliced.where(F.isnotnull("_slice"))
+        sliced.where("_is_cut")
         .groupBy("_slice", "_group")
         .agg(*summaries)
         .select("_group", "_slice", *carries)

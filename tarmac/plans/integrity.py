@@ -51,11 +51,8 @@ def staged_constraint_violations(spark: SparkSession, data_dir: str) -> DataFram
     """How many rows of each staged batch break each table rule."""
     staged_rows, flights, ledger = read_tables(spark, data_dir, STAGED_ROWS, FLIGHTS, LOAD_RUNS)
     staged = {table: distinct_staged(staged_rows, table) for table in LOADED_TABLES}
-    return (
-        constraints.staged_violations(staged, flights, ledger)
-        .groupBy(F.col("batch").alias("stage_id"), "table_name", "rule_name")
-        .agg(F.count("*").alias("bad_rows"))
-    )
+    violations = constraints.staged_violations(staged, flights, ledger)
+    return violations.withColumnRenamed("batch", "stage_id")
 
 
 def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.flights import with_airports, with_child_count
 from tarmac.operators.graph import hop_counts
-from tarmac.operators.joins import flag_matches
+from tarmac.operators.joins import broadcast_if_small, flag_matches
 from tarmac.sources.store import read_table, read_tables
 from tarmac.tables import AIRPORTS, FLIGHTS, PASSENGERS
 
@@ -21,7 +21,7 @@ def route_network(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(credited).alias("routes"), F.count(credited).alias("pairs")
     )
     return (
-        flag_matches(per_airport, airports, ["code"], "is_known")
+        flag_matches(per_airport, broadcast_if_small(airports), ["code"], "is_known")
         .groupBy("source_run_id")
         .agg(
             F.sum("routes").alias("route_count"),

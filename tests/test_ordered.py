@@ -1,11 +1,13 @@
 """Sliced windows give what plain windows give."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators import ordered
 from tarmac.operators.ordered import highest, latest, over_earlier_rows, total, with_row_number
-from tests.support.comparing import assert_same_rows
+from tests.support.comparing import assert_same_rows, final_plan
 
 
 @pytest.fixture(autouse=True)
@@ -46,10 +48,21 @@ def test_numbers_have_no_gaps_at_any_shuffle_width(spark, configured, partitions
     assert places.where("place = 100000 - id").count() == 100_000
 
 
+def test_thousands_of_cuts_are_planned_in_seconds(spark, monkeypatch):
+    every_tenth = spark.range(0, 50_000, 10).select(F.struct("id").alias("cut"))
+    cuts = every_tenth.agg(F.lit(0).alias("_group"), F.sort_array(F.collect_list("cut")))
+    monkeypatch.setattr(ordered, "_draw_cuts", lambda _rows: cuts.toDF("_group", "_cuts").toArrow())
+    misplaced = with_row_number(spark.range(50_000), [], ["id"], "place").where("place != id + 1")
+    started = time.monotonic()
+    assert misplaced.isEmpty()
+    assert final_plan(misplaced).count("CASE WHEN") < 50
+    assert time.monotonic() - started < 90
+
+
 def test_only_hot_keys_are_cut_and_their_slices_are_small(rows):
     grouped = rows.selectExpr("key", "struct(key) AS _group", "struct(id) AS _order")
     sliced = ordered._sliced(grouped, ordered._draw_cuts(grouped))
-    slices = sliced.where("_slice IS NOT NULL").groupBy("key", "_slice").count().collect()
+    slices = sliced.where("_is_cut").groupBy("key", "_slice").count().collect()
     assert {row.key for row in slices} == {"hot", None}
     sizes = [row["count"] for row in slices if row.key == "hot"]
     assert sum(sizes) == 2000
