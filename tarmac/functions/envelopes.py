@@ -60,6 +60,11 @@ def payload_base64(value: Column) -> Column:
     return F.when(~F.is_valid_utf8(value.cast("string")), standard_base64(value))
 
 
+def text_digests() -> Column:
+    """A short stand-in for a row's ``payload`` and ``payload_base64``, just as they are spelt."""
+    return F.array(sha256("payload"), sha256("payload_base64"))
+
+
 def message_digest(value: Column) -> Column:
     """A short stand-in for message bytes, so that comparing them need not shuffle them."""
     return F.coalesce(sha256(value), F.lit("tombstone"))

@@ -31,6 +31,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     same keys afterwards, would prevent that. Joining on a hash of the keys as well gives the join
     shuffles of its own, so the split is always possible.
     """
+    _require_same_types(rows, table, keys)
     hashed = key_hash(keys)
     joined = rows.select("*", hashed).join(table.select("*", hashed), [KEY_HASH, *keys], how)
     return joined.drop(KEY_HASH)
@@ -44,7 +45,8 @@ def salted_lookup(
     A small table is broadcast. Otherwise a sample shows the hot keys: their rows are salted by
     ``row_id``, and only their rows of ``table`` are copied, once per salt.
     """
-    if _is_small(table):
+    _require_same_types(rows, table, keys)
+    if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     salts = min(SALTS_PER_SHUFFLE_PARTITION * shuffle_partitions(rows), MAX_SALTS)
     is_hot = F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys, row_id, salts))
@@ -60,9 +62,14 @@ def flag_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: s
     return lookup(rows, marks, keys).fillna(False, [flag])
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table's files are small enough for it to be broadcast."""
+    return _estimated_bytes(table) <= BROADCAST_BYTE_LIMIT
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Have a stored table broadcast if its files are small; a larger one is left to be shuffled."""
-    return F.broadcast(table) if _is_small(table) else table
+    """Have a stored table broadcast if it is small; a larger one is left to be shuffled."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def is_worth_filtering(table: DataFrame, wanted_count: int) -> bool:
@@ -79,21 +86,26 @@ def prefilter(
     bound on the rows of ``wanted``: within the broadcast limit the table is filtered by key hash
     as it is scanned, and beyond it the table is returned whole.
     """
+    _require_same_types(table, wanted, keys)
     if wanted_count > BROADCAST_KEY_LIMIT or not is_worth_filtering(table, wanted_count):
         return table
     hashes = F.broadcast(wanted.select(key_hash(keys)))
     return table.join(hashes, F.xxhash64(*keys) == F.col(KEY_HASH), "left_semi")
 
 
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types have different hashes, and would silently not match."""
+    for key in keys:
+        types = sorted({side.schema[key].dataType.simpleString() for side in (left, right)})
+        if len(types) > 1:
+            raise TypeError(f"The join key {key} is both {' and '.join(types)}")
+
+
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], row_id: str, salts: int) -> list[int]:
     draws = rows.where(is_drawn(F.xxhash64(row_id), salts)).groupBy(key_hash(keys)).count()
     threshold = F.greatest(draws.agg(F.sum("count")).scalar() / salts, F.lit(MIN_DRAWS_OF_HOT_KEY))
     return [hot[KEY_HASH] for hot in draws.where(F.col("count") >= threshold).collect()]
 
 
-def _is_small(table: DataFrame) -> bool:
-    return _estimated_bytes(table) <= BROADCAST_BYTE_LIMIT
-
-
 def _estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.envelopes import lake_key, payload_base64, payload_text, send_date
+from tarmac.functions.envelopes import (
+    lake_key,
+    payload_base64,
+    payload_text,
+    send_date,
+    text_digests,
+)
 from tarmac.functions.times import now_text
 from tarmac.operators.joins import broadcast_if_small, lookup
 from tarmac.runtime.scratch import materialise
@@ -47,18 +53,18 @@ def compare_with_lake(fresh: DataFrame, lake: DataFrame) -> DataFrame:
 
     That speaks of the content alone; ``differs`` also covers position and send time.
     """
-    message = F.struct(*RAW_ENVELOPES.without("raw_key", "ingested_at").columns)
-    stored = lake.select("raw_key", message.alias("stored"))
-    stored_content = F.struct("stored.payload", "stored.payload_base64")
+    origin = F.struct(*BROKER_RECORDS.key, "kafka_timestamp_ms")
+    stored = lake.select("raw_key", origin.alias("origin"), text_digests().alias("content"))
     change_kind = (
-        F.when(F.isnull("stored"), "added")
-        .when(stored_content == F.struct("payload", "payload_base64"), "same")
+        F.when(F.isnull("content"), "added")
+        .when(F.col("content") == text_digests(), "same")
         .otherwise("repaired")
     )
-    return lookup(fresh, stored.hint("merge"), ["raw_key"]).select(
-        *RAW_ENVELOPES.columns,
-        change_kind.alias("change_kind"),
-        (~message.eqNullSafe(F.col("stored"))).alias("differs"),
+    return (
+        lookup(fresh, stored.hint("merge"), ["raw_key"])
+        .withColumn("change_kind", change_kind)
+        .withColumn("differs", (F.col("change_kind") != "same") | (F.col("origin") != origin))
+        .select(*RAW_ENVELOPES.columns, "change_kind", "differs")
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.events import is_type
 from tarmac.functions.text import names_where, sha256
-from tarmac.operators.joins import prefilter, salted_lookup
+from tarmac.operators.joins import is_small, prefilter, salted_lookup
 from tarmac.operators.keyed import aggregate_by, shuffle_partitions
 from tarmac.operators.manifests import RunSizes, listed_keys, listed_records
 from tarmac.operators.parsing import validated
@@ -105,7 +105,8 @@ def screen_runs(
     if sizes.largest > size_limit:
         large = manifests.where(is_large)
         lake = prefilter(envelopes, listed_keys(large), ["raw_key"], RunSizes.of(large).records)
-        screened = screened.unionByName(_screen(checked(large, lake), _extremes_by_join))
+        records = materialise(checked(large, lake))
+        screened = screened.unionByName(_screen(records, _extremes_by_join))
     return screened
 
 
@@ -214,14 +215,18 @@ def _extremes_by_window(records: DataFrame, keys: Sequence[str], value: Column)
 
 
 def _extremes_by_join(records: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Only groups of several records are looked up; a lone record is its own extreme."""
-    records = materialise(records).withColumn("_group", F.struct(*keys))
+    """Only groups of several records are looked up; a lone record is its own extreme.
+
+    The next step reads the result twice, so it is written out unless the join is a broadcast.
+    """
+    records = records.withColumn("_group", F.struct(*keys))
     groups = aggregate_by(
         records, ["_group"], lowest=F.min(value), highest=F.max(value), size=F.count("*")
     )
     shared = materialise(groups.where(F.col("size") > 1).drop("size"))
-    return (
+    joined = (
         salted_lookup(records, shared, ["_group"], "raw_key")
         .withColumns({name: F.coalesce(name, value) for name in ("lowest", "highest")})
         .drop("_group")
     )
+    return joined if is_small(shared) else materialise(joined)

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.envelopes import envelope_digest, lake_key, message_digest
-from tarmac.functions.text import holds, sha256
+from tarmac.functions.envelopes import envelope_digest, lake_key, message_digest, text_digests
+from tarmac.functions.text import holds
 from tarmac.operators.joins import broadcast_if_small, flag_matches, lookup, prefilter
 from tarmac.operators.keyed import aggregate_by, union_all
 from tarmac.operators.landing import PARTITION, within_retention
@@ -136,15 +136,14 @@ def _offset_stretches(envelopes: DataFrame) -> DataFrame:
 def raw_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects stored under another key than their own, which a redelivery would not replace."""
     envelopes = read_table(spark, data_dir, RAW_ENVELOPES)
-    content = F.array(sha256("payload"), sha256("payload_base64"))
     keyed = envelopes.select(
         F.col("raw_key").alias("actual_key"),
         lake_key("kafka_timestamp_ms").alias("raw_key"),
-        content.alias("content"),
+        text_digests().alias("content"),
     )
     strays = materialise(keyed.where(F.col("actual_key") != F.col("raw_key")))
     candidates = prefilter(envelopes, strays, ["raw_key"], strays.count())
-    rightful = candidates.select("raw_key", content.alias("rightful"))
+    rightful = candidates.select("raw_key", text_digests().alias("rightful"))
     verdict = (
         F.when(F.isnull("rightful"), "misplaced")
         .when(F.col("rightful") == F.col("content"), "redundant")

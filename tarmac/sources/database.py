@@ -5,9 +5,10 @@ Derby that ships with Spark instead.
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.runtime import scratch
@@ -80,24 +81,6 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
 
-    @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
-        """The database that ``spark.tarmac.jdbc.url`` names, else a new embedded one.
-
-        Only its own process sees an embedded database, so a cluster has to name a real one.
-        """
-        url = spark.conf.get(URL_SETTING, None)
-        if url:
-            return cls(spark, url)
-        if not scratch.runs_locally(spark):
-            raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
-        folder = scratch.new_folder(spark, "database")
-        folder.make_folder()
-        home = str(folder).removeprefix("file:")
-        for name, value in {**DERBY_SETTINGS, "derby.stream.error.file": f"{home}/log"}.items():
-            spark._jvm.System.getProperties().putIfAbsent(name, value)
-        return cls(spark, f"jdbc:derby:{home}/warehouse;create=true")
-
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's statements together, or none of them if it raises."""
@@ -159,6 +142,30 @@ class Database:
         return [*columns, ROW_NUMBER]
 
 
+@contextmanager
+def session_database(spark: SparkSession) -> Iterator[Database]:
+    """The database that ``spark.tarmac.jdbc.url`` names, else an embedded one for the block.
+
+    Only its own process sees an embedded database, so a cluster has to name a real one.
+    """
+    if url := spark.conf.get(URL_SETTING, None):
+        yield Database(spark, url)
+        return
+    if not scratch.runs_locally(spark):
+        raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
+    folder, java = scratch.new_folder(spark, "database"), spark._jvm.java
+    folder.make_folder()
+    home = str(folder).removeprefix("file:")
+    for name, value in {**DERBY_SETTINGS, "derby.stream.error.file": f"{home}/log"}.items():
+        java.lang.System.getProperties().putIfAbsent(name, value)
+    try:
+        yield Database(spark, f"jdbc:derby:{home}/warehouse;create=true")
+    finally:
+        # Derby reports even a clean shutdown by raising an exception.
+        with suppress(Py4JJavaError):
+            java.sql.DriverManager.getConnection(f"jdbc:derby:{home}/warehouse;shutdown=true")
+
+
 def _constraints(table: Table) -> Iterator[str]:
     yield f"PRIMARY KEY ({table.id_column})"
     if table.also_unique:

@@ -122,11 +122,13 @@ def rows_near(snapshot: Snapshot, table: Table, keys: DataFrame) -> DataFrame:
     )
     if len(ranges) > MAX_KEY_RANGES:
         return snapshot.read(table)
-    rows = snapshot.read(table, folders={f"raw_date={found.day}" for found in ranges})
-    if len(ranges) <= MAX_PUSHED_KEY_RANGES:
-        key = F.col("raw_key")
-        rows = rows.where(any_of(key.between(found.low, found.high) for found in ranges))
-    return prefilter(rows, keys, ["raw_key"], sum(found.size for found in ranges))
+    days, key_count = sorted({found.day for found in ranges}), sum(found.size for found in ranges)
+    rows, key = snapshot.read(table, {f"raw_date={name}" for name in days}), F.col("raw_key")
+    if len(ranges) <= MAX_PUSHED_KEY_RANGES and is_worth_filtering(rows, key_count):
+        nearby = any_of(key.between(found.low, found.high) for found in ranges)
+    else:
+        nearby = day.isin(days)
+    return prefilter(rows.where(nearby), keys, ["raw_key"], key_count)
 
 
 def not_yet_stored(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:

@@ -42,6 +42,11 @@ def test_salting_evens_out_tasks_and_changes_no_row(spark, rows, configured, mon
     assert max(task_sizes) < sum(task_sizes) / 10
 
 
+def test_keys_of_different_types_are_refused(spark, rows):
+    with pytest.raises(TypeError, match="key is both bigint and int"):
+        joins.lookup(rows, spark.range(3).selectExpr("int(id) AS key"), ["key"])
+
+
 def test_keys_are_broadcast_only_within_their_limit_and_for_a_much_larger_table(spark):
     small, large, huge, wanted = map(spark.range, (100, 10**5, 10**12, 3))
     assert joins.prefilter(large, wanted, ["id"], 3).count() == 3
