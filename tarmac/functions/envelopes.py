@@ -12,7 +12,9 @@ LAST_MILLI_OF_YEAR_9999 = 253_402_300_799_999
 UNKNOWN_DATE = date(1970, 1, 1)
 
 KEY_PREFIX = "raw/date="
+KEY_SUFFIX = ".json"
 OFFSET_DIGITS = 20
+BLOCK_DIGITS = 5
 
 
 def send_date(timestamp_ms: Column | str) -> Column:
@@ -35,7 +37,7 @@ def lake_key(timestamp_ms: Column | str) -> Column:
         F.col("partition_no").cast("string"),
         F.lit("/offset="),
         F.lpad(F.col("offset_no").cast("string"), OFFSET_DIGITS, "0"),
-        F.lit(".json"),
+        F.lit(KEY_SUFFIX),
     )
 
 
@@ -45,6 +47,11 @@ def key_date(key: Column | str) -> Column:
     return F.coalesce(day.try_cast("date"), F.lit(str(UNKNOWN_DATE)).cast("date"))
 
 
+def key_block(key: Column | str) -> Column:
+    """What the keys of up to 100,000 consecutive offsets of one partition and day begin with."""
+    return F.left(key, F.length(key) - (BLOCK_DIGITS + len(KEY_SUFFIX)))
+
+
 def standard_base64(value: Column) -> Column:
     """Padded Base64 without the line breaks that Spark puts after every 76 characters."""
     return F.replace(F.base64(value), F.lit("\r\n"))

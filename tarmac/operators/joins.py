@@ -24,7 +24,7 @@ MIN_DRAWS_OF_HOT_KEY = 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``table`` with at most one row per key.
+    """Join ``rows``, whose keys may be hot, to a ``table`` whose keys are not.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle and
     no later step counts on the join's partitioning. An aggregated ``table``, or a grouping by the

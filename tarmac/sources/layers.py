@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarmac.operators.keyed import union_all
+from tarmac.operators.keyed import shuffle_partitions, union_all
 from tarmac.runtime.files import Location
 from tarmac.tables import Table
 
@@ -57,13 +57,12 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 
 
 def current_rows(spark: SparkSession, table: Table, contents: Contents) -> DataFrame:
-    """The rows that no later layer replaces, with their folder columns."""
+    """The rows that no later layer replaces, with their ``layer`` and ``change``."""
     scans = _scans(spark, table, contents.layers)
     if contents.plain or not scans:
         reader = spark.read.schema(table.ddl)
         plain = reader.parquet(contents.plain) if contents.plain else empty_table(spark, table)
-        lowest_layer = {"layer": F.lit(""), "change": F.lit("insert")}
-        scans.append(plain.withColumns({**table.folders(), **lowest_layer}))
+        scans.append(plain.withColumns({"layer": F.lit(""), "change": F.lit("insert")}))
     rows = union_all(scans)
 
     above_others = contents.layers if contents.plain else contents.layers[1:]
@@ -100,14 +99,13 @@ def _write_layer(
     """A layer whose name sorts after all those ``below``; none if there are no rows."""
     number = int(below.layers[-1].name.partition("-")[0]) + 1 if below.layers else 1
     name = f"{number:012d}-{uuid4().hex}"
-    target, subfolders = folder / f"layer={name}", table.folders()
+    target, subfolders = folder / f"layer={name}", table.layout.folders() if table.layout else {}
 
     rows = rows.select(*table.columns, change.alias("change"))
     rows = rows.to(StructType.fromDDL(f"{table.ddl}, change string"))
     if subfolders:
-        # Rebalancing gives few files per folder and still splits a hot folder over tasks.
-        rows = rows.withColumns(subfolders).hint("rebalance", *subfolders)
-        rows = rows.sortWithinPartitions("change", *subfolders, *table.key)
+        rows = rows.repartition(shuffle_partitions(rows), table.layout.block())
+        rows = rows.withColumns(subfolders).sortWithinPartitions("change", *subfolders, *table.key)
     rows.write.partitionBy("change", *subfolders).parquet(str(target))
 
     parts = sorted(child for child in target.children() if child.startswith("change="))

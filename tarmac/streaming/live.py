@@ -24,7 +24,7 @@ from tarmac.runtime.scratch import materialise
 from tarmac.sources.lake import not_yet_stored
 from tarmac.sources.store import Snapshot, inserts, upserts
 from tarmac.streaming.runner import StreamJob
-from tarmac.tables import FLIGHTS, Table, by_key_date
+from tarmac.tables import BY_KEY_DATE, FLIGHTS, Table
 
 LATE_AFTER_MILLIS = 10 * 60 * 1000
 
@@ -37,13 +37,13 @@ LIVE_RECORDS = Table(
         **dict.fromkeys(INSTANT_FIELDS.values(), "timestamp"),
         "delay_min": "int",
     },
-    folders=by_key_date,
+    layout=BY_KEY_DATE,
 )
 LIVE_QUARANTINE = Table(
     "live_quarantine",
     key=("raw_key",),
     columns={"raw_key": "string", "run_id": "string", "reasons": "string", "payload": "string"},
-    folders=by_key_date,
+    layout=BY_KEY_DATE,
 )
 LIVE_EVENTS = Table(
     "live_events",
@@ -85,7 +85,7 @@ LIVE_EVENT_RATES = Table(
     },
 )
 LIVE_COUNTED_KEYS = Table(
-    "live_counted_keys", key=("raw_key",), columns={"raw_key": "string"}, folders=by_key_date
+    "live_counted_keys", key=("raw_key",), columns={"raw_key": "string"}, layout=BY_KEY_DATE
 )
 LIVE_DEPARTURE_MATCHES = Table(
     "live_departure_matches",

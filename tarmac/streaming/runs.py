@@ -24,13 +24,13 @@ from tarmac.sources.lake import (
 from tarmac.sources.store import Snapshot, Store, inserts
 from tarmac.streaming.runner import StreamJob
 from tarmac.tables import (
+    BY_KEY_DATE,
     DELAYS,
     FLIGHTS,
     LOADED_TABLES,
     PASSENGERS,
     RAW_ENVELOPES,
     Table,
-    by_key_date,
 )
 
 ROW_COUNTS = {FLIGHTS: "flight_count", DELAYS: "delay_count", PASSENGERS: "passenger_count"}
@@ -41,7 +41,7 @@ FINISHED_RUNS = Table(
     columns={"run_id": "string", **dict.fromkeys([*COUNTS, *ROW_COUNTS.values()], "bigint")},
 )
 ARRIVED_KEYS = Table(
-    "arrived_keys", key=("raw_key",), columns={"raw_key": "string"}, folders=by_key_date
+    "arrived_keys", key=("raw_key",), columns={"raw_key": "string"}, layout=BY_KEY_DATE
 )
 STAGED_TABLES = {
     table: Table(f"run_{table.name}", ("run_id", *table.key), {"run_id": "string", **table.columns})

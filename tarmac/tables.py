@@ -6,7 +6,18 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarmac.functions.envelopes import key_date
+from tarmac.functions.envelopes import key_block, key_date
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Files are partitioned by the values of ``folders``, and rows of one ``block`` share a file.
+
+    Blocks are of bounded size, so a hot folder is written by many tasks.
+    """
+
+    folders: Callable[[], dict[str, Column]]
+    block: Callable[[], Column]
 
 
 @dataclass(frozen=True)
@@ -22,15 +33,15 @@ class ForeignKey:
 class Table:
     """A table's name, columns, layout and constraints.
 
-    ``key`` identifies a row for upserts, and ``folders`` gives the values by which the files are
-    partitioned. The remaining fields are the constraints of a warehouse table. Its first column is
-    a unique id, only ``optional`` columns may be null, and ``checks`` are SQL conditions on a row.
+    ``key`` identifies a row for upserts. The fields after ``layout`` are the constraints of a
+    warehouse table: its first column is a unique id, only ``optional`` columns may be null, and
+    ``checks`` are SQL conditions on a row.
     """
 
     name: str
     key: tuple[str, ...]
     columns: Mapping[str, str]
-    folders: Callable[[], dict[str, Column]] = dict
+    layout: Layout | None = None
     optional: tuple[str, ...] = ()
     also_unique: tuple[str, ...] = ()
     foreign_key: ForeignKey | None = None
@@ -61,15 +72,19 @@ class Table:
         return replace(self, columns={n: t for n, t in self.columns.items() if n not in names})
 
 
-def by_key_date() -> dict[str, Column]:
-    """One folder for each day that the rows' lake keys name."""
-    return {"raw_date": key_date("raw_key")}
-
-
-def by_date_topic_and_partition() -> dict[str, Column]:
-    """The folders of the lake. The values stay in the files too, as folder names lose types."""
-    return {**by_key_date(), "raw_topic": F.col("topic"), "raw_partition": F.col("partition_no")}
+BY_KEY_DATE = Layout(
+    folders=lambda: {"raw_date": key_date("raw_key")}, block=lambda: key_block("raw_key")
+)
 
+# Topic and partition stay in the files too, because folder names lose their types.
+BY_DATE_TOPIC_AND_PARTITION = Layout(
+    folders=lambda: {
+        **BY_KEY_DATE.folders(),
+        "raw_topic": F.col("topic"),
+        "raw_partition": F.col("partition_no"),
+    },
+    block=BY_KEY_DATE.block,
+)
 
 BROKER_RECORDS = Table(
     "broker_records",
@@ -97,7 +112,7 @@ RAW_ENVELOPES = Table(
         "payload_base64": "string",
         "ingested_at": "string",
     },
-    folders=by_date_topic_and_partition,
+    layout=BY_DATE_TOPIC_AND_PARTITION,
 )
 
 RUN_MANIFESTS = Table(

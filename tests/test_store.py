@@ -13,12 +13,13 @@ from tarmac.runtime import scratch
 from tarmac.runtime.lease import AlreadyRunning, lease
 from tarmac.sources.layers import FOLD_AT_LAYERS
 from tarmac.sources.store import ConcurrentChange, Store, inserts, upserts
-from tarmac.tables import Table
+from tarmac.tables import Layout, Table
 from tests.support.builders import frame, write_file
 from tests.support.comparing import by_key, final_plan
 
 LEFT = Table("left_side", ("id",), {"id": "int", "value": "int"})
-RIGHT = Table("right_side", ("id",), LEFT.columns, folders=lambda: {"parity": F.col("id") % 2})
+BY_PARITY = Layout(folders=lambda: {"parity": F.col("id") % 2}, block=lambda: F.col("id") < 20)
+RIGHT = Table("right_side", ("id",), LEFT.columns, BY_PARITY)
 
 
 def rows(spark, values: dict):
