@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.events import LOWER_CASE_UUID, is_type
 from tarmac.functions.text import holds, matches, names_where
 from tarmac.operators.joins import broadcast_if_small, lookup
-from tarmac.operators.parsing import with_fields
+from tarmac.operators.parsing import JSON_OPTIONS, UNPARSED, with_fields
 from tarmac.tables import RUN_MANIFESTS
 
 LOAD_ORDER = ("created_at", "run_id")
@@ -81,9 +81,16 @@ def not_completed(manifests: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def with_manifest_members(ledger: DataFrame, *members: str) -> DataFrame:
     """Replace the ledger's manifest JSON by some of its members; null if absent or unreadable."""
+
+    def unless_broken(document: Column) -> Column:
+        # One member of the wrong type also leaves text unparsed, but does not spoil the others.
+        is_json = document[UNPARSED].isNull() | F.json_object_keys("manifest").isNotNull()
+        return F.when(is_json, document)
+
     schema = ", ".join(f"{member} {RUN_MANIFESTS.columns[member]}" for member in members)
-    whole = F.when(F.json_object_keys("manifest").isNotNull(), F.col("manifest"))
-    return ledger.select("*", F.inline(F.array(F.from_json(whole, schema)))).drop("manifest")
+    parsed = F.from_json("manifest", f"{schema}, {UNPARSED} string", JSON_OPTIONS)
+    unpacked = ledger.select("*", F.inline(F.transform(F.array(parsed), unless_broken)))
+    return unpacked.drop("manifest", UNPARSED)
 
 
 def mismatch_count(announced_as: Mapping[str, str]) -> Column:

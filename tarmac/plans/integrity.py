@@ -27,7 +27,7 @@ def merge_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged flights that another run owns, and staged bookings that are on another flight."""
     snapshot = Store(spark, data_dir).snapshot()
     kinds = {"flight": FLIGHTS, "booking": PASSENGERS}
-    return union_all(_collisions(snapshot, table, kind) for kind, table in kinds.items()).distinct()
+    return union_all(_collisions(snapshot, table, kind) for kind, table in kinds.items())
 
 
 def _collisions(snapshot: Snapshot, table: Table, kind: str) -> DataFrame:
@@ -35,7 +35,7 @@ def _collisions(snapshot: Snapshot, table: Table, kind: str) -> DataFrame:
     staged = snapshot.read(STAGED_ROWS).select("stage_id", f"{STAGED_STRUCTS[table]}.*")
     stored = snapshot.read(table).select(item, F.col(owner).alias("stored_owner"))
     return (
-        lookup(staged, stored, [item], "inner")
+        lookup(staged.select("stage_id", item, owner).distinct(), stored, [item], "inner")
         .where(F.col(owner) != F.col("stored_owner"))
         .select(
             "stage_id",

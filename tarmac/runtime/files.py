@@ -63,6 +63,11 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
+    def rename(self, name: str) -> None:
+        """Give the file another name within its folder."""
+        if not self._file_system.rename(self._path, self._path_class(self._path.getParent(), name)):
+            raise OSError(f"Could not rename {self} to {name}")
+
     def delete(self) -> None:
         self._file_system.delete(self._path, True)
 

@@ -1 +1 @@
-"""Where rows come from and go to: broker, lake, manifests, table store, scratch space."""
+"""Where rows come from and go to: broker, lake, store, database and JSON documents."""

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.keyed import union_all
+from tarmac.runtime.files import Location
+
+DOCUMENT_FILE = "document.json"
 
 
 @dataclass(frozen=True)
@@ -28,7 +31,7 @@ def write_document(folder: str, header: Mapping[str, str], arrays: Mapping[str,
     """Write an object of the ``header`` members and the ``arrays`` into a new folder.
 
     Every item is a line, and Spark sorts and writes the lines. An ordinary document comes out as
-    one file; the files of a larger one give it when joined in name order.
+    ``document.json``; the ``part-`` files of a larger one give it when joined in name order.
     """
     items = union_all(
         array.rows.select(
@@ -49,3 +52,8 @@ def write_document(folder: str, header: Mapping[str, str], arrays: Mapping[str,
     between_arrays = ["{" + members + first, *(f"], {opening}" for opening in others), "]}"]
     brackets = lines.sparkSession.tvf.posexplode(F.lit(between_arrays)).toDF("section", "line")
     union_all([lines, brackets]).orderBy("section", "place").select("line").write.text(folder)
+
+    written = Location.of(lines.sparkSession, folder)
+    parts = [name for name in written.children() if name.startswith("part-")]
+    if len(parts) == 1:
+        (written / parts[0]).rename(DOCUMENT_FILE)

@@ -10,6 +10,7 @@ from tarmac.jobs.end_to_end import land_load_verify, land_transform_verify
 from tarmac.jobs.lake import recover_lake
 from tarmac.jobs.load import load_runs, transform_replay_all, transform_single_run
 from tarmac.plans.dashboard import event_distribution, run_kpis
+from tarmac.plans.runs import run_history
 from tarmac.plans.states import replay_changes
 from tarmac.runtime.lease import AlreadyRunning, lease
 from tarmac.sources.broker import CapturedBroker
@@ -189,6 +190,10 @@ def test_each_kind_of_failure_stops_only_its_own_run(spark, tmp_path):
     errors = by_key(store.snapshot().read(LOAD_RUNS), "run_id", "error_text")
     assert errors[run_id(6)] == "landing_incomplete: 1 listed records are not in the lake"
 
+    history = by_key(run_history(spark, str(store.root)), "recency")
+    assert [history[place + 1]["run_id"] for place in range(12)] == list(expected)[::-1]
+    assert history[1]["is_latest_completed"]
+
 
 @pytest.mark.parametrize(
     ("stop", "entry"),
