@@ -122,7 +122,7 @@ def _match_with_previous_smaller(positions: np.ndarray, common: np.ndarray) -> n
     seeking = np.flatnonzero(matches)
     own, match, reached = positions[seeking], matches[seeking], seeking - 1
     for level, (earliest, shortest) in reversed(list(enumerate(levels))):
-        skipping = np.flatnonzero(earliest[reached] > own)
+        skipping = np.flatnonzero(earliest[reached] >= own)
         match[skipping] = np.minimum(match[skipping], shortest[reached[skipping]])
         reached[skipping] = np.maximum(reached[skipping] - 2**level, 0)
     matches[seeking] = match
