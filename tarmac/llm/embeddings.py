@@ -184,7 +184,8 @@ def _meet_here_first(
     is_first = is_lower | ~calls(residents, visitors, table).T
     for earlier in range(table):
         if is_first.any():
-            is_first &= ~(calls(visitors, residents, earlier) | calls(residents, visitors, earlier).T)
+            is_first &= ~calls(visitors, residents, earlier)
+            is_first &= ~calls(residents, visitors, earlier).T
     return is_first
 
 

@@ -2,13 +2,13 @@
 
 Candidates are taken from the longest to the shortest, and a query is done as soon as no shorter
 vector could reach its k-th best score. Both sides are turned onto the candidates' singular vectors,
-so the first coordinates carry most of a product. The Cauchy-Schwarz inequality bounds what the other
-coordinates can add, and only pairs that could still win are scored (Li et al., "FEXIPRO", 2017).
+so the first coordinates carry most of a product. The Cauchy-Schwarz inequality bounds what the
+others can add, and only pairs that could still win are scored (Li et al., "FEXIPRO", 2017).
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from math import ceil
+from math import ceil, sumprod
 
 import numpy as np
 import pyarrow as pa
@@ -157,9 +157,9 @@ class PrunedSearch:
         step = max(NUMBERS_PER_STEP // vectors.shape[1], 1)
         for start in range(0, len(asking), step):
             part = slice(start, start + step)
-            scores[part] = np.einsum("ij,ij->i", self._vectors[asking[part]], vectors[offered[part]])
+            scores[part] = np.vecdot(self._vectors[asking[part]], vectors[offered[part]])
         for pair in np.flatnonzero(self._lengths[asking] * lengths[offered] > LARGEST_LONG / 2):
-            exact = self._vectors[asking[pair]].astype(object) @ vectors[offered[pair]].astype(object)
+            exact = sumprod(self._vectors[asking[pair]].tolist(), vectors[offered[pair]].tolist())
             scores[pair] = min(max(exact, -LARGEST_LONG), LARGEST_LONG)
         self.scored_pairs += len(scores)
 

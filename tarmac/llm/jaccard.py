@@ -184,7 +184,7 @@ def _undecided(postings: DataFrame, leaders: DataFrame) -> DataFrame:
 def _pairs_with_pivots(postings: DataFrame, merit: Column, bound: Fraction) -> DataFrame:
     """Every posting paired with the one of highest ``merit`` for its token."""
     pivot = F.max_by(_side(), F.struct(merit, "node")).alias("b")
-    pivots = postings.groupBy("token").agg(pivot, F.count("*").alias("members")).where("members > 1")
+    pivots = postings.groupBy("token").agg(pivot, F.count("*").alias("count")).where("count > 1")
     pairs = lookup(postings.select("token", _side().alias("a")), pivots, ["token"], "inner")
     return pairs.where(_may_link(bound))
 

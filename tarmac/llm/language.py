@@ -125,7 +125,10 @@ def _grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for last in range(1, LONGEST_GRAM):
         hashes = scrambled(hashes[:-1] + points[last:])
         # Only the first and the last character may be a space, and not the only two.
-        is_gram = is_gram[:-1] | is_letter[1:] if last == 1 else is_gram[:-1] & is_letter[last - 1 : -1]
+        if last == 1:
+            is_gram = is_letter[:-1] | is_letter[1:]
+        else:
+            is_gram = is_gram[:-1] & is_letter[last - 1 : -1]
         homes.append(word_of[:-last][is_gram])
         grams.append(hashes[is_gram])
     return np.concatenate(homes), np.concatenate(grams)

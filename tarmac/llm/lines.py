@@ -79,8 +79,8 @@ def _numbers_by_document(lines: DataFrame) -> DataFrame:
 
 def _repeats(texts: DataFrame, max_edits: int, min_fuzzy_length: int) -> DataFrame:
     """The ``position`` of every line that goes."""
-    line = F.col("line")
-    split = texts.select(*DOCUMENT, F.posexplode(F.split("text", LINE_BREAK)).alias("number", "line"))
+    line, numbered = F.col("line"), F.posexplode(F.split("text", LINE_BREAK))
+    split = texts.select(*DOCUMENT, numbered.alias("number", "line"))
     described = named(digest=digest(line), length=F.length(line), halves=_half_hashes(line))
     lines = stored(split.where(line.rlike(WORD)).select(_position(), *described))
 

@@ -52,7 +52,8 @@ def mix_sources(
         )
     )
     mass = (F.col("size") * F.col("preference")).cast(EXACT)
-    sources = stored(rows.groupBy("source").agg(*named(source_size=F.sum("size"), mass=F.sum(mass))))
+    sums = named(source_size=F.sum("size"), mass=F.sum(mass))
+    sources = stored(rows.groupBy("source").agg(*sums))
     sources = stored(_with_targets(stored(_with_weights(sources, weights)), share, max_copies))
     sampled = _with_copies(lookup(rows, broadcast_if_small(sources), ["source"], "inner"))
     results = ("size", "source_size", "target", "copies")
@@ -92,9 +93,8 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
     """
     cap, weight = F.col("source_size") * max_copies, F.col("weight").cast("double")
     all_sizes, all_weights = sources.agg(F.sum("source_size"), F.sum("weight")).first()
-    in_order = over_earlier_rows(
-        sources.where(weight > 0), [], [cap / weight, "source"], full=total(cap), spent=total("weight")
-    )
+    earlier = {"full": total(cap), "spent": total("weight")}
+    in_order = over_earlier_rows(sources.where(weight > 0), [], [cap / weight, "source"], **earlier)
     left_weight = (F.lit(all_weights).cast(EXACT) - F.col("spent")).cast("double")
     levels = (F.lit(share * (all_sizes or 0)) - F.col("full")) / left_weight
     level = in_order.agg(F.max(levels)).first()[0] or 0.0

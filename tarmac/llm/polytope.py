@@ -28,7 +28,7 @@ class CrossPolytopeHash:
     def tuned(
         cls, dimension: int, population: int, cosine: float, recall: float, probes: int, seed: int
     ) -> "CrossPolytopeHash":
-        """Tables that keep ``population`` vectors apart and find pairs at ``cosine`` with ``recall``.
+        """Tables that keep a ``population`` apart and find pairs at ``cosine`` with ``recall``.
 
         How often one table finds such a pair is measured on random pairs at exactly that angle.
         """
@@ -43,8 +43,8 @@ class CrossPolytopeHash:
         first, noise = random.standard_normal((2, CALIBRATION_PAIRS, width))
         first = unit_vectors(first)
         across = unit_vectors(noise - (noise * first).sum(axis=1, keepdims=True) * first)
-        trial = with_tables(1)
-        a, b = (trial.codes(v)[:, 0] for v in (first, cosine * first + sqrt(1 - cosine**2) * across))
+        second, trial = cosine * first + sqrt(1 - cosine**2) * across, with_tables(1)
+        a, b = trial.codes(first)[:, 0], trial.codes(second)[:, 0]
         found = ((a == b[:, :1]) | (b == a[:, :1])).any(axis=1).sum()
         chance = (found + 1) / (CALIBRATION_PAIRS + 2)
         return with_tables(ceil(log(1 - recall) / log(1 - chance)))

@@ -87,7 +87,9 @@ class QualityModel:
         return F.arrow_udf(chance, "double")(statistics)
 
 
-def fit_quality(examples: DataFrame, pooling: float = 0.05, shrinkage: float = 0.05) -> QualityModel:
+def fit_quality(
+    examples: DataFrame, pooling: float = 0.05, shrinkage: float = 0.05
+) -> QualityModel:
     """Learn from the ``statistics`` of all examples whose ``label`` is 0 or 1.
 
     A class's covariance is moved towards the pooled one by ``pooling``, and then by ``shrinkage``

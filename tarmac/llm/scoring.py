@@ -141,12 +141,13 @@ def _sum_frequent(
     """Sums over the frequent tokens and grams of each text, and lists of its other ones."""
     token_table, gram_table = frequent.value
     gains = np.log10(1 + token_table["count"].to_numpy() / SMOOTHING)
+    costs = gram_table["bits"].to_numpy()
     for block in text_blocks(batches):
         tokens = _tokens(block["text"])
         grams, offsets = _grams(tokens, depth)
         spelt = tokens.vocabulary.take(tokens.codes)
         gain, rare_tokens = _look_up(spelt, tokens.offsets, token_table["token"], gains)
-        bits, rare_grams = _look_up(pa.array(grams), offsets, gram_table["gram"], gram_table["bits"])
+        bits, rare_grams = _look_up(pa.array(grams), offsets, gram_table["gram"], costs)
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],

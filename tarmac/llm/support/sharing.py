@@ -25,6 +25,7 @@ HOT_COUNT = 4096
 HOT_KEY_LIMIT = 2**20
 SAMPLE_ONE_IN = 8
 KEYS_PER_RANGE = 1_000_000
+PARCEL = "range long, size long, data binary"
 
 
 def shared_keys(texts: DataFrame, keys_of: KeysOf, hot_count: int = HOT_COUNT) -> DataFrame:
@@ -34,7 +35,7 @@ def shared_keys(texts: DataFrame, keys_of: KeysOf, hot_count: int = HOT_COUNT) -
     with more than ``hot_count`` occurrences. Being known to repeat, these are dealt out by owner
     and never meet in one task; their counts are estimates.
     """
-    hot_keys, hot_counts, expected = _survey(texts, keys_of, hot_count)
+    hot_keys, hot_counts, expected = _sample_keys(texts, keys_of, hot_count)
     hot = texts.sparkSession.sparkContext.broadcast((hot_keys, hot_counts))
     range_count = max(2 * shuffle_partitions(texts), ceil(expected / KEYS_PER_RANGE))
 
@@ -43,7 +44,7 @@ def shared_keys(texts: DataFrame, keys_of: KeysOf, hot_count: int = HOT_COUNT) -
 
     return (
         texts.select("owner", "text")
-        .mapInArrow(partial(_parcels, keys_of, hot, range_count), "range long, size long, data binary")
+        .mapInArrow(partial(_parcels, keys_of, hot, range_count), PARCEL)
         .groupBy("range")
         .applyInArrow(repeated, "owner long, shared array<struct<key: long, count: long>>")
         .groupBy("owner")
@@ -51,7 +52,9 @@ def shared_keys(texts: DataFrame, keys_of: KeysOf, hot_count: int = HOT_COUNT) -
     )
 
 
-def _survey(texts: DataFrame, keys_of: KeysOf, hot_count: int) -> tuple[np.ndarray, np.ndarray, int]:
+def _sample_keys(
+    texts: DataFrame, keys_of: KeysOf, hot_count: int
+) -> tuple[np.ndarray, np.ndarray, int]:
     """The hot keys in ascending order, their estimated counts, and the expected number of keys."""
 
     def count_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

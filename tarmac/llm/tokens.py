@@ -104,7 +104,7 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
 
 
 def _encode_by_segments(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The same ids as ``_encode_whole``: texts are cut after words, and equal parts encoded once."""
+    """The same ids as ``_encode_whole``: texts are cut after words, equal parts encoded once."""
     data, offsets = bytes_of(texts)
     may_end_space = np.isin(np.arange(256), WHITE_SPACE_LEADS)[data[:-2]]
     is_cut = np.zeros(len(data) + 1, bool)
@@ -120,4 +120,5 @@ def _encode_by_segments(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarr
         sizes.append(np.bincount(encoding.word_ids, minlength=len(words)))
     encoded = list_array(np.concatenate(ids), offsets_of(np.concatenate(sizes)))
     in_order = encoded.take(segments.indices)
-    return in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+    first_segments = np.searchsorted(cuts, offsets)
+    return in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[first_segments]

@@ -87,7 +87,7 @@ def test_an_empty_table(spark):
 
 
 def test_sample_embeddings(spark, supplied):
-    points, labels = zip(*sql_rows(supplied, "SELECT embedding, label FROM embeddings ORDER BY vec_id"))
-    expected = by_brute_force(np.array(points), np.array(labels))
+    rows = sql_rows(supplied, "SELECT embedding, label FROM embeddings ORDER BY vec_id")
+    expected = by_brute_force(*map(np.array, zip(*rows)))
     result = near_duplicate_embeddings(spark, supplied).collect()
     assert sorted(result) == [(*row, row[0] == row[2]) for row in expected]

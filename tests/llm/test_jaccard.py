@@ -36,7 +36,8 @@ def assert_exact(spark, texts: list, threshold: float = 0.8, width: int = 5, ord
     ]
     expected = smallest_reachable(range(len(texts)), links)
     found = near_duplicate_classes(frame(spark, enumerate(texts)), threshold, width, orders)
-    assert sorted(found.drop("text").collect()) == [(d, len(sets[d]), c) for d, c in expected.items()]
+    rows = [(doc_id, len(sets[doc_id]), first) for doc_id, first in expected.items()]
+    assert sorted(found.drop("text").collect()) == rows
     return expected
 
 
@@ -55,8 +56,8 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
 
 
 def test_short_empty_and_differently_spelt_texts(spark):
-    texts = [None, "", " \n", "", "a b", "A\tb ", "a b c", "b a", "É", "é", "a\xa0b", "x " * 9, "x " * 5]
-    components = assert_exact(spark, texts)
+    texts = [None, "", " \n", "", "a b", "A\tb ", "a b c", "b a", "É", "é", "a\xa0b"]
+    components = assert_exact(spark, [*texts, "x " * 9, "x " * 5])
     assert {doc: first for doc, first in components.items() if doc != first} == {5: 4, 12: 11}
 
 

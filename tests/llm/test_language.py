@@ -84,5 +84,6 @@ def test_filtering_keeps_rows_as_they_are(spark, filters):
 def test_held_out_sample_documents(spark, supplied):
     truth = dict(sql_rows(supplied, "SELECT doc_id, lang FROM documents"))
     rows = document_languages(spark, supplied).collect()
-    assert {r.doc_id: r.held_out for r in rows} == {d: zlib.crc32(b"%d" % d) % 5 == 0 for d in truth}
+    held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in truth}
+    assert {row.doc_id: row.held_out for row in rows} == held_out
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98

@@ -23,7 +23,8 @@ def is_within(a: str, b: str, edits: int) -> bool:
     if a == b or not edits or abs(len(a) - len(b)) > edits:
         return a == b
     same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    return any(is_within(a[same + i :], b[same + j :], edits - 1) for i, j in [(1, 1), (0, 1), (1, 0)])
+    skips = (1, 1), (0, 1), (1, 0)
+    return any(is_within(a[same + i :], b[same + j :], edits - 1) for i, j in skips)
 
 
 def by_brute_force(docs: list[tuple], max_edits: int = 1, min_length: int = 20) -> list[tuple]:
@@ -85,8 +86,8 @@ def test_random_edits(spark, max_edits, min_length, words):
     rng = random.Random(words)
     pool = [prose(rng, rng.randint(0, words), "ab") for _ in range(25)] + ["a" * 40, " ", "x\r"]
     texts = [
-        "\n".join(edited(rng, rng.choice(pool), rng.randint(0, 3)) for _ in range(rng.randint(0, 9)))
-        for _ in range(80)
+        "\n".join(edited(rng, line, rng.randint(0, 3)) for line in rng.choices(pool, k=number % 10))
+        for number in range(80)
     ]
     assert_exact(spark, [*texts, None, "", "\n\n"], max_edits, min_length)
 

@@ -57,7 +57,8 @@ def test_excess_is_reshared_until_no_source_is_over_its_cap(spark):
     sources = [source for source, count in counts.items() for _ in range(count)]
     docs = [(d, source, rng.choice([None, 0, 5, 40, 300])) for d, source in enumerate(sources)]
     docs += [docs[40]] * 5 + [(None, "b", 7), (-1, "hollow", 0), (-2, "b", 20_000)]
-    assert_on_target(docs, mix_sources(frame(spark, docs, SIZED), F.col("words"), [5, 2, 1]).collect())
+    mixed = mix_sources(frame(spark, docs, SIZED), F.col("words"), [5, 2, 1])
+    assert_on_target(docs, mixed.collect())
 
 
 def test_a_hot_source_gives_the_same_mix_in_any_partitioning(spark):
@@ -80,7 +81,8 @@ def test_chances_are_in_proportion_to_preference(spark):
 
 def test_weights_from_a_table_and_repeated_rows(spark):
     docs = frame(spark, [(1, "a", 10), (2, None, 10), (3, "unlisted", 10)], SIZED)
-    weights = frame(spark, [("a", 0.5), (None, 0.25), ("absent", 9.0)], "source string, weight double")
+    given = [("a", 0.5), (None, 0.25), ("absent", 9.0)]
+    weights = frame(spark, given, "source string, weight double")
     mixed = mix_sources(with_clashing_columns(docs), F.col("words"), weights)
     rows = repeat_rows(mixed, F.col("copies")).collect()
     assert sorted(row.doc_id for row in rows) == [1, 1, 2]

@@ -30,7 +30,8 @@ def test_owners_get_just_their_repeated_keys(spark, hot_count):
     }
     told = {tuple(entry) for row in rows for entry in row.shared}
     assert len(told) == len(dict(told))
-    assert {key for key, count in told if count != counts[key]} == ({7} if hot_count == 50 else set())
+    estimated = [key for key, count in told if count != counts[key]]
+    assert estimated == ([7] if hot_count == 50 else [])
 
 
 def test_no_more_than_the_limit_is_fetched(spark):
