@@ -7,10 +7,21 @@ from collections.abc import Sequence
 from tarmac.cli.arguments import build_parser
 from tarmac.cli.commands import REFUSED, SUCCEEDED, UsageError
 from tarmac.operators.ledger import UnknownRun
+from tarmac.runtime.files import UnsafeFileSystem
 from tarmac.runtime.lease import AlreadyRunning
 from tarmac.runtime.session import build_session
 from tarmac.sources.store import ConcurrentChange, Store
 
+REFUSALS = (
+    AlreadyRunning,
+    ConcurrentChange,
+    FileExistsError,
+    FileNotFoundError,
+    UnknownRun,
+    UnsafeFileSystem,
+    UsageError,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The status is 1 if runs, batches or checks failed, 2 if it was refused."""
@@ -21,6 +32,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     store = Store.fork(spark, options.store) if options.dry_run else Store(spark, options.store)
     try:
         return options.command(store, options) or SUCCEEDED
-    except (AlreadyRunning, ConcurrentChange, FileNotFoundError, UnknownRun, UsageError) as refusal:
+    except REFUSALS as refusal:
         print(refusal, file=sys.stderr)
         return REFUSED

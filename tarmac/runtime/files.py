@@ -1,11 +1,21 @@
 """File operations on any file system that the Spark cluster can reach."""
 
+import os
+from collections.abc import Iterable
+from pathlib import Path
 from uuid import uuid4
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# File systems whose rename refuses an existing target in one atomic step.
+EXCLUSIVE_RENAME_SCHEMES = ("hdfs", "webhdfs", "swebhdfs", "abfs", "abfss")
+
+
+class UnsafeFileSystem(RuntimeError):
+    """A file system cannot keep two writers from both creating the same file."""
+
 
 class Location:
     """A file or folder, handled through Spark's Hadoop client."""
@@ -63,10 +73,21 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
-    def rename(self, name: str) -> None:
-        """Give the file another name within its folder."""
-        if not self._file_system.rename(self._path, self._path_class(self._path.getParent(), name)):
-            raise OSError(f"Could not rename {self} to {name}")
+    def write_joined(self, parts: Iterable["Location"]) -> None:
+        """Stream the bytes of the parts into this new file, which appears only when it is whole."""
+        draft = self._draft()
+        target = self._file_system.create(draft._path, False)
+        try:
+            for part in parts:
+                source = part._file_system.open(part._path)
+                try:
+                    source.transferTo(target)
+                finally:
+                    source.close()
+        finally:
+            target.close()
+        if not self._file_system.rename(draft._path, self._path):
+            raise OSError(f"Could not rename {draft} to {self}")
 
     def delete(self) -> None:
         self._file_system.delete(self._path, True)
@@ -74,9 +95,46 @@ class Location:
     def delete_on_exit(self) -> None:
         self._file_system.deleteOnExit(self._path)
 
+    def require_exclusive_creation(self) -> None:
+        """Raise ``UnsafeFileSystem`` unless ``create_atomically`` can keep its promise here."""
+        if self._path.toUri().getScheme() not in ("file", "viewfs", *EXCLUSIVE_RENAME_SCHEMES):
+            raise UnsafeFileSystem(f"Two jobs could overwrite each other's commits in {self}")
+
     def create_atomically(self, spark: SparkSession, text: str) -> bool:
-        """Make the file appear with all its text at once; false if it exists already."""
-        draft = self._at(self._path.getParent()) / f"_draft-{uuid4().hex}"
+        """Make the file appear with all its text at once; false if it exists already.
+
+        Of several writers that try at the same moment, exactly one succeeds.
+        """
+        self.require_exclusive_creation()
+        scheme, folder = self._path.toUri().getScheme(), self._at(self._path.getParent())
+        folder.make_folder()
+        if scheme == "viewfs":
+            mounted = Location.of(spark, self._file_system.resolvePath(folder._path).toString())
+            return (mounted / self._path.getName()).create_atomically(spark, text)
+        if scheme == "file":
+            return self._create_by_link(text)
+        return self._create_by_rename(spark, text)
+
+    def _draft(self) -> "Location":
+        return self._at(self._path.getParent()) / f"_draft-{uuid4().hex}"
+
+    def _create_by_link(self, text: str) -> bool:
+        """A local rename overwrites, but a hard link does not. No checksum file is written."""
+        target, draft = (Path(file._path.toUri().getPath()) for file in (self, self._draft()))
+        with draft.open("x", encoding="utf-8") as stream:
+            stream.write(text)
+            stream.flush()
+            os.fsync(stream.fileno())
+        try:
+            target.hardlink_to(draft)
+        except FileExistsError:
+            return False
+        finally:
+            draft.unlink()
+        return True
+
+    def _create_by_rename(self, spark: SparkSession, text: str) -> bool:
+        draft = self._draft()
         draft.write_text(text)
         gateway, hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop.fs
         context = hadoop.FileContext.getFileContext(self._path.toUri(), self._file_system.getConf())

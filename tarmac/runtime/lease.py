@@ -3,6 +3,7 @@
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from hashlib import sha256
 from uuid import uuid4
 
 from tarmac.runtime.files import Location
@@ -15,13 +16,17 @@ class AlreadyRunning(RuntimeError):
 
 
 @contextmanager
-def lease(root: Location, name: str, lapse_seconds: float = LAPSE_SECONDS) -> Iterator[None]:
+def lease(
+    root: Location, name: str, part: str | None = None, lapse_seconds: float = LAPSE_SECONDS
+) -> Iterator[None]:
     """Hold the lease ``name`` of a store during the block, or raise ``AlreadyRunning``.
 
-    A holder keeps refreshing a marker file of its own. The marker of a killed job is ignored
-    after ``lapse_seconds``, so nobody has to clean up before trying again.
+    Jobs that name different parts may hold it together; one that names none needs all of it. A
+    holder keeps refreshing a marker file of its own. The marker of a killed job is ignored after
+    ``lapse_seconds``, so nobody has to clean up before trying again.
     """
-    folder, token = root / "_leases" / name, uuid4().hex
+    claim = "" if part is None else sha256(part.encode()).hexdigest()
+    folder, token = root / "_leases" / name, f"{uuid4().hex}_{claim}"
     marker = folder / token
     released = threading.Event()
 
@@ -35,7 +40,8 @@ def lease(root: Location, name: str, lapse_seconds: float = LAPSE_SECONDS) -> It
     try:
         refreshed_ms = folder.children()
         oldest_live_ms = refreshed_ms.pop(token) - 1000 * lapse_seconds
-        if any(at > oldest_live_ms for at in refreshed_ms.values()):
+        holders = (other for other, at in refreshed_ms.items() if at > oldest_live_ms)
+        if any(not claim or holder.partition("_")[2] in ("", claim) for holder in holders):
             raise AlreadyRunning(f"Another {name} job is active on {root}")
         yield
     finally:

@@ -25,6 +25,8 @@ from tarmac.tables import Table
 
 LOG = logging.getLogger(__name__)
 
+VERSION_FOLDER = "_versions"
+
 
 class ConcurrentChange(RuntimeError):
     """Another job changed a table between this job's read and its commit."""
@@ -87,7 +89,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 class Store:
-    """A folder of tables, on any file system with an atomic rename."""
+    """A folder of tables. Changing it takes a file system that can create a file exclusively."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -110,9 +112,10 @@ class Store:
             raise FileExistsError(f"{store.root} already holds a store")
         return store
 
-    def snapshot(self) -> Snapshot:
-        """The newest published state."""
-        version = self._newest_version()
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The published state of that version, or the newest."""
+        if version is None:
+            version = self._newest_version()
         if version == 0:
             return Snapshot(self.spark, 0, (str(self.root),), {})
         document = json.loads(self._version_file(version).read_text())
@@ -122,6 +125,15 @@ class Store:
         }
         return Snapshot(self.spark, version, tuple(document["origins"]), listed)
 
+    def written_by(self, table: Table, versions: range) -> DataFrame:
+        """The rows that those commits wrote, with any older ones that they rewrote."""
+        before, after = (
+            self.snapshot(version).listed.get(table.name, Contents()).layers
+            for version in (versions[0] - 1, versions[-1])
+        )
+        added = Contents(layers=tuple(layer for layer in after if layer not in before))
+        return current_rows(self.spark, table, added).select(*table.columns)
+
     def create_missing(self, tables: Sequence[Table]) -> Snapshot:
         """Create those of the tables that do not exist; existing ones stay as they are."""
         while True:
@@ -141,6 +153,7 @@ class Store:
         changes were worked out. If one of these tables, or of those ``also_read``, has changed
         since, nothing is published.
         """
+        self.root.require_exclusive_creation()
 
         def write(table: Table) -> Contents:
             stored = basis.contents(table) or Contents()
@@ -174,7 +187,7 @@ class Store:
                 raise ConcurrentChange(f"Another job has changed {', '.join(moved)}")
 
     def _version_file(self, version: int) -> Location:
-        return self.root / f"_versions/{version:012d}.json"
+        return self.root / f"{VERSION_FOLDER}/{version:012d}.json"
 
     def _newest_version(self) -> int:
         """Versions have no gaps, so the newest is found by bisection, without listing them."""

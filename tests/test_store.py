@@ -1,7 +1,9 @@
 """Commits are all or nothing, and readers keep the state that they pinned."""
 
 import os
+import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -10,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.runtime import scratch
+from tarmac.runtime.files import Location, UnsafeFileSystem
 from tarmac.runtime.lease import AlreadyRunning, lease
 from tarmac.sources.layers import FOLD_AT_LAYERS
 from tarmac.sources.store import ConcurrentChange, Store, inserts, upserts
@@ -84,6 +87,32 @@ def test_only_writers_of_the_same_table_conflict(spark, store):
     assert (values_of(both, LEFT), values_of(both, RIGHT)) == ({1: 2}, {5: 5})
 
 
+def test_of_writers_that_race_for_a_file_exactly_one_wins(spark, tmp_path):
+    start, files = threading.Barrier(2), [Location.of(spark, tmp_path / str(n)) for n in range(400)]
+
+    def race(text: str) -> list[bool]:
+        return [start.wait(30) >= 0 and file.create_atomically(spark, text) for file in files]
+
+    with ThreadPoolExecutor() as pool:
+        short_won, long_won = pool.map(race, ["short", "rather longer"])
+    assert short_won == [not won for won in long_won]
+    assert [file.read_text() == "short" for file in files] == short_won
+    assert len(list(tmp_path.iterdir())) == len(files)
+
+
+def test_simultaneous_commits_to_different_tables_all_survive(store):
+    tables = [Table(f"table{number}", LEFT.key, LEFT.columns) for number in range(60)]
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda table: store.create_missing([table]), tables))
+    assert all(map(store.snapshot().is_empty, tables))
+
+
+def test_a_file_system_without_exclusive_creation_is_refused_before_writing(spark, store):
+    elsewhere = Store(spark, "http://storage.invalid/store")
+    with pytest.raises(UnsafeFileSystem):
+        elsewhere.commit(store.snapshot(), {LEFT: upserts(rows(spark, {1: 2}))})
+
+
 def test_a_fork_leaves_its_source_untouched(spark, store, tmp_path):
     store.commit(store.snapshot(), {LEFT: upserts(rows(spark, {1: 2, 2: 2}))})
     files = sorted(tmp_path.rglob("*"))
@@ -111,6 +140,13 @@ def test_a_lease_holds_while_refreshed_and_lapses_when_abandoned(store, tmp_path
         assert abandoned.exists()
 
 
+def test_leases_on_parts_exclude_only_the_same_part_and_the_whole(store):
+    with lease(store.root, "work", part="a/1"), lease(store.root, "work", part="b"):
+        for part in "a/1", None:
+            with pytest.raises(AlreadyRunning), lease(store.root, "work", part=part):
+                pass
+
+
 def test_a_scope_removes_only_its_own_scratch_data(spark):
     def files(rows) -> list[Path]:
         return [Path(uri.removeprefix("file://")) for uri in rows.inputFiles()]
