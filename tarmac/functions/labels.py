@@ -34,6 +34,20 @@ CHECK_TITLES = {
     "replay_unchanged": "Replay safety",
 }
 
+# What passing each check shows.
+CHECK_DESCRIPTIONS = {
+    "delivery": "The lake holds each listed record with the bytes that the broker has.",
+    "row_counts": "The run has as many flights, delays and bookings as its producer announced.",
+    "no_orphans": "No delay or booking in the warehouse lacks its flight.",
+    "unique_flights": "No two flights of the run share a number and a date.",
+    "event_accounting": "Kept, duplicate and rejected records add up, and agree with the manifest.",
+    "final_state": "All announced flights are stored and have ended as expected.",
+    "replay_unchanged": "A second load of the run would change no row.",
+    "foreign_key_enforced": "Publishing refuses a delay of an unknown flight.",
+    "negative_delay_refused": "Publishing refuses a delay of less than zero minutes.",
+    "atomic_rollback": "A batch with one bad row leaves its flight as it was.",
+}
+
 
 def run_label(run_id: Column | str) -> Column:
     """The short form of a run id."""
@@ -90,3 +104,8 @@ def check_short_name(test_name: Column) -> Column:
 def check_title(short_name: Column) -> Column:
     """A check's heading."""
     return F.coalesce(translated(short_name, CHECK_TITLES), spaced(short_name))
+
+
+def check_description(short_name: Column) -> Column:
+    """A sentence on what a check shows."""
+    return F.coalesce(translated(short_name, CHECK_DESCRIPTIONS), F.lit("An externally run check."))

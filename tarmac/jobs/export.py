@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions import labels
 from tarmac.functions.times import now_text
 from tarmac.operators.browsing import PAGE_SIZE, first_page, first_page_keys
-from tarmac.operators.flights import board_rows
-from tarmac.operators.joins import salted_lookup
+from tarmac.operators.flights import board_rows, children_of
 from tarmac.operators.keyed import union_all
 from tarmac.operators.ledger import newest_runs
 from tarmac.operators.manifests import with_manifest_members
@@ -104,15 +104,16 @@ def _flights_of(state: Snapshot, runs: DataFrame) -> DataFrame:
     run_ids = runs.select(F.col("run_id").alias("source_run_id"))
     of_runs = state.read(FLIGHTS).join(F.broadcast(run_ids), "source_run_id", "left_semi")
     flights = scratch.materialise(of_runs)
-    delays, passengers = (
-        salted_lookup(state.read(table), flights, ["flight_id"], table.id_column, "left_semi")
-        for table in (DELAYS, PASSENGERS)
-    )
+    delays, passengers = (children_of(flights, state.read(t), t) for t in (DELAYS, PASSENGERS))
     return board_rows(flights, delays, passengers)
 
 
 def _checks_of(state: Snapshot, runs: DataFrame) -> DataFrame:
-    return latest_checks(state.read(QUALITY_REPORTS)).join(F.broadcast(runs), "run_id", "left_semi")
+    checks = latest_checks(state.read(QUALITY_REPORTS))
+    name = labels.check_short_name(F.col("test_name"))
+    return checks.join(F.broadcast(runs), "run_id", "left_semi").withColumns(
+        {"title": labels.check_title(name), "description": labels.check_description(name)}
+    )
 
 
 def _page_of(state: Snapshot, runs: DataFrame) -> DataFrame:

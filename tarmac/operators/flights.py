@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.times import minutes_between
-from tarmac.operators.joins import broadcast_if_small, lookup
+from tarmac.operators.joins import broadcast_if_small, lookup, salted_lookup
 from tarmac.operators.keyed import last_by_key
+from tarmac.tables import Table
 
 ON_TIME_BELOW_MINUTES = 15
 
@@ -34,6 +35,11 @@ def with_child_count(flights: DataFrame, children: DataFrame, name: str) -> Data
     return flights.join(counts, "flight_id", "left").fillna(0, [name])
 
 
+def children_of(flights: DataFrame, children: DataFrame, table: Table) -> DataFrame:
+    """Those rows of a child table that belong to some stored ``flights``."""
+    return salted_lookup(children, flights, ["flight_id"], table.id_column, "left_semi")
+
+
 def board_rows(flights: DataFrame, delays: DataFrame, passengers: DataFrame) -> DataFrame:
     """Flights with their ``passenger_count`` and latest delay."""
     return with_latest_delay(with_child_count(flights, passengers, "passenger_count"), delays)

@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.keyed import union_all
 from tarmac.runtime.files import Location
+from tarmac.runtime.scratch import new_folder, scope
 
 DOCUMENT_FILE = "document.json"
+JSON_FORMAT = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "ignoreNullFields": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -23,16 +29,20 @@ class JsonArray:
 
 
 def as_json(*columns: str) -> Column:
-    """The columns as a JSON object, with nulls spelt out and times in UTC."""
-    return F.to_json(F.struct(*columns), {"timeZone": "UTC", "ignoreNullFields": "false"})
+    """The columns as a JSON object, with nulls spelt out and times in UTC to the microsecond."""
+    return F.to_json(F.struct(*columns), JSON_FORMAT)
 
 
 def write_document(folder: str, header: Mapping[str, str], arrays: Mapping[str, JsonArray]) -> None:
     """Write an object of the ``header`` members and the ``arrays`` into a new folder.
 
-    Every item is a line, and Spark sorts and writes the lines. An ordinary document comes out as
-    ``document.json``; the ``part-`` files of a larger one give it when joined in name order.
+    Every item is a line, and Spark sorts and writes the lines. The bytes of its files are then
+    streamed into ``document.json``, so the document is never held in memory.
     """
+    spark = next(iter(arrays.values())).rows.sparkSession
+    target = Location.of(spark, folder)
+    if target.exists():
+        raise FileExistsError(f"{target} exists already")
     items = union_all(
         array.rows.select(
             F.lit(section).alias("section"),
@@ -50,10 +60,14 @@ def write_document(folder: str, header: Mapping[str, str], arrays: Mapping[str,
     first, *others = (f"{json.dumps(name)}: [" for name in arrays)
     members = "".join(f"{json.dumps(name)}: {json.dumps(text)}, " for name, text in header.items())
     between_arrays = ["{" + members + first, *(f"], {opening}" for opening in others), "]}"]
-    brackets = lines.sparkSession.tvf.posexplode(F.lit(between_arrays)).toDF("section", "line")
-    union_all([lines, brackets]).orderBy("section", "place").select("line").write.text(folder)
+    brackets = spark.tvf.posexplode(F.lit(between_arrays)).toDF("section", "line")
+    in_order = union_all([lines, brackets]).orderBy("section", "place").select("line")
+    with scope(spark):
+        written = new_folder(spark, "document")
+        in_order.write.text(str(written))
+        parts = sorted((n for n in written.children() if n.startswith("part-")), key=_part_number)
+        (target / DOCUMENT_FILE).write_joined(written / name for name in parts)
 
-    written = Location.of(lines.sparkSession, folder)
-    parts = [name for name in written.children() if name.startswith("part-")]
-    if len(parts) == 1:
-        (written / parts[0]).rename(DOCUMENT_FILE)
+
+def _part_number(name: str) -> tuple[int, str]:
+    return int(name.split("-")[1]), name
