@@ -1,6 +1,5 @@
 """The message broker: Kafka, or a Parquet capture of its records."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.runtime.files import Location
-from tarmac.tables import BROKER_RECORDS, Table
+from tarmac.tables import BROKER_RECORDS
 
 # A backlog is worked off in micro-batches of at most this size, each saving its progress.
 MAX_RECORDS_PER_BATCH = 50_000_000
@@ -68,7 +67,7 @@ class CapturedBroker:
             raise FileNotFoundError(f"There is no broker capture at {capture}")
         folder, _, name = str(capture).rpartition("/")
         return stream_files(
-            spark, BROKER_RECORDS, folder, [name], max_files_per_batch=self.max_files_per_batch
+            spark, BROKER_RECORDS.ddl, folder, name, max_files_per_batch=self.max_files_per_batch
         )
 
     def retained(self, spark: SparkSession) -> DataFrame:
@@ -89,15 +88,15 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 def stream_files(
     spark: SparkSession,
-    table: Table,
+    schema: str,
     folder: str,
-    names: Sequence[str],
+    name: str,
     file_format: str = "parquet",
     max_files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
-    """The files at or below some names in a folder, as a stream of the table's rows."""
-    reader = spark.readStream.schema(table.ddl).options(
+    """The files at or below a name in a folder, which need not exist yet, as a stream of rows."""
+    reader = spark.readStream.schema(schema).options(
         recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch
     )
     # The file source refuses the path of a single file, but accepts a pattern that matches one.
-    return reader.load(f"{folder}/{{{','.join(names)}}}", file_format)
+    return reader.load(f"{folder}/{{{name}}}", file_format)

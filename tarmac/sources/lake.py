@@ -9,13 +9,15 @@ from tarmac.functions.envelopes import key_date
 from tarmac.functions.text import any_of
 from tarmac.operators.joins import is_worth_filtering, prefilter
 from tarmac.operators.keyed import last_by_key, union_all
+from tarmac.operators.manifests import RunSizes, listed_keys
 from tarmac.runtime.files import Location
 from tarmac.runtime.scratch import materialise
 from tarmac.sources.broker import stream_files
-from tarmac.sources.store import Snapshot, Store
+from tarmac.sources.store import VERSION_FOLDER, Snapshot, Store
 from tarmac.tables import RAW_ENVELOPES, RUN_MANIFESTS, Table
 
 MANIFEST_FOLDER = "manifests"
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 MAX_KEY_RANGES = 10_000
 MAX_PUSHED_KEY_RANGES = 64
 
@@ -63,17 +65,43 @@ def read_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_manifests(snapshot), snapshot.read(RAW_ENVELOPES)
 
 
+def lake_of_runs(snapshot: Snapshot, manifests: DataFrame) -> tuple[DataFrame, RunSizes]:
+    """A part of the lake that holds all records of some runs, and the sizes of those runs."""
+    sizes = RunSizes.of(manifests)
+    return FROM_STORE.envelopes(snapshot, listed_keys(manifests), sizes.records), sizes
+
+
 def stream_arrivals(snapshot: Snapshot) -> DataFrame:
-    """The ``raw_key`` of each envelope that reaches a store's lake, perhaps more than once.
+    """Notices of what reaches a store, perhaps more than once; ``arrivals`` reads a batch of them.
 
-    A new manifest document shows as a null key, so that it sets off a micro-batch too.
+    What jobs publish is noticed by the ``version`` of its commit, so it is never seen too early and
+    the lake's layers are never listed. Plain files count as soon as they exist, and are noticed by
+    the ``raw_key`` of each envelope or the ``run_id`` of each manifest.
     """
-    spark, streams = snapshot.spark, []
-    for origin in snapshot.origins:
-        lake = [RAW_ENVELOPES.name, f"{RAW_ENVELOPES.name}.parquet"]
-        streams.append(stream_files(spark, RAW_ENVELOPES, origin, lake))
-        streams.append(stream_files(spark, RUN_MANIFESTS, origin, [MANIFEST_FOLDER], "json"))
-    return union_all(streams).select("raw_key")
+    spark, origins = snapshot.spark, snapshot.origins
+    commits = stream_files(spark, BINARY_FILE, origins[-1], VERSION_FOLDER, "binaryFile")
+    version = F.regexp_extract("path", r"(\d+)\.json$", 1).cast("long")
+    streams = [commits.select(version.alias("version"))]
+    for table in RAW_ENVELOPES, RUN_MANIFESTS:
+        rows = stream_files(spark, table.ddl, origins[0], f"{table.name}.parquet")
+        streams.append(rows.select(*table.key))
+    for origin in origins:
+        streams.append(stream_files(spark, "run_id string", origin, MANIFEST_FOLDER, "json"))
+    return union_all(streams)
+
+
+def arrivals(snapshot: Snapshot, notices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``raw_key`` of the envelopes and the ``run_id`` of the manifests that notices tell of."""
+    store, notices = Store(snapshot.spark, snapshot.origins[-1]), materialise(notices)
+    first, last = notices.agg(F.min("version"), F.max("version")).first()
+
+    def keys_of(table: Table) -> DataFrame:
+        keys = notices.select(*table.key).dropna()
+        if first is None:
+            return keys
+        return keys.union(store.written_by(table, range(first, last + 1)).select(*table.key))
+
+    return keys_of(RAW_ENVELOPES), keys_of(RUN_MANIFESTS)
 
 
 def read_json_manifests(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,9 +160,9 @@ def rows_near(snapshot: Snapshot, table: Table, keys: DataFrame) -> DataFrame:
 
 
 def not_yet_stored(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
-    """The rows whose ``raw_key`` is not in the table. ``rows`` is computed only once."""
+    """The rows whose key, which includes ``raw_key``, is not stored. They are computed once."""
     if snapshot.is_empty(table):
         return rows
     rows = materialise(rows)
-    stored = rows_near(snapshot, table, rows).select("raw_key")
-    return rows.join(stored, "raw_key", "left_anti")
+    stored = rows_near(snapshot, table, rows).select(*table.key)
+    return rows.join(stored, list(table.key), "left_anti")

@@ -8,14 +8,14 @@ that count or list records look redeliveries up by lake key instead.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.events import FIELDS, INSTANT_FIELDS, is_type
-from tarmac.functions.text import sha256
+from tarmac.functions.text import any_of, sha256
 from tarmac.functions.times import minutes_between, utc_hour_start
 from tarmac.operators.folding import fold_flights
-from tarmac.operators.joins import lookup
+from tarmac.operators.joins import lookup, prefilter
 from tarmac.operators.keyed import aggregate_by, first_by_key, union_all
 from tarmac.operators.landing import distinct_envelopes, envelopes_of
 from tarmac.operators.parsing import validated
@@ -24,10 +24,24 @@ from tarmac.runtime.scratch import materialise
 from tarmac.sources.lake import not_yet_stored
 from tarmac.sources.store import Snapshot, inserts, upserts
 from tarmac.streaming.runner import StreamJob
-from tarmac.tables import BY_KEY_DATE, FLIGHTS, Table
+from tarmac.tables import BY_KEY_DATE, FLIGHTS, Layout, Table
 
 LATE_AFTER_MILLIS = 10 * 60 * 1000
 
+FLIGHT_BUCKETS = 16
+WRITERS_PER_BUCKET = 4
+MAX_PUSHED_FLIGHTS = 128
+
+
+def _flight_bucket() -> Column:
+    return F.pmod(F.hash("flight_id"), F.lit(FLIGHT_BUCKETS))
+
+
+BY_FLIGHT = Layout(
+    folders=lambda: {"flight_bucket": _flight_bucket()},
+    block=lambda: F.struct(_flight_bucket(), F.pmod(F.hash("pax_id"), F.lit(WRITERS_PER_BUCKET))),
+)
+
 LIVE_RECORDS = Table(
     "live_records",
     key=("raw_key",),
@@ -62,6 +76,7 @@ LIVE_BOOKINGS = Table(
     "live_bookings",
     key=("flight_id", "pax_id"),
     columns={"flight_id": "string", "pax_id": "string", "checkin_time": "timestamp"},
+    layout=BY_FLIGHT,
 )
 LIVE_CHECKIN_COUNTS = Table(
     "live_checkin_counts",
@@ -135,11 +150,23 @@ def _live_bookings(records: DataFrame) -> DataFrame:
     return _bookings(checkins.withColumnRenamed("event_at", "checkin_time"))
 
 
+def _stored_bookings(state: Snapshot, flights: DataFrame) -> DataFrame:
+    """The bookings of some flights. Their buckets select folders, and a few ids row groups."""
+    if state.is_empty(LIVE_BOOKINGS):
+        return state.read(LIVE_BOOKINGS)
+    buckets = dict(flights.groupBy(_flight_bucket()).count().collect())
+    bookings = state.read(LIVE_BOOKINGS, {f"flight_bucket={bucket}" for bucket in buckets})
+    flight_count = sum(buckets.values())
+    if flight_count <= MAX_PUSHED_FLIGHTS:
+        return bookings.where(any_of(F.col("flight_id") == row[0] for row in flights.collect()))
+    nearby = prefilter(bookings, flights, ["flight_id"], flight_count)
+    return lookup(nearby, flights, ["flight_id"], "left_semi")
+
+
 def _recount_flights(state: Snapshot, changed: DataFrame) -> dict[Table, DataFrame]:
     """Count the touched flights anew: a late, earlier check-in can move ``last_checkin`` back."""
     changed = materialise(changed)
-    touched = changed.select("flight_id").distinct()
-    known = lookup(state.read(LIVE_BOOKINGS), touched, ["flight_id"], "left_semi")
+    known = _stored_bookings(state, changed.select("flight_id").distinct())
     counts = (
         _bookings(union_all([known, changed]))
         .groupBy("flight_id")

@@ -33,7 +33,7 @@ class StreamJob:
     """A stream that maintains ``tables``, of which the first is its main result.
 
     ``prepare`` is the streaming part of the plan; if it aggregates, each micro-batch holds the
-    groups that changed. ``changes`` turns a micro-batch into one commit.
+    groups that changed. ``changes`` turns a micro-batch into one commit, or none if it is empty.
     """
 
     tables: Sequence[Table]
@@ -49,7 +49,8 @@ class StreamJob:
                 state = store.snapshot()
                 try:
                     with scratch.scope(store.spark):
-                        store.commit(state, self.changes(state, batch))
+                        if changes := self.changes(state, batch):
+                            store.commit(state, changes)
                     return
                 except ConcurrentChange as conflict:
                     LOG.warning("%s; working out micro-batch %d again", conflict, batch_id)

@@ -1,6 +1,7 @@
 """Staging each run as soon as all the records of its manifest have arrived.
 
-The stream remembers only the keys that it has seen; the payloads wait in the lake until their run
+A run is looked at when its manifest arrives. If records are missing, their keys are noted, and the
+run is looked at again only when one of those arrives. The payloads wait in the lake until their run
 is ready. A manifest may be published before or after its records.
 """
 
@@ -11,11 +12,12 @@ from tarmac.operators.folding import screen_for_loading, table_rows
 from tarmac.operators.joins import lookup
 from tarmac.operators.keyed import last_by_key, repeated_keys, union_all
 from tarmac.operators.ledger import COUNTS
-from tarmac.operators.manifests import RunSizes, listed_keys, listed_records, valid_manifests
+from tarmac.operators.manifests import listed_records, valid_manifests
 from tarmac.operators.screening import run_counts
-from tarmac.runtime.scratch import materialise, materialise_all
+from tarmac.runtime.scratch import materialise
 from tarmac.sources.lake import (
-    FROM_STORE,
+    arrivals,
+    lake_of_runs,
     not_yet_stored,
     read_manifests,
     rows_near,
@@ -40,8 +42,11 @@ FINISHED_RUNS = Table(
     key=("run_id",),
     columns={"run_id": "string", **dict.fromkeys([*COUNTS, *ROW_COUNTS.values()], "bigint")},
 )
-ARRIVED_KEYS = Table(
-    "arrived_keys", key=("raw_key",), columns={"raw_key": "string"}, layout=BY_KEY_DATE
+AWAITED_KEYS = Table(
+    "awaited_keys",
+    key=("raw_key", "run_id"),
+    columns={"raw_key": "string", "run_id": "string"},
+    layout=BY_KEY_DATE,
 )
 STAGED_TABLES = {
     table: Table(f"run_{table.name}", ("run_id", *table.key), {"run_id": "string", **table.columns})
@@ -49,31 +54,35 @@ STAGED_TABLES = {
 }
 
 
-def _stage_ready_runs(state: Snapshot, arrivals: DataFrame) -> dict[Table, DataFrame]:
+def _stage_ready_runs(state: Snapshot, notices: DataFrame) -> dict[Table, DataFrame]:
     """A run's rows and its ledger entry share a commit, so it is staged exactly once."""
-    unfinished = read_manifests(state).join(state.read(FINISHED_RUNS), "run_id", "left_anti")
-    waiting, fresh = materialise_all(
-        valid_manifests(unfinished).select("run_id", "raw_keys"),
-        not_yet_stored(state, ARRIVED_KEYS, arrivals.select("raw_key").dropna().distinct()),
-    )
-    keys, sizes = listed_keys(waiting), RunSizes.of(waiting)
-    lake, arrived = _without_repeats(FROM_STORE.envelopes(state, keys, sizes.records)), fresh
-    if not state.is_empty(ARRIVED_KEYS):
-        arrived = fresh.union(rows_near(state, ARRIVED_KEYS, keys))
-
-    # The stream may see a file a moment before the commit that makes it part of the lake.
-    available = lookup(arrived, lake, ["raw_key"], "left_semi")
-    incomplete = listed_records(waiting, available, "left_anti").select("run_id").distinct()
-    ready = waiting.join(materialise(incomplete), "run_id", "left_anti")
-    records = screen_for_loading(ready, lake, sizes)
+    touched = materialise(_touched_runs(state, *arrivals(state, notices)))
+    if touched.isEmpty():
+        return {}
+    manifests = valid_manifests(read_manifests(state).join(touched, "run_id", "left_semi"))
+    waiting = materialise(manifests.select("run_id", "raw_keys"))
+    lake, sizes = lake_of_runs(state, waiting)
+    missing = materialise(listed_records(waiting, lake, "left_anti"))
+
+    ready = waiting.join(missing.select("run_id").distinct(), "run_id", "left_anti")
+    records = screen_for_loading(ready, _without_repeats(lake), sizes)
     rows = table_rows(records)
     return {
         FINISHED_RUNS: inserts(_ledger_entries(records, rows)),
-        ARRIVED_KEYS: inserts(fresh),
+        AWAITED_KEYS: inserts(not_yet_stored(state, AWAITED_KEYS, missing)),
         **{STAGED_TABLES[table]: inserts(staged) for table, staged in rows.items()},
     }
 
 
+def _touched_runs(state: Snapshot, new_keys: DataFrame, new_runs: DataFrame) -> DataFrame:
+    """The unfinished runs that have just been closed, or have got a record that they lacked."""
+    if not state.is_empty(AWAITED_KEYS):
+        awaited = rows_near(state, AWAITED_KEYS, new_keys)
+        served = lookup(awaited, new_keys, ["raw_key"], "left_semi")
+        new_runs = new_runs.union(served.select("run_id"))
+    return new_runs.distinct().join(state.read(FINISHED_RUNS), "run_id", "left_anti")
+
+
 def _without_repeats(lake: DataFrame) -> DataFrame:
     """Files that others put into the lake may overlap; only then are payloads shuffled for it."""
     if repeated_keys(lake, RAW_ENVELOPES.key).isEmpty():
@@ -90,10 +99,10 @@ def _ledger_entries(records: DataFrame, rows: dict[Table, DataFrame]) -> DataFra
     return run_counts(records).join(sizes, "run_id", "left").fillna(0)
 
 
-READY_RUNS = StreamJob([FINISHED_RUNS, ARRIVED_KEYS, *STAGED_TABLES.values()], _stage_ready_runs)
+READY_RUNS = StreamJob([FINISHED_RUNS, AWAITED_KEYS, *STAGED_TABLES.values()], _stage_ready_runs)
 
 
 def stream_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a folder's lake, staging every run that becomes complete; return their ledger."""
-    arrivals = stream_arrivals(Store(spark, data_dir).snapshot())
-    return READY_RUNS.drain(arrivals, Store.fork(spark, data_dir))
+    store = Store.fork(spark, data_dir)
+    return READY_RUNS.drain(stream_arrivals(store.snapshot()), store)

@@ -8,9 +8,9 @@ from pyspark.errors import StreamingQueryException
 from tarmac.jobs.lake import recover_lake
 from tarmac.jobs.manifests import close_runs
 from tarmac.sources.broker import CapturedBroker, KafkaBroker, from_kafka
-from tarmac.sources.lake import stream_arrivals
-from tarmac.sources.store import Store
-from tarmac.streaming import live
+from tarmac.sources.lake import lake_of_runs, stream_arrivals
+from tarmac.sources.store import Store, inserts
+from tarmac.streaming import live, runs
 from tarmac.streaming.landing import LANDING
 from tarmac.streaming.runs import READY_RUNS, STAGED_TABLES
 from tarmac.tables import (
@@ -27,10 +27,11 @@ from tests.support.builders import (
     Producer,
     broker_record,
     flight_events,
+    frame,
     read_file,
     write_file,
 )
-from tests.support.comparing import assert_same_rows, by_key, rows_of, stated
+from tests.support.comparing import assert_same_rows, by_key, final_plan, rows_of, stated
 
 pytestmark = pytest.mark.side_by_side
 
@@ -160,6 +161,65 @@ def test_a_manifest_may_follow_its_records(spark, tmp_path):
     assert by_key(staged, "run_id", "status") == {run: "departed"}
 
 
+def test_a_run_is_staged_once_its_records_are_published_and_then_all_is_quiet(spark, tmp_path):
+    producer, store = Producer(), Store(spark, str(tmp_path))
+    run = producer.run(1, flight_events("A"))
+    write_file(tmp_path / "run_manifests.parquet", RUN_MANIFESTS, producer.tables[RUN_MANIFESTS])
+
+    def finished() -> list[str]:
+        return list(by_key(READY_RUNS.drain(stream_arrivals(store.snapshot()), store), "run_id"))
+
+    class SlowStore(Store):
+        def _publish(self, *arguments):
+            assert list(tmp_path.glob("raw_envelopes/**/*.parquet")) and finished() == []
+            return super()._publish(*arguments)
+
+    envelopes = frame(spark, RAW_ENVELOPES, producer.tables[RAW_ENVELOPES])
+    basis = store.create_missing([RAW_ENVELOPES])
+    SlowStore(spark, str(tmp_path)).commit(basis, {RAW_ENVELOPES: inserts(envelopes)})
+    assert finished() == [run]
+    version = store.snapshot().version
+    assert finished() == [run] and store.snapshot().version == version
+
+
+def test_a_waiting_run_is_looked_at_only_when_a_record_of_it_lands(spark, tmp_path, monkeypatch):
+    producer, store, examined = Producer(), Store(spark, str(tmp_path)), []
+    stuck, late = (producer.run(number, flight_events(f"F{number}")) for number in (1, 2))
+    producer.send("of no run")
+    write_file(tmp_path / "run_manifests.parquet", RUN_MANIFESTS, producer.tables[RUN_MANIFESTS])
+
+    def noting(state, manifests):
+        examined.append(set(by_key(manifests, "run_id")))
+        return lake_of_runs(state, manifests)
+
+    monkeypatch.setattr(runs, "lake_of_runs", noting)
+    _lost, *most, last_of_late, unlisted = producer.tables[RAW_ENVELOPES]
+    for landed in most, [unlisted], [last_of_late]:
+        envelopes = frame(spark, RAW_ENVELOPES, landed)
+        store.commit(store.snapshot(), {RAW_ENVELOPES: inserts(envelopes)})
+        finished = READY_RUNS.drain(stream_arrivals(store.snapshot()), store)
+    assert examined == [{stuck, late}, {late}]
+    assert list(by_key(finished, "run_id")) == [late]
+
+
+def test_a_check_in_reads_only_the_bookings_of_its_flight(spark, tmp_path):
+    def bookings(flights, pax_id: str):
+        rows = [{"flight_id": f"F{n}", "pax_id": pax_id, "checkin_time": NOON} for n in flights]
+        return frame(spark, live.LIVE_BOOKINGS, rows)
+
+    store, recount = Store(spark, str(tmp_path)), live.CHECKIN_COUNTS.changes
+    state = store.create_missing(live.CHECKIN_COUNTS.tables)
+    for pax_id in "PQ":
+        state = store.commit(state, recount(state, bookings(range(200), pax_id)))
+    counts = recount(state, bookings([7], "R"))[live.LIVE_CHECKIN_COUNTS]
+
+    assert by_key(counts, "flight_id", "passenger_count") == {"F7": 3}
+    stored = set(state.read(live.LIVE_BOOKINGS).inputFiles())
+    assert 0 < len(stored.intersection(counts.inputFiles())) < len(stored) / 8
+    scans = [line for line in final_plan(counts).splitlines() if "flight_bucket#" in line]
+    assert scans and all("= F7)" in scan for scan in scans if "FileScan" in scan)
+
+
 def test_kafka_rows_become_broker_records(spark):
     connector_rows = spark.createDataFrame(
         [(b"k", b"v", "t", 3, 2**40, NOON)],
