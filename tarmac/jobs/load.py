@@ -3,7 +3,8 @@
 import logging
 import time
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tarmac.runtime.concurrency import run_concurrently
 from tarmac.runtime.lease import lease
 from tarmac.sources.lake import FROM_STORE, RunSource, read_manifests, read_runs
 from tarmac.sources.layers import empty_table
-from tarmac.sources.store import Snapshot, Store, inserts, upserts
+from tarmac.sources.store import ConcurrentChange, Snapshot, Store, inserts, upserts
 from tarmac.tables import (
     DELAYS,
     FLIGHTS,
@@ -51,10 +52,11 @@ def load_runs(
     The runs are marked pending; then the rows of the successful ones and the final ledger entries
     of all are published in one commit. A load that is stopped publishes no rows, and the next one
     picks its runs up again. Records that have not landed are awaited for ``timeout`` seconds.
+    Loads of different named runs may overlap; any other load is refused while one is active.
 
     Returns each run's ``status``, ``failure`` and ledger counts; no rows if none was due.
     """
-    with lease(store.root, "load"), scratch.scope(store.spark):
+    with lease(store.root, "load", run_id), scratch.scope(store.spark):
         state = store.create_missing([*WAREHOUSE_TABLES, RAW_ENVELOPES])
         manifests = _choose_runs(source.manifests(state), state.read(LOAD_RUNS), run_id, replay)
         sizes = RunSizes.of(manifests)
@@ -63,7 +65,7 @@ def load_runs(
         if sizes.runs:
             LOG.info("Loading %d runs of %d records into %s", sizes.runs, sizes.records, store.root)
             with _recording_crashes(store, manifests):
-                state = _load(store, state, source, manifests, sizes, timeout)
+                state = _load(store, source, manifests, sizes, timeout)
     return ledger.load_results(state.read(LOAD_RUNS).join(manifests, "run_id", "left_semi"))
 
 
@@ -98,34 +100,40 @@ def _recording_crashes(store: Store, manifests: DataFrame) -> Iterator[None]:
     try:
         yield
     except Exception as error:
-        state = store.snapshot()
-        failed = ledger.crashed_entries(state.read(LOAD_RUNS), manifests, error)
-        store.commit(state, {LOAD_RUNS: upserts(failed)})
+        _record(store, ledger.crashed_entries(store.snapshot().read(LOAD_RUNS), manifests, error))
         raise
 
 
-def _load(
-    store: Store,
-    start: Snapshot,
-    source: RunSource,
-    manifests: DataFrame,
-    sizes: RunSizes,
-    timeout: float,
-) -> Snapshot:
-    pending = ledger.pending_entries(manifests, start.read(LOAD_RUNS))
-
-    def mark_pending() -> Snapshot:
-        return store.commit(start, {LOAD_RUNS: upserts(pending)}, also_read=LOADED_TABLES)
+def _record(store: Store, entries: DataFrame) -> Snapshot:
+    """Publish ledger entries of the leased runs, which no other load's commit can contradict."""
+    while True:
+        with suppress(ConcurrentChange):
+            return store.commit(store.snapshot(), {LOAD_RUNS: upserts(entries)})
 
-    def work_out() -> LoadPlan:
-        _await_landing(store, source, valid_manifests(manifests), sizes.records, timeout)
-        envelopes = source.envelopes(store.snapshot(), listed_keys(manifests), sizes.records)
-        stored = {table: start.read(table) for table in LOADED_TABLES}
-        return plan_load(manifests, envelopes, stored, sizes)
 
-    marked, plan = run_concurrently(store.spark, {"mark": mark_pending, "plan": work_out}).values()
-    closed = ledger.closed_entries(pending, plan.verdicts)
-    return store.commit(marked, {**plan.changes(), LOAD_RUNS: upserts(closed)})
+def _load(
+    store: Store, source: RunSource, manifests: DataFrame, sizes: RunSizes, timeout: float
+) -> Snapshot:
+    """If another load publishes rows first, this one is worked out again on top of them."""
+    pending = ledger.pending_entries(manifests, store.snapshot().read(LOAD_RUNS))
+
+    def work_out(patience: float) -> tuple[Snapshot, LoadPlan]:
+        _await_landing(store, source, valid_manifests(manifests), sizes.records, patience)
+        basis = store.snapshot()
+        envelopes = source.envelopes(basis, listed_keys(manifests), sizes.records)
+        stored = {table: basis.read(table) for table in LOADED_TABLES}
+        return basis, plan_load(manifests, envelopes, stored, sizes)
+
+    steps = {"mark": partial(_record, store, pending), "plan": partial(work_out, timeout)}
+    basis, plan = run_concurrently(store.spark, steps)["plan"]
+    while True:
+        state = store.snapshot()
+        if any(state.contents(table) != basis.contents(table) for table in LOADED_TABLES):
+            basis, plan = work_out(patience=0)
+            continue
+        closed = ledger.closed_entries(pending, plan.verdicts)
+        with suppress(ConcurrentChange):
+            return store.commit(state, {**plan.changes(), LOAD_RUNS: upserts(closed)})
 
 
 def transform_pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,11 +142,13 @@ def transform_pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_single_run(
-    spark: SparkSession, data_dir: str, run_id: str | None = None
+    spark: SparkSession, data_dir: str, run_id: str | None = None, timeout: float = 0
 ) -> DataFrame:
     """Rehearse loading one run; return the size of each table before and after.
 
-    Without a ``run_id`` the completed run with the most records is loaded again.
+    Without a ``run_id`` the completed run with the most records is loaded again. Missing records
+    are awaited for ``timeout`` seconds. A fork sees no later commits, so unlike ``load_runs`` this
+    does not wait unless told to.
     """
     store = Store.fork(spark, data_dir)
     before = store.snapshot()
@@ -146,7 +156,7 @@ def transform_single_run(
     if run_id is None:
         result = ledger.load_results(empty_table(spark, LOAD_RUNS))
     else:
-        result = load_runs(store, run_id, timeout=0)
+        result = load_runs(store, run_id, timeout=timeout)
     states = {"rows_before": before, "rows_after": store.snapshot()}
     counts = union_all(
         state.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias(column))

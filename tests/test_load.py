@@ -2,6 +2,9 @@
 
 import json
 import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 import pytest
 
@@ -253,6 +256,63 @@ def test_a_run_without_a_manifest_and_a_second_active_load_are_refused(spark, on
     assert store.snapshot().read(LOAD_RUNS).isEmpty()
 
 
+def test_the_ledger_has_true_times_however_old_a_manifest_is(spark, tmp_path):
+    producer = Producer()
+    fresh = producer.run(1, flight_events("A"), created_at=datetime.now(UTC).isoformat())
+    old = producer.run(2, flight_events("B"), created_at="1990-01-01T00:00:00+00:00")
+    store = Store(spark, write_tables(tmp_path, producer.tables))
+    for run in fresh, old:
+        began = datetime.now(UTC)
+        load_runs(store, run, timeout=0)
+        entry = by_key(store.snapshot().read(LOAD_RUNS), "run_id")[run]
+        assert began <= entry["created_at"] <= entry["transformed_at"] <= datetime.now(UTC)
+    history = run_history(spark, str(tmp_path))
+    assert by_key(history, "run_id", "is_latest_completed") == {fresh: False, old: True}
+
+
+def test_a_waiting_run_holds_up_no_other_run_but_refuses_its_own_second_load(spark, tmp_path):
+    producer = Producer()
+    waiting, prompt = (producer.run(n, flight_events(f"F{n}"), landed=n == 2) for n in (1, 2))
+    store = Store(spark, write_tables(tmp_path, producer.tables))
+    with ThreadPoolExecutor() as pool:
+        first = pool.submit(load_runs, store, waiting, timeout=300)
+        while not first.done() and store.snapshot().read(LOAD_RUNS).isEmpty():
+            time.sleep(0.2)
+        try:
+            assert by_key(load_runs(store, prompt), "run_id", "status") == {prompt: "completed"}
+            for overlapping in waiting, None:
+                with pytest.raises(AlreadyRunning):
+                    load_runs(store, overlapping)
+        finally:
+            recover_lake(store, CapturedBroker.within(str(tmp_path)))
+    assert by_key(first.result(), "run_id", "status") == {waiting: "completed"}
+    assert set(by_key(store.snapshot().read(FLIGHTS), "flight_id")) == {"F1", "F2"}
+
+
+def test_a_load_that_is_overtaken_sees_what_the_other_published(spark, tmp_path):
+    producer, overtaking = Producer(), []
+    slow, quick = (producer.run(number, flight_events("A")) for number in (1, 2))
+    data_dir = write_tables(tmp_path, producer.tables)
+
+    class OvertakenStore(Store):
+        def commit(self, basis, changes):
+            if FLIGHTS in changes and not overtaking:
+                overtaking.append(load_runs(Store(spark, data_dir), quick, timeout=0))
+            return super().commit(basis, changes)
+
+    store = OvertakenStore(spark, data_dir)
+    results = load_runs(store, slow, timeout=0)
+    assert by_key(results, "run_id", "failure") == {slow: "flight_collision"}
+    assert by_key(store.snapshot().read(FLIGHTS), "flight_id", "source_run_id") == {"A": quick}
+
+
+def test_a_rehearsed_run_passes_its_timeout_on(spark, one_run, monkeypatch):
+    timeouts = []
+    monkeypatch.setattr(load, "_await_landing", lambda *arguments: timeouts.append(arguments[-1]))
+    transform_single_run(spark, one_run, run_id(1), timeout=7)
+    assert timeouts == [7]
+
+
 def test_end_to_end_verifies_runs_that_a_stop_left_unchecked(spark, one_run):
     store = Store.fork(spark, one_run)
     load_runs(store)
