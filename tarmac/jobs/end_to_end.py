@@ -22,7 +22,8 @@ def land_load_verify(store: Store, broker: Broker) -> DataFrame:
     """Land outstanding messages, load all pending runs, and check them against their manifests.
 
     Each step can be repeated, so the job is simply started again after a stop. A failed
-    verification is recorded and does not undo the load. Returns one row per run taken.
+    verification is recorded and does not undo the load. Returns one row per run taken; a verdict
+    is null if the run failed or its check could not be carried out.
     """
     recover_lake(store, broker)
     taken = load_runs(store, timeout=0)
@@ -30,7 +31,7 @@ def land_load_verify(store: Store, broker: Broker) -> DataFrame:
     subject = Subject(state, broker, materialise(_unverified_runs(state, taken)))
     results = validate_runs(store, subject, VERIFIED_BY.values(), probe=False)
     verdicts = (
-        F.every(F.when(F.col("test_name") == check.name, F.col("passed"))).alias(column)
+        F.every(F.when(F.col("test_name") == check.name, F.col("findings") == 0)).alias(column)
         for column, check in VERIFIED_BY.items()
     )
     return taken.join(results.groupBy("run_id").agg(*verdicts), "run_id", "left")

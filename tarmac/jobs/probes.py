@@ -1,5 +1,7 @@
 """Proving that publishing refuses bad rows, on a scratch copy of one stored flight."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from tarmac.sources.layers import empty_table
 from tarmac.sources.store import Snapshot, Store, inserts
 from tarmac.tables import FLIGHTS, LOAD_RUNS, STAGED_ROWS
 
+LOG = logging.getLogger(__name__)
+
 # The stage ids of a sound batch, and of the faulty batch of each probe.
 SOUND_BATCH = 0
 PROBES = {"foreign_key_enforced": 1, "negative_delay_refused": 2, "atomic_rollback": 3}
@@ -28,6 +32,7 @@ def probe_publishing(state: Snapshot) -> dict[str, bool]:
         flight = scratch.materialise(sound.limit(1))
         original = flight.first()
         if original is None:
+            LOG.warning("No sound flight is stored, so publishing cannot be probed")
             return {}
         run = flight.select(F.col("source_run_id").alias("run_id"))
         entry = union_all([empty_table(state.spark, LOAD_RUNS), run])

@@ -1,13 +1,14 @@
 """Validating loaded runs and keeping the results."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.text import holds
 from tarmac.jobs.checks import ROUTINE_CHECKS, Check, Subject, runs_to_check
 from tarmac.jobs.probes import PROBES, probe_publishing
 from tarmac.operators.keyed import union_all
@@ -27,12 +28,13 @@ def validate_runs(
     """Run the checks side by side and store all results under one new ``validation_id``.
 
     A check that cannot be carried out is stored as failed with its error, and the others go on.
-    With ``probe``, publishing must also prove that it refuses bad rows. Returns the results.
+    With ``probe``, publishing must also prove that it refuses bad rows. Returns the results, in
+    which ``findings`` is null for a check that was not carried out.
     """
     actions = {check.name: partial(_check_results, check, subject) for check in checks}
     if probe:
         actions["probes"] = partial(_probe_results, subject)
-    validation_id, passed = str(uuid4()), F.col("findings") == 0
+    validation_id, passed = str(uuid4()), holds(F.col("findings") == 0)
     results = union_all(run_concurrently(store.spark, actions).values()).select(
         F.lit(validation_id).alias("validation_id"),
         "run_id",
@@ -61,20 +63,21 @@ def _probe_results(subject: Subject) -> DataFrame:
         refused = probe_publishing(subject.state)
     except Exception as error:
         return _not_carried_out(subject.runs, PROBES, error)
-    return _for_every_run(subject.runs, refused, "A faulty batch was not refused")
+    accepted = F.col("test_name").isin([name for name in refused if not refused[name]])
+    return _for_every_run(subject.runs, refused, accepted, "A faulty batch was not refused")
 
 
 def _not_carried_out(runs: DataFrame, names: Iterable[str], error: Exception) -> DataFrame:
     LOG.error("Could not carry out %s", ", ".join(names), exc_info=error)
-    failure_text = f"{type(error).__name__}: {error}"
-    return _for_every_run(runs, dict.fromkeys(names, False), failure_text)
+    return _for_every_run(runs, names, F.lit(None), f"{type(error).__name__}: {error}")
 
 
-def _for_every_run(runs: DataFrame, passed: Mapping[str, bool], failure_text: str) -> DataFrame:
-    names = F.lit(list(passed)).cast("array<string>")
-    failed = F.col("test_name").isin([name for name in passed if not passed[name]])
-    return runs.select("run_id", F.explode(names).alias("test_name")).withColumns(
-        {"findings": failed.cast("int"), "failure_text": F.lit(failure_text)}
+def _for_every_run(
+    runs: DataFrame, names: Iterable[str], findings: Column, failure_text: str
+) -> DataFrame:
+    test_name = F.explode(F.lit(list(names)).cast("array<string>")).alias("test_name")
+    return runs.select("run_id", test_name).withColumns(
+        {"findings": findings.cast("int"), "failure_text": F.lit(failure_text)}
     )
 
 
