@@ -77,6 +77,11 @@ def is_worth_filtering(table: DataFrame, wanted_count: int) -> bool:
     return _estimated_bytes(table) >= wanted_count * WORTHWHILE_BYTES_PER_KEY
 
 
+def can_prefilter(table: DataFrame, wanted_count: int) -> bool:
+    """Whether ``prefilter`` narrows the table down for that many keys."""
+    return wanted_count <= BROADCAST_KEY_LIMIT and is_worth_filtering(table, wanted_count)
+
+
 def prefilter(
     table: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int
 ) -> DataFrame:
@@ -87,7 +92,7 @@ def prefilter(
     as it is scanned, and beyond it the table is returned whole.
     """
     _require_same_types(table, wanted, keys)
-    if wanted_count > BROADCAST_KEY_LIMIT or not is_worth_filtering(table, wanted_count):
+    if not can_prefilter(table, wanted_count):
         return table
     hashes = F.broadcast(wanted.select(key_hash(keys)))
     return table.join(hashes, F.xxhash64(*keys) == F.col(KEY_HASH), "left_semi")

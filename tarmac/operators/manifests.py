@@ -13,6 +13,7 @@ from tarmac.operators.parsing import JSON_OPTIONS, UNPARSED, with_fields
 from tarmac.tables import RUN_MANIFESTS
 
 LOAD_ORDER = ("created_at", "run_id")
+KEYS_PER_SLICE = 10_000
 
 
 @dataclass(frozen=True)
@@ -57,10 +58,17 @@ def valid_manifests(manifests: DataFrame) -> DataFrame:
 def listed_keys(manifests: DataFrame) -> DataFrame:
     """One ``(run_id, raw_key)`` for each distinct key of each manifest.
 
-    The lists compress so well that few tasks read them all, so they are spread out first.
+    The lists compress so well that few tasks read them all, and one may be very long, so they are
+    spread out in slices first.
     """
-    lists = manifests.select("run_id", "raw_keys").repartition("run_id")
-    return lists.select("run_id", F.explode(distinct_keys()).alias("raw_key"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("keys"), F.lit(1)), F.lit(KEYS_PER_SLICE))
+    slices = F.transform(starts, lambda start: F.slice("keys", start, KEYS_PER_SLICE))
+    return (
+        manifests.select("run_id", distinct_keys().alias("keys"))
+        .select("run_id", F.posexplode(slices).alias("place", "slice"))
+        .repartition("run_id", "place")
+        .select("run_id", F.explode("slice").alias("raw_key"))
+    )
 
 
 def listed_records(manifests: DataFrame, envelopes: DataFrame, how: str = "inner") -> DataFrame:

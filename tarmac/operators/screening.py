@@ -19,11 +19,18 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.events import is_type
 from tarmac.functions.text import names_where, sha256
-from tarmac.operators.joins import is_small, prefilter, salted_lookup
+from tarmac.operators.joins import (
+    broadcast_if_small,
+    can_prefilter,
+    is_small,
+    lookup,
+    prefilter,
+    salted_lookup,
+)
 from tarmac.operators.keyed import aggregate_by, shuffle_partitions
 from tarmac.operators.manifests import RunSizes, listed_keys, listed_records
 from tarmac.operators.parsing import validated
-from tarmac.runtime.scratch import materialise
+from tarmac.runtime.scratch import materialise, materialise_all
 
 FLIGHT = ("run_id", "flight_id")
 BOOKING = ("run_id", "pax_id")
@@ -99,15 +106,26 @@ def screen_runs(
     sizes = sizes or RunSizes.of(manifests)
     even_share = sizes.records // shuffle_partitions(manifests)
     size_limit = min(max(even_share, ALWAYS_ORDINARY_UP_TO), ALWAYS_LARGE_ABOVE)
+    if sizes.largest <= size_limit:
+        return _screen(checked(manifests, envelopes).repartition("run_id"), _extremes_by_window)
+
+    # The lake is shuffled once: large runs are either picked out as it is scanned, or split off
+    # after the join.
     is_large = F.size("raw_keys") > size_limit
-    ordinary = checked(manifests.where(~is_large), envelopes).repartition("run_id")
-    screened = _screen(ordinary, _extremes_by_window)
-    if sizes.largest > size_limit:
-        large = manifests.where(is_large)
-        lake = prefilter(envelopes, listed_keys(large), ["raw_key"], RunSizes.of(large).records)
-        records = materialise(checked(large, lake))
-        screened = screened.unionByName(_screen(records, _extremes_by_join))
-    return screened
+    large_runs = manifests.where(is_large)
+    large_count = RunSizes.of(large_runs).records
+    if can_prefilter(envelopes, large_count):
+        lake = prefilter(envelopes, listed_keys(large_runs), ["raw_key"], large_count)
+        ordinary = checked(manifests.where(~is_large), envelopes)
+        large = materialise(checked(large_runs, lake))
+    else:
+        records, ids = materialise_all(checked(manifests, envelopes), large_runs.select("run_id"))
+        ordinary, large = (
+            lookup(records, broadcast_if_small(ids), ["run_id"], how)
+            for how in ("left_anti", "left_semi")
+        )
+    screened = _screen(ordinary.repartition("run_id"), _extremes_by_window)
+    return screened.unionByName(_screen(large, _extremes_by_join))
 
 
 def accepted(records: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The views of the operations dashboard."""
+"""The views of the operations dashboard. Given a ``run_id``, a view works on that run alone."""
 
 from collections.abc import Sequence
 
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tarmac.functions import labels
 from tarmac.functions.text import sha256
 from tarmac.operators.browsing import first_page, first_page_keys
-from tarmac.operators.flights import board_rows, with_airports, with_latest_delay
-from tarmac.operators.joins import lookup, salted_lookup
+from tarmac.operators.flights import board_rows, children_of, with_airports, with_latest_delay
+from tarmac.operators.joins import broadcast_if_small, lookup, salted_lookup
 from tarmac.operators.keyed import first_by_key, last_by_key
 from tarmac.operators.manifests import listed_records
 from tarmac.operators.ordered import with_row_number
@@ -17,8 +17,8 @@ from tarmac.operators.parsing import with_fields, with_members
 from tarmac.operators.quality import latest_checks
 from tarmac.operators.screening import CONTENT_ORDER, FLIGHT
 from tarmac.runtime.scratch import materialise
-from tarmac.sources.lake import read_runs
-from tarmac.sources.store import read_table, read_tables
+from tarmac.sources.lake import lake_of_runs, read_manifests, read_runs, rows_near
+from tarmac.sources.store import Snapshot, Store, read_table, read_tables
 from tarmac.tables import (
     AIRPORTS,
     DELAYS,
@@ -33,9 +33,26 @@ EVENT_OF_FLIGHT = ["run_id", "flight_id", "event_id"]
 DEFAULT_SEARCH_TERMS = ("port", "ZQX1", "ÉLOW", "qwz qbf", "q.z", "undefined")
 
 
-def flight_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def _flight_tables(state: Snapshot, run_id: str | None) -> list[DataFrame]:
+    """Flights, delays and passengers; those of one run are picked before anything is counted."""
+    if run_id is None:
+        return [state.read(table) for table in (FLIGHTS, DELAYS, PASSENGERS)]
+    flights = materialise(state.read(FLIGHTS).where(F.col("source_run_id") == run_id))
+    return [flights, *(children_of(flights, state.read(t), t) for t in (DELAYS, PASSENGERS))]
+
+
+def _raw_tables(spark: SparkSession, data_dir: str, run_id: str | None) -> Sequence[DataFrame]:
+    """Manifests and envelopes; for one run, only the part of the lake that holds its records."""
+    if run_id is None:
+        return read_runs(spark, data_dir)
+    state = Store(spark, data_dir).snapshot()
+    manifest = read_manifests(state).where(F.col("run_id") == run_id)
+    return manifest, lake_of_runs(state, manifest)[0]
+
+
+def flight_board(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Every flight with its checked-in passengers, its latest delay and its place on the board."""
-    flights, delays, passengers = read_tables(spark, data_dir, FLIGHTS, DELAYS, PASSENGERS)
+    flights, delays, passengers = _flight_tables(Store(spark, data_dir).snapshot(), run_id)
     board_order = ["flight_number", "flight_id"]
     placed = with_row_number(flights, ["source_run_id"], board_order, "board_position")
     return board_rows(placed, delays, passengers).select(
@@ -62,14 +79,15 @@ def departure_board_display(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_kpis(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Each run's headline figures. A flight without a report counts as not delayed."""
-    ledger, reports, flights, delays, passengers = read_tables(
-        spark, data_dir, LOAD_RUNS, QUALITY_REPORTS, FLIGHTS, DELAYS, PASSENGERS
-    )
+    state = Store(spark, data_dir).snapshot()
+    ledger = state.read(LOAD_RUNS)
+    if run_id is not None:
+        ledger = ledger.where(F.col("run_id") == run_id)
     departed, delay = F.col("status") == "departed", F.zeroifnull("delay_min")
     traffic = (
-        board_rows(flights, delays, passengers)
+        board_rows(*_flight_tables(state, run_id))
         .groupBy(F.col("source_run_id").alias("run_id"))
         .agg(
             F.count("*").alias("flight_count"),
@@ -81,7 +99,7 @@ def run_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     checks = (
-        latest_checks(reports)
+        latest_checks(state.read(QUALITY_REPORTS))
         .groupBy("run_id")
         .agg(F.count("*").alias("checks_total"), F.count_if("passed").alias("checks_passed"))
     )
@@ -139,22 +157,27 @@ def flight_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored flight traced to its run and to the raw object that set its state."""
-    flights, ledger, envelopes = read_tables(spark, data_dir, FLIGHTS, LOAD_RUNS, RAW_ENVELOPES)
-    last_events = flights.select(
+    """Each stored flight traced to its run and to the raw object that set its state.
+
+    The objects are chosen by key and hash, and only then are their payloads fetched.
+    """
+    state = Store(spark, data_dir).snapshot()
+    last_events = state.read(FLIGHTS).select(
         F.col("source_run_id").alias("run_id"),
         "flight_id",
         F.col("last_event_id").alias("event_id"),
     )
-    records = with_fields(envelopes.select("raw_key", "payload"), EVENT_OF_FLIGHT).drop("malformed")
-    sources = lookup(records, last_events, EVENT_OF_FLIGHT, "left_semi")
-    chosen = first_by_key(
-        sources.withColumn("payload_hash", sha256("payload")),
-        EVENT_OF_FLIGHT,
-        CONTENT_ORDER,
-        source_count=F.count("*"),
+    records = with_fields(state.read(RAW_ENVELOPES), EVENT_OF_FLIGHT).select(
+        *EVENT_OF_FLIGHT, "raw_key", sha256("payload").alias("payload_hash")
     )
-    statuses = ledger.select("run_id", F.col("status").alias("run_status"))
+    # Unlike a semi-join, an inner join is not moved below the projection that drops the payload.
+    sources = lookup(records, last_events.distinct(), EVENT_OF_FLIGHT, "inner")
+    winners = first_by_key(sources, EVENT_OF_FLIGHT, CONTENT_ORDER, source_count=F.count("*"))
+    winners = materialise(winners)
+    payloads = rows_near(state, RAW_ENVELOPES, winners).select("raw_key", "payload")
+    chosen = payloads.join(broadcast_if_small(winners), "raw_key")
+
+    statuses = state.read(LOAD_RUNS).select("run_id", F.col("status").alias("run_status"))
     traced = salted_lookup(last_events, statuses, ["run_id"], "flight_id")
     return traced.join(chosen, EVENT_OF_FLIGHT, "left").select(
         "flight_id",
@@ -167,9 +190,9 @@ def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def event_browser(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_browser(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """The first page of every run's raw events as they were sent, up to the first missing one."""
-    manifests, envelopes = read_runs(spark, data_dir)
+    manifests, envelopes = _raw_tables(spark, data_dir, run_id)
     shown = ["event_id", "event_type", "flight_id", "flight_number", "timestamp", "gate", "pax_id"]
     return (
         first_page(first_page_keys(manifests), envelopes, shown)
@@ -179,9 +202,9 @@ def event_browser(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def event_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_distribution(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Each run's raw events counted by type, resends and invalid ones included."""
-    manifests, envelopes = read_runs(spark, data_dir)
+    manifests, envelopes = _raw_tables(spark, data_dir, run_id)
     sent = with_members(envelopes, ["run_id", "event_type"]).select(
         "raw_key", F.col("run_id").alias("claimed_run_id"), "event_type"
     )

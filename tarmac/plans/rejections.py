@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tarmac.functions.text import split_names
 from tarmac.operators.joins import lookup, salted_lookup
 from tarmac.operators.screening import screen_runs
-from tarmac.sources.lake import read_manifests
+from tarmac.sources.lake import lake_of_runs, read_manifests
 from tarmac.sources.store import Store, read_table, read_tables
-from tarmac.tables import LOAD_RUNS, RAW_ENVELOPES, REJECTED_EVENTS
+from tarmac.tables import LOAD_RUNS, REJECTED_EVENTS
 
 
 def rejected_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,8 @@ def stale_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = stored.select("run_id").distinct()
     manifests = read_manifests(snapshot).join(runs, "run_id", "left_semi")
     record = ["run_id", "raw_key"]
-    current = screen_runs(manifests, snapshot.read(RAW_ENVELOPES)).select(*record, "rejection")
+    envelopes, sizes = lake_of_runs(snapshot, manifests)
+    current = screen_runs(manifests, envelopes, sizes).select(*record, "rejection")
     verdict = (
         F.when(F.isnull("rejection"), "cleared")
         .when(F.col("rejection") == F.col("reason"), "same")

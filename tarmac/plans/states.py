@@ -8,11 +8,10 @@ from tarmac.operators.joins import lookup
 from tarmac.operators.keyed import union_all
 from tarmac.operators.ledger import is_completed
 from tarmac.operators.loading import plan_load
-from tarmac.operators.manifests import RunSizes, listed_keys
-from tarmac.operators.screening import kept_events
-from tarmac.sources.lake import FROM_STORE, read_manifests, read_runs
+from tarmac.operators.screening import kept, kept_events, screen_runs
+from tarmac.sources.lake import lake_of_runs, read_manifests, read_runs
 from tarmac.sources.store import Snapshot, Store
-from tarmac.tables import FLIGHTS, LOAD_RUNS, LOADED_TABLES, RAW_ENVELOPES
+from tarmac.tables import FLIGHTS, LOAD_RUNS, LOADED_TABLES
 
 
 def flight_state_fold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +40,10 @@ def replay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     completed = snapshot.read(LOAD_RUNS).where(is_completed())
     manifests = read_manifests(snapshot).join(completed, "run_id", "left_semi")
     runs = manifests.select(F.col("run_id").alias("source_run_id"))
+    events = kept(screen_runs(manifests, *lake_of_runs(snapshot, manifests)))
     sides = {
         "stored": lookup(snapshot.read(FLIGHTS), runs, ["source_run_id"], "left_semi"),
-        "rebuilt": folding.fold_flights(kept_events(manifests, snapshot.read(RAW_ENVELOPES))),
+        "rebuilt": folding.fold_flights(events),
     }
     key, compared = ["source_run_id", "flight_id"], ["status", "actual_dep", "gate"]
     stored, rebuilt = (
@@ -74,9 +74,8 @@ def replay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_effects(snapshot: Snapshot, runs: DataFrame) -> DataFrame:
     """What a replay would do for those of the ``runs`` that still have a manifest."""
     manifests = read_manifests(snapshot).join(runs, "run_id", "left_semi")
-    sizes = RunSizes.of(manifests)
     stored = {table: snapshot.read(table) for table in LOADED_TABLES}
-    envelopes = FROM_STORE.envelopes(snapshot, listed_keys(manifests), sizes.records)
+    envelopes, sizes = lake_of_runs(snapshot, manifests)
     plan = plan_load(manifests, envelopes, stored, sizes)
     counts = (
         union_all(rows.select("first_batch", "replaces") for rows in plan.changes().values())

@@ -29,6 +29,18 @@ def final_plan(frame) -> str:
     return text.partition("\n+- == Initial Plan ==")[0]
 
 
+def shuffles(frame) -> list[tuple[list[str], int]]:
+    """The columns and the number of rows of each shuffle of a plan that is not adaptive."""
+    frame.collect()
+    found, nodes = [], [frame._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += map(node.children().apply, range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((list(node.schema().fieldNames()), written))
+    return found
+
+
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
