@@ -12,6 +12,11 @@ from tarmac.functions.text import holds, names_where
 UNPARSED = "_unparsed"
 JSON_OPTIONS = {"columnNameOfCorruptRecord": UNPARSED, "allowNonNumericNumbers": "false"}
 
+# A member's number that Spark would read as a double, or -0, either of which it spells anew.
+_RESPELT = r"(?=-0|-?\d+[.eE])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*[,}])"
+_STRING = r""" "(?:[^"\\]++|\\.)*+" | '(?:[^'\\]++|\\.)*+' """
+_NEXT_RESPELT = rf"""(?xs) \G ((?:{_STRING} | [^"':]++ | :(?!\s*{_RESPELT}))*+ :\s*) ({_RESPELT})"""
+
 
 def with_members(records: DataFrame, members: Sequence[str]) -> DataFrame:
     """Add ``is_object`` and members of ``payload`` as text, just as they were sent."""
@@ -73,4 +78,15 @@ def _unpacked_payload(
         )
 
     schema = ", ".join(f"{member} string" for member in (*members.values(), UNPARSED))
-    return F.inline(F.transform(F.array(F.from_json("payload", schema, JSON_OPTIONS)), unpack))
+    document = F.from_json(_with_numbers_quoted(), schema, JSON_OPTIONS)
+    return F.inline(F.transform(F.array(document), unpack))
+
+
+def _with_numbers_quoted() -> Column:
+    """The payload with quotes around numbers like ``1.50``, so that they keep their digits.
+
+    A quick search spares nearly all payloads the walk that tells numbers from text in strings.
+    """
+    payload = F.col("payload")
+    quoted = F.regexp_replace(payload, _NEXT_RESPELT, '$1"$2"')
+    return F.when(payload.rlike(rf":\s*+{_RESPELT}"), quoted).otherwise(payload)
