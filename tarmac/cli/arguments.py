@@ -25,7 +25,8 @@ def build_parser(description: str) -> ArgumentParser:
     add(commands.recover, _dry_run, _broker)
     add(commands.compact, _dry_run, _json_lake)
     add(commands.consolidate)
-    add(commands.close_runs, _dry_run, _broker)
+    add(commands.close_runs, _dry_run, _broker, _closing)
+    add(commands.manifest, _one_run)
     add(commands.load, _dry_run, _load)
     add(commands.load_database, _database)
     add(commands.publish, _dry_run)
@@ -72,6 +73,14 @@ def _live_view(sub: ArgumentParser) -> None:
     sub.add_argument("view", choices=commands.LIVE_VIEWS)
 
 
+def _closing(sub: ArgumentParser) -> None:
+    sub.add_argument("--run-id", help="close only this run, and leave the others open")
+
+
+def _one_run(sub: ArgumentParser) -> None:
+    sub.add_argument("run_id", help="id of the run")
+
+
 def _load(sub: ArgumentParser) -> None:
     which = sub.add_mutually_exclusive_group()
     which.add_argument("--run-id", help="load this run, whatever its status")

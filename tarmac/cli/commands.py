@@ -15,10 +15,11 @@ from tarmac.jobs.export import export_dashboard
 from tarmac.jobs.lake import compact_json, recover_lake
 from tarmac.jobs.load import load_runs
 from tarmac.jobs.publish import STAGE_VERDICTS, publish_staged
-from tarmac.operators.ledger import load_results, newest_runs
+from tarmac.operators.ledger import UnknownRun, load_results, newest_runs
 from tarmac.sources.broker import Broker, CapturedBroker, KafkaBroker
 from tarmac.sources.database import Database
-from tarmac.sources.lake import RunSource, stream_arrivals
+from tarmac.sources.documents import as_json
+from tarmac.sources.lake import RunSource, read_manifests, stream_arrivals
 from tarmac.sources.store import Store
 from tarmac.streaming import live
 from tarmac.streaming.landing import LANDING
@@ -68,7 +69,16 @@ def consolidate(store: Store, _options: Namespace) -> None:
 
 def close_runs(store: Store, options: Namespace) -> None:
     """Write a manifest for each run on the broker that has none."""
-    print(f"Closed {manifest_job.close_runs(store, _broker(options)).count()} runs")
+    print(f"Closed {manifest_job.close_runs(store, _broker(options), options.run_id).count()} runs")
+
+
+def manifest(store: Store, options: Namespace) -> None:
+    """Print the manifest of one run as JSON."""
+    found = read_manifests(store.snapshot()).where(F.col("run_id") == options.run_id)
+    document = found.select(as_json("*")).first()
+    if document is None:
+        raise UnknownRun(f"Run {options.run_id} has no manifest")
+    print(document[0])
 
 
 def load(store: Store, options: Namespace) -> int:
@@ -114,7 +124,8 @@ def export(store: Store, options: Namespace) -> None:
 
 def run_all(store: Store, options: Namespace) -> int:
     """Land, load and verify in one go."""
-    unverified = F.when(~(F.col("row_counts_ok") & F.col("accounting_ok")), "differs_from_manifest")
+    verified = F.col("row_counts_ok") & F.col("accounting_ok")
+    unverified = F.when(~verified, "differs_from_manifest").when(verified.isNull(), "unchecked")
     results = land_load_verify(store, _broker(options))
     return _outcome(results, F.coalesce("failure", unverified), "No pending runs")
 
@@ -134,11 +145,15 @@ def report(store: Store, options: Namespace) -> None:
     """Print the start of a report, or write all of it as Parquet."""
     query = reports()[options.name]
     given = {name: value for name in ("terms", "cutoff") if (value := getattr(options, name))}
-    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+    parameters = inspect.signature(query).parameters.keys()
+    if unknown := given.keys() - parameters:
         raise UsageError(f"{options.name} takes no {' or '.join(sorted(unknown))}")
+    run_id = _newest_run(store) if options.newest_run else options.run_id
+    if "run_id" in parameters:
+        given["run_id"] = run_id
     rows = query(store.spark, str(store.root), **given).where(options.where)
-    if options.run_id or options.newest_run:
-        rows = _of_one_run(store, rows, options.run_id)
+    if run_id is not None:
+        rows = _of_one_run(rows, run_id)
     if options.order_by:
         rows = rows.orderBy(*options.order_by)
     if options.output:
@@ -147,13 +162,18 @@ def report(store: Store, options: Namespace) -> None:
         rows.show(options.rows, truncate=False)
 
 
-def _of_one_run(store: Store, rows: DataFrame, run_id: str | None) -> DataFrame:
-    """The rows of the named run, else of the newest."""
+def _newest_run(store: Store) -> str:
+    newest = newest_runs(store.snapshot().read(LOAD_RUNS), 1).select("run_id").first()
+    if newest is None:
+        raise UnknownRun("No run has been loaded yet")
+    return newest.run_id
+
+
+def _of_one_run(rows: DataFrame, run_id: str) -> DataFrame:
     column = next((name for name in ("run_id", "source_run_id") if name in rows.columns), None)
     if column is None:
         raise UsageError("This report is not divided by run")
-    chosen = run_id or newest_runs(store.snapshot().read(LOAD_RUNS), 1).select("run_id").scalar()
-    return rows.where(F.col(column) == chosen)
+    return rows.where(F.col(column) == run_id)
 
 
 def _broker(options: Namespace) -> Broker:

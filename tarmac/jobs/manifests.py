@@ -14,15 +14,17 @@ from tarmac.sources.store import Store
 from tarmac.tables import RUN_MANIFESTS
 
 
-def close_runs(store: Store, broker: Broker) -> DataFrame:
+def close_runs(store: Store, broker: Broker, run_id: str | None = None) -> DataFrame:
     """Write a manifest for every run on the broker that has none, and return the new ones.
 
-    Run this once the producers have finished: a manifest is final and is never replaced. Each is
-    a JSON document on a line of its own in the store's ``manifests`` folder.
+    A manifest is final and is never replaced, so name a ``run_id`` while other producers are still
+    sending. Each is a JSON document on a line of its own in the store's ``manifests`` folder.
     """
     with lease(store.root, "manifest"):
         existing = read_manifests(store.create_missing([RUN_MANIFESTS]))
         drafts = draft_manifests(envelopes_of(broker.retained(store.spark)), existing)
+        if run_id is not None:
+            drafts = drafts.where(F.col("run_id") == run_id)
         stamped = drafts.withColumn("created_at", F.lit(now_text()))
         manifests = materialise(stamped.select(*RUN_MANIFESTS.columns))
         manifests.write.json(str(store.root / MANIFEST_FOLDER), mode="append")
