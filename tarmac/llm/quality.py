@@ -2,12 +2,14 @@
 
 Each class is a Gaussian over transformed statistics of a text. Good prose forms a tight cloud and
 junk scatters around it in many directions, which a quadratic boundary separates and a linear one
-cannot. Training needs only sums over the labelled rows, so it covers them all in one pass.
+cannot. Training needs only sums over the labelled rows, so it covers them all.
 """
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.support.arrays import bytes_of, list_array, matrix_of, row_sums, rows_of
-from tarmac.llm.support.frames import per_text, text_or_empty
+from tarmac.llm.support.frames import per_text, stored, text_or_empty
 from tarmac.llm.support.words import Words
+from tarmac.runtime.scratch import scope
 
 PROSE_MARKS = ".,"
 BYTE_CLASSES = {
@@ -40,6 +43,11 @@ STATISTICS = (
 )
 SHORT_WORD_BYTES = 3
 PHRASE_WORDS = 3
+FOLDS = 5
+
+# These keep a covariance positive definite when a statistic or a whole class does not vary.
+MIN_VARIANCE = 1e-6
+MIN_RADIUS = 1e-4
 
 
 def text_statistics() -> Column:
@@ -76,29 +84,78 @@ class QualityModel:
     poor: Gaussian
     good: Gaussian
 
+    def log_odds(self, points: np.ndarray) -> np.ndarray:
+        """How much likelier the label 1 is than 0, for each row of statistics."""
+        return self.good.log_density(points) - self.poor.log_density(points)
+
     def score(self, statistics: Column) -> Column:
         """The chance, from 0 to 1, that a text with these statistics has the label 1."""
 
         def chance(rows: pa.Array) -> pa.Array:
-            points = matrix_of(rows, len(STATISTICS))
-            log_odds = self.good.log_density(points) - self.poor.log_density(points)
+            log_odds = self.log_odds(matrix_of(rows, len(STATISTICS)))
             return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
         return F.arrow_udf(chance, "double")(statistics)
 
 
 def fit_quality(
-    examples: DataFrame, pooling: float = 0.05, shrinkage: float = 0.05
+    examples: DataFrame,
+    poolings: Sequence[float] = (0.5, 0.2, 0.8, 0.05),
+    shrinkages: Sequence[float] = (0.1, 0.01, 0.4),
 ) -> QualityModel:
     """Learn from the ``statistics`` of all examples whose ``label`` is 0 or 1.
 
-    A class's covariance is moved towards the pooled one by ``pooling``, and then by ``shrinkage``
-    towards a sphere in standardised units. Repeated rows each count. Unless both labels occur,
-    every text gets the smoothed share of label 1, which is 0.5 without examples.
+    A class's covariance is moved towards the pooled one by one of the ``poolings``, and then by one
+    of the ``shrinkages`` towards a sphere in standardised units. The pair with the fewest errors in
+    cross-validation is used, the first on a tie. Repeated rows each count. Unless both labels
+    occur, every text gets the smoothed share of label 1, which is 0.5 without examples.
     """
-    if not (0 <= pooling <= 1 and 0 <= shrinkage <= 1):
-        raise ValueError("pooling and shrinkage must be between 0 and 1")
-    moments = _class_moments(examples)
+    settings = list(product(poolings, shrinkages))
+    if not settings or not all(0 <= amount <= 1 for amount in (*poolings, *shrinkages)):
+        raise ValueError("poolings and shrinkages must be given, and be between 0 and 1")
+    # Copies of a text have equal statistics, so they share a fold and cannot vouch for each other.
+    fold = F.pmod(F.xxhash64("statistics"), F.lit(FOLDS)).alias("fold")
+    labelled = examples.where(F.col("label").isin(0, 1))
+    with scope(examples.sparkSession):
+        examples = stored(labelled.select("statistics", fold, F.col("label").cast("int")))
+        moments = _total(examples, _moments, (FOLDS, 2, len(STATISTICS) + 1, len(STATISTICS) + 1))
+        everything = moments.sum(axis=0)
+        trials = [[_model(everything - own, *setting) for setting in settings] for own in moments]
+        errors = _total(examples, partial(_errors, trials), (FOLDS, 2, len(settings)))
+    return _model(everything, *settings[errors.sum(axis=(0, 1)).argmin()])
+
+
+def _total(examples: DataFrame, measure: Callable, shape: tuple[int, ...]) -> np.ndarray:
+    """For each fold and label, the sum of ``measure(points, fold, label)`` over all batches."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            points = matrix_of(batch["statistics"], len(STATISTICS))
+            folds, labels = batch["fold"].to_numpy(), batch["label"].to_numpy()
+            for fold, label in np.ndindex(FOLDS, 2):
+                own = points[(folds == fold) & (labels == label)]
+                sums[fold, label] += measure(own, fold, label)
+        yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
+
+    cells = examples.mapInArrow(add_up, "cell long, value double").groupBy("cell").sum("value")
+    totals = np.zeros(shape)
+    for cell, value in cells.collect():
+        totals.flat[cell] = value
+    return totals
+
+
+def _moments(points: np.ndarray, _fold: int, _label: int) -> np.ndarray:
+    """The sums of all products of the statistics, with a constant 1 as the first."""
+    extended = np.insert(points, 0, 1.0, axis=1)
+    return extended.T @ extended
+
+
+def _errors(trials: list[list[QualityModel]], points: np.ndarray, fold: int, label: int) -> list:
+    return [np.sum((model.log_odds(points) >= 0) != label) for model in trials[fold]]
+
+
+def _model(moments: np.ndarray, pooling: float, shrinkage: float) -> QualityModel:
     counts, width = moments[:, 0, 0], len(STATISTICS)
     priors = (counts + 1) / (counts.sum() + 2)
     if not counts.all():
@@ -106,37 +163,16 @@ def fit_quality(
 
     means, covariances = zip(*map(_mean_and_covariance, moments))
     pooled = np.average(covariances, axis=0, weights=counts)
-    variances = np.diag(_mean_and_covariance(moments.sum(axis=0))[1]) + 1e-6
+    variances = np.diag(_mean_and_covariance(moments.sum(axis=0))[1]) + MIN_VARIANCE
     classes = []
     for mean, covariance, prior in zip(means, covariances, priors):
         blended = (1 - pooling) * covariance + pooling * pooled
-        radius = shrinkage * np.mean(np.diag(blended) / variances) + 1e-4
+        radius = shrinkage * np.mean(np.diag(blended) / variances) + MIN_RADIUS
         regularised = (1 - shrinkage) * blended + np.diag(radius * variances)
         classes.append(Gaussian.of(mean, regularised, prior))
     return QualityModel(*classes)
 
 
-def _class_moments(examples: DataFrame) -> np.ndarray:
-    """For each label, the sums of all products of the statistics, with a leading constant 1."""
-    width = len(STATISTICS) + 1
-
-    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, width, width))
-        for batch in batches:
-            points = np.insert(matrix_of(batch["statistics"], width - 1), 0, 1.0, axis=1)
-            for label in 0, 1:
-                own = points[batch["label"].to_numpy() == label]
-                sums[label] += own.T @ own
-        yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
-
-    labelled = examples.select("statistics", F.col("label").cast("double")).dropna()
-    cells = labelled.mapInArrow(multiply, "cell long, value double").groupBy("cell").sum("value")
-    moments = np.zeros((2, width, width))
-    for cell, value in cells.collect():
-        moments.flat[cell] = value
-    return moments
-
-
 def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     averages = moments / moments[0, 0]
     mean = averages[0, 1:]

@@ -25,7 +25,7 @@ def test_without_regularisation_scores_are_gaussian_posteriors(spark):
     clouds = [rng.normal(0, 1.3, (300, width)), rng.normal(0.1, 1, (700, width))]
     examples = [(point.tolist(), label) for label in (0, 1) for point in clouds[label]]
     ignored = [([9.0] * width, None), ([9.0] * width, 2)]
-    model = fit_quality(frame(spark, examples + ignored, EXAMPLE), pooling=0, shrinkage=0)
+    model = fit_quality(frame(spark, examples + ignored, EXAMPLE), poolings=[0], shrinkages=[0])
 
     points, densities = rng.normal(0, 1.15, (50, width)), []
     for cloud in clouds:
@@ -35,6 +35,13 @@ def test_without_regularisation_scores_are_gaussian_posteriors(spark):
     assert scores_of(spark, model, points) == pytest.approx(densities[1] / sum(densities), abs=2e-3)
 
 
+def test_cross_validation_keeps_covariances_apart_when_only_they_differ(spark):
+    rng, width = np.random.default_rng(2), len(STATISTICS)
+    examples = [(rng.normal(0, 4 - 3 * label, width).tolist(), label) for label in (0, 1) * 200]
+    model = fit_quality(frame(spark, examples, EXAMPLE), poolings=[1, 0], shrinkages=[0.1])
+    assert scores_of(spark, model, [[0] * width, [4] * width]) == pytest.approx([1, 0], abs=1e-3)
+
+
 def test_shrinkage_copes_with_fewer_examples_than_statistics(spark):
     poor, good = [0.0] * len(STATISTICS), [1.0] + [0.0] * (len(STATISTICS) - 1)
     model = fit_quality(frame(spark, [(poor, 0), (good, 1), (good, 1)], EXAMPLE))
