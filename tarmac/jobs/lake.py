@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.envelopes import key_date
+from tarmac.operators.keyed import union_all
 from tarmac.operators.landing import compare_with_lake, describe_lake, distinct_envelopes
 from tarmac.runtime import scratch
 from tarmac.sources.broker import Broker, CapturedBroker
@@ -40,8 +42,14 @@ def compact_json(store: Store, folder: str) -> DataFrame:
 
 
 def landing_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a recovery; return the whole resulting lake, saying what happened to each key."""
+    """Rehearse a recovery; return the whole resulting lake, saying what happened to each key.
+
+    Only the few days that the broker retains are joined.
+    """
     store = Store.fork(spark, data_dir)
     change_kinds = recover_lake(store, CapturedBroker.within(data_dir))
     lake = store.snapshot().read(RAW_ENVELOPES).drop("ingested_at")
-    return lake.join(change_kinds, "raw_key", "left").fillna("kept", ["change_kind"])
+    days = [row[0] for row in change_kinds.select(key_date("raw_key")).distinct().collect()]
+    on_retained_day = key_date("raw_key").isin(days)
+    compared = lake.where(on_retained_day).join(change_kinds, "raw_key", "left")
+    return union_all([compared, lake.where(~on_retained_day)]).fillna("kept", ["change_kind"])

@@ -26,10 +26,12 @@ def first_page(keys: DataFrame, envelopes: DataFrame, members: Sequence[str]) ->
     """The entries with their ``payload`` and its members.
 
     An entry is ``shown`` if it is a JSON object and all entries up to it have ``landed``. The
-    window that finds out is bounded by the page size.
+    window that finds out is bounded by the page size. Payloads are parsed before the join, so they
+    are shuffled only if the caller keeps them.
     """
     payloads = envelopes.select("raw_key", "payload", F.lit(True).alias("landed"))
-    entries = lookup(keys, payloads.hint("merge"), ["raw_key"]).fillna(False, ["landed"])
+    parsed = with_members(payloads, members).hint("merge")
+    entries = lookup(keys, parsed, ["raw_key"]).fillna(False, ["landed"])
     so_far = Window.partitionBy("run_id").orderBy("list_position")
     shown = F.col("is_object") & F.every("landed").over(so_far)
-    return with_members(entries, members).withColumn("shown", shown)
+    return entries.withColumn("shown", shown)

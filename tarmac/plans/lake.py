@@ -12,8 +12,8 @@ from tarmac.operators.manifests import listed_keys
 from tarmac.operators.ordered import latest, over_earlier_rows
 from tarmac.operators.parsing import with_fields
 from tarmac.runtime.scratch import materialise
-from tarmac.sources.lake import read_runs
-from tarmac.sources.store import read_table, read_tables
+from tarmac.sources.lake import read_manifests, rows_near
+from tarmac.sources.store import Store, read_table, read_tables
 from tarmac.tables import BROKER_RECORDS, RAW_ENVELOPES
 
 POSITION = BROKER_RECORDS.key
@@ -49,9 +49,11 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlisted_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records that no manifest lists, by topic and by the run that they claim to be from."""
-    manifests, envelopes = read_runs(spark, data_dir)
+    state = Store(spark, data_dir).snapshot()
+    manifests, landed = read_manifests(state), state.read(RAW_ENVELOPES).select("raw_key")
     listed = listed_keys(manifests).select("raw_key").hint("merge")
-    unlisted = lookup(envelopes, listed, ["raw_key"], "left_anti")
+    keys = materialise(lookup(landed, listed, ["raw_key"], "left_anti"))
+    unlisted = rows_near(state, RAW_ENVELOPES, keys).join(keys, "raw_key", "left_semi")
     summary = (
         with_fields(unlisted, ["run_id", "flight_id"])
         .groupBy("topic", F.coalesce("run_id", F.lit("")).alias("claimed_run_id"))
