@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions import labels
+from tarmac.functions.labels import check_description
 from tarmac.functions.times import now_text
 from tarmac.operators.browsing import PAGE_SIZE, first_page, first_page_keys
 from tarmac.operators.flights import board_rows, children_of
@@ -110,10 +110,8 @@ def _flights_of(state: Snapshot, runs: DataFrame) -> DataFrame:
 
 def _checks_of(state: Snapshot, runs: DataFrame) -> DataFrame:
     checks = latest_checks(state.read(QUALITY_REPORTS))
-    name = labels.check_short_name(F.col("test_name"))
-    return checks.join(F.broadcast(runs), "run_id", "left_semi").withColumns(
-        {"title": labels.check_title(name), "description": labels.check_description(name)}
-    )
+    described = checks.withColumn("description", check_description(F.col("short_name")))
+    return described.join(F.broadcast(runs), "run_id", "left_semi")
 
 
 def _page_of(state: Snapshot, runs: DataFrame) -> DataFrame:

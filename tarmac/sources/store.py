@@ -143,15 +143,12 @@ class Store:
                 return state
             self._write_version(state.version + 1, state.origins, {**state.listed, **missing})
 
-    def commit(
-        self, basis: Snapshot, changes: Mapping[Table, DataFrame], also_read: Iterable[Table] = ()
-    ) -> Snapshot:
+    def commit(self, basis: Snapshot, changes: Mapping[Table, DataFrame]) -> Snapshot:
         """Publish changes to several tables at once and return the new state.
 
         Each frame has its table's columns, at most one row per key, and a boolean ``replaces``
         that is true if the key may be stored already. ``basis`` is the state from which the
-        changes were worked out. If one of these tables, or of those ``also_read``, has changed
-        since, nothing is published.
+        changes were worked out. If one of these tables has changed since, nothing is published.
         """
         self.root.require_exclusive_creation()
 
@@ -160,7 +157,7 @@ class Store:
             return with_changes(self.root / table.name, table, stored, changes[table])
 
         writes = {table.name: partial(write, table) for table in changes}
-        return self._publish(basis, run_concurrently(self.spark, writes), also_read)
+        return self._publish(basis, run_concurrently(self.spark, writes))
 
     def consolidate(self, tables: Iterable[Table]) -> Snapshot:
         """Rewrite those of the tables that are in several pieces; their rows stay the same."""
@@ -171,18 +168,16 @@ class Store:
                 written[table.name] = in_one_layer(self.spark, self.root / table.name, table, old)
         return self._publish(basis, written)
 
-    def _publish(
-        self, basis: Snapshot, written: Mapping[str, Contents], also_read: Iterable[Table] = ()
-    ) -> Snapshot:
+    def _publish(self, basis: Snapshot, written: Mapping[str, Contents]) -> Snapshot:
         """Publish on top of the newest version, unless that has changed one of these tables."""
-        state, guarded = basis, [*written, *(table.name for table in also_read)]
+        state = basis
         while True:
             version, listed = state.version + 1, {**state.listed, **written}
             if self._write_version(version, state.origins, listed):
                 LOG.info("Published version %d with %s", version, ", ".join(written))
                 return Snapshot(self.spark, version, state.origins, listed)
             state = self.snapshot()
-            moved = [name for name in guarded if state.listed.get(name) != basis.listed.get(name)]
+            moved = [name for name in written if state.listed.get(name) != basis.listed.get(name)]
             if moved:
                 raise ConcurrentChange(f"Another job has changed {', '.join(moved)}")
 

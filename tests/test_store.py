@@ -82,7 +82,7 @@ def test_only_writers_of_the_same_table_conflict(spark, store):
     with pytest.raises(ConcurrentChange):
         store.commit(basis, {LEFT: upserts(rows(spark, {1: 3}))})
     with pytest.raises(ConcurrentChange):
-        store.commit(basis, {RIGHT: inserts(rows(spark, {4: 4}))}, also_read=[LEFT])
+        store.commit(basis, {RIGHT: inserts(rows(spark, {4: 4})), LEFT: inserts(rows(spark, {}))})
     both = store.commit(basis, {RIGHT: inserts(rows(spark, {5: 5}))})
     assert (values_of(both, LEFT), values_of(both, RIGHT)) == ({1: 2}, {5: 5})
 
