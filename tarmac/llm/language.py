@@ -99,7 +99,7 @@ def fit_language_filters(docs: DataFrame) -> LanguageFilters:
     masks = np.zeros((2**SLOT_BITS, -(-len(languages) // 8)), np.uint8)
     rates = np.zeros(len(languages))
     for language, name in enumerate(languages):
-        bits = np.unpackbits(np.frombuffer(filters[name], np.uint8))
+        bits = np.unpackbits(np.frombuffer(filters.get(name, b"\0"), np.uint8), count=len(masks))
         masks[:, language // 8] |= bits << language % 8
         rates[language] = bits.mean() ** PROBES
     return LanguageFilters(languages, spark.sparkContext.broadcast(masks), rates)

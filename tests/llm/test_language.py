@@ -73,6 +73,12 @@ def test_with_nothing_to_learn_from_all_is_undetermined(spark):
         assert guesses(spark, nothing, ["some words"]) == [("und", 0)]
 
 
+def test_a_language_with_no_n_gram_of_its_own_is_never_preferred(spark):
+    labelled = [(letter, letter) for letter in "abcdefghij"] + [("mixed", "a b c d e f g h i j")]
+    filters = fit_language_filters(frame(spark, labelled, LABELLED))
+    assert guesses(spark, filters, ["c"]) == [("c", 1)]
+
+
 def test_filtering_keeps_rows_as_they_are(spark, filters):
     text = prose(random.Random(6), 30, ALPHABETS["l3"])
     docs = frame(spark, [(1, text), (1, text), (None, text), (2, None), (3, "42"), (4, "語語")])
