@@ -37,8 +37,8 @@ def mix_sources(
     proportion to ``preference``, or equal without it.
 
     A null source is a source, and a null size or preference is 0. Every row is a document, whatever
-    its id. The draw depends on ``doc_id`` and ``seed`` alone, so reruns agree. Other columns stay,
-    unless they have the name of a result.
+    its id. The draw depends on ``doc_id``, size and ``seed`` alone, so reruns agree; rows equal in
+    these go by their place in the input. Other columns stay, unless they have the name of a result.
     """
     if share < 0 or max_copies < 1:
         raise ValueError("share must not be negative, and max_copies must be positive")
@@ -48,6 +48,7 @@ def mix_sources(
             source=_source_key(),
             size=F.greatest(size, F.lit(0)).cast("long"),
             preference=F.lit(1) if preference is None else F.greatest(preference, F.lit(0)),
+            row=F.monotonically_increasing_id(),
             lot=F.xxhash64(F.lit(seed), "doc_id"),
         )
     )
@@ -110,9 +111,10 @@ def _with_copies(rows: DataFrame) -> DataFrame:
         return F.try_divide(chance, 1 - chance)
 
     inclusion = F.try_divide(sample_size * F.col("preference"), F.col("mass").cast("double"))
-    draw = (F.shiftrightunsigned("lot", 12) + 0.5) / 2**52
+    draw = (F.shiftrightunsigned(F.xxhash64("lot", size), 12) + 0.5) / 2**52
     ratio = F.when(inclusion >= 1, 0.0).otherwise(F.try_divide(odds(draw), odds(inclusion)))
     rows = rows.withColumn("ratio", F.coalesce(ratio, F.lit(float("inf"))))
-    ranked = over_earlier_rows(rows, ["source"], ["ratio", "lot", "size"], before=total(size))
+    order = ["ratio", "lot", "size", "row"]
+    ranked = over_earlier_rows(rows, ["source"], order, before=total(size))
     is_drawn = (size > 0) & (F.col("before") + size / 2 < sample_size)
     return ranked.withColumn("copies", (certain + is_drawn.cast("int")).cast("int"))

@@ -2,7 +2,7 @@
 
 The longest piece goes first, each into the open sequence with the least room that still holds it.
 A segment tree over the possible amounts of room finds that sequence in logarithmic time (Ding et
-al., "Fewer truncations improve language modeling", 2024). Pieces are dealt into shards at random,
+al., "Fewer truncations improve language modeling", 2024). Pieces are dealt into shards in turn,
 so every shard sees the same mix of lengths and can be packed on its own.
 """
 
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tarmac.llm.support.frames import carrying, restored
+from tarmac.operators.keyed import shuffle_partitions
 
+# Smaller shards would leave noticeably more sequences part empty.
 SHORT_PIECES_PER_SHARD = 20_000
 SEQUENCE_BITS = 32
 
@@ -76,15 +78,13 @@ def pack(
     Repeated rows are each packed. A length that is null or not from 1 to ``capacity`` is an error.
     Other columns stay, unless they have the name of a result.
     """
-    shards = max(ceil(short_pieces / shard_size), 1)
+    shards = min(ceil(short_pieces / shard_size) or 1, shuffle_partitions(pieces))
     length = F.zeroifnull("length").cast("long")
-    rows = carrying(pieces, lot=F.xxhash64("doc_id", "piece", length), length=length)
-    rows = rows.withColumn("shard", F.pmod("lot", F.lit(shards)))
+    rows = carrying(pieces, doc_id="doc_id", piece="piece", length=length).repartition(shards)
+    rows = rows.withColumn("shard", F.spark_partition_id().cast("long"))
     places = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
-    packed = (
-        rows.repartition("shard")
-        .sortWithinPartitions("shard", F.desc("length"), "lot")
-        .mapInArrow(partial(_place_pieces, capacity), StructType([*rows.schema, *places]))
+    packed = rows.sortWithinPartitions(F.desc("length"), "doc_id", "piece").mapInArrow(
+        partial(_place_pieces, capacity), StructType([*rows.schema, *places])
     )
     return restored(packed, pieces, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
@@ -97,13 +97,10 @@ def assemble(packed: DataFrame) -> DataFrame:
 
 
 def _place_pieces(capacity: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current_shard = sequences = None
+    sequences = OpenSequences(capacity)
     for batch in batches:
-        shards, places = batch["shard"].to_numpy(), []
-        for shard, length in zip(shards.tolist(), batch["length"].to_numpy().tolist()):
-            if shard != current_shard:
-                current_shard, sequences = shard, OpenSequences(capacity)
-            places.append(sequences.place(length))
-        numbers, offsets = np.array(places, np.int64).reshape(-1, 2).T
-        batch = batch.append_column("sequence_id", pa.array(shards << SEQUENCE_BITS | numbers))
+        places = map(sequences.place, batch["length"].to_numpy().tolist())
+        numbers, offsets = np.array(list(places), np.int64).reshape(-1, 2).T
+        sequence_ids = batch["shard"].to_numpy() << SEQUENCE_BITS | numbers
+        batch = batch.append_column("sequence_id", pa.array(sequence_ids))
         yield batch.append_column("offset", pa.array(offsets))

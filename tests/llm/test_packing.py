@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tarmac.llm.packing import OpenSequences, assemble, pack
+from tarmac.llm.packing import SEQUENCE_BITS, OpenSequences, assemble, pack
 from tarmac.llm.queries import packed_sequences
 from tarmac.llm.tokens import default_tokenizer, token_pieces
 from tests.llm.corpus import (
@@ -112,6 +112,11 @@ def test_shards_cost_hardly_any_sequences(spark):
     assert max(fills) <= 2048 and len(fills) < 1.002 * sum(lengths) / 2048
 
 
+def test_rows_that_are_all_alike_are_still_spread_over_shards(spark):
+    packed = pack(frame(spark, [(1, 0, 1000)] * 4000, PIECE), 4000, shard_size=1000).collect()
+    assert max(Counter(row.sequence_id >> SEQUENCE_BITS for row in packed).values()) < 1100
+
+
 def test_an_empty_table(spark):
     assert pack(token_pieces(frame(spark, []), default_tokenizer()), 0).collect() == []
 
