@@ -68,34 +68,48 @@ def drop_near_duplicates(
     return restored(kept.unionByName(rows.where("not has_words")), docs)
 
 
+def similar_pairs(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, orders: int = 3
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different texts, and the documents that have each text.
+
+    A text with words is known by its smallest ``doc_id``. The pairs have ``a``, ``b`` and their
+    ``similarity``; the members have ``doc_id`` and ``text_id``. A group of near copies has
+    quadratically many links, so prefer ``near_duplicate_classes`` where components are enough.
+    """
+    spark, bound = docs.sparkSession, _checked_bound(threshold, width, orders)
+    pair_folder, text_folder = new_folder(spark, "pairs"), new_folder(spark, "texts")
+    with scope(spark):
+        nodes, sets = _nodes_and_sets(docs, bound, width, orders)
+        postings = _postings(sets).withColumns({"leader": F.col("node"), "is_stray": F.lit(True)})
+        tokens = postings.groupBy("token").agg(F.count("*").alias("members")).where("members > 1")
+        proposed = _pairs_with_strays(lookup(postings, tokens, ["token"], "inner"), bound)
+        pairs = _verified(proposed, sets, bound)
+        for end in "ab":
+            pairs = lookup(pairs, sets.select("node", "first_id").toDF(end, f"id_{end}"), [end])
+        ends = named(a=F.least("id_a", "id_b"), b=F.greatest("id_a", "id_b"))
+        pairs = stored(pairs.select(*ends, "similarity"), pair_folder)
+        texts = stored(nodes.select("digest", F.col("first_id").alias("text_id")), text_folder)
+    members = docs.select("doc_id", digest("text").alias("digest"))
+    return pairs, lookup(members, texts, ["digest"], "inner").drop("digest")
+
+
 def _document_key(text_digest: Column | str, doc_id: str) -> Column:
     return F.concat_ws(":", F.hex(text_digest), doc_id)
 
 
-def _text_classes(docs: DataFrame, threshold: float, width: int, orders: int) -> DataFrame:
-    """For the ``digest`` of each text with words: ``size``, ``component_id`` and ``is_leader``."""
+def _checked_bound(threshold: float, width: int, orders: int) -> Fraction:
     if not (0 < threshold <= 1 and width >= 1 and orders >= 1):
         raise ValueError("threshold must be above 0 and at most 1, width and orders positive")
-    spark, bound = docs.sparkSession, Fraction(threshold).limit_denominator(10**6)
-
-    def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return Words.of(pc.ascii_lower(texts)).shingles(width)
+    return Fraction(threshold).limit_denominator(10**6)
 
-    def set_sizes(texts: pa.Array) -> pa.Array:
-        return pa.array(np.bincount(shingles(texts)[0], minlength=len(texts)))
 
-    folder = new_folder(spark, "classes")
-    with scope(spark):
-        worded = docs.select("doc_id", "text").where(F.col("text").rlike(WORD))
-        described = named(
-            node=F.monotonically_increasing_id(),
-            digest=digest("text"),
-            size=per_text(set_sizes, F.col("text"), "long"),
-        )
-        distinct = worded.groupBy("text").agg(F.min("doc_id").alias("first_id"))
-        nodes = stored(distinct.select("*", *described))
-        shared = shared_keys(nodes.withColumnRenamed("node", "owner"), shingles)
-        sets = stored(_ordered_sets(nodes, shared, bound, orders))
+def _text_classes(docs: DataFrame, threshold: float, width: int, orders: int) -> DataFrame:
+    """For the ``digest`` of each text with words: ``size``, ``component_id`` and ``is_leader``."""
+    bound = _checked_bound(threshold, width, orders)
+    folder = new_folder(docs.sparkSession, "classes")
+    with scope(docs.sparkSession):
+        nodes, sets = _nodes_and_sets(docs, bound, width, orders)
         classes = named(
             component_id=F.coalesce("component_id", "first_id"),
             is_leader=F.coalesce("leader", "node") == F.col("node"),
@@ -104,6 +118,29 @@ def _text_classes(docs: DataFrame, threshold: float, width: int, orders: int) ->
         return stored(linked.select("digest", "size", *classes), folder)
 
 
+def _nodes_and_sets(
+    docs: DataFrame, bound: Fraction, width: int, orders: int
+) -> tuple[DataFrame, DataFrame]:
+    """A ``node`` for each distinct text with words, and the ordered sets of those that can link."""
+
+    def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return Words.of(pc.ascii_lower(texts)).shingles(width)
+
+    def set_sizes(texts: pa.Array) -> pa.Array:
+        return pa.array(np.bincount(shingles(texts)[0], minlength=len(texts)))
+
+    worded = docs.select("doc_id", "text").where(F.col("text").rlike(WORD))
+    described = named(
+        node=F.monotonically_increasing_id(),
+        digest=digest("text"),
+        size=per_text(set_sizes, F.col("text"), "long"),
+    )
+    distinct = worded.groupBy("text").agg(F.min("doc_id").alias("first_id"))
+    nodes = stored(distinct.select("*", *described))
+    shared = shared_keys(nodes.withColumnRenamed("node", "owner"), shingles)
+    return nodes, stored(_ordered_sets(nodes, shared, bound, orders))
+
+
 def _ordered_sets(nodes: DataFrame, shared: DataFrame, bound: Fraction, orders: int) -> DataFrame:
     """The nodes that can have a link, with their ``shingles`` that others share, and ``prefixes``.
 
@@ -134,9 +171,9 @@ def _ordered_sets(nodes: DataFrame, shared: DataFrame, bound: Fraction, orders:
     )
 
 
-def _components(sets: DataFrame, bound: Fraction) -> DataFrame:
-    """The ``leader`` and ``component_id`` of every node with a link."""
-    postings = sets.select("*", F.posexplode("prefix").alias("place", "token")).select(
+def _postings(sets: DataFrame) -> DataFrame:
+    """Each ``token`` of each prefix in the first order, with the ``rest`` of its set from there."""
+    return sets.select("*", F.posexplode("prefix").alias("place", "token")).select(
         "token",
         "node",
         "size",
@@ -144,9 +181,18 @@ def _components(sets: DataFrame, bound: Fraction) -> DataFrame:
         F.get("prefix", F.col("place") - 1).alias("previous"),
         (F.col("n_shared") / F.col("size")).alias("merit"),
     )
+
+
+def _components(sets: DataFrame, bound: Fraction) -> DataFrame:
+    """The ``leader`` and ``component_id`` of every node with a link."""
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        return stored(_verified(pairs, sets, bound).select("a", "b"))
+
+    postings = _postings(sets)
     # The node with the least text of its own is the likeliest original of the others.
     pairs = _pairs_with_pivots(postings.withColumn("leader", F.col("node")), F.col("merit"), bound)
-    links, open_before = stored(_verified(pairs, sets, bound)), inf
+    links, open_before = links_among(pairs), inf
     for attempt in count():
         leaders = stored(component_leaders(links, sets))
         undecided = stored(_undecided(postings, leaders))
@@ -154,11 +200,11 @@ def _components(sets: DataFrame, bound: Fraction) -> DataFrame:
         if not rows:
             return leaders
         if open_pairs <= OPEN_PAIRS_PER_POSTING * rows or open_pairs > open_before / 2:
-            last_links = _verified(_pairs_with_strays(undecided, bound), sets, bound)
-            return component_leaders(links.union(stored(last_links)), sets)
+            last_links = links_among(_pairs_with_strays(undecided, bound))
+            return component_leaders(links.union(last_links), sets)
         some_stray = F.struct("is_stray", F.xxhash64("node", F.lit(attempt)))
         pairs = _pairs_with_pivots(undecided, some_stray, bound)
-        links, open_before = links.union(stored(_verified(pairs, sets, bound))), open_pairs
+        links, open_before = links.union(links_among(pairs)), open_pairs
 
 
 def _undecided(postings: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -222,21 +268,30 @@ def _at_least(size: Column, share: Fraction) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, bound: Fraction) -> DataFrame:
-    """The links ``(a, b)`` among pairs of postings."""
-    ends = named(a=F.least("a.node", "b.node"), b=F.greatest("a.node", "b.node"))
-    pairs = pairs.select(*ends, _needed_overlap(bound).alias("needed")).distinct()
+    """The links ``(a, b)`` among pairs of postings, with their ``similarity``."""
+    described = named(
+        a=F.least("a.node", "b.node"),
+        b=F.greatest("a.node", "b.node"),
+        sizes=F.col("a.size") + F.col("b.size"),
+        needed=_needed_overlap(bound),
+    )
+    pairs, needed, overlap = pairs.select(*described).distinct(), F.col("needed"), F.col("overlap")
 
-    def passing(candidates: DataFrame, columns: list[str], test: Column) -> DataFrame:
+    def with_details(candidates: DataFrame, *columns: str) -> DataFrame:
         for end in "ab":
             details = sets.select(F.col("node").alias(end), F.struct(*columns).alias(f"of_{end}"))
-            candidates = candidates.join(details, end)
-        return candidates.where(test).select("a", "b", "needed")
+            candidates = candidates.drop(f"of_{end}").join(details, end)
+        return candidates
 
     def meet(first: Column, second: Column) -> Column:
-        a, b = (F.greatest(F.col(f"of_{e}.n_shared") - F.col("needed") + 1, F.lit(0)) for e in "ab")
+        a, b = (F.greatest(F.col(f"of_{end}.n_shared") - needed + 1, F.lit(0)) for end in "ab")
         return F.arrays_overlap(F.slice(first, 1, a), F.slice(second, 1, b))
 
     in_every_order = ~F.array_contains(F.zip_with("of_a.prefixes", "of_b.prefixes", meet), False)
-    pairs = passing(pairs, ["n_shared", "prefixes"], in_every_order)
-    overlap = F.size(F.array_intersect("of_a.shingles", "of_b.shingles"))
-    return passing(pairs, ["shingles"], overlap >= F.col("needed")).select("a", "b")
+    candidates = with_details(pairs, "n_shared", "prefixes").where(in_every_order)
+    return (
+        with_details(candidates, "shingles")
+        .withColumn("overlap", F.size(F.array_intersect("of_a.shingles", "of_b.shingles")))
+        .where(overlap >= needed)
+        .select("a", "b", (overlap / (F.col("sizes") - overlap)).alias("similarity"))
+    )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.llm import jaccard
-from tarmac.llm.jaccard import drop_near_duplicates, near_duplicate_classes
+from tarmac.llm.jaccard import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from tarmac.llm.queries import near_duplicate_documents
 from tarmac.llm.statements import NEAR_DUPLICATE_DOCUMENTS_SQL
 from tests.llm.corpus import (
@@ -24,16 +24,24 @@ from tests.llm.corpus import (
 pytestmark = pytest.mark.side_by_side
 
 
-def assert_exact(spark, texts: list, threshold: float = 0.8, width: int = 5, orders: int = 3):
-    sets = [
+def shingle_sets(texts: list, width: int) -> list[set]:
+    return [
         {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
         for words in map(lowered_words, texts)
     ]
-    links = [
+
+
+def links_among(sets: list[set], threshold: float) -> list[tuple[int, int]]:
+    return [
         (a, b)
-        for a, b in combinations(range(len(texts)), 2)
+        for a, b in combinations(range(len(sets)), 2)
         if sets[a] and len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b])
     ]
+
+
+def assert_exact(spark, texts: list, threshold: float = 0.8, width: int = 5, orders: int = 3):
+    sets = shingle_sets(texts, width)
+    links = links_among(sets, threshold)
     expected = smallest_reachable(range(len(texts)), links)
     found = near_duplicate_classes(frame(spark, enumerate(texts)), threshold, width, orders)
     rows = [(doc_id, len(sets[doc_id]), first) for doc_id, first in expected.items()]
@@ -82,6 +90,18 @@ def test_dense_overlaps_from_a_tiny_vocabulary(spark):
     assert 50 < len(set(assert_exact(spark, texts, width=1).values())) < 480
 
 
+def test_the_pairs_are_all_links_between_different_texts(spark):
+    rng = random.Random(11)
+    originals = [prose(rng, 120) for _ in range(3)]
+    texts = sorted({edited(rng, text, rng.randint(0, 4)) for text in originals * 120})
+    sets, copy = shingle_sets(texts, 5), len(texts)
+    pairs, members = similar_pairs(frame(spark, enumerate([*texts, texts[3], None])))
+    assert sorted(pairs.collect()) == [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in links_among(sets, 0.8)
+    ]
+    assert dict(members.collect()) == {doc_id: doc_id for doc_id in range(copy)} | {copy: 3}
+
+
 def test_the_end_of_a_very_long_text_counts(spark):
     rng = random.Random(8)
     start = prose(rng, 30_000)
