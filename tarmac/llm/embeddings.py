@@ -3,16 +3,22 @@
 Pairs never leave the task that verifies them. It reports how many links each vector has there, and
 one edge per vector that keeps the same vectors connected. A pair that meets in several buckets is
 counted in the first. Equal vectors become one node, and a crowded bucket is cut into tiles.
+
+A large group of near copies would still need all its pairs compared. But vectors within half the
+threshold's angle of one centre all link with each other, by the triangle inequality. So the most
+crowded buckets give centres, and links inside such a *clique* are counted from its size.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions.text import holds
 from tarmac.llm.polytope import CrossPolytopeHash, unit_vectors
 from tarmac.llm.support.arrays import list_array, matrix_of, runs, whole_groups
 from tarmac.llm.support.frames import (
@@ -27,6 +33,10 @@ from tarmac.operators.joins import lookup
 from tarmac.runtime.scratch import new_folder, scope
 
 TILE_SIDE = 512
+MAX_CLIQUES = 1024
+
+# Keeps rounding from admitting a vector to a clique at its very edge.
+CLIQUE_MARGIN = 1e-9
 
 
 def near_duplicate_vectors(
@@ -94,12 +104,15 @@ def _classes(
 
     coded = F.arrow_udf(codes, "array<long>")("embedding").alias("codes")
     hashed = stored(nodes.select("node", "group", "copies", "embedding", coded))
-    found = stored(
-        lookup(_tiles(hashed, hashing.probes, tile_side), hashed.drop("group"), ["node"], "inner")
+    hashed = _with_cliques(hashed, hashing.width, threshold, tile_side)
+    tiles = _tiles(_contests(hashed, hashing.probes), tile_side)
+    verified = stored(
+        lookup(tiles, hashed.drop("group"), ["node"], "inner")
         .repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(partial(_verify, hashing, threshold), "node long, links long, root long")
     )
+    found = verified.union(_links_within_cliques(hashed))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     leaders = component_leaders(found.select("node", "root").toDF("a", "b"), nodes)
     results = named(
@@ -110,37 +123,90 @@ def _classes(
     return linked.select("fingerprint", *results)
 
 
-def _tiles(hashed: DataFrame, probes: int, tile_side: int) -> DataFrame:
-    """Which ``node`` goes to which ``tile`` of a ``table``, as a visitor, a resident or both.
+def _with_cliques(hashed: DataFrame, width: int, threshold: float, crowd: int) -> DataFrame:
+    """Add the ``clique`` of each node, -1 for none. Larger crowds have lower numbers."""
+    homes = hashed.select("group", "embedding", F.get("codes", 0).alias("home"))
+    sizes = homes.groupBy("group", "home").count().where(F.col("count") > crowd)
+    crowded = sizes.orderBy(F.desc("count"), "group", "home").limit(MAX_CLIQUES)
+    centres = (
+        homes.join(F.broadcast(crowded), ["group", "home"])
+        .groupBy("group", "home", "count")
+        .agg(F.min_by("embedding", F.xxhash64("embedding")).alias("centre"))
+        .toArrow()
+        .sort_by([("count", "descending"), ("home", "ascending")])
+    )
+    if not centres.num_rows:
+        return hashed.withColumn("clique", F.lit(-1).cast("long"))
+    directions = unit_vectors(matrix_of(centres["centre"].combine_chunks(), width))
+    shared = hashed.sparkSession.sparkContext.broadcast((centres["group"].to_numpy(), directions))
+    half_angle = sqrt((1 + threshold) / 2) + CLIQUE_MARGIN
+
+    def first_near(groups: pa.Array, embeddings: pa.Array) -> pa.Array:
+        centre_groups, centres = shared.value
+        is_near = unit_vectors(matrix_of(embeddings, width)) @ centres.T >= half_angle
+        is_near &= groups.to_numpy()[:, None] == centre_groups
+        return pa.array(np.where(is_near.any(axis=1), is_near.argmax(axis=1), -1))
+
+    clique = F.arrow_udf(first_near, "long")("group", "embedding")
+    return stored(hashed.withColumn("clique", clique))
+
+
+def _links_within_cliques(hashed: DataFrame) -> DataFrame:
+    members = hashed.where("clique >= 0")
+    cliques = members.groupBy("clique").agg(*named(size=F.sum("copies"), root=F.min("node")))
+    links = (F.col("size") - F.col("copies")).alias("links")
+    return members.join(F.broadcast(cliques), "clique").select("node", links, "root")
+
+
+def _contests(hashed: DataFrame, probes: int) -> DataFrame:
+    """Whether a node ``visits`` or ``resides`` in each ``contest``, and how many of each it has.
 
-    All that probe a bucket visit it, and those whose home it is reside in it. A tile compares one
-    block of a bucket's visitors with one block of its residents.
+    All that probe a bucket visit it, and those whose home it is reside in it. A bucket is split
+    into two contests, so that members of its foremost clique are never set against each other:
+    outsiders visit all residents, and members visit the outsiders.
     """
     table, is_home = F.floor(F.col("place") / probes), F.col("place") % probes == 0
-    visits = hashed.select("node", "group", F.posexplode("codes").alias("place", "code")).select(
-        "node", *named(table=table, is_home=is_home, bucket=F.xxhash64("group", table, "code"))
+    described = named(table=table, is_home=is_home, bucket=F.xxhash64("group", table, "code"))
+    probed = hashed.select("*", F.posexplode("codes").alias("place", "code"))
+    visits = probed.select("node", "clique", *described)
+    counts = named(visitors=F.count("*"), residents=F.count_if("is_home"))
+    buckets = visits.groupBy("bucket").agg(*counts).where("visitors > 1 and residents > 0")
+    cliques = visits.where("clique >= 0").groupBy("bucket", "clique").agg(*counts)
+    foremost = F.min(F.struct("clique", "visitors", "residents")).alias("inner")
+    buckets = buckets.join(cliques.groupBy("bucket").agg(foremost), "bucket", "left")
+
+    is_member = holds(F.col("clique") == F.col("inner.clique"))
+    members_visit, visitors = F.col("members_visit"), F.col("visitors")
+    inner_visitors, inner_residents = map(F.zeroifnull, ("inner.visitors", "inner.residents"))
+    roles = named(
+        contest=F.xxhash64("bucket", members_visit),
+        visits=is_member == members_visit,
+        resides=F.col("is_home") & ~(is_member & members_visit),
+        visitors=F.when(members_visit, inner_visitors).otherwise(visitors - inner_visitors),
+        residents=F.col("residents") - F.when(members_visit, inner_residents).otherwise(0),
     )
-    buckets = (
-        visits.groupBy("bucket")
-        .agg(*named(visitors=F.count("*"), residents=F.count_if("is_home")))
-        .where("visitors > 1 and residents > 0")
+    return (
+        lookup(visits, buckets, ["bucket"], "inner")
+        .withColumn("members_visit", F.explode(F.lit([False, True])))
+        .select("node", "table", *roles)
+        .where("(visits or resides) and visitors > 0 and residents > 0")
     )
+
+
+def _tiles(contests: DataFrame, tile_side: int) -> DataFrame:
+    """Cut contests into tiles, each of which sets a block of visitors against one of residents."""
     rows, columns = (F.ceil(F.col(side) / tile_side) for side in ("visitors", "residents"))
     row, column = (F.pmod(F.xxhash64("node"), blocks) for blocks in (rows, columns))
-    as_visitor = F.sequence(row * columns, (row + 1) * columns - 1)
-    as_resident = F.sequence(column, rows * columns - 1, columns)
-    cells = F.when(F.col("is_home"), F.array_union(as_visitor, as_resident)).otherwise(as_visitor)
-    cell = F.col("cell")
-    return (
-        lookup(visits, buckets, ["bucket"], "inner")
-        .withColumn("cell", F.explode(cells))
-        .select(
-            "node",
-            "table",
-            F.xxhash64("bucket", cell).alias("tile"),
-            (F.floor(cell / columns) == row).alias("visits"),
-            (F.col("is_home") & (cell % columns == column)).alias("resides"),
-        )
+    visits, resides, cell = F.col("visits"), F.col("resides"), F.col("cell")
+    as_visitor = F.when(visits, F.sequence(row * columns, (row + 1) * columns - 1))
+    as_resident = F.when(resides, F.sequence(column, rows * columns - 1, columns))
+    cells = F.coalesce(F.array_union(as_visitor, as_resident), as_visitor, as_resident)
+    return contests.withColumn("cell", F.explode(cells)).select(
+        "node",
+        "table",
+        F.xxhash64("contest", cell).alias("tile"),
+        (visits & (F.floor(cell / columns) == row)).alias("visits"),
+        (resides & (cell % columns == column)).alias("resides"),
     )
 
 
@@ -148,9 +214,9 @@ def _verify(
     hashing: CrossPolytopeHash, threshold: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "tile"):
-        tiles, nodes, copies, tables, visits, resides = (
+        tiles, nodes, copies, cliques, tables, visits, resides = (
             batch[name].to_numpy(zero_copy_only=False)
-            for name in ("tile", "node", "copies", "table", "visits", "resides")
+            for name in ("tile", "node", "copies", "clique", "table", "visits", "resides")
         )
         points = unit_vectors(matrix_of(batch["embedding"], hashing.width))
         codes = batch["codes"].flatten().to_numpy().reshape(len(nodes), -1, hashing.probes)
@@ -158,6 +224,7 @@ def _verify(
         for tile in runs(tiles):
             a, b = (tile.start + np.flatnonzero(role[tile]) for role in (visits, resides))
             is_link = (points[a] @ points[b].T >= threshold) & (a[:, None] != b)
+            is_link &= (cliques[a, None] != cliques[b]) | (cliques[b] < 0)
             if not is_link.any():
                 continue
             is_lower = nodes[a, None] < nodes[b]

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tarmac.llm import embeddings
 from tarmac.llm.embeddings import near_duplicate_vectors
 from tarmac.llm.polytope import CrossPolytopeHash, unit_vectors
 from tarmac.llm.queries import near_duplicate_embeddings
@@ -48,6 +49,22 @@ def test_every_link_in_clusters_is_counted_once(spark, dimension, tile_side):
     assert result == by_brute_force(points, labels)
 
 
+def test_a_large_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    cut, sizes = embeddings._tiles, []
+
+    def counting(*arguments):
+        sizes.append(cut(*arguments).count())
+        return cut(*arguments)
+
+    monkeypatch.setattr(embeddings, "_tiles", counting)
+    rng = np.random.default_rng(3)
+    group = rng.standard_normal(64) + 0.08 * rng.standard_normal((4000, 64))
+    points = np.vstack([group, rng.standard_normal((500, 64))])
+    result = found(spark, points, np.zeros(len(points), int), tile_side=64)
+    assert result == [(n, 3999, 0) if n < 4000 else (n, 0, n) for n in range(4500)]
+    assert sum(sizes) < len(points)
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     rng = np.random.default_rng(1)
     units = unit_vectors(rng.standard_normal((1000, 64)))
