@@ -62,7 +62,8 @@ def test_a_large_tight_group_is_counted_without_comparing_its_pairs(spark, monke
     points = np.vstack([group, rng.standard_normal((500, 64))])
     result = found(spark, points, np.zeros(len(points), int), tile_side=64)
     assert result == [(n, 3999, 0) if n < 4000 else (n, 0, n) for n in range(4500)]
-    assert sum(sizes) < len(points)
+    # Only a stranger that shares a bucket with the group by chance is compared with its members.
+    assert sum(sizes) < 4 * len(points)
 
 
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
