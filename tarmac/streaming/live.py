@@ -8,14 +8,14 @@ that count or list records look redeliveries up by lake key instead.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.events import FIELDS, INSTANT_FIELDS, is_type
-from tarmac.functions.text import any_of, sha256
-from tarmac.functions.times import minutes_between, utc_hour_start
+from tarmac.functions.text import sha256
+from tarmac.functions.times import minutes_between, utc_date, utc_hour_start
 from tarmac.operators.folding import fold_flights
-from tarmac.operators.joins import lookup, prefilter
+from tarmac.operators.joins import lookup
 from tarmac.operators.keyed import aggregate_by, first_by_key, union_all
 from tarmac.operators.landing import distinct_envelopes, envelopes_of
 from tarmac.operators.parsing import validated
@@ -27,19 +27,11 @@ from tarmac.streaming.runner import StreamJob
 from tarmac.tables import BY_KEY_DATE, FLIGHTS, Layout, Table
 
 LATE_AFTER_MILLIS = 10 * 60 * 1000
+WRITERS_PER_DAY = 8
 
-FLIGHT_BUCKETS = 16
-WRITERS_PER_BUCKET = 4
-MAX_PUSHED_FLIGHTS = 128
-
-
-def _flight_bucket() -> Column:
-    return F.pmod(F.hash("flight_id"), F.lit(FLIGHT_BUCKETS))
-
-
-BY_FLIGHT = Layout(
-    folders=lambda: {"flight_bucket": _flight_bucket()},
-    block=lambda: F.struct(_flight_bucket(), F.pmod(F.hash("pax_id"), F.lit(WRITERS_PER_BUCKET))),
+BY_SERVICE_DAY = Layout(
+    folders=lambda: {"service_day": F.unix_date("flight_date")},
+    block=lambda: F.struct("flight_date", F.pmod(F.hash("pax_id"), F.lit(WRITERS_PER_DAY))),
 )
 
 LIVE_RECORDS = Table(
@@ -75,8 +67,13 @@ LIVE_FLIGHTS = Table("live_flights", FLIGHTS.key, FLIGHTS.columns)
 LIVE_BOOKINGS = Table(
     "live_bookings",
     key=("flight_id", "pax_id"),
-    columns={"flight_id": "string", "pax_id": "string", "checkin_time": "timestamp"},
-    layout=BY_FLIGHT,
+    columns={
+        "flight_id": "string",
+        "pax_id": "string",
+        "checkin_time": "timestamp",
+        "flight_date": "date",
+    },
+    layout=BY_SERVICE_DAY,
 )
 LIVE_CHECKIN_COUNTS = Table(
     "live_checkin_counts",
@@ -141,34 +138,38 @@ def _unique_events(valid: DataFrame) -> DataFrame:
     return first_by_key(hashed, EVENT_ID, CONTENT_ORDER)
 
 
-def _bookings(checkins: DataFrame) -> DataFrame:
-    return checkins.groupBy(*LIVE_BOOKINGS.key).agg(F.min("checkin_time").alias("checkin_time"))
-
-
 def _live_bookings(records: DataFrame) -> DataFrame:
-    checkins = _valid_records(records).where(is_type("passenger_checkin"))
-    return _bookings(checkins.withColumnRenamed("event_at", "checkin_time"))
-
-
-def _stored_bookings(state: Snapshot, flights: DataFrame) -> DataFrame:
-    """The bookings of some flights. Their buckets select folders, and a few ids row groups."""
-    if state.is_empty(LIVE_BOOKINGS):
-        return state.read(LIVE_BOOKINGS)
-    buckets = dict(flights.groupBy(_flight_bucket()).count().collect())
-    bookings = state.read(LIVE_BOOKINGS, {f"flight_bucket={bucket}" for bucket in buckets})
-    flight_count = sum(buckets.values())
-    if flight_count <= MAX_PUSHED_FLIGHTS:
-        return bookings.where(any_of(F.col("flight_id") == row[0] for row in flights.collect()))
-    nearby = prefilter(bookings, flights, ["flight_id"], flight_count)
-    return lookup(nearby, flights, ["flight_id"], "left_semi")
+    """The earliest check-in of each booking, with the service dates that its events name.
+
+    A further row without ``pax_id`` has all dates of the flight, under which its bookings lie.
+    """
+    booking_and_flight = F.explode(F.array("pax_id", F.lit(None)))
+    return (
+        _valid_records(records)
+        .where(is_type("passenger_checkin"))
+        .withColumn("pax_id", booking_and_flight)
+        .groupBy(*LIVE_BOOKINGS.key)
+        .agg(
+            F.min("event_at").alias("checkin_time"),
+            F.collect_set(utc_date("scheduled_at")).alias("dates"),
+        )
+    )
 
 
 def _recount_flights(state: Snapshot, changed: DataFrame) -> dict[Table, DataFrame]:
-    """Count the touched flights anew: a late, earlier check-in can move ``last_checkin`` back."""
+    """Count the touched flights anew: a late, earlier check-in can move ``last_checkin`` back.
+
+    Only the bookings of their service days are read, so the work does not grow with history.
+    """
     changed = materialise(changed)
-    known = _stored_bookings(state, changed.select("flight_id").distinct())
+    flights = changed.where(F.isnull("pax_id"))
+    bookings = changed.where(F.isnotnull("pax_id")).withColumn("flight_date", F.array_min("dates"))
+    days = flights.select(F.explode(F.transform("dates", F.unix_date))).distinct().collect()
+    nearby = state.read(LIVE_BOOKINGS, {f"service_day={day}" for (day,) in days})
     counts = (
-        _bookings(union_all([known, changed]))
+        union_all([lookup(nearby, flights, ["flight_id"], "left_semi"), bookings])
+        .groupBy(*LIVE_BOOKINGS.key)
+        .agg(F.min("checkin_time").alias("checkin_time"))
         .groupBy("flight_id")
         .agg(
             F.count("*").alias("passenger_count"),
@@ -176,7 +177,7 @@ def _recount_flights(state: Snapshot, changed: DataFrame) -> dict[Table, DataFra
             F.max("checkin_time").alias("last_checkin"),
         )
     )
-    return {LIVE_BOOKINGS: upserts(changed), LIVE_CHECKIN_COUNTS: upserts(counts)}
+    return {LIVE_BOOKINGS: upserts(bookings), LIVE_CHECKIN_COUNTS: upserts(counts)}
 
 
 def _add_to_rates(state: Snapshot, records: DataFrame) -> dict[Table, DataFrame]:

@@ -1,5 +1,7 @@
 """Streams end in the same tables however their input is cut, ordered, repeated or interrupted."""
 
+import re
+from dataclasses import replace
 from random import Random
 
 import pytest
@@ -25,13 +27,15 @@ from tarmac.tables import (
 from tests.support.builders import (
     NOON,
     Producer,
+    at,
     broker_record,
+    event,
     flight_events,
     frame,
     read_file,
     write_file,
 )
-from tests.support.comparing import assert_same_rows, by_key, final_plan, rows_of, stated
+from tests.support.comparing import assert_same_rows, by_key, rows_of, stated
 
 pytestmark = pytest.mark.side_by_side
 
@@ -202,22 +206,29 @@ def test_a_waiting_run_is_looked_at_only_when_a_record_of_it_lands(spark, tmp_pa
     assert list(by_key(finished, "run_id")) == [late]
 
 
-def test_a_check_in_reads_only_the_bookings_of_its_flight(spark, tmp_path):
-    def bookings(flights, pax_id: str):
-        rows = [{"flight_id": f"F{n}", "pax_id": pax_id, "checkin_time": NOON} for n in flights]
-        return frame(spark, live.LIVE_BOOKINGS, rows)
-
-    store, recount = Store(spark, str(tmp_path)), live.CHECKIN_COUNTS.changes
-    state = store.create_missing(live.CHECKIN_COUNTS.tables)
-    for pax_id in "PQ":
-        state = store.commit(state, recount(state, bookings(range(200), pax_id)))
-    counts = recount(state, bookings([7], "R"))[live.LIVE_CHECKIN_COUNTS]
-
-    assert by_key(counts, "flight_id", "passenger_count") == {"F7": 3}
-    stored = set(state.read(live.LIVE_BOOKINGS).inputFiles())
-    assert 0 < len(stored.intersection(counts.inputFiles())) < len(stored) / 8
-    scans = [line for line in final_plan(counts).splitlines() if "flight_bucket#" in line]
-    assert scans and all("= F7)" in scan for scan in scans if "FileScan" in scan)
+def test_check_ins_read_only_the_bookings_of_their_flights_days(spark, tmp_path):
+    store, days_read = Store(spark, str(tmp_path / "store")), []
+
+    def noting(state, changed):
+        changes = live.CHECKIN_COUNTS.changes(state, changed)
+        files = " ".join(changes[live.LIVE_CHECKIN_COUNTS].inputFiles())
+        days_read.append(len(set(re.findall(r"service_day=\d+", files))))
+        return changes
+
+    def counts_after(*checkins: tuple[str, str, int]) -> dict[str, int]:
+        producer, file = Producer(), tmp_path / "broker" / f"{len(days_read)}.parquet"
+        for flight_id, pax_id, day in checkins:
+            members = {"pax_id": pax_id, "scheduled_dep": at(day * 1440).isoformat()}
+            producer.run(1, [event("passenger_checkin", flight_id, 0, **members)])
+        write_file(file, BROKER_RECORDS, producer.tables[BROKER_RECORDS])
+        job = replace(live.CHECKIN_COUNTS, changes=noting)
+        counts = job.drain(CapturedBroker(str(file.parent)).stream(spark), store)
+        return by_key(counts, "flight_id", "passenger_count")
+
+    counts_after(*((f"F{day}", pax_id, day) for day in range(30) for pax_id in "PQ"))
+    assert counts_after(("F7", "R", 7))["F7"] == 3
+    assert counts_after(("F7", "P", 3), ("F7", "S", 3))["F7"] == 4
+    assert days_read == [0, 1, 2]
 
 
 def test_kafka_rows_become_broker_records(spark):
