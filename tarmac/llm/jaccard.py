@@ -81,7 +81,8 @@ def similar_pairs(
     pair_folder, text_folder = new_folder(spark, "pairs"), new_folder(spark, "texts")
     with scope(spark):
         nodes, sets = _nodes_and_sets(docs, bound, width, orders)
-        postings = _postings(sets).withColumns({"leader": F.col("node"), "is_stray": F.lit(True)})
+        unconnected = {"leader": F.col("node"), "is_stray": F.lit(True)}
+        postings = _postings(sets, bound).withColumns(unconnected)
         tokens = postings.groupBy("token").agg(F.count("*").alias("members")).where("members > 1")
         proposed = _pairs_with_strays(lookup(postings, tokens, ["token"], "inner"), bound)
         pairs = _verified(proposed, sets, bound)
@@ -171,9 +172,13 @@ def _ordered_sets(nodes: DataFrame, shared: DataFrame, bound: Fraction, orders:
     )
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    """Each ``token`` of each prefix in the first order, with the ``rest`` of its set from there."""
-    return sets.select("*", F.posexplode("prefix").alias("place", "token")).select(
+def _postings(sets: DataFrame, bound: Fraction) -> DataFrame:
+    """Each ``token`` of each prefix in the first order, with the ``rest`` of its set from there.
+
+    A posting is left out if it could not even link with the smallest set of its token. So pages
+    that share a template, but have too much text of their own, are never set against each other.
+    """
+    postings = sets.select("*", F.posexplode("prefix").alias("place", "token")).select(
         "token",
         "node",
         "size",
@@ -181,6 +186,10 @@ def _postings(sets: DataFrame) -> DataFrame:
         F.get("prefix", F.col("place") - 1).alias("previous"),
         (F.col("n_shared") / F.col("size")).alias("merit"),
     )
+    tokens = postings.groupBy("token").agg(*named(smallest=F.min("size"), count=F.count("*")))
+    shared = lookup(postings, tokens.where("count > 1"), ["token"], "inner")
+    has_enough = F.col("rest") >= _needed_overlap(F.col("size") + F.col("smallest"), bound)
+    return stored(shared.where(has_enough).select(postings.columns))
 
 
 def _components(sets: DataFrame, bound: Fraction) -> DataFrame:
@@ -189,7 +198,7 @@ def _components(sets: DataFrame, bound: Fraction) -> DataFrame:
     def links_among(pairs: DataFrame) -> DataFrame:
         return stored(_verified(pairs, sets, bound).select("a", "b"))
 
-    postings = _postings(sets)
+    postings = _postings(sets, bound)
     # The node with the least text of its own is the likeliest original of the others.
     pairs = _pairs_with_pivots(postings.withColumn("leader", F.col("node")), F.col("merit"), bound)
     links, open_before = links_among(pairs), inf
@@ -253,12 +262,12 @@ def _side() -> Column:
 
 def _may_link(bound: Fraction) -> Column:
     """Whether postings are unconnected and, if this is their first match, have enough to come."""
-    has_enough = F.least("a.rest", "b.rest") >= _needed_overlap(bound)
-    return has_enough & (F.col("a.leader") != F.col("b.leader"))
+    needed = _needed_overlap(F.col("a.size") + F.col("b.size"), bound)
+    return (F.least("a.rest", "b.rest") >= needed) & (F.col("a.leader") != F.col("b.leader"))
 
 
-def _needed_overlap(bound: Fraction) -> Column:
-    return _at_least(F.col("a.size") + F.col("b.size"), bound / (1 + bound))
+def _needed_overlap(both_sizes: Column, bound: Fraction) -> Column:
+    return _at_least(both_sizes, bound / (1 + bound))
 
 
 def _at_least(size: Column, share: Fraction) -> Column:
@@ -273,9 +282,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, bound: Fraction) -> DataFrame:
         a=F.least("a.node", "b.node"),
         b=F.greatest("a.node", "b.node"),
         sizes=F.col("a.size") + F.col("b.size"),
-        needed=_needed_overlap(bound),
     )
-    pairs, needed, overlap = pairs.select(*described).distinct(), F.col("needed"), F.col("overlap")
+    pairs = pairs.select(*described).distinct()
+    needed, overlap = _needed_overlap(F.col("sizes"), bound), F.col("overlap")
 
     def with_details(candidates: DataFrame, *columns: str) -> DataFrame:
         for end in "ab":

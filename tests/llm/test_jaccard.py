@@ -124,6 +124,15 @@ def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     assert sum(proposed) < 5 * 2000
 
 
+def test_pages_that_share_only_a_template_are_never_paired(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_pairs_with_strays", lambda *_: pytest.fail("Pages were paired"))
+    rng = random.Random(12)
+    template = prose(rng, 200)
+    own = [f"page{number} {prose(rng, rng.randint(20, 45))}" for number in range(300)]
+    components = assert_exact(spark, [f"{template} {text}" for text in own])
+    assert 100 < len(set(components.values())) < 290
+
+
 def test_odd_ids_and_clashing_columns(spark):
     rng = random.Random(10)
     one, other, third = (prose(rng, 100) for _ in range(3))
