@@ -34,6 +34,7 @@ from tarmac.runtime.scratch import new_folder, scope
 
 TILE_SIDE = 512
 MAX_CLIQUES = 1024
+CROWDED_ABOVE = 32
 
 # Keeps rounding from admitting a vector to a clique at its very edge.
 CLIQUE_MARGIN = 1e-9
@@ -104,7 +105,7 @@ def _classes(
 
     coded = F.arrow_udf(codes, "array<long>")("embedding").alias("codes")
     hashed = stored(nodes.select("node", "group", "copies", "embedding", coded))
-    hashed = _with_cliques(hashed, hashing.width, threshold, tile_side)
+    hashed = _with_cliques(hashed, hashing.width, threshold)
     tiles = _tiles(_contests(hashed, hashing.probes), tile_side)
     verified = stored(
         lookup(tiles, hashed.drop("group"), ["node"], "inner")
@@ -123,10 +124,10 @@ def _classes(
     return linked.select("fingerprint", *results)
 
 
-def _with_cliques(hashed: DataFrame, width: int, threshold: float, crowd: int) -> DataFrame:
+def _with_cliques(hashed: DataFrame, width: int, threshold: float) -> DataFrame:
     """Add the ``clique`` of each node, -1 for none. Larger crowds have lower numbers."""
     homes = hashed.select("group", "embedding", F.get("codes", 0).alias("home"))
-    sizes = homes.groupBy("group", "home").count().where(F.col("count") > crowd)
+    sizes = homes.groupBy("group", "home").count().where(F.col("count") > CROWDED_ABOVE)
     crowded = sizes.orderBy(F.desc("count"), "group", "home").limit(MAX_CLIQUES)
     centres = (
         homes.join(F.broadcast(crowded), ["group", "home"])

@@ -41,7 +41,7 @@ def at_cosine(rng: np.random.Generator, units: np.ndarray, cosine: float) -> np.
 @pytest.mark.parametrize(("dimension", "tile_side"), [(64, 512), (64, 8), (3, 16), (100, 512)])
 def test_every_link_in_clusters_is_counted_once(spark, dimension, tile_side):
     rng = np.random.default_rng(dimension)
-    centres = np.repeat(rng.standard_normal((40, dimension)), [120, *[4] * 39], axis=0)
+    centres = np.repeat(rng.standard_normal((40, dimension)), [400, *[4] * 39], axis=0)
     points = centres + rng.uniform(0, 0.35, (len(centres), 1)) * rng.standard_normal(centres.shape)
     points = np.vstack([points, points[:20], 3 * points[10:30]])
     labels = rng.integers(0, 2, len(points))
