@@ -3,7 +3,7 @@
 import os
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tarmac.llm.support.arrays import (
@@ -26,10 +27,10 @@ from tarmac.llm.support.arrays import (
 from tarmac.llm.support.frames import text_or_empty
 
 ID_TYPE = np.dtype("<u4")
+SEGMENTS_PER_CALL = 64
 
-# The larger a block, the smaller the share of its words that are new and have to be encoded.
-ENCODING_BLOCK_BYTES = 16 * 2**20
-SEGMENTS_PER_CALL = 1024
+# The ids of some texts, and the offsets at which those of each text begin.
+RaggedIds = tuple[np.ndarray, np.ndarray]
 
 # In UTF-8, the last byte but one of every white-space character beyond ASCII is one of these.
 WHITE_SPACE_LEADS = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
@@ -63,62 +64,107 @@ def token_pieces(
 def _pieces(
     definition: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # Spark runs one task per core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition.value)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode = _encode_by_segments if _stops_at_spaces(tokenizer) else _encode_whole
-    for block in text_blocks(batches, ENCODING_BLOCK_BYTES):
-        ids, offsets = encode(tokenizer, block["text"])
-        ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
-        counts = -(-totals // capacity)
-        rows, numbers = rows_of(counts), ranges(0, counts)
-        stops = totals[rows] - (counts[rows] - 1 - numbers) * capacity
-        starts = np.maximum(stops - capacity, 0)
-        yield pa.record_batch(
-            {
-                "doc_id": block["doc_id"].take(rows),
-                "piece": numbers.astype(np.int32),
-                "start": starts,
-                "length": stops - starts,
-                "ids": binary_array(ids, offsets_of(stops - starts) * ID_TYPE.itemsize),
-            }
-        )
-
-
-def _stops_at_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether no token can reach from a word into the space after it."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
+    token_bytes = _token_bytes(tokenizer)
+    for batch in batches:
+        blocks = list(text_blocks([batch]))
+        texts = [block["text"] for block in blocks]
+        if token_bytes is None:
+            encoded = _encode_whole(tokenizer, texts)
+        else:
+            encoded = _encode_by_segments(tokenizer, token_bytes, texts)
+        for block, (ids, offsets) in zip(blocks, encoded):
+            ended = np.insert(ids, offsets[1:], end_id)
+            yield _cut(block["doc_id"], ended, np.diff(offsets) + 1, capacity)
+
+
+def _cut(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.RecordBatch:
+    counts = -(-totals // capacity)
+    rows, numbers = rows_of(counts), ranges(0, counts)
+    stops = totals[rows] - (counts[rows] - 1 - numbers) * capacity
+    starts = np.maximum(stops - capacity, 0)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(rows),
+            "piece": numbers.astype(np.int32),
+            "start": starts,
+            "length": stops - starts,
+            "ids": binary_array(ids, offsets_of(stops - starts) * ID_TYPE.itemsize),
+        }
+    )
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes each id stands for, if this is a plain byte-level BPE; otherwise ``None``.
+
+    No token of such a tokenizer reaches from a word into the space after it.
+    """
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
+    is_plain = (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in added)
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix or model.dropout)
+        and vocabulary.keys() >= set(ByteLevel.alphabet())
+        and not any(t.lstrip or t.rstrip or " " in t.content for t in added.values())
     )
+    if not is_plain:
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    for token, number in vocabulary.items():
+        sizes[number] = len(token.encode() if number in added else token)
+    return sizes
 
 
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    encodings = (tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
-    ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
-    return np.concatenate(ids), offsets_of([len(part) for part in ids])
+def _encode_whole(tokenizer: Tokenizer, blocks: list[pa.Array]) -> Iterator[RaggedIds]:
+    for texts in blocks:
+        ids = [_encode(tokenizer, text.as_py()) for text in texts]
+        yield np.concatenate(ids), offsets_of([len(part) for part in ids])
 
 
-def _encode_by_segments(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _encode_by_segments(
+    tokenizer: Tokenizer, token_bytes: np.ndarray, blocks: list[pa.Array]
+) -> Iterator[RaggedIds]:
     """The same ids as ``_encode_whole``: texts are cut after words, equal parts encoded once."""
-    data, offsets = bytes_of(texts)
+    segments, first_segments = [], []
+    for data, offsets in map(bytes_of, blocks):
+        is_cut = _word_ends(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        segments.append(binary_array(data, cuts))
+        first_segments.append(np.searchsorted(cuts, offsets))
+    coded = pa.chunked_array(segments).dictionary_encode().combine_chunks()
+    encoded = _encode_segments(tokenizer, token_bytes, coded.dictionary)
+
+    for start, firsts in zip(offsets_of(list(map(len, segments))), first_segments):
+        in_order = encoded.take(coded.indices.slice(start, firsts[-1]))
+        yield in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[firsts]
+
+
+def _encode_segments(tokenizer: Tokenizer, token_bytes: np.ndarray, segments: pa.Array) -> pa.Array:
+    """The ids of each segment. Those that meet at the end of a word are encoded in one call."""
+    data, offsets = bytes_of(segments)
+    starts_call = ~_word_ends(data)[offsets]
+    starts_call[::SEGMENTS_PER_CALL] = True
+    texts = (data[start:stop].tobytes().decode() for start, stop in pairwise(offsets[starts_call]))
+    ids = np.concatenate([np.empty(0, ID_TYPE), *(_encode(tokenizer, text) for text in texts)])
+    return list_array(ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets))
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each gap between bytes, whether it surely lies between a word and a space."""
     may_end_space = np.isin(np.arange(256), WHITE_SPACE_LEADS)[data[:-2]]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[2:-1] = (data[2:] == ord(" ")) & (data[1:-1] > ord(" ")) & ~may_end_space
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    segments = binary_array(data, cuts).view(pa.string()).dictionary_encode()
-
-    ids, sizes = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
-    for words in batched(segments.dictionary.to_numpy(zero_copy_only=False), SEGMENTS_PER_CALL):
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, ID_TYPE))
-        sizes.append(np.bincount(encoding.word_ids, minlength=len(words)))
-    encoded = list_array(np.concatenate(ids), offsets_of(np.concatenate(sizes)))
-    in_order = encoded.take(segments.indices)
-    first_segments = np.searchsorted(cuts, offsets)
-    return in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[first_segments]
+    is_end = np.zeros(len(data) + 1, bool)
+    is_end[2:-1] = (data[2:] == ord(" ")) & (data[1:-1] > ord(" ")) & ~may_end_space
+    return is_end
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
