@@ -10,6 +10,7 @@ from functools import partial
 from math import log10
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -22,8 +23,8 @@ from tarmac.llm.support.arrays import (
     bytes_of,
     list_array,
     offsets_of,
-    ranges,
     row_sums,
+    run_offsets,
     text_blocks,
 )
 from tarmac.llm.support.frames import most_frequent, named, stored, text_or_empty
@@ -36,6 +37,10 @@ SMOOTHING = 0.1
 BROADCAST_ENTRIES = 2**19
 LONGEST_BROADCAST_TOKEN = 64
 
+# Large blocks leave fewer counts to add up, and small ones keep scoring within the CPU cache.
+TOKEN_BLOCK_BYTES = 8 * 2**20
+SCORING_BLOCK_BYTES = 2**20
+
 
 def score_texts(
     docs: DataFrame, held_out: Column, depth: int = 5, broadcast_entries: int = BROADCAST_ENTRIES
@@ -116,23 +121,26 @@ def _grams(tokens: Words, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The gram of every byte of the joined tokens, with offsets. Ends precede each text."""
     joined = pc.binary_join(list_array(tokens.vocabulary.take(tokens.codes), tokens.offsets), b" ")
     data, offsets = bytes_of(pc.binary_join_element_wise(END * depth, joined, b""))
-    sizes = np.diff(offsets) - depth
-    return byte_grams(data, depth + 1)[ranges(offsets[:-1], sizes)], offsets_of(sizes)
+    is_within_text = np.ones(len(data) - depth, bool)
+    is_within_text[offsets[1:-1, None] - np.arange(1, depth + 1)] = False
+    return byte_grams(data, depth + 1)[is_within_text], offsets_of(np.diff(offsets) - depth)
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, 16 * 2**20):
+    for block in text_blocks(batches, TOKEN_BLOCK_BYTES):
         tokens = _tokens(block["text"])
         yield pa.record_batch({"token": tokens.vocabulary, "count": tokens.frequencies})
 
 
 def _count_grams(depth: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
-        grams, offsets = _grams(_tokens(block["text"]), depth)
-        teaches = np.repeat(~block["held_out"].to_numpy(zero_copy_only=False), np.diff(offsets))
-        seen = pa.array(grams).dictionary_encode()
-        counts = np.bincount(seen.indices.to_numpy()[teaches], minlength=len(seen.dictionary))
-        yield pa.record_batch({"gram": seen.dictionary, "count": counts})
+    """Grams of held-out texts are listed too, so that they get a cost, but they count for 0."""
+    for batch in batches:
+        for weight, rows in enumerate([batch["held_out"], pc.invert(batch["held_out"])]):
+            for block in text_blocks([batch.filter(rows)]):
+                grams, _ = _grams(_tokens(block["text"]), depth)
+                grams.sort()
+                edges = run_offsets(grams)
+                yield pa.record_batch({"gram": grams[edges[:-1]], "count": weight * np.diff(edges)})
 
 
 def _sum_frequent(
@@ -140,34 +148,59 @@ def _sum_frequent(
 ) -> Iterator[pa.RecordBatch]:
     """Sums over the frequent tokens and grams of each text, and lists of its other ones."""
     token_table, gram_table = frequent.value
-    gains = np.log10(1 + token_table["count"].to_numpy() / SMOOTHING)
-    costs = gram_table["bits"].to_numpy()
-    for block in text_blocks(batches):
+    token_index = pd.Index(token_table["token"].to_numpy())
+    gram_table = gram_table.sort_by("count")
+    gram_index = _CachedIndex(gram_table["gram"].to_numpy())
+    # What an index lacks has the place -1, and so the value 0.
+    gains = np.append(np.log10(1 + token_table["count"].to_numpy() / SMOOTHING), 0.0)
+    costs = np.append(gram_table["bits"].to_numpy(), 0.0)
+    for block in text_blocks(batches, SCORING_BLOCK_BYTES):
         tokens = _tokens(block["text"])
         grams, offsets = _grams(tokens, depth)
-        spelt = tokens.vocabulary.take(tokens.codes)
-        gain, rare_tokens = _look_up(spelt, tokens.offsets, token_table["token"], gains)
-        bits, rare_grams = _look_up(pa.array(grams), offsets, gram_table["gram"], costs)
+        spellings = tokens.vocabulary.to_numpy(zero_copy_only=False)
+        token_places = token_index.get_indexer(spellings)[tokens.codes]
+        gram_places = gram_index.places(grams)
+        rare_tokens, token_offsets = _missing(token_places, tokens.offsets)
+        rare_grams, gram_offsets = _missing(gram_places, offsets)
+        rare_spellings = tokens.vocabulary.take(tokens.codes[rare_tokens])
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
                 "held_out": block["held_out"],
                 "n_tokens": tokens.counts,
                 "n_bytes": np.diff(offsets),
-                "n_known": tokens.counts - rare_tokens.value_lengths().to_numpy(),
-                "gain": gain,
-                "bits": bits,
-                "tokens": rare_tokens,
-                "grams": rare_grams,
+                "n_known": tokens.counts - np.diff(token_offsets),
+                "gain": row_sums(gains[token_places], tokens.offsets),
+                "bits": row_sums(costs[gram_places], offsets),
+                "tokens": list_array(rare_spellings, token_offsets),
+                "grams": list_array(grams[rare_grams], gram_offsets),
             }
         )
 
 
-def _look_up(
-    keys: pa.Array, offsets: np.ndarray, known: pa.ChunkedArray, values: np.ndarray
-) -> tuple[np.ndarray, pa.ListArray]:
-    """For each row of keys, the sum of the values of the known ones, and a list of the others."""
-    places = pc.index_in(keys, known).fill_null(len(known)).to_numpy()
-    is_missing = places == len(known)
-    missing = list_array(keys.filter(is_missing), offsets_of(row_sums(is_missing, offsets)))
-    return row_sums(np.append(values, 0.0)[places], offsets), missing
+def _missing(places: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which items were not found, and the offsets of their rows among them."""
+    items = np.flatnonzero(places < 0)
+    return items, np.searchsorted(items, offsets)
+
+
+class _CachedIndex:
+    """An index of integers behind a direct-mapped cache, in which later keys oust earlier ones."""
+
+    SLOT_BITS = 21
+    GOLDEN_RATIO = 0x9E3779B97F4A7C15
+
+    def __init__(self, keys: np.ndarray):
+        self._index, self._keys = pd.Index(keys), np.append(keys, 0)
+        self._cache = np.full(2**self.SLOT_BITS, -1, np.int32)
+        self._cache[self._slots(keys)] = np.arange(len(keys))
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key is; -1 if it is absent."""
+        places = self._cache.take(self._slots(keys))
+        misses = np.flatnonzero(self._keys.take(places) != keys)
+        places[misses] = self._index.get_indexer(keys[misses])
+        return places
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * self.GOLDEN_RATIO >> 64 - self.SLOT_BITS).view(np.int64)
