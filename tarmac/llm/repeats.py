@@ -8,7 +8,8 @@ parts. The *anchor* of a window is the lowest hash of its substrings of a fixed
 windows have equal anchors. Neighbouring windows mostly share their anchor and travel together as a
 *fragment*. Fragments whose anchor is unique repeat nothing, and the others are suffix-sorted by
 anchor. Under a hot anchor, each task first settles what it can among its own windows, and those
-that remain are spread by their whole content.
+that remain are spread by their whole content. Of equal texts only the first is indexed, since its
+suffixes are the previous factors of all the others.
 """
 
 from collections.abc import Iterable, Iterator
@@ -40,6 +41,7 @@ from tarmac.llm.support.arrays import (
 from tarmac.llm.support.frames import (
     carrying,
     corpus_position,
+    digest,
     named,
     restored,
     stored,
@@ -71,14 +73,21 @@ def remove_repeats(docs: DataFrame, length: int = 100, hot_count: int = HOT_COUN
     """
     if length < 1:
         raise ValueError("length must be positive")
-    position = corpus_position()
-    texts = docs.select(*named(**position), text_or_empty()).where(F.octet_length("text") >= length)
+    text, size = text_or_empty(), F.octet_length("text").cast("long")
+    rows = carrying(docs, **corpus_position(), text=text, digest=digest(text))
     folder = new_folder(docs.sparkSession, "repeats")
     with scope(docs.sparkSession):
-        repeats = stored(_repeated_windows(texts, length, hot_count), folder)
-
-    rows = lookup(carrying(docs, **position, text=text_or_empty()), repeats, list(position))
-    rows = rows.withColumn("cut", F.arrow_udf(_cut_blocks, CUT)("text", "spans"))
+        firsts = named(place=F.min("place"), has_copies=F.min("place") < F.max("place"))
+        distinct = rows.where(size >= length).groupBy("owner", "text").agg(*firsts)
+        texts = stored(distinct.withColumn("digest", digest("text")))
+        found = texts.join(_repeated_windows(texts, length, hot_count), ["place", "owner"], "left")
+        affected = found.where(F.col("has_copies") | F.isnotnull("spans"))
+        repeats = stored(affected.select("digest", "spans", F.col("place").alias("first")), folder)
+
+    everything = F.array(F.struct(*named(start=F.lit(0).cast("long"), stop=size)))
+    spans = F.when(F.col("place") > F.col("first"), everything).otherwise(F.col("spans"))
+    cut = F.arrow_udf(_cut_blocks, CUT)("text", spans)
+    rows = lookup(rows, repeats, ["digest"]).withColumn("cut", cut)
     return restored(rows, docs, spans=F.col("cut.spans"), kept=F.col("cut.kept"))
 
 
@@ -136,7 +145,8 @@ def _repeated_windows(texts: DataFrame, length: int, hot_count: int) -> DataFram
         rows, _, _, anchors = _anchored_runs(*bytes_of(block), length)
         return rows, anchors
 
-    suspects = lookup(texts, shared_keys(texts, anchors_of, hot_count), ["owner"], "inner")
+    texts = texts.select("place", "owner", "text")
+    suspects = texts.join(shared_keys(texts, anchors_of, hot_count), "owner")
     # What a task settles alone depends on the order of its rows, so a rerun must not replace it.
     fragments = stored(suspects.mapInArrow(partial(_fragments, length, hot_count), FRAGMENT))
     found = (

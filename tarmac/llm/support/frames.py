@@ -40,7 +40,7 @@ def corpus_position() -> dict[str, Column]:
     """
     return {
         "place": F.coalesce(F.col("doc_id").cast("long"), F.lit(LARGEST_LONG)),
-        "owner": F.xxhash64("doc_id", text_or_empty()),
+        "owner": F.xxhash64(text_or_empty()),
     }
 
 

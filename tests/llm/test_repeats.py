@@ -102,6 +102,12 @@ def test_odd_ids_and_clashing_columns(spark):
     assert_clashing_columns_kept(rows)
 
 
+def test_one_row_repeated_very_often_is_still_one_document(spark):
+    text = prose(random.Random(5), 50)
+    docs = spark.range(50_000).select(F.lit(1).alias("doc_id"), F.lit(text + text).alias("text"))
+    assert remove_repeats(docs).groupBy("kept").count().collect() == [(text.encode(), 50_000)]
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(frame(spark, [])).collect() == []
 
