@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.support.arrays import list_array, run_offsets, runs, scrambled, text_blocks
+from tarmac.llm.support.arrays import run_offsets, runs, scrambled, text_blocks
 from tarmac.llm.support.frames import most_frequent, stored
 from tarmac.operators.keyed import shuffle_partitions
 
@@ -25,7 +25,7 @@ HOT_COUNT = 4096
 HOT_KEY_LIMIT = 2**20
 SAMPLE_ONE_IN = 8
 KEYS_PER_RANGE = 1_000_000
-PARCEL = "range long, size long, data binary"
+PARCEL = "range int, size long, data binary"
 
 
 def shared_keys(texts: DataFrame, keys_of: KeysOf, hot_count: int = HOT_COUNT) -> DataFrame:
@@ -37,7 +37,8 @@ def shared_keys(texts: DataFrame, keys_of: KeysOf, hot_count: int = HOT_COUNT) -
     """
     hot_keys, hot_counts, expected = _sample_keys(texts, keys_of, hot_count)
     hot = texts.sparkSession.sparkContext.broadcast((hot_keys, hot_counts))
-    range_count = max(2 * shuffle_partitions(texts), ceil(expected / KEYS_PER_RANGE))
+    tasks = shuffle_partitions(texts)
+    range_count = tasks * max(ceil(expected / KEYS_PER_RANGE / tasks), 1)
 
     def repeated(parcels: pa.Table) -> pa.Table:
         return _repeated_keys(parcels, hot)
@@ -45,10 +46,11 @@ def shared_keys(texts: DataFrame, keys_of: KeysOf, hot_count: int = HOT_COUNT) -
     return (
         texts.select("owner", "text")
         .mapInArrow(partial(_parcels, keys_of, hot, range_count), PARCEL)
+        .repartitionById(tasks, "range")
         .groupBy("range")
-        .applyInArrow(repeated, "owner long, shared array<struct<key: long, count: long>>")
+        .applyInArrow(repeated, "owner long, key long, count long")
         .groupBy("owner")
-        .agg(F.flatten(F.collect_list("shared")).alias("shared"))
+        .agg(F.collect_list(F.struct("key", "count")).alias("shared"))
     )
 
 
@@ -87,11 +89,11 @@ def _parcels(
         routes = np.where(_hot_counts(keys, hot) > 0, scrambled(owners), keys).view(np.uint64)
         order = np.argsort(routes)
         pairs = np.column_stack([keys[order], owners[order]])
-        ranges = ((routes[order] >> 32) * range_count >> 32).astype(np.int64)
+        ranges = ((routes[order] >> 32) * range_count >> 32).astype(np.int32)
         if parts := list(runs(ranges)):
             yield pa.record_batch(
                 {
-                    "range": [ranges[part.start] for part in parts],
+                    "range": ranges[[part.start for part in parts]],
                     "size": [part.stop - part.start for part in parts],
                     "data": [_packed(pairs[part]) for part in parts],
                 }
@@ -110,9 +112,7 @@ def _repeated_keys(parcels: pa.Table, hot: Broadcast) -> pa.Table:
     kept = np.flatnonzero(counts > 1)
     kept = kept[np.argsort(owners[kept], kind="stable")]
     kept = kept[np.union1d(run_offsets(owners[kept]), run_offsets(keys[kept]))[:-1]]
-    offsets = run_offsets(owners[kept])
-    shared = pa.StructArray.from_arrays([keys[kept], counts[kept]], ["key", "count"])
-    return pa.table({"owner": owners[kept[offsets[:-1]]], "shared": list_array(shared, offsets)})
+    return pa.table({"owner": owners[kept], "key": keys[kept], "count": counts[kept]})
 
 
 def _hot_counts(keys: np.ndarray, hot: Broadcast) -> np.ndarray:
