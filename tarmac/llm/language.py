@@ -7,6 +7,8 @@ hold an n-gram. The language with the most hits, less those expected by chance,
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.support.arrays import list_array, rows_of, scrambled, text_blocks
+from tarmac.llm.support.arrays import bytes_of, offsets_of, row_sums, scrambled, text_blocks
 from tarmac.llm.support.frames import carrying, per_text, restored, stored, text_or_empty
 from tarmac.llm.support.words import Words
 from tarmac.runtime.scratch import scope
@@ -54,18 +56,19 @@ class LanguageFilters:
 
     def _guess(self, texts: pa.Array) -> pa.StructArray:
         words = Words.of(texts)
-        homes, grams = _grams(words.vocabulary)
-        holders = np.bitwise_and.reduce([self.masks.value[slots] for slots in _slots(grams)])
+        gram_counts, holders = np.zeros(len(words.vocabulary), np.int64), []
+        for grams, per_word in _grams(words.vocabulary):
+            masks = reduce(and_, (self.masks.value.take(slots, axis=0) for slots in _slots(grams)))
+            holders.append((masks, offsets_of(per_word)))
+            gram_counts += per_word
 
-        def count_per_text(chosen_homes: np.ndarray) -> np.ndarray:
-            return words.totals(np.bincount(chosen_homes, minlength=len(words.vocabulary)))
-
-        sizes = np.maximum(count_per_text(homes), 1)
+        sizes = np.maximum(words.totals(gram_counts), 1)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         winners, best = np.full(len(texts), len(self.languages)), np.full(len(texts), -np.inf)
         for language, rate in enumerate(self.false_positive_rates):
-            is_hit = (holders[:, language // 8] & (1 << language % 8)) > 0
-            shares = (count_per_text(homes[is_hit]) / sizes - rate) / (1 - rate)
+            byte, bit = divmod(language, 8)
+            hits = sum(row_sums(masks[:, byte] >> bit & 1, offsets) for masks, offsets in holders)
+            shares = (words.totals(hits) / sizes - rate) / (1 - rate)
             leads = has_letter & (shares > best)
             winners[leads], best[leads] = language, shares[leads]
         names = pa.array([*self.languages, UNDETERMINED]).take(winners)
@@ -112,26 +115,25 @@ def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float
     return restored(rows.where(is_known), docs)
 
 
-def _grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of each run of letters, in lower case and between spaces: word and hash."""
+def _grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the hashed n-grams of all words, and how many of them each word has.
+
+    They are taken from each run of letters, in lower case and with a space on either side.
+    """
     letters = pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"[^\pL\pM]+", "  ")
     spaced = pc.binary_join_element_wise("", letters.cast("string"), "", " ")
-    joined = pc.binary_join(list_array(spaced, np.array([0, len(spaced)])), "")[0].as_py()
-    points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-    word_of, is_letter = rows_of(pc.utf8_length(spaced).to_numpy()), points != ord(" ")
-
-    hashes, is_gram = scrambled(points), is_letter
-    homes, grams = [word_of[is_gram]], [hashes[is_gram]]
-    for last in range(1, LONGEST_GRAM):
-        hashes = scrambled(hashes[:-1] + points[last:])
-        # Only the first and the last character may be a space, and not the only two.
+    points = np.frombuffer(bytes_of(spaced)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+    offsets, is_letter = offsets_of(pc.utf8_length(spaced).to_numpy()), points != ord(" ")
+
+    hashes, starts_gram = np.zeros(len(points), np.int64), is_letter
+    for last in range(LONGEST_GRAM):
+        hashes = scrambled(hashes + np.roll(points, -last))
+        # Only the first and the last character may be a space, and not if they are the only ones.
         if last == 1:
-            is_gram = is_letter[:-1] | is_letter[1:]
-        else:
-            is_gram = is_gram[:-1] & is_letter[last - 1 : -1]
-        homes.append(word_of[:-last][is_gram])
-        grams.append(hashes[is_gram])
-    return np.concatenate(homes), np.concatenate(grams)
+            starts_gram = is_letter | np.roll(is_letter, -1)
+        elif last > 1:
+            starts_gram = starts_gram & np.roll(is_letter, 1 - last)
+        yield hashes[starts_gram], row_sums(starts_gram, offsets)
 
 
 def _slots(grams: np.ndarray) -> Iterator[np.ndarray]:
@@ -142,16 +144,17 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         for language in pc.unique(block["lang"]):
             words = Words.of(block["text"].filter(pc.equal(block["lang"], language)))
-            homes, grams = _grams(words.vocabulary)
-            seen = pa.array(grams).dictionary_encode()
-            counts = np.bincount(seen.indices.to_numpy(), words.frequencies[homes])
-            yield pa.record_batch(
-                {
-                    "lang": pa.repeat(language, len(counts)),
-                    "gram": seen.dictionary,
-                    "count": counts.astype(np.int64),
-                }
-            )
+            frequencies = words.frequencies
+            for grams, per_word in _grams(words.vocabulary):
+                seen = pa.array(grams).dictionary_encode()
+                counts = np.bincount(seen.indices.to_numpy(), np.repeat(frequencies, per_word))
+                yield pa.record_batch(
+                    {
+                        "lang": pa.repeat(language, len(counts)),
+                        "gram": seen.dictionary,
+                        "count": counts.astype(np.int64),
+                    }
+                )
 
 
 def _bloom_filter(members: pa.Table) -> pa.Table:
