@@ -4,6 +4,7 @@ Functions that run in tasks are nested, so that they travel by value and executo
 this package installed.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -18,29 +19,34 @@ TASK_EDGE_LIMIT = 500_000
 HOPS_BETWEEN_REWRITES = 8
 
 
-def connected_components(edges: DataFrame, task_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+def connected_components(
+    edges: DataFrame,
+    task_limit: int = TASK_EDGE_LIMIT,
+    store: Callable[[DataFrame], DataFrame] = materialise,
+) -> DataFrame:
     """Label every ``node`` of the undirected edges ``(a, b)`` with a node of its ``component``.
 
     The graph is contracted, each node moving to the neighbour with the lowest hash, which shrinks
     even long chains by a constant factor per step (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020). Once at most ``task_limit`` edges remain, one task
     finishes with union-find. Nodes are text or numbers; those linked only to themselves get no row.
+    Intermediate tables are written by ``store``.
     """
     contractions = []
-    edges = _simplified(edges)
+    edges = store(_simplified(edges))
     while edges.count() > task_limit:
-        moves = _contraction(edges, seed=len(contractions))
+        moves = store(_contraction(edges, seed=len(contractions)))
         contractions.append(moves)
         for end in ("a", "b"):
             moved = lookup(edges.withColumnRenamed(end, "node"), moves, ["node"])
             edges = moved.drop("node").withColumnRenamed("component", end)
-        edges = _simplified(edges)
+        edges = store(_simplified(edges))
 
-    labels = materialise(_union_find(edges))
+    labels = store(_union_find(edges))
     for moves in reversed(contractions):
         followed = lookup(moves, labels.toDF("component", "final"), ["component"])
         component = F.coalesce("final", "component").alias("component")
-        labels = materialise(followed.select("node", component))
+        labels = store(followed.select("node", component))
     return labels
 
 
@@ -80,7 +86,7 @@ def hop_counts(edges: DataFrame, task_limit: int = TASK_EDGE_LIMIT) -> DataFrame
 def _simplified(edges: DataFrame) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     ordered = edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    return materialise(ordered.distinct())
+    return ordered.distinct()
 
 
 def _contraction(edges: DataFrame, seed: int) -> DataFrame:
@@ -92,7 +98,7 @@ def _contraction(edges: DataFrame, seed: int) -> DataFrame:
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("offer")
     )
-    return materialise(aggregate_by(offers, ["node"], component=F.min("offer")["node"]))
+    return aggregate_by(offers, ["node"], component=F.min("offer")["node"])
 
 
 def _union_find(edges: DataFrame) -> DataFrame:
