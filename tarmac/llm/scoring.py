@@ -37,8 +37,7 @@ SMOOTHING = 0.1
 BROADCAST_ENTRIES = 2**19
 LONGEST_BROADCAST_TOKEN = 64
 
-# Large blocks leave fewer counts to add up, and small ones keep scoring within the CPU cache.
-TOKEN_BLOCK_BYTES = 8 * 2**20
+# Small blocks keep scoring within the CPU cache.
 SCORING_BLOCK_BYTES = 2**20
 
 
@@ -89,7 +88,7 @@ def _sums_per_text(
     """The ``bits`` of each text, and the ``gain`` of its known tokens over unknown ones."""
     short_tokens = tokens.where(F.length("token") <= LONGEST_BROADCAST_TOKEN)
     frequent = texts.sparkSession.sparkContext.broadcast(
-        [most_frequent(table, broadcast_entries) for table in (short_tokens, grams)]
+        [most_frequent(rows, broadcast_entries).sort_by("count") for rows in (short_tokens, grams)]
     )
     partial_sums = texts.mapInArrow(
         partial(_sum_frequent, frequent, depth),
@@ -127,17 +126,17 @@ def _grams(tokens: Words, depth: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, TOKEN_BLOCK_BYTES):
+    for block in text_blocks(batches):
         tokens = _tokens(block["text"])
         yield pa.record_batch({"token": tokens.vocabulary, "count": tokens.frequencies})
 
 
 def _count_grams(depth: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Grams of held-out texts are listed too, so that they get a cost, but they count for 0."""
-    for batch in batches:
-        for weight, rows in enumerate([batch["held_out"], pc.invert(batch["held_out"])]):
-            for block in text_blocks([batch.filter(rows)]):
-                grams, _ = _grams(_tokens(block["text"]), depth)
+    for block in text_blocks(batches):
+        for weight, rows in enumerate([block["held_out"], pc.invert(block["held_out"])]):
+            if rows.true_count:
+                grams, _ = _grams(_tokens(block["text"].filter(rows)), depth)
                 grams.sort()
                 edges = run_offsets(grams)
                 yield pa.record_batch({"gram": grams[edges[:-1]], "count": weight * np.diff(edges)})
@@ -148,8 +147,6 @@ def _sum_frequent(
 ) -> Iterator[pa.RecordBatch]:
     """Sums over the frequent tokens and grams of each text, and lists of its other ones."""
     token_table, gram_table = frequent.value
-    token_index = pd.Index(token_table["token"].to_numpy())
-    gram_table = gram_table.sort_by("count")
     gram_index = _CachedIndex(gram_table["gram"].to_numpy())
     # What an index lacks has the place -1, and so the value 0.
     gains = np.append(np.log10(1 + token_table["count"].to_numpy() / SMOOTHING), 0.0)
@@ -157,8 +154,7 @@ def _sum_frequent(
     for block in text_blocks(batches, SCORING_BLOCK_BYTES):
         tokens = _tokens(block["text"])
         grams, offsets = _grams(tokens, depth)
-        spellings = tokens.vocabulary.to_numpy(zero_copy_only=False)
-        token_places = token_index.get_indexer(spellings)[tokens.codes]
+        token_places = _places(tokens.vocabulary, token_table["token"])[tokens.codes]
         gram_places = gram_index.places(grams)
         rare_tokens, token_offsets = _missing(token_places, tokens.offsets)
         rare_grams, gram_offsets = _missing(gram_places, offsets)
@@ -178,6 +174,13 @@ def _sum_frequent(
         )
 
 
+def _places(few: pa.Array, many: pa.ChunkedArray) -> np.ndarray:
+    """Where each of a few distinct values is among many; -1 if it is absent."""
+    places = np.full(len(few) + 1, -1, np.int32)
+    places[pc.index_in(many, few).fill_null(len(few)).to_numpy()] = np.arange(len(many))
+    return places[:-1]
+
+
 def _missing(places: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which items were not found, and the offsets of their rows among them."""
     items = np.flatnonzero(places < 0)

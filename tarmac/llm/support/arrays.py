@@ -114,6 +114,8 @@ def matrix_of(vectors: pa.ListArray, width: int, kind: type = np.float64) -> np.
 
 def text_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut a column of texts into blocks of whole texts."""
+    # Workers are reused, and Arrow would hold on to all that earlier batches needed.
+    pa.default_memory_pool().release_unused()
     return runs(bytes_of(texts)[1][:-1] // block_bytes)
 
 
