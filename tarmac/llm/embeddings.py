@@ -77,7 +77,7 @@ def near_duplicate_vectors(
             group=F.xxhash64("label", F.size("embedding")),
             fingerprint=_fingerprint(),
         )
-        nodes = stored(distinct.select("*", *described))
+        nodes = stored(distinct.select("*", *described), bulky=True)
         groups = nodes.groupBy("group").agg(*named(n=F.count("*"), d=F.max(F.size("embedding"))))
         dimension, population = (value or 1 for value in groups.agg(F.max("d"), F.max("n")).first())
         hashing = CrossPolytopeHash.tuned(dimension, population, threshold, recall, probes, seed)
@@ -104,7 +104,7 @@ def _classes(
         return list_array(found.ravel(), np.arange(len(found) + 1) * found[0].size)
 
     coded = F.arrow_udf(codes, "array<long>")("embedding").alias("codes")
-    hashed = stored(nodes.select("node", "group", "copies", "embedding", coded))
+    hashed = stored(nodes.select("node", "group", "copies", "embedding", coded), bulky=True)
     hashed = _with_cliques(hashed, hashing.width, threshold)
     tiles = _tiles(_contests(hashed, hashing.probes), tile_side)
     verified = stored(
@@ -149,7 +149,7 @@ def _with_cliques(hashed: DataFrame, width: int, threshold: float) -> DataFrame:
         return pa.array(np.where(is_near.any(axis=1), is_near.argmax(axis=1), -1))
 
     clique = F.arrow_udf(first_near, "long")("group", "embedding")
-    return stored(hashed.withColumn("clique", clique))
+    return stored(hashed.withColumn("clique", clique), bulky=True)
 
 
 def _links_within_cliques(hashed: DataFrame) -> DataFrame:

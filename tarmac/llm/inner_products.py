@@ -53,7 +53,7 @@ def top_inner_products(
     folder = new_folder(spark, "neighbours")
     with scope(spark):
         square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-        candidates = stored(_usable(candidates).withColumn("length", F.sqrt(square)))
+        candidates = stored(_usable(candidates).withColumn("length", F.sqrt(square)), bulky=True)
         queries = stored(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
         width = union_all([queries, candidates]).agg(F.max(F.size("vector"))).first()[0] or 1
         per_block = max(block_numbers // width, 1)

@@ -137,7 +137,7 @@ def _nodes_and_sets(
         size=per_text(set_sizes, F.col("text"), "long"),
     )
     distinct = worded.groupBy("text").agg(F.min("doc_id").alias("first_id"))
-    nodes = stored(distinct.select("*", *described))
+    nodes = stored(distinct.select("*", *described), bulky=True)
     shared = shared_keys(nodes.withColumnRenamed("node", "owner"), shingles)
     return nodes, stored(_ordered_sets(nodes, shared, bound, orders))
 

@@ -82,7 +82,7 @@ def _repeats(texts: DataFrame, max_edits: int, min_fuzzy_length: int) -> DataFra
     line, numbered = F.col("line"), F.posexplode(F.split("text", LINE_BREAK))
     split = texts.select(*DOCUMENT, numbered.alias("number", "line"))
     described = named(digest=digest(line), length=F.length(line), halves=_half_hashes(line))
-    lines = stored(split.where(line.rlike(WORD)).select(_position(), *described))
+    lines = stored(split.where(line.rlike(WORD)).select(_position(), *described), bulky=True)
 
     copied = lines.groupBy("digest").agg(*named(first=F.min("position"), copies=F.count("*")))
     lines = lookup(lines, copied.where("copies > 1"), ["digest"])

@@ -42,16 +42,15 @@ def mix_sources(
     """
     if share < 0 or max_copies < 1:
         raise ValueError("share must not be negative, and max_copies must be positive")
-    rows = stored(
-        carrying(
-            docs,
-            source=_source_key(),
-            size=F.greatest(size, F.lit(0)).cast("long"),
-            preference=F.lit(1) if preference is None else F.greatest(preference, F.lit(0)),
-            row=F.monotonically_increasing_id(),
-            lot=F.xxhash64(F.lit(seed), "doc_id"),
-        )
+    rows = carrying(
+        docs,
+        source=_source_key(),
+        size=F.greatest(size, F.lit(0)).cast("long"),
+        preference=F.lit(1) if preference is None else F.greatest(preference, F.lit(0)),
+        row=F.monotonically_increasing_id(),
+        lot=F.xxhash64(F.lit(seed), "doc_id"),
     )
+    rows = stored(rows, bulky=True)
     mass = (F.col("size") * F.col("preference")).cast(EXACT)
     sums = named(source_size=F.sum("size"), mass=F.sum(mass))
     sources = stored(rows.groupBy("source").agg(*sums))

@@ -61,7 +61,7 @@ def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is good, learned from two thirds of the labels."""
     described = named(held_out=is_in_fold(1, 3), statistics=text_statistics())
-    docs = stored(read_table(spark, data_dir, "documents").select("doc_id", *described))
+    docs = stored(read_table(spark, data_dir, "documents").select("doc_id", *described), bulky=True)
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = fit_quality(docs.where(~F.col("held_out")).join(labels.distinct(), "doc_id"))
     scored = docs.select("doc_id", "held_out", model.score(F.col("statistics")).alias("score"))

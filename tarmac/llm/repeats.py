@@ -79,7 +79,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, hot_count: int = HOT_COUN
     with scope(docs.sparkSession):
         firsts = named(place=F.min("place"), has_copies=F.min("place") < F.max("place"))
         distinct = rows.where(size >= length).groupBy("owner", "text").agg(*firsts)
-        texts = stored(distinct.withColumn("digest", digest("text")))
+        texts = stored(distinct.withColumn("digest", digest("text")), bulky=True)
         found = texts.join(_repeated_windows(texts, length, hot_count), ["place", "owner"], "left")
         affected = found.where(F.col("has_copies") | F.isnotnull("spans"))
         repeats = stored(affected.select("digest", "spans", F.col("place").alias("first")), folder)
@@ -147,8 +147,9 @@ def _repeated_windows(texts: DataFrame, length: int, hot_count: int) -> DataFram
 
     texts = texts.select("place", "owner", "text")
     suspects = texts.join(shared_keys(texts, anchors_of, hot_count), "owner")
+    fragments = suspects.mapInArrow(partial(_fragments, length, hot_count), FRAGMENT)
     # What a task settles alone depends on the order of its rows, so a rerun must not replace it.
-    fragments = stored(suspects.mapInArrow(partial(_fragments, length, hot_count), FRAGMENT))
+    fragments = stored(fragments, bulky=True)
     found = (
         fragments.where(F.isnotnull("bytes"))
         .repartition("anchor")

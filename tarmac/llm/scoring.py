@@ -95,7 +95,7 @@ def _sums_per_text(
         f"doc_id {texts.dtypes[0][1]}, held_out boolean, n_tokens long, n_bytes long, n_known long,"
         " gain double, bits double, tokens array<binary>, grams array<long>",
     )
-    sums = stored(partial_sums.withColumn("row", F.monotonically_increasing_id()))
+    sums = stored(partial_sums.withColumn("row", F.monotonically_increasing_id()), bulky=True)
     frequent.destroy()
 
     def remaining(key: str, table: DataFrame, **measures: Column) -> DataFrame:

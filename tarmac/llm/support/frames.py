@@ -10,11 +10,22 @@ from pyspark.sql import functions as F
 from tarmac.llm.support.arrays import text_slices
 from tarmac.operators.graph import connected_components
 from tarmac.operators.joins import lookup
+from tarmac.operators.keyed import shuffle_partitions
 from tarmac.runtime.files import Location
 from tarmac.runtime.scratch import new_folder
 
 LARGEST_LONG = 2**63 - 1
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+PARTITIONS_PER_FILE = 16
+
+# Parquet checks its own pages. So a mounted scratch folder is spared Hadoop's checksum files, for
+# each of which an executor without native libraries has to start further processes.
+SCRATCH_OPTIONS = {
+    "compression": "zstd",
+    "parquet.page.verify-checksum.enabled": "true",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def text_or_empty() -> Column:
@@ -75,17 +86,20 @@ def per_text(function: Callable[[pa.Array], pa.Array], text: Column, kind: str)
     return F.arrow_udf(apply, kind).asNondeterministic()(text)
 
 
-def stored(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+def stored(rows: DataFrame, folder: Location | None = None, bulky: bool = False) -> DataFrame:
     """Write ``rows`` to the shared scratch folder and return them with their lineage cut.
 
-    Corpus tables are bulky, so they are compressed well, and the shuffle files that led to them
-    are released as soon as they are written.
+    The shuffle files that led to them are released at once. Shuffles are sized for the corpus, so
+    the rows are merged into fewer files, unless they are ``bulky``: the corpus or a scan of it.
     """
-    spark = rows.sparkSession
+    spark, partitions = rows.sparkSession, shuffle_partitions(rows)
+    files = max(partitions // PARTITIONS_PER_FILE, spark.sparkContext.defaultParallelism)
+    if not bulky and partitions > 2 * files:
+        rows = rows.hint("rebalance").coalesce(files)
     path = str(folder or new_folder(spark, "corpus"))
     with _releasing_shuffles(spark):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+        rows.write.options(**SCRATCH_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).options(**SCRATCH_OPTIONS).parquet(path)
 
 
 def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
@@ -107,7 +121,8 @@ def component_leaders(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
     The leader is the node with the lowest ``first_id``, null last; that id is ``component_id``.
     """
-    members = connected_components(links).join(nodes.select("node", "first_id"), "node")
+    members = connected_components(links, store=stored)
+    members = members.join(nodes.select("node", "first_id"), "node")
     first = F.min(F.struct(F.isnull("first_id"), "first_id", "node"))
     leaders = members.groupBy("component").agg(
         *named(leader=first["node"], component_id=first["first_id"])
