@@ -69,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         folder = new_folder(spark, name)
         with scope(spark):
-            docs = stored(stage(spark, docs, sf_dir), folder)
+            docs = stored(stage(spark, docs, sf_dir), folder, bulky=True)
     return docs
 
 
