@@ -113,7 +113,12 @@ def test_an_empty_table(spark):
 
 def test_sample_documents_are_cleaned_without_python(spark, data_root, monkeypatch):
     store, steps = lines.stored, []
-    monkeypatch.setattr(lines, "stored", lambda rows, *at: steps.append(rows) or store(rows, *at))
+
+    def noting(rows, *arguments, **options):
+        steps.append(rows)
+        return store(rows, *arguments, **options)
+
+    monkeypatch.setattr(lines, "stored", noting)
     data_dir = str(data_root / "sf0.001")
     result = deduplicated_lines(spark, data_dir).select("doc_id", "text", "n_lines", "n_removed")
     docs = sql_rows(data_dir, "SELECT doc_id, text FROM documents")
