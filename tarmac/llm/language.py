@@ -108,7 +108,9 @@ def fit_language_filters(docs: DataFrame) -> LanguageFilters:
     return LanguageFilters(languages, spark.sparkContext.broadcast(masks), rates)
 
 
-def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, filters: LanguageFilters, min_score: float = 0.65
+) -> DataFrame:
     """The rows, unchanged, whose ``text`` is given a language with at least ``min_score``."""
     rows = carrying(docs, guess=filters.guess())
     is_known = (F.col("guess.lang_pred") != UNDETERMINED) & (F.col("guess.score") >= min_score)
