@@ -12,7 +12,7 @@ from tarmac.operators.folding import screen_for_loading, table_rows
 from tarmac.operators.joins import lookup
 from tarmac.operators.keyed import last_by_key, repeated_keys, union_all
 from tarmac.operators.ledger import COUNTS
-from tarmac.operators.manifests import listed_records, valid_manifests
+from tarmac.operators.manifests import listed_keys, listed_records, valid_manifests
 from tarmac.operators.screening import run_counts
 from tarmac.runtime.scratch import materialise
 from tarmac.sources.lake import (
@@ -61,6 +61,8 @@ def _stage_ready_runs(state: Snapshot, notices: DataFrame) -> dict[Table, DataFr
         return {}
     manifests = valid_manifests(read_manifests(state).join(touched, "run_id", "left_semi"))
     waiting = materialise(manifests.select("run_id", "raw_keys"))
+    if not state.contents(RAW_ENVELOPES):
+        return {AWAITED_KEYS: inserts(not_yet_stored(state, AWAITED_KEYS, listed_keys(waiting)))}
     lake, sizes = lake_of_runs(state, waiting)
     missing = materialise(listed_records(waiting, lake, "left_anti"))
 

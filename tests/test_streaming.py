@@ -129,6 +129,7 @@ def test_runs_are_staged_once_when_their_last_record_arrives(spark, awkward, tmp
     expected = by_key(stated(awkward, "stream_incremental_runs"), "run_id")
     keys = by_key(read_file(awkward, RUN_MANIFESTS), "run_id", "raw_keys")
     source = stream_arrivals(store.snapshot())
+    assert READY_RUNS.drain(source, store).isEmpty()
 
     for number, rows in enumerate(overlapping_thirds(read_file(awkward, RAW_ENVELOPES))):
         write_file(tmp_path / "raw_envelopes.parquet" / f"{number}.parquet", RAW_ENVELOPES, rows)
