@@ -75,7 +75,7 @@ def _weighed_tier(grams: DataFrame, depths: range, has_leaves: bool) -> DataFram
     subtrees = grams.withColumn("subtree", F.shiftright(_last_bytes(depths[-1] + 1), 8))
     return stored(
         subtrees.repartition("subtree")
-        .sortWithinPartitions("subtree")
+        .sortWithinPartitions("subtree", "gram")
         .mapInArrow(partial(_weigh, depths, has_leaves), f"gram long, count long, {numbers}")
     )
 

@@ -110,7 +110,7 @@ def _classes(
     verified = stored(
         lookup(tiles, hashed.drop("group"), ["node"], "inner")
         .repartition("tile")
-        .sortWithinPartitions("tile")
+        .sortWithinPartitions("tile", "node")
         .mapInArrow(partial(_verify, hashing, threshold), "node long, links long, root long")
     )
     found = verified.union(_links_within_cliques(hashed))

@@ -81,7 +81,7 @@ def fit_language_filters(docs: DataFrame) -> LanguageFilters:
     labelled = docs.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
     with scope(spark):
         counts = labelled.dropna().mapInArrow(_count_grams, "lang string, gram long, count long")
-        counts = stored(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
+        counts = stored(counts.groupBy("gram", "lang").agg(F.sum("count").alias("count")))
         totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
         totals = totals.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES + 1).toArrow()
         if totals.num_rows > MAX_LANGUAGES:

@@ -95,7 +95,8 @@ def stored(rows: DataFrame, folder: Location | None = None, bulky: bool = False)
     spark, partitions = rows.sparkSession, shuffle_partitions(rows)
     files = max(partitions // PARTITIONS_PER_FILE, spark.sparkContext.defaultParallelism)
     if not bulky and partitions > 2 * files:
-        rows = rows.hint("rebalance").coalesce(files)
+        # By key, because a task that is run again need not deal its rows out in the same order.
+        rows = rows.hint("rebalance", rows.columns[0]).coalesce(files)
     path = str(folder or new_folder(spark, "corpus"))
     with _releasing_shuffles(spark):
         rows.write.options(**SCRATCH_OPTIONS).parquet(path)

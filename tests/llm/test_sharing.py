@@ -44,3 +44,13 @@ def test_storing_leaves_the_session_as_it_was(spark):
     before = spark.conf.get(SHUFFLE_CLEANUP)
     assert stored(spark.range(5).repartition(2)).count() == 5
     assert spark.conf.get(SHUFFLE_CLEANUP) == before
+
+
+def test_side_tables_are_merged_into_few_files(spark, configured):
+    cores = spark.sparkContext.defaultParallelism
+    configured({"spark.sql.shuffle.partitions": 8 * cores})
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = spark.range(10_000).repartition("id")
+    side, bulky = stored(rows), stored(rows, bulky=True)
+    assert (len(side.inputFiles()), len(bulky.inputFiles())) == (cores, 8 * cores)
+    assert sorted(side.collect()) == sorted(bulky.collect())
