@@ -6,8 +6,8 @@ proposes pairs, and only those whose prefixes also meet under every other order
 et al., "Efficient and scalable processing of string similarity join", 2013).
 
 Large groups never turn into all their pairs. Equal texts become one node. The nodes that share a
-prefix shingle are first compared with one pivot each, and after that only pairs that are still in
-different components are proposed, as no other pair could change the result.
+prefix shingle are first compared with one pivot, and in large groups with a few random partners.
+Last come all pairs that are still in different components, as no other could change the result.
 """
 
 from fractions import Fraction
@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions.text import holds
 from tarmac.llm.support.frames import (
     carrying,
     component_leaders,
@@ -35,9 +36,10 @@ from tarmac.llm.support.words import WORD, Words
 from tarmac.operators.joins import lookup
 from tarmac.runtime.scratch import new_folder, scope
 
-# Pivots are tried again while more pairs than this per posting are open and their number halves.
-OPEN_PAIRS_PER_POSTING = 16
-POSTINGS_PER_SALT = 256
+# Trials go on while a posting has more open pairs than this and their number keeps halving.
+TRIAL_PARTNERS = 32
+POSTINGS_PER_CELL = 256
+BITMAP_WORDS = 16
 
 
 def near_duplicate_classes(
@@ -84,7 +86,7 @@ def similar_pairs(
         unconnected = {"leader": F.col("node"), "is_stray": F.lit(True)}
         postings = _postings(sets, bound).withColumns(unconnected)
         tokens = postings.groupBy("token").agg(F.count("*").alias("members")).where("members > 1")
-        proposed = _pairs_with_strays(lookup(postings, tokens, ["token"], "inner"), bound)
+        proposed = _pairs_with_strays(lookup(postings, tokens, ["token"], "inner"), sets, bound)
         pairs = _verified(proposed, sets, bound)
         for end in "ab":
             pairs = lookup(pairs, sets.select("node", "first_id").toDF(end, f"id_{end}"), [end])
@@ -184,7 +186,7 @@ def _postings(sets: DataFrame, bound: Fraction) -> DataFrame:
         "size",
         (F.col("n_shared") - F.col("place")).alias("rest"),
         F.get("prefix", F.col("place") - 1).alias("previous"),
-        (F.col("n_shared") / F.col("size")).alias("merit"),
+        (F.col("n_shared") / F.col("size")).alias("shared_part"),
     )
     tokens = postings.groupBy("token").agg(*named(smallest=F.min("size"), count=F.count("*")))
     shared = lookup(postings, tokens.where("count > 1"), ["token"], "inner")
@@ -199,21 +201,18 @@ def _components(sets: DataFrame, bound: Fraction) -> DataFrame:
         return stored(_verified(pairs, sets, bound).select("a", "b"))
 
     postings = _postings(sets, bound)
-    # The node with the least text of its own is the likeliest original of the others.
-    pairs = _pairs_with_pivots(postings.withColumn("leader", F.col("node")), F.col("merit"), bound)
-    links, open_before = links_among(pairs), inf
+    links, open_before = links_among(_pairs_with_pivots(postings, bound)), inf
     for attempt in count():
         leaders = stored(component_leaders(links, sets))
         undecided = stored(_undecided(postings, leaders))
         rows, open_pairs = undecided.agg(F.count("*"), F.sum("strays")).first()
         if not rows:
             return leaders
-        if open_pairs <= OPEN_PAIRS_PER_POSTING * rows or open_pairs > open_before / 2:
-            last_links = links_among(_pairs_with_strays(undecided, bound))
-            return component_leaders(links.union(last_links), sets)
-        some_stray = F.struct("is_stray", F.xxhash64("node", F.lit(attempt)))
-        pairs = _pairs_with_pivots(undecided, some_stray, bound)
+        is_last = open_pairs <= TRIAL_PARTNERS * rows or open_pairs > open_before / 2
+        pairs = _pairs_with_strays(undecided, sets, bound, None if is_last else attempt)
         links, open_before = links.union(links_among(pairs)), open_pairs
+        if is_last:
+            return component_leaders(links, sets)
 
 
 def _undecided(postings: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -236,28 +235,59 @@ def _undecided(postings: DataFrame, leaders: DataFrame) -> DataFrame:
     return spanning.withColumn("is_stray", F.col("leader") != F.col("largest"))
 
 
-def _pairs_with_pivots(postings: DataFrame, merit: Column, bound: Fraction) -> DataFrame:
-    """Every posting paired with the one of highest ``merit`` for its token."""
-    pivot = F.max_by(_side(), F.struct(merit, "node")).alias("b")
+def _pairs_with_pivots(postings: DataFrame, bound: Fraction) -> DataFrame:
+    """Every posting paired with its token's likeliest original, which has least of its own."""
+    postings = postings.withColumn("leader", F.col("node"))
+    pivot = F.max_by(_side(), F.struct("shared_part", "node")).alias("b")
     pivots = postings.groupBy("token").agg(pivot, F.count("*").alias("count")).where("count > 1")
     pairs = lookup(postings.select("token", _side().alias("a")), pivots, ["token"], "inner")
     return pairs.where(_may_link(bound))
 
 
-def _pairs_with_strays(postings: DataFrame, bound: Fraction) -> DataFrame:
-    """Every stray paired with the postings of its token in other components."""
-    salts = F.ceil(F.col("members") / POSTINGS_PER_SALT)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
-    own_salt = F.pmod(F.xxhash64("node"), salts).alias("salt")
-    strays = postings.where("is_stray").select("token", every_salt, _side().alias("a"))
-    members = postings.select("token", own_salt, "is_stray", _side().alias("b"))
+def _pairs_with_strays(
+    postings: DataFrame, sets: DataFrame, bound: Fraction, trial: int | None = None
+) -> DataFrame:
+    """Every stray paired with its token's postings in other components; in a ``trial``, a few.
+
+    Most of these fail, and their bitmaps show it within the join, before they become rows.
+    """
+    per_cell = POSTINGS_PER_CELL if trial is None else TRIAL_PARTNERS
+    # With powers of two, nodes that share a cell under one token tend to do so under all.
+    cells = F.pow(2, F.ceil(F.log2(F.ceil(F.col("members") / per_cell)))).cast("long")
+    own_cell = F.pmod(F.xxhash64("node", F.lit(trial)), cells).alias("cell")
+    every_cell = F.explode(F.sequence(F.lit(0), cells - 1)).alias("cell")
+    visited = every_cell if trial is None else own_cell
+    postings, side = postings.join(_bitmaps(sets), "node"), _side("unique", "bitmap")
+    strays = postings.where("is_stray").select("token", visited, side.alias("a"))
+    members = postings.select("token", own_cell, "is_stray", side.alias("b"))
+
     once = ~F.col("is_stray") | (F.col("a.node") < F.col("b.node"))
-    met_before = F.coalesce(F.col("a.previous") == F.col("b.previous"), F.lit(False))
-    return strays.join(members, ["token", "salt"]).where(once & ~met_before & _may_link(bound))
+    met_before = holds(F.col("a.previous") == F.col("b.previous"))
+    is_candidate = once & ~met_before & _may_link(bound) & _bitmaps_allow(bound)
+    return strays.join(members, ["token", "cell"]).where(is_candidate)
+
+
+def _bitmaps(sets: DataFrame) -> DataFrame:
+    """Each node's count of ``unique`` shingles, and a ``bitmap`` in which the others flip a bit."""
+    shingle = F.col("shingle")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), shingle.bitwiseAND(63).cast("int"))
+    word = F.pmod(F.shiftright(shingle, 6), F.lit(BITMAP_WORDS))
+    words = (F.bit_xor(F.when(word == place, bit).otherwise(0)) for place in range(BITMAP_WORDS))
+    unique = (F.col("size") - F.col("n_shared")).alias("unique")
+    flat = sets.select("node", unique, F.explode("shingles").alias("shingle"))
+    return flat.groupBy("node", "unique").agg(F.array(*words).alias("bitmap"))
+
+
+def _bitmaps_allow(bound: Fraction) -> Column:
+    """Every differing bit stands for a shingle that only one of two sets has."""
+    a, b, sizes = F.col("a.bitmap"), F.col("b.bitmap"), F.col("a.size") + F.col("b.size")
+    differing = sum(F.bit_count(a[place].bitwiseXOR(b[place])) for place in range(BITMAP_WORDS))
+    unmatched = differing + F.col("a.unique") + F.col("b.unique")
+    return sizes - unmatched >= 2 * _needed_overlap(sizes, bound)
 
 
-def _side() -> Column:
-    return F.struct("node", "leader", "size", "rest", "previous")
+def _side(*more: str) -> Column:
+    return F.struct("node", "leader", "size", "rest", "previous", *more)
 
 
 def _may_link(bound: Fraction) -> Column:

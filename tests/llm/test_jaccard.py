@@ -109,7 +109,8 @@ def test_the_end_of_a_very_long_text_counts(spark):
     assert assert_exact(spark, texts) == {0: 0, 1: 0, 2: 2}
 
 
-def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
+def proposed_pair_counts(monkeypatch) -> list[int]:
+    """A list that grows by the number of pairs each time some are verified."""
     verify, proposed = jaccard._verified, []
 
     def counting(pairs, *others):
@@ -117,6 +118,11 @@ def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
         return verify(pairs, *others)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
+    return proposed
+
+
+def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
+    proposed = proposed_pair_counts(monkeypatch)
     rng = random.Random(9)
     original = prose(rng, 200)
     docs = frame(spark, enumerate(edited(rng, original, 1) for _ in range(2000)))
@@ -124,6 +130,16 @@ def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     assert sum(proposed) < 5 * 2000
 
 
+def test_a_loose_group_without_its_original_is_connected_by_trials(spark, monkeypatch):
+    proposed = proposed_pair_counts(monkeypatch)
+    rng = random.Random(13)
+    words = prose(rng, 70).split()
+    places = (rng.randrange(len(words)) for _ in range(1200))
+    texts = [" ".join([*words[:p], f"edit{n}", *words[p + 1 :]]) for n, p in enumerate(places)]
+    assert_exact(spark, texts)
+    assert sum(proposed) < 15 * len(texts)
+
+
 def test_pages_that_share_only_a_template_are_never_paired(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "_pairs_with_strays", lambda *_: pytest.fail("Pages were paired"))
     rng = random.Random(12)
