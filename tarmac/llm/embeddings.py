@@ -115,7 +115,7 @@ def _classes(
     )
     found = verified.union(_links_within_cliques(hashed))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-    leaders = component_leaders(found.select("node", "root").toDF("a", "b"), nodes)
+    leaders = stored(component_leaders(found.select("node", "root").toDF("a", "b"), nodes))
     results = named(
         n_links=F.zeroifnull("links") + F.col("copies") - 1,
         component_id=F.coalesce("component_id", "first_id"),
