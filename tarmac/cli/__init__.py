@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from tarmac.cli.arguments import build_parser
 from tarmac.cli.commands import REFUSED, SUCCEEDED, UsageError
+from tarmac.jobs.repair import UnsoundRepair
 from tarmac.operators.ledger import UnknownRun
 from tarmac.runtime.files import UnsafeFileSystem
 from tarmac.runtime.lease import AlreadyRunning
@@ -19,6 +20,7 @@ REFUSALS = (
     FileNotFoundError,
     UnknownRun,
     UnsafeFileSystem,
+    UnsoundRepair,
     UsageError,
 )
 

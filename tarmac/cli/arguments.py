@@ -31,6 +31,7 @@ def build_parser(description: str) -> ArgumentParser:
     add(commands.load_database, _database)
     add(commands.publish, _dry_run)
     add(commands.check, _dry_run, _broker, _check)
+    add(commands.repair, _dry_run)
     add(commands.record_outcomes, _dry_run)
     add(commands.export, _bundle)
     add(commands.run_all, _dry_run, _broker)

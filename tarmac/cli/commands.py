@@ -15,6 +15,7 @@ from tarmac.jobs.export import export_dashboard
 from tarmac.jobs.lake import compact_json, recover_lake
 from tarmac.jobs.load import load_runs
 from tarmac.jobs.publish import STAGE_VERDICTS, publish_staged
+from tarmac.jobs.repair import repair_warehouse
 from tarmac.operators.ledger import UnknownRun, load_results, newest_runs
 from tarmac.sources.broker import Broker, CapturedBroker, KafkaBroker
 from tarmac.sources.database import Database
@@ -112,6 +113,12 @@ def check(store: Store, options: Namespace) -> int:
     return _outcome(results, F.when(~F.col("passed"), F.col("test_name")), "No completed runs")
 
 
+def repair(store: Store, _options: Namespace) -> None:
+    """Quarantine the warehouse rows that break a table rule, with all that depends on them."""
+    if not _print_counts(repair_warehouse(store), F.concat_ws(", ", "table_name", "cause")):
+        print("No row breaks a rule")
+
+
 def record_outcomes(store: Store, _options: Namespace) -> None:
     """Store the results that an external check runner left in check_outcomes."""
     quality.record_outcomes(store)

@@ -57,12 +57,16 @@ def staged_constraint_violations(spark: SparkSession, data_dir: str) -> DataFram
 
 def warehouse_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many published rows break each foreign key and row rule, in one pass per table."""
-    snapshot = Store(spark, data_dir).snapshot()
-    results = union_all(_audit_rules(snapshot, table) for table in WAREHOUSE_TABLES)
+    return audit_rules(Store(spark, data_dir).snapshot())
+
+
+def audit_rules(snapshot: Snapshot) -> DataFrame:
+    """The ``warehouse_constraint_audit`` of any state of the warehouse."""
+    results = union_all(_rule_findings(snapshot, table) for table in WAREHOUSE_TABLES)
     return results.withColumn("passed", F.col("bad_rows") == 0)
 
 
-def _audit_rules(snapshot: Snapshot, table: Table) -> DataFrame:
+def _rule_findings(snapshot: Snapshot, table: Table) -> DataFrame:
     rows, failures = snapshot.read(table), constraints.failed_row_checks(table)
     if link := table.foreign_key:
         parents = constraints.parent_ids(table, snapshot.read(link.parent))
@@ -82,12 +86,16 @@ def _audit_rules(snapshot: Snapshot, table: Table) -> DataFrame:
 
 def warehouse_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many published rows of each table lack a required value or share a unique key."""
-    snapshot = Store(spark, data_dir).snapshot()
-    results = union_all(_audit_keys(snapshot.read(table), table) for table in WAREHOUSE_TABLES)
+    return audit_keys(Store(spark, data_dir).snapshot())
+
+
+def audit_keys(snapshot: Snapshot) -> DataFrame:
+    """The ``warehouse_key_audit`` of any state of the warehouse."""
+    results = union_all(_key_findings(snapshot.read(table), table) for table in WAREHOUSE_TABLES)
     return results.withColumn("passed", F.col("bad_rows") == 0)
 
 
-def _audit_keys(rows: DataFrame, table: Table) -> DataFrame:
+def _key_findings(rows: DataFrame, table: Table) -> DataFrame:
     findings = {"not_null": rows.agg(F.count_if(constraints.lacks_value(table)).alias("row_count"))}
     for key in table.unique_keys:
         findings[f"unique({', '.join(key)})"] = repeated_keys(rows, key)

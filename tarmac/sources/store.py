@@ -10,8 +10,8 @@ makes any folder of such files a store. Published files are never changed or rem
 
 import json
 import logging
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -143,21 +143,32 @@ class Store:
                 return state
             self._write_version(state.version + 1, state.origins, {**state.listed, **missing})
 
-    def commit(self, basis: Snapshot, changes: Mapping[Table, DataFrame]) -> Snapshot:
+    def commit(
+        self,
+        basis: Snapshot,
+        changes: Mapping[Table, DataFrame],
+        anew: Collection[Table] = (),
+        verify: Callable[[Snapshot], None] | None = None,
+    ) -> Snapshot:
         """Publish changes to several tables at once and return the new state.
 
         Each frame has its table's columns, at most one row per key, and a boolean ``replaces``
         that is true if the key may be stored already. ``basis`` is the state from which the
         changes were worked out. If one of these tables has changed since, nothing is published.
+        Tables written ``anew`` hold only the given rows afterwards. ``verify`` is shown the written
+        state before anyone else can see it, and prevents the commit by raising an error.
         """
         self.root.require_exclusive_creation()
 
         def write(table: Table) -> Contents:
-            stored = basis.contents(table) or Contents()
-            return with_changes(self.root / table.name, table, stored, changes[table])
+            stored = None if table in anew else basis.contents(table)
+            return with_changes(self.root / table.name, table, stored or Contents(), changes[table])
 
         writes = {table.name: partial(write, table) for table in changes}
-        return self._publish(basis, run_concurrently(self.spark, writes))
+        written = run_concurrently(self.spark, writes)
+        if verify:
+            verify(replace(basis, listed={**basis.listed, **written}))
+        return self._publish(basis, written)
 
     def consolidate(self, tables: Iterable[Table]) -> Snapshot:
         """Rewrite those of the tables that are in several pieces; their rows stay the same."""
