@@ -10,6 +10,11 @@ from tarmac.operators.keyed import KEY_HASH, is_drawn, key_hash, shuffle_partiti
 # The most that a table may take up on disk to be broadcast.
 BROADCAST_BYTE_LIMIT = 8 * 2**20
 
+# Repeated values take hardly any disk, so all but tiny tables have their rows measured as well.
+BROADCAST_MEMORY_LIMIT = 64 * 2**20
+MEASURED_ABOVE_BYTES = 2**19
+OVERHEAD_BYTES_PER_VALUE = 16
+
 # At eight bytes a key, however long the keys are, this bounds the broadcast of ``prefilter``.
 BROADCAST_KEY_LIMIT = 1_000_000
 
@@ -63,8 +68,11 @@ def flag_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: s
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a stored table's files are small enough for it to be broadcast."""
-    return _estimated_bytes(table) <= BROADCAST_BYTE_LIMIT
+    """Whether a stored table is small enough to be broadcast, both on disk and unpacked."""
+    on_disk = _estimated_bytes(table)
+    if on_disk > BROADCAST_BYTE_LIMIT:
+        return False
+    return on_disk <= MEASURED_ABOVE_BYTES or _unpacked_bytes(table) <= BROADCAST_MEMORY_LIMIT
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -114,3 +122,9 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], row_id: str, salts: in
 
 def _estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _unpacked_bytes(table: DataFrame) -> int:
+    overhead = OVERHEAD_BYTES_PER_VALUE * len(table.columns)
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + overhead
+    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]

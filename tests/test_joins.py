@@ -59,3 +59,12 @@ def test_only_a_small_table_is_marked_for_broadcast(spark):
     small, huge = spark.range(100), spark.range(10**12)
     assert joins.broadcast_if_small(small) is not small
     assert joins.broadcast_if_small(huge) is huge
+
+
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path):
+    wordy = spark.range(40_000).selectExpr("sha2(string(id), 256) AS id", "repeat('x', 2000) AS x")
+    wordy.write.parquet(str(tmp_path / "wordy"))
+    table = spark.read.parquet(str(tmp_path / "wordy"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*")) < joins.BROADCAST_BYTE_LIMIT
+    assert not joins.is_small(table)
+    assert joins.is_small(table.select("id"))
