@@ -2,11 +2,15 @@
 
 Most keys of a corpus are unique, so there are many rows to shuffle and few to keep. They travel in
 compressed parcels, one for each block of texts and range of keys, at about eight bytes a key.
+
+A corpus of terabytes has more ranges than a block has keys, which would leave one key per parcel.
+Its keys are sent to coarse ranges first, where many parcels meet and are repacked for finer ones.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from math import ceil
+from itertools import pairwise
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.support.arrays import run_offsets, runs, scrambled, text_blocks
+from tarmac.llm.support.arrays import offsets_of, run_offsets, runs, scrambled, text_blocks
 from tarmac.llm.support.frames import most_frequent, stored
 from tarmac.operators.keyed import shuffle_partitions
 
@@ -25,28 +29,34 @@ HOT_COUNT = 4096
 HOT_KEY_LIMIT = 2**20
 SAMPLE_ONE_IN = 8
 KEYS_PER_RANGE = 1_000_000
+MAX_FAN_OUT = 16_384
 PARCEL = "range int, size long, data binary"
 
 
-def shared_keys(texts: DataFrame, keys_of: KeysOf, hot_count: int = HOT_COUNT) -> DataFrame:
+def shared_keys(
+    texts: DataFrame, keys_of: KeysOf, hot_count: int = HOT_COUNT, fan_out: int = MAX_FAN_OUT
+) -> DataFrame:
     """For each ``owner`` of a ``text`` with repeated keys, those keys: ``shared`` (key, count).
 
     Which keys repeat is exact, and all owners see the same count of a key. A sample shows the keys
     with more than ``hot_count`` occurrences. Being known to repeat, these are dealt out by owner
-    and never meet in one task; their counts are estimates.
+    and never meet in one task; their counts are estimates. A block of keys is cut into about
+    ``fan_out`` parcels at most, which sets the number of shuffles and does not change the result.
     """
     hot_keys, hot_counts, expected = _sample_keys(texts, keys_of, hot_count)
     hot = texts.sparkSession.sparkContext.broadcast((hot_keys, hot_counts))
     tasks = shuffle_partitions(texts)
-    range_count = tasks * max(ceil(expected / KEYS_PER_RANGE / tasks), 1)
+    range_counts = _range_counts(tasks * max(ceil(expected / KEYS_PER_RANGE / tasks), 1), fan_out)
 
     def repeated(parcels: pa.Table) -> pa.Table:
         return _repeated_keys(parcels, hot)
 
+    first_parcels = partial(_parcels_of_texts, keys_of, hot, range_counts[0])
+    parcels = texts.select("owner", "text").mapInArrow(first_parcels, PARCEL)
+    for coarse, fine in pairwise(range_counts):
+        parcels = _gathered(parcels, coarse).mapInArrow(partial(_repacked, hot, fine), PARCEL)
     return (
-        texts.select("owner", "text")
-        .mapInArrow(partial(_parcels, keys_of, hot, range_count), PARCEL)
-        .repartitionById(tasks, "range")
+        parcels.repartitionById(tasks, "range")
         .groupBy("range")
         .applyInArrow(repeated, "owner long, key long, count long")
         .groupBy("owner")
@@ -54,6 +64,20 @@ def shared_keys(texts: DataFrame, keys_of: KeysOf, hot_count: int = HOT_COUNT) -
     )
 
 
+def _range_counts(final: int, fan_out: int) -> list[int]:
+    """The number of ranges in each shuffle, growing by equal factors of at most ``fan_out``."""
+    steps = ceil(log(final, fan_out))
+    return [*(ceil(final ** (step / steps)) for step in range(1, steps)), final]
+
+
+def _gathered(parcels: DataFrame, range_count: int) -> DataFrame:
+    """One coarse range per partition; if there are few, each is shared out among several."""
+    lanes = ceil(shuffle_partitions(parcels) / range_count)
+    # By sending task, so that a task that is run again sends every key the same way as before.
+    lane = F.col("range") * lanes + F.spark_partition_id() % lanes
+    return parcels.withColumn("lane", lane).repartitionById(range_count * lanes, "lane")
+
+
 def _sample_keys(
     texts: DataFrame, keys_of: KeysOf, hot_count: int
 ) -> tuple[np.ndarray, np.ndarray, int]:
@@ -80,29 +104,47 @@ def _sample_keys(
     return hot["key"].to_numpy(), hot["count"].to_numpy(), expected
 
 
-def _parcels(
+def _parcels_of_texts(
     keys_of: KeysOf, hot: Broadcast, range_count: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         rows, keys = keys_of(block["text"])
-        owners = block["owner"].to_numpy()[rows]
-        routes = np.where(_hot_counts(keys, hot) > 0, scrambled(owners), keys).view(np.uint64)
-        order = np.argsort(routes)
-        pairs = np.column_stack([keys[order], owners[order]])
-        ranges = ((routes[order] >> 32) * range_count >> 32).astype(np.int32)
-        if parts := list(runs(ranges)):
-            yield pa.record_batch(
-                {
-                    "range": ranges[[part.start for part in parts]],
-                    "size": [part.stop - part.start for part in parts],
-                    "data": [_packed(pairs[part]) for part in parts],
-                }
-            )
+        yield from _parcels(keys, block["owner"].to_numpy()[rows], hot, range_count)
+
+
+def _repacked(
+    hot: Broadcast, range_count: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in runs(offsets_of(batch["size"].to_numpy())[:-1] // KEYS_PER_RANGE):
+            yield from _parcels(*_contents(batch[block]), hot, range_count)
+
+
+def _parcels(
+    keys: np.ndarray, owners: np.ndarray, hot: Broadcast, range_count: int
+) -> Iterator[pa.RecordBatch]:
+    routes = np.where(_hot_counts(keys, hot) > 0, scrambled(owners), keys).view(np.uint64)
+    order = np.argsort(routes)
+    pairs = np.column_stack([keys[order], owners[order]])
+    ranges = ((routes[order] >> 32) * range_count >> 32).astype(np.int32)
+    if parts := list(runs(ranges)):
+        yield pa.record_batch(
+            {
+                "range": ranges[[part.start for part in parts]],
+                "size": [part.stop - part.start for part in parts],
+                "data": [_packed(pairs[part]) for part in parts],
+            }
+        )
+
+
+def _contents(parcels: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The keys in the parcels and their owners, as two rows."""
+    pairs = map(_unpacked, parcels["data"].to_pylist(), parcels["size"].to_pylist())
+    return np.concatenate(list(pairs)).T
 
 
 def _repeated_keys(parcels: pa.Table, hot: Broadcast) -> pa.Table:
-    contents = map(_unpacked, parcels["data"].to_pylist(), parcels["size"].to_pylist())
-    keys, owners = np.concatenate(list(contents)).T
+    keys, owners = _contents(parcels)
     order = np.argsort(keys)
     keys, owners = keys[order], owners[order]
     sizes = np.diff(run_offsets(keys))

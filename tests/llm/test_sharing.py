@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 
 from tarmac.llm.support.frames import SHUFFLE_CLEANUP, most_frequent, stored
-from tarmac.llm.support.sharing import shared_keys
+from tarmac.llm.support.sharing import MAX_FAN_OUT, shared_keys
 from tests.llm.corpus import frame
 
 
-@pytest.mark.parametrize("hot_count", [10**6, 50])
-def test_owners_get_just_their_repeated_keys(spark, hot_count):
+@pytest.mark.parametrize(
+    ("hot_count", "fan_out"), [(10**6, MAX_FAN_OUT), (50, MAX_FAN_OUT), (10**6, 3), (50, 2)]
+)
+def test_owners_get_just_their_repeated_keys(spark, hot_count, fan_out):
     def numbers(texts):
         found = [(row, int(n)) for row, text in enumerate(texts.to_pylist()) for n in text.split()]
         return tuple(np.array(found, np.int64).reshape(-1, 2).T)
@@ -22,7 +24,8 @@ def test_owners_get_just_their_repeated_keys(spark, hot_count):
     keys = {owner: rng.sample(pool, rng.randint(0, 5)) + [7] * (owner % 3) for owner in range(900)}
     counts = Counter(key for own in keys.values() for key in own)
     texts = [(owner, " ".join(map(str, own))) for owner, own in keys.items()]
-    rows = shared_keys(frame(spark, texts, "owner long, text string"), numbers, hot_count).collect()
+    texts = frame(spark, texts, "owner long, text string")
+    rows = shared_keys(texts, numbers, hot_count, fan_out).collect()
 
     repeated = {owner: sorted({k for k in own if counts[k] > 1}) for owner, own in keys.items()}
     assert {row.owner: sorted(key for key, _ in row.shared) for row in rows} == {
