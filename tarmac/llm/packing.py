@@ -21,6 +21,9 @@ from tarmac.operators.keyed import shuffle_partitions
 
 # Smaller shards would leave noticeably more sequences part empty.
 SHORT_PIECES_PER_SHARD = 20_000
+
+# A task holds its open sequences in memory, so a shard grows to at most this many times that size.
+MAX_SHARD_GROWTH = 50
 SEQUENCE_BITS = 32
 
 
@@ -78,7 +81,8 @@ def pack(
     Repeated rows are each packed. A length that is null or not from 1 to ``capacity`` is an error.
     Other columns stay, unless they have the name of a result.
     """
-    shards = min(ceil(short_pieces / shard_size) or 1, shuffle_partitions(pieces))
+    most = ceil(short_pieces / shard_size) or 1
+    shards = max(min(most, shuffle_partitions(pieces)), ceil(most / MAX_SHARD_GROWTH))
     length = F.zeroifnull("length").cast("long")
     rows = carrying(pieces, doc_id="doc_id", piece="piece", length=length).repartition(shards)
     rows = rows.withColumn("shard", F.spark_partition_id().cast("long"))

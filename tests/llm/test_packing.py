@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tarmac.llm.packing import SEQUENCE_BITS, OpenSequences, assemble, pack
+from tarmac.llm.packing import MAX_SHARD_GROWTH, SEQUENCE_BITS, OpenSequences, assemble, pack
 from tarmac.llm.queries import packed_sequences
 from tarmac.llm.tokens import default_tokenizer, token_pieces
 from tests.llm.corpus import (
@@ -117,6 +117,12 @@ def test_rows_that_are_all_alike_are_still_spread_over_shards(spark):
     assert max(Counter(row.sequence_id >> SEQUENCE_BITS for row in packed).values()) < 1100
 
 
+def test_shards_stay_bounded_when_the_session_has_too_few_partitions(spark):
+    packed = pack(frame(spark, [(1, 0, 1000)] * 4000, PIECE), 4000, shard_size=5).collect()
+    sizes = Counter(row.sequence_id >> SEQUENCE_BITS for row in packed)
+    assert sizes.total() == 4000 and max(sizes.values()) < 1.1 * 5 * MAX_SHARD_GROWTH
+
+
 def test_an_empty_table(spark):
     assert pack(token_pieces(frame(spark, []), default_tokenizer()), 0).collect() == []
 
