@@ -26,6 +26,7 @@ from tarmac.runtime.scratch import new_folder, scope
 QUERY_BLOCK_NUMBERS = 2**21
 NUMBERS_PER_STEP = 2**21
 HEAD_ENERGY = 0.8
+ANSWER = "query_id long, rank int, vec_id long, score long"
 
 # Bounds are raised by this share of the product of the lengths, far more than rounding can lose.
 SLACK = 1e-9
@@ -53,19 +54,19 @@ def top_inner_products(
     folder = new_folder(spark, "neighbours")
     with scope(spark):
         square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-        candidates = stored(_usable(candidates).withColumn("length", F.sqrt(square)), bulky=True)
+        candidates = _usable(candidates).withColumn("square", square)
+        candidates = stored(candidates.sortWithinPartitions(F.desc("square")), bulky=True)
         queries = stored(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
         width = union_all([queries, candidates]).agg(F.max(F.size("vector"))).first()[0] or 1
         per_block = max(block_numbers // width, 1)
         numbered = stored(with_row_number(queries, [], ["vec_id"], "number"))
 
-        answers = []
         for block in range(ceil(queries.count() / per_block) or 1):
             in_block = F.col("number").between(block * per_block + 1, (block + 1) * per_block)
             shared = spark.sparkContext.broadcast(numbered.where(in_block).toArrow())
-            answers.append(stored(_answer(shared, candidates, width, k)))
+            stored(_answer(shared, candidates, width, k), folder / f"block-{block}")
             shared.destroy()
-        return stored(union_all(answers), folder)
+    return spark.read.schema(ANSWER).parquet(str(folder), recursiveFileLookup=True)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _answer(queries: Broadcast, candidates: DataFrame, width: int, k: int) -> DataFrame:
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        candidates.sortWithinPartitions(F.desc("length"))
+        candidates.select("vec_id", "vector")
         .mapInArrow(partial(_scan, queries, width, k), "query_id long, vec_id long, score long")
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
@@ -86,7 +87,7 @@ def _answer(queries: Broadcast, candidates: DataFrame, width: int, k: int) -> Da
 def _scan(
     queries: Broadcast, width: int, k: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The best of one partition's candidates, which come by descending length."""
+    """The best of one partition's candidates, each file of which comes by descending length."""
     asked, search = queries.value, None
     if not asked.num_rows:
         return
@@ -115,8 +116,10 @@ class PrunedSearch:
         self.scored_pairs = 0
 
     def offer(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Consider candidates in order of descending length, none longer than earlier ones."""
+        """Consider candidates by descending length. Offering long ones early prunes the most."""
         lengths, outlines = self._outline(vectors)
+        order = np.argsort(-lengths, kind="stable")
+        ids, vectors, lengths, outlines = (v[order] for v in (ids, vectors, lengths, outlines))
         start = 0
         while start < len(ids):
             active = np.flatnonzero(self._lengths * lengths[start] * (1 + SLACK) >= self._bars)

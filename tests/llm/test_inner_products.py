@@ -52,6 +52,13 @@ def test_most_pairs_are_never_scored():
     assert search.scored_pairs < 0.02 * 100 * 20_000
 
 
+def test_a_long_vector_after_short_ones_is_still_found():
+    vectors = np.array([[5, 0], [1, 0], [1, 0], [9, 0]])
+    search = PrunedSearch(np.array([-1]), np.array([[1, 0]]), vectors, k=1)
+    search.offer(np.arange(4), vectors)
+    assert search.best().to_pylist() == [{"query_id": -1, "vec_id": 3, "score": 9}]
+
+
 def test_odd_rows(spark):
     usable = [(1, [1, 2]), (2, [-3, -4]), (2, [-3, -4]), (3, []), (4, [0, 0]), (5, [2, 0, 9])]
     rows = [*usable, (6, None), (7, [1, None]), (None, [9, 9])]
