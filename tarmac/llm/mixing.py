@@ -4,6 +4,9 @@ A source whose target is 2.3 times its size gives two certain copies of every do
 for the remaining 0.3. For that sample each document draws random odds, which are divided by the
 odds of its inclusion probability, and the lowest ratios are taken. The sample's size is fixed
 beforehand, in words, so a source misses its target by at most half a document.
+
+Only sizes and ratios are sorted. They give each source a cutoff, with which every row is compared
+where it lies, so texts are not shuffled unless the sources are too many to broadcast.
 """
 
 from collections.abc import Sequence
@@ -11,12 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions.text import holds
 from tarmac.llm.support.frames import carrying, named, restored, stored
 from tarmac.operators.joins import broadcast_if_small, lookup
 from tarmac.operators.ordered import over_earlier_rows, total, with_row_number
 
 # Sums of decimals, unlike those of doubles, do not depend on the order in which tasks end.
 EXACT = "decimal(24, 6)"
+DRAW_ORDER = ["ratio", "lot", "size", "row"]
 
 
 def mix_sources(
@@ -55,9 +60,11 @@ def mix_sources(
     sums = named(source_size=F.sum("size"), mass=F.sum(mass))
     sources = stored(rows.groupBy("source").agg(*sums))
     sources = stored(_with_targets(stored(_with_weights(sources, weights)), share, max_copies))
-    sampled = _with_copies(lookup(rows, broadcast_if_small(sources), ["source"], "inner"))
-    results = ("size", "source_size", "target", "copies")
-    return restored(sampled, docs, **{name: F.col(name) for name in results})
+    sources = stored(sources.join(_cutoffs(_with_ratios(rows, sources)), "source", "left"))
+    is_drawn = (F.col("size") > 0) & holds(F.struct(*DRAW_ORDER) <= F.col("cutoff"))
+    copies = (F.col("certain") + is_drawn.cast("int")).cast("int")
+    results = {name: F.col(name) for name in ("size", "source_size", "target")}
+    return restored(_with_ratios(rows, sources), docs, **results, copies=copies)
 
 
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
@@ -101,7 +108,8 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
     return sources.withColumn("target", F.least(cap.cast("double"), weight * level))
 
 
-def _with_copies(rows: DataFrame) -> DataFrame:
+def _with_ratios(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add each row's ``certain`` copies, its source's ``sample_size`` and its ``ratio`` of odds."""
     size, source_size, target = F.col("size"), F.col("source_size"), F.col("target")
     certain = F.zeroifnull(F.floor(F.try_divide(target, source_size)))
     sample_size = target - certain * source_size
@@ -112,8 +120,14 @@ def _with_copies(rows: DataFrame) -> DataFrame:
     inclusion = F.try_divide(sample_size * F.col("preference"), F.col("mass").cast("double"))
     draw = (F.shiftrightunsigned(F.xxhash64("lot", size), 12) + 0.5) / 2**52
     ratio = F.when(inclusion >= 1, 0.0).otherwise(F.try_divide(odds(draw), odds(inclusion)))
-    rows = rows.withColumn("ratio", F.coalesce(ratio, F.lit(float("inf"))))
-    order = ["ratio", "lot", "size", "row"]
-    ranked = over_earlier_rows(rows, ["source"], order, before=total(size))
-    is_drawn = (size > 0) & (F.col("before") + size / 2 < sample_size)
-    return ranked.withColumn("copies", (certain + is_drawn.cast("int")).cast("int"))
+    ratio = F.coalesce(ratio, F.lit(float("inf")))
+    sourced = lookup(rows, broadcast_if_small(sources), ["source"], "inner")
+    return sourced.select("*", *named(certain=certain, sample_size=sample_size, ratio=ratio))
+
+
+def _cutoffs(rows: DataFrame) -> DataFrame:
+    """For each source that draws a sample, the ``cutoff``: the place of its last row in order."""
+    draws = rows.select("source", "sample_size", *DRAW_ORDER)
+    ranked = over_earlier_rows(draws, ["source"], DRAW_ORDER, before=total("size"))
+    drawn = ranked.where(F.col("before") + F.col("size") / 2 < F.col("sample_size"))
+    return drawn.groupBy("source").agg(F.max(F.struct(*DRAW_ORDER)).alias("cutoff"))

@@ -17,6 +17,7 @@ from tests.llm.corpus import (
     sql_rows,
     with_clashing_columns,
 )
+from tests.support.comparing import final_plan
 
 pytestmark = pytest.mark.side_by_side
 SIZED = "doc_id long, source string, words long"
@@ -98,3 +99,10 @@ def test_sample_documents(spark, supplied):
     rows = source_mix(spark, supplied).collect()
     assert_on_target([(d, source, len(WORD.findall(text))) for d, source, text in texts], rows)
     assert all(row.taken == row.size * row.copies for row in rows)
+
+
+def test_texts_are_not_shuffled_to_decide_their_copies(spark):
+    docs = [(doc_id, f"s{doc_id % 3}", "word " * doc_id) for doc_id in range(100)]
+    docs = frame(spark, docs, "doc_id long, source string, text string")
+    plan = final_plan(mix_sources(docs, F.length("text"), [5, 2, 1]))
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
