@@ -57,7 +57,7 @@ def salted_lookup(
     is_hot = F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys, row_id, salts))
     copies = F.when(is_hot, salts).otherwise(1)
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(row_id), copies))
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    salted_table = _shuffled(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -77,7 +77,7 @@ def is_small(table: DataFrame) -> bool:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Have a stored table broadcast if it is small; a larger one is left to be shuffled."""
-    return F.broadcast(table) if is_small(table) else table
+    return F.broadcast(table) if is_small(table) else _shuffled(table)
 
 
 def is_worth_filtering(table: DataFrame, wanted_count: int) -> bool:
@@ -120,6 +120,12 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], row_id: str, salts: in
     return [hot[KEY_HASH] for hot in draws.where(F.col("count") >= threshold).collect()]
 
 
+def _shuffled(table: DataFrame) -> DataFrame:
+    """Keep Spark, which goes by bytes on disk, from broadcasting a table found to be too large."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table.hint("merge") if _estimated_bytes(table) <= threshold else table
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 

@@ -68,3 +68,8 @@ def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path):
     assert sum(file.stat().st_size for file in tmp_path.rglob("*")) < joins.BROADCAST_BYTE_LIMIT
     assert not joins.is_small(table)
     assert joins.is_small(table.select("id"))
+
+    asking = spark.range(10).selectExpr("sha2(string(id), 256) AS id")
+    assert "Broadcast" in final_plan(asking.join(table, "id", "left"))
+    assert "Broadcast" not in final_plan(asking.join(joins.broadcast_if_small(table), "id", "left"))
+    assert "Broadcast" not in final_plan(joins.salted_lookup(asking, table, ["id"], "id"))
