@@ -1,6 +1,6 @@
-"""Proving that publishing refuses bad rows, on a scratch copy of one stored flight."""
+"""Proving that publishing refuses bad rows, on a scratch copy of one flight."""
 
-import logging
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,26 +14,34 @@ from tarmac.sources.layers import empty_table
 from tarmac.sources.store import Snapshot, Store, inserts
 from tarmac.tables import FLIGHTS, LOAD_RUNS, STAGED_ROWS
 
-LOG = logging.getLogger(__name__)
-
 # The stage ids of a sound batch, and of the faulty batch of each probe.
 SOUND_BATCH = 0
 PROBES = {"foreign_key_enforced": 1, "negative_delay_refused": 2, "atomic_rollback": 3}
 
+# A flight that keeps every rule, for probing a warehouse that has none. It is never published.
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+STAND_IN_FLIGHT = {
+    "flight_id": "probe",
+    "source_run_id": "probe",
+    "flight_number": "PRB1",
+    "flight_date": EPOCH.date(),
+    "origin": "AAA",
+    "dest": "BBB",
+    "scheduled_dep": EPOCH,
+    "status": "scheduled",
+    "last_event_at": EPOCH,
+    "last_event_id": "probe",
+}
+
 
 def probe_publishing(state: Snapshot) -> dict[str, bool]:
     """Stage faulty batches for one stored flight and tell, per probe, whether they were refused.
 
     A sound batch goes along and has to commit, which shows that the faults caused the refusals.
-    The result is empty if the warehouse has no sound flight to work with.
+    A warehouse without a sound flight is probed with a stand-in.
     """
     with scratch.scope(state.spark):
-        sound = state.read(FLIGHTS).where(~any_of(failed_row_checks(FLIGHTS).values()))
-        flight = scratch.materialise(sound.limit(1))
-        original = flight.first()
-        if original is None:
-            LOG.warning("No sound flight is stored, so publishing cannot be probed")
-            return {}
+        flight = _sound_flight(state)
         run = flight.select(F.col("source_run_id").alias("run_id"))
         entry = union_all([empty_table(state.spark, LOAD_RUNS), run])
         copy = Store.temporary(state.spark)
@@ -45,10 +53,17 @@ def probe_publishing(state: Snapshot) -> dict[str, bool]:
             probe: committed[SOUND_BATCH] and not committed[stage_id]
             for probe, stage_id in PROBES.items()
         }
-        refused["atomic_rollback"] &= after.read(FLIGHTS).first() == original
+        refused["atomic_rollback"] &= after.read(FLIGHTS).first() == flight.first()
     return refused
 
 
+def _sound_flight(state: Snapshot) -> DataFrame:
+    sound = state.read(FLIGHTS).where(~any_of(failed_row_checks(FLIGHTS).values()))
+    if sound.isEmpty():
+        sound = state.spark.createDataFrame([STAND_IN_FLIGHT], sound.schema)
+    return scratch.materialise(sound.limit(1))
+
+
 def _batches(flight: DataFrame) -> DataFrame:
     """The four batches as ``staged_rows``; the last also moves the flight to another gate."""
 
