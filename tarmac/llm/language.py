@@ -3,6 +3,9 @@
 Each language has a Bloom filter of the n-grams that are at home in it. All filters use the same
 hashes and are stored slot by slot, so a few reads and an AND give the mask of all languages that
 hold an n-gram. The language with the most hits, less those expected by chance, wins.
+
+No n-gram is left out for being rare, since most of a text in a large alphabet consists of rare
+ones. Instead the filters have as many *parts* of equal size as the richest language needs.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,21 +21,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.support.arrays import bytes_of, offsets_of, row_sums, scrambled, text_blocks
-from tarmac.llm.support.frames import carrying, per_text, restored, stored, text_or_empty
+from tarmac.llm.support.frames import carrying, named, per_text, restored, stored, text_or_empty
 from tarmac.llm.support.words import Words
 from tarmac.runtime.scratch import scope
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 
-# Three slots of 21 bits are cut from one 64-bit hash. A filter takes 256 KB.
+# Three slots of 21 bits are cut from one 64-bit hash. A part of a filter takes 256 KB, and with
+# GRAMS_PER_PART members it has 3% false positives.
 PROBES = 3
 SLOT_BITS = 21
+GRAMS_PER_PART = 2**18
 MAX_LANGUAGES = 512
 
-# An n-gram enters a language's filter if it makes up at least MIN_SHARE of the language's n-grams,
-# which bounds the filter's load, and is no more than RIVAL_FACTOR times as common in another.
-MIN_SHARE = 2**-18
+# An n-gram enters a language's filter if it is at most RIVAL_FACTOR times as common in another.
 RIVAL_FACTOR = 8
 
 
@@ -55,10 +58,11 @@ class LanguageFilters:
         return per_text(self._guess, text, "struct<lang_pred: string, score: double>")
 
     def _guess(self, texts: pa.Array) -> pa.StructArray:
-        words = Words.of(texts)
+        words, table = Words.of(texts), self.masks.value
+        parts = len(table) >> SLOT_BITS
         gram_counts, holders = np.zeros(len(words.vocabulary), np.int64), []
         for grams, per_word in _grams(words.vocabulary):
-            masks = reduce(and_, (self.masks.value.take(slots, axis=0) for slots in _slots(grams)))
+            masks = reduce(and_, (table.take(slots, axis=0) for slots in _slots(grams, parts)))
             holders.append((masks, offsets_of(per_word)))
             gram_counts += per_word
 
@@ -76,35 +80,41 @@ class LanguageFilters:
 
 
 def fit_language_filters(docs: DataFrame) -> LanguageFilters:
-    """Learn from all of every ``text`` whose ``lang`` is not null; repeated rows each count."""
+    """Learn from all of every ``text`` whose ``lang`` is not null; repeated rows each count.
+
+    Labels are trusted: whatever a labelled text holds becomes known to its language. For every
+    eight languages, the filters take about 8 bytes per distinct n-gram of the richest one.
+    """
     spark = docs.sparkSession
     labelled = docs.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
     with scope(spark):
         counts = labelled.dropna().mapInArrow(_count_grams, "lang string, gram long, count long")
         counts = stored(counts.groupBy("gram", "lang").agg(F.sum("count").alias("count")))
-        totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+        totals = counts.groupBy("lang").agg(*named(total=F.sum("count"), grams=F.count("*")))
         totals = totals.orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES + 1).toArrow()
         if totals.num_rows > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
+        # Odd, so that the part of an n-gram says nothing about the bits that choose its slots.
+        parts = -(-max(totals["grams"].to_pylist(), default=0) // GRAMS_PER_PART) | 1
         share = F.col("count") / F.col("total")
         filters = (
             counts.join(F.broadcast(spark.createDataFrame(totals)), "lang")
-            .where(share >= MIN_SHARE)
             .withColumn("highest", F.max(share).over(Window.partitionBy("gram")))
             .where(share * RIVAL_FACTOR >= F.col("highest"))
-            .groupBy("lang")
-            .applyInArrow(_bloom_filter, "lang string, bits binary")
+            .select("lang", "gram", F.pmod("gram", F.lit(parts)).alias("part"))
+            .groupBy("lang", "part")
+            .applyInArrow(_filter_part, "lang string, part long, bits binary")
+            .collect()
         )
-        filters = dict(filters.collect())
 
     languages = totals["lang"].to_pylist()
-    masks = np.zeros((2**SLOT_BITS, -(-len(languages) // 8)), np.uint8)
+    masks = np.zeros((parts << SLOT_BITS, -(-len(languages) // 8)), np.uint8)
     rates = np.zeros(len(languages))
-    for language, name in enumerate(languages):
-        bits = np.unpackbits(np.frombuffer(filters.get(name, b"\0"), np.uint8), count=len(masks))
-        masks[:, language // 8] |= bits << language % 8
-        rates[language] = bits.mean() ** PROBES
+    for name, part, packed in filters:
+        language, bits = languages.index(name), np.unpackbits(np.frombuffer(packed, np.uint8))
+        masks[part << SLOT_BITS : (part + 1) << SLOT_BITS, language // 8] |= bits << language % 8
+        rates[language] += bits.mean() ** PROBES / parts
     return LanguageFilters(languages, spark.sparkContext.broadcast(masks), rates)
 
 
@@ -138,8 +148,11 @@ def _grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield hashes[starts_gram], row_sums(starts_gram, offsets)
 
 
-def _slots(grams: np.ndarray) -> Iterator[np.ndarray]:
-    return ((grams >> SLOT_BITS * probe) & (2**SLOT_BITS - 1) for probe in range(PROBES))
+def _slots(grams: np.ndarray, parts: int = 1) -> Iterator[np.ndarray]:
+    """For each probe, the slots of the n-grams; all slots of one n-gram lie in the same part."""
+    starts = (grams % parts) << SLOT_BITS
+    for probe in range(PROBES):
+        yield starts + ((grams >> SLOT_BITS * probe) & (2**SLOT_BITS - 1))
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,8 +172,9 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _bloom_filter(members: pa.Table) -> pa.Table:
+def _filter_part(members: pa.Table) -> pa.Table:
     bits = np.zeros(2**SLOT_BITS, bool)
     for slots in _slots(members["gram"].to_numpy()):
         bits[slots] = True
-    return pa.table({"lang": members["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
+    packed = np.packbits(bits).tobytes()
+    return members.select(["lang", "part"])[:1].append_column("bits", [[packed]])

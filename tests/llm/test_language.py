@@ -22,6 +22,7 @@ LABELLED = "lang string, text string"
 # Made-up languages, more than fit one byte of a mask, whose alphabets overlap by half.
 LETTERS = "abcdefghijklmnopqrstuvwxyzäöüабвгдежзиклмнопрсту"
 ALPHABETS = {f"l{number}": LETTERS[4 * number : 4 * number + 8] for number in range(11)}
+IDEOGRAPHS = "".join(map(chr, range(0x4E00, 0x4E00 + 3000)))
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +88,29 @@ def test_filtering_keeps_rows_as_they_are(spark, filters):
     assert_clashing_columns_kept(rows)
 
 
+@pytest.mark.parametrize("documents", [20, 2000])
+def test_clean_documents_in_a_large_alphabet_stay_as_the_corpus_grows(spark, documents):
+    # Made-up texts of about 1,800 n-grams each, most of which are rare in the large alphabet.
+    rng = random.Random(7)
+    labelled = [("large", prose(rng, 100, IDEOGRAPHS)) for _ in range(documents)]
+    labelled += [("small", prose(rng, 100)) for _ in range(20)]
+    known_words = " ".join(text for _, text in labelled[:documents]).split()
+    clean = [*labelled, (None, " ".join(rng.sample(known_words, 100)))]
+    docs = frame(spark, [*clean, (None, prose(rng, 100, "αβγδεζηθικλμνξοπρστυφχψω"))], LABELLED)
+
+    filters = fit_language_filters(docs)
+    kept = keep_identified(docs, filters).collect()
+    assert len(kept) == len(clean)
+    assert set(kept) == set(clean)
+    assert filters.false_positive_rates.max() < 0.04
+
+
+def test_a_rare_word_is_learned_however_common_the_others_are(spark):
+    labelled = [("xx", "abc " * 100_000), ("xx", "uvw")]
+    filters = fit_language_filters(frame(spark, labelled, LABELLED))
+    assert guesses(spark, filters, ["uvw"]) == [("xx", 1)]
+
+
 def test_held_out_sample_documents(spark, supplied):
     truth = dict(sql_rows(supplied, "SELECT doc_id, lang FROM documents"))
     rows = document_languages(spark, supplied).collect()
