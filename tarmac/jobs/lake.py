@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.envelopes import key_date
 from tarmac.operators.keyed import union_all
-from tarmac.operators.landing import compare_with_lake, describe_lake, distinct_envelopes
+from tarmac.operators.landing import (
+    compare_with_lake,
+    describe_lake,
+    distinct_envelopes,
+    envelopes_of,
+)
 from tarmac.runtime import scratch
 from tarmac.sources.broker import Broker, CapturedBroker
 from tarmac.sources.lake import not_yet_stored, read_json_envelopes, rows_near
@@ -20,9 +25,12 @@ def recover_lake(store: Store, broker: Broker) -> DataFrame:
     ``change_kind`` of each retained ``raw_key``.
     """
     snapshot = store.create_missing([RAW_ENVELOPES])
-    fresh = scratch.materialise(distinct_envelopes(broker.retained(store.spark)))
-    lake = rows_near(snapshot, RAW_ENVELOPES, fresh)
-    compared = scratch.materialise(compare_with_lake(fresh, lake))
+    # A live broker may hold other messages a moment later, so it is read only once.
+    retained = scratch.materialise(broker.retained(store.spark).drop("message_key"), packed=True)
+    lake = rows_near(snapshot, RAW_ENVELOPES, envelopes_of(retained))
+    texts = {name: F.when(F.col("differs"), F.col(name)) for name in ("payload", "payload_base64")}
+    compared = compare_with_lake(distinct_envelopes(retained), lake).withColumns(texts)
+    compared = scratch.materialise(compared, packed=True)
     changes = compared.where("differs").withColumn("replaces", F.col("change_kind") != "added")
     store.commit(snapshot, {RAW_ENVELOPES: changes})
     return compared.select("raw_key", "change_kind")

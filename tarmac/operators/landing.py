@@ -32,9 +32,14 @@ def envelopes_of(records: DataFrame) -> DataFrame:
 
 
 def distinct_envelopes(records: DataFrame) -> DataFrame:
-    """One envelope per broker position, stamped with the landing time; redeliveries collapse."""
-    once = records.drop("message_key").distinct()
-    return envelopes_of(once).withColumn("ingested_at", F.lit(now_text()))
+    """One envelope per broker position, stamped with the landing time; redeliveries collapse.
+
+    The result is partitioned by ``raw_key``, so a join on that key moves no payload again.
+    """
+    envelopes = envelopes_of(records)
+    contents = F.collect_set(F.struct(*envelopes.drop("raw_key").columns))
+    per_key = envelopes.groupBy("raw_key").agg(contents.alias("contents"))
+    return per_key.select("raw_key", F.inline("contents"), F.lit(now_text()).alias("ingested_at"))
 
 
 def within_retention(envelopes: DataFrame, records: DataFrame) -> DataFrame:
@@ -61,7 +66,7 @@ def compare_with_lake(fresh: DataFrame, lake: DataFrame) -> DataFrame:
         .otherwise("repaired")
     )
     return (
-        lookup(fresh, stored.hint("merge"), ["raw_key"])
+        fresh.join(stored.hint("merge"), "raw_key", "left")
         .withColumn("change_kind", change_kind)
         .withColumn("differs", (F.col("change_kind") != "same") | (F.col("origin") != origin))
         .select(*RAW_ENVELOPES.columns, "change_kind", "differs")

@@ -78,3 +78,9 @@ def configured(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def fixed_plans(configured):
+    """Spark neither adapts plans nor broadcasts by itself, so small tables show every shuffle."""
+    configured({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
