@@ -58,7 +58,9 @@ def load_runs(
     """
     with lease(store.root, "load", run_id), scratch.scope(store.spark):
         state = store.create_missing([*WAREHOUSE_TABLES, RAW_ENVELOPES])
-        manifests = _choose_runs(source.manifests(state), state.read(LOAD_RUNS), run_id, replay)
+        chosen = _choose_runs(source.manifests(state), state.read(LOAD_RUNS), run_id, replay)
+        # Picking the pending runs shuffles their key lists, which later steps should not repeat.
+        manifests = chosen if replay or run_id else scratch.materialise(chosen)
         sizes = RunSizes.of(manifests)
         if run_id is not None and not sizes.runs:
             raise ledger.UnknownRun(f"Run {run_id} has no manifest")
@@ -66,7 +68,7 @@ def load_runs(
             LOG.info("Loading %d runs of %d records into %s", sizes.runs, sizes.records, store.root)
             with _recording_crashes(store, manifests):
                 state = _load(store, source, manifests, sizes, timeout)
-    return ledger.load_results(state.read(LOAD_RUNS).join(manifests, "run_id", "left_semi"))
+    return ledger.load_results(state.read(LOAD_RUNS).join(chosen, "run_id", "left_semi"))
 
 
 def _choose_runs(
